@@ -1,0 +1,283 @@
+"""Window functions that stay parallel when one key holds much of the data.
+
+`Window.partitionBy(key)` gives all rows of a key to one task. Here a hot key is first cut into
+consecutive segments at sampled rows, and windows run per segment. What a segment needs from the
+others (a running total, the row before its first) is summed up in one row per segment and joined
+back. Without hot keys, all of this reduces to a plain window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from casetrail.operators import skew
+from casetrail.sources.scratch import materialize
+
+_SEGMENT = "segment"
+_TIE_BREAK = "tie_break"
+
+# A key is cut away from a boundary only after this many segments' worth of rows without one.
+_BOUNDARY_PATIENCE = 3
+
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+_Windowed = Callable[[Column, WindowSpec], Column]
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by `keys` and ordered by `order`, made by `ordered_groups`.
+
+    Each window method takes `name=value` pairs and returns the groups with those columns added.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    hot_hashes: tuple[int, ...] = ()
+    cut_at_boundaries: bool = True
+
+    def running_sum(self, **values: Column) -> OrderedGroups:
+        """The sum of a non-null value over the group's rows up to and including this one."""
+        return self._across_segments(
+            values,
+            inside=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+            summary=F.sum,
+            outside=lambda sums, segments: F.sum(sums).over(segments.rowsBetween(*_EARLIER)),
+            combine=lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
+        )
+
+    def numbered(self, name: str) -> OrderedGroups:
+        """Number each group's rows from 1."""
+        return self.running_sum(**{name: F.lit(1)})
+
+    def total(self, **values: Column) -> OrderedGroups:
+        """The sum of a value over the whole group."""
+
+        def whole(value: Column, rows: WindowSpec) -> Column:
+            return F.sum(value).over(rows.rowsBetween(*_ALL))
+
+        return self._across_segments(
+            values, whole, F.sum, whole, lambda inside, outside: F.coalesce(outside, inside)
+        )
+
+    def previous(self, **values: Column) -> OrderedGroups:
+        """A value of the row before. A value that can be null must be wrapped in a struct."""
+
+        def lag(value: Column, rows: WindowSpec) -> Column:
+            return F.lag(value).over(rows)
+
+        return self._across_segments(values, lag, lambda v: F.max_by(v, self.position), lag)
+
+    def following(self, **values: Column) -> OrderedGroups:
+        """A value of the row after. A value that can be null must be wrapped in a struct."""
+
+        def lead(value: Column, rows: WindowSpec) -> Column:
+            return F.lead(value).over(rows)
+
+        return self._across_segments(values, lead, lambda v: F.min_by(v, self.position), lead)
+
+    def latest(self, **values: Column) -> OrderedGroups:
+        """The last value that is not null, among the rows up to and including this one."""
+        return self._across_segments(
+            values,
+            inside=lambda value, rows: F.last(value, True).over(rows.rowsBetween(*_SO_FAR)),
+            summary=lambda value: F.max_by(value, F.when(value.isNotNull(), self.position)),
+            outside=lambda last, segments: F.last(last, True).over(segments.rowsBetween(*_EARLIER)),
+        )
+
+    def collapse(self, number: str, *measures: Column) -> OrderedGroups:
+        """Aggregate each stretch of rows that share `number`, a column that rises with the order.
+
+        Only the stretches of hot keys, which may span segments, are shuffled a second time.
+        """
+        if not self.hot_hashes:
+            stretches = self.rows.groupBy(*self.keys, number).agg(*measures)
+        else:
+            whole = self.rows.where(~self._is_hot).groupBy(*self._parts, number).agg(*measures)
+            cut = self.rows.where(self._is_hot).groupBy(*self.keys, number)
+            stretches = whole.unionByName(cut.agg(F.min(_SEGMENT).alias(_SEGMENT), *measures))
+        return replace(self, rows=stretches, order=(number,))
+
+    def with_columns(self, **values: Column) -> OrderedGroups:
+        return replace(self, rows=self.rows.withColumns(values))
+
+    def where(self, condition: Column | str) -> OrderedGroups:
+        return replace(self, rows=self.rows.where(condition))
+
+    def between_boundaries(self, work: Callable[[OrderedGroups], OrderedGroups]) -> OrderedGroups:
+        """Do work that never looks past a boundary row, segment by segment where that is safe."""
+        if not self.cut_at_boundaries:
+            return work(self)
+        done = work(OrderedGroups(self.rows, self._parts, self.order))
+        return replace(self, rows=done.rows, order=done.order)
+
+    @property
+    def position(self) -> Column:
+        """One value that sorts like the rows of a group."""
+        return F.struct(*self.order)
+
+    @property
+    def in_first_segment(self) -> Column:
+        return F.col(_SEGMENT) == 0 if self.hot_hashes else F.lit(True)
+
+    @property
+    def _parts(self) -> tuple[str, ...]:
+        return (*self.keys, _SEGMENT) if self.hot_hashes else self.keys
+
+    @property
+    def _is_hot(self) -> Column:
+        return skew.has_hash_in(self.keys, self.hot_hashes)
+
+    def _across_segments(
+        self,
+        values: dict[str, Column],
+        inside: _Windowed,
+        summary: Callable[[Column], Column],
+        outside: _Windowed,
+        combine: Callable[[Column, Column], Column] = F.coalesce,
+    ) -> OrderedGroups:
+        """Combine a window `inside` each segment with one `outside`, over segment summaries."""
+        segment = Window.partitionBy(*self._parts).orderBy(*self.order)
+        rows = self.rows.withColumns({n: inside(value, segment) for n, value in values.items()})
+        if not self.hot_hashes:
+            return replace(self, rows=rows)
+
+        carried = {name: f"{name}_outside" for name in values}
+        segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
+        summaries = (
+            self.rows.where(self._is_hot)
+            .groupBy(*self._parts)
+            .agg(*(summary(value).alias(name) for name, value in values.items()))
+            .select(*self._parts, *(outside(F.col(n), segments).alias(carried[n]) for n in values))
+        )
+        # There is one summary per segment of a hot key, and the sample bounds their number.
+        joined = rows.join(F.broadcast(summaries), list(self._parts), "left")
+        combined = {name: combine(F.col(name), F.col(carried[name])) for name in values}
+        return replace(self, rows=joined.withColumns(combined).drop(*carried.values()))
+
+
+def ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    boundary: Column | None = None,
+    distinct: bool = False,
+    costly: bool = False,
+) -> OrderedGroups:
+    """Prepare rows for windows per key, in ascending order with nulls first.
+
+    Keys must not be null. Rows that tie in `order` may come in any order among themselves.
+
+    Args:
+        boundary: marks rows after which a hot key should preferably be cut.
+        distinct: keep one of several tying rows, which must be exact copies.
+        costly: `rows` is expensive to compute, so write it out before sampling it.
+    """
+    groups = OrderedGroups(rows, tuple(keys), tuple(order))
+    if not skew.is_small(rows):
+        groups = replace(groups, rows=materialize(rows)) if costly else groups
+        cuts = _sample_cuts(groups, boundary)
+        if len({cut.place for cut in cuts}) < len(cuts):
+            groups = _break_ties(groups, distinct)
+            cuts = _sample_cuts(groups, boundary)
+        groups = _cut(groups, cuts)
+    return _without_copies(groups) if distinct else groups
+
+
+def _place(groups: OrderedGroups) -> Column:
+    return F.struct(F.struct(*groups.keys).alias("key"), groups.position.alias("position"))
+
+
+def _sample_cuts(groups: OrderedGroups, boundary: Column | None) -> list[Row]:
+    """Pick one row from each segment's worth of a key after its first, in sorted order."""
+    is_boundary = F.lit(True) if boundary is None else boundary
+    drawn = skew.bounded_sample(
+        groups.rows.select(
+            skew.key_hash(groups.keys).alias("hash"),
+            _place(groups).alias("place"),
+            is_boundary.alias("is_boundary"),
+        )
+    )
+    of_key = Window.partitionBy("hash")
+    recent = of_key.orderBy("block").rowsBetween(1 - _BOUNDARY_PATIENCE, 0)
+    draw_no = F.row_number().over(of_key.orderBy("place")) - 1
+    return (
+        drawn.withColumn("block", F.floor(draw_no / skew.DRAWS_PER_SEGMENT))
+        .groupBy("hash", "block")
+        .agg(
+            F.expr("coalesce(min(place) FILTER (WHERE is_boundary), min(place)) AS place"),
+            F.expr("bool_or(is_boundary) AS is_boundary"),
+        )
+        .withColumn("overdue", F.count_if(~F.col("is_boundary")).over(recent) == _BOUNDARY_PATIENCE)
+        .where("block > 0 AND (is_boundary OR overdue)")
+        .orderBy("place")
+        .select("hash", "is_boundary", F.to_json("place", _EXACT_JSON).alias("place"))
+        .collect()
+    )
+
+
+def _break_ties(groups: OrderedGroups, distinct: bool) -> OrderedGroups:
+    """Deal with so many tying rows that they alone would overload a task.
+
+    The random order given to them is written out, so that a repeated task sees the same one.
+    """
+    if distinct:
+        return replace(groups, rows=materialize(groups.rows.distinct()))
+    rows = materialize(groups.rows.withColumn(_TIE_BREAK, F.rand()))
+    return replace(groups, rows=rows, order=(*groups.order, _TIE_BREAK))
+
+
+def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
+    """Give each row its segment by binary search in the cuts. A cut row ends its segment."""
+    if not cuts:
+        return groups
+    rows = groups.rows.withColumn("place", _place(groups))
+    place = F.col("place")
+    places = F.from_json(
+        F.lit(f"[{','.join(cut.place for cut in cuts)}]"),
+        ArrayType(rows.schema["place"].dataType),
+        _EXACT_JSON,
+    )
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    segment = F.aggregate(
+        F.lit(strides),
+        F.lit(0),
+        lambda passed, stride: F.when(
+            F.get(places, passed + stride - 1) < place, passed + stride
+        ).otherwise(passed),
+        lambda passed: F.when(F.get(places, passed - 1)["key"] == place["key"], passed),
+    )
+    hashes = tuple({cut.hash for cut in cuts})
+    segment = F.coalesce(F.when(skew.has_hash_in(groups.keys, hashes), segment), F.lit(0))
+    return replace(
+        groups,
+        rows=rows.withColumn(_SEGMENT, segment).drop("place"),
+        hot_hashes=hashes,
+        cut_at_boundaries=all(cut.is_boundary for cut in cuts),
+    )
+
+
+def _without_copies(groups: OrderedGroups) -> OrderedGroups:
+    """Drop copies within the window's own sort. They always share a segment."""
+
+    def first_copies(segments: OrderedGroups) -> OrderedGroups:
+        marked = segments.previous(position_before=segments.position)
+        kept = marked.rows.where(~F.col("position_before").eqNullSafe(segments.position))
+        return replace(segments, rows=kept.drop("position_before"))
+
+    by_segment = OrderedGroups(groups.rows, groups._parts, groups.order)
+    return replace(groups, rows=first_copies(by_segment).rows)

@@ -1,0 +1,76 @@
+"""Top lists, rank numbers, exact percentiles and as-of lookups that never gather a whole group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from casetrail.operators.ordered import ordered_groups
+
+_PREFILTER_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_PREFILTER_LANES = 1024
+
+
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], limit: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """The first `limit` rows in `order`, overall or for each group, with `rank_no` from 1.
+
+    Up to a limit of its own, Spark trims each group inside every task before the shuffle. For
+    longer lists the groups are trimmed lane by lane first.
+    """
+
+    def leading(candidates: DataFrame, *parts: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
+
+    if not per:
+        return leading(rows.orderBy(*order).limit(limit))
+    if limit > int(rows.sparkSession.conf.get(_PREFILTER_SETTING)):
+        rows = leading(rows, *per, F.pmod(F.hash(*rows.columns), F.lit(_PREFILTER_LANES)))
+    return leading(rows, *per)
+
+
+def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number any amount of rows from 1 in ascending `order`."""
+    groups = ordered_groups(rows.withColumn("everything", F.lit(0)), ["everything"], order)
+    return groups.numbered(name).rows.select(*rows.columns, name)
+
+
+def exact_percentiles(
+    tally: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: dict[str, int],
+    *measures: Column,
+) -> DataFrame:
+    """Per key, the value at rising position ceil(n * percent / 100) among its n values.
+
+    `tally` has one row per key and value with its `count`. `percents` names the result columns;
+    `measures` are further aggregates over the tally.
+    """
+    count = F.col("count")
+    groups = ordered_groups(tally, keys, [value], costly=True)
+    placed = groups.running_sum(position=count).total(size=count).rows
+    percentiles = [
+        F.expr(f"min({value}) FILTER (WHERE position * 100 >= size * {percent})").alias(name)
+        for name, percent in percents.items()
+    ]
+    return placed.groupBy(*keys).agg(*measures, *percentiles)
+
+
+def as_of(events: DataFrame, versions: DataFrame, key: str, tie_break: str) -> DataFrame:
+    """Give each event the `version` of its key that was in force at its `epochtime`.
+
+    `versions` has the key, `epochtime`, `tie_break` and a non-null `version`. The latest one at or
+    before the event counts, and the one with the greatest `tie_break` among simultaneous ones. A
+    version with a null time has always been in force. Both sides are sorted together once, so the
+    work does not multiply for keys with many events and many versions.
+    """
+    both = events.withColumn("is_event", F.lit(True)).unionByName(
+        versions.select(key, "epochtime", tie_break, "version", F.lit(False).alias("is_event")),
+        allowMissingColumns=True,
+    )
+    timeline = ordered_groups(both, [key], ["epochtime", "is_event", tie_break])
+    matched = timeline.latest(in_force=F.col("version")).rows.where("is_event")
+    return matched.select(*events.columns, F.col("in_force").alias("version"))

@@ -1,0 +1,112 @@
+"""Finding the keys that are too heavy for one task, and joining on them.
+
+A shared account, a hub page or a popular path can hold a third of all rows. Such keys are found in
+a random sample of bounded size. The sample only decides how work is spread, never a result.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casetrail.sources.scratch import materialize
+
+SEGMENT_ROWS_SETTING = "spark.casetrail.segmentRows"
+DEFAULT_SEGMENT_ROWS = 250_000
+
+# This many sampled rows stand for one segment: the share of a key that one task should handle.
+DRAWS_PER_SEGMENT = 32
+
+# Beyond a few segments per shuffle partition, segments grow instead of multiplying. This bounds
+# everything that is collected or broadcast about hot keys, whatever the size of the input.
+_SEGMENTS_PER_PARTITION = 8
+_MAX_SEGMENTS = 32_768
+
+_BYTES_PER_ROW = 32
+_SAMPLE_MERGE_TASKS = 16
+_SAMPLE_SEED = 1
+
+
+def segment_rows(spark: SparkSession) -> int:
+    """The number of rows of one key from which it pays to spread the key over several tasks."""
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is known to be so little that skew cannot matter."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= segment_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def _max_segments(spark: SparkSession) -> int:
+    partitions = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
+    )
+    return min(partitions * _SEGMENTS_PER_PARTITION, _MAX_SEGMENTS)
+
+
+def bounded_sample(rows: DataFrame) -> DataFrame:
+    """A uniform sample with `DRAWS_PER_SEGMENT` rows for each segment's worth of input."""
+    spark = rows.sparkSession
+    return (
+        rows.withColumn("draw", F.rand(_SAMPLE_SEED))
+        .where(F.col("draw") < DRAWS_PER_SEGMENT / segment_rows(spark))
+        .repartition(_SAMPLE_MERGE_TASKS, "draw")
+        .orderBy("draw")
+        .limit(DRAWS_PER_SEGMENT * _max_segments(spark))
+        .drop("draw")
+    )
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """One number per key. A collision merely treats an ordinary key as hot."""
+    return F.xxhash64(*keys)
+
+
+def has_hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return key_hash(keys).isin(list(hashes))
+
+
+class SpreadRows:
+    """The large side of joins on keys of which a few may be hot.
+
+    The rows of a hot key are dealt into lanes, and the other side's rows of that key are repeated
+    for each lane. Spark's adaptive skew handling alone would miss joins whose other side comes
+    straight from an aggregation, which is the usual case here. The hot keys are looked up once,
+    so one object can serve every step of an iteration. `costly` rows are written out before they
+    are sampled.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, costly: bool = False):
+        self.keys = list(keys)
+        self.rows = rows
+        self._segments_by_hash: dict[int, int] = {}
+        if not is_small(rows):
+            self.rows = materialize(rows) if costly else rows
+            drawn = bounded_sample(self.rows.select(key_hash(keys).alias("hash")))
+            hot = drawn.groupBy("hash").count().where(F.col("count") > DRAWS_PER_SEGMENT)
+            self._segments_by_hash = {
+                hashed: draws // DRAWS_PER_SEGMENT + 1 for hashed, draws in hot.collect()
+            }
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with a table that has few rows per key; `how` is inner, left, semi or anti."""
+        if not self._segments_by_hash:
+            return self.rows.join(lookup, self.keys, how)
+        typed_keys = {key: F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys}
+        lanes = self._lanes()
+        dealt = self.rows.withColumn("lane", F.pmod(F.hash(*self.rows.columns), lanes))
+        repeated = lookup.withColumns(typed_keys).withColumn(
+            "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+        )
+        return dealt.join(repeated, [*self.keys, "lane"], how).drop("lane")
+
+    def _lanes(self) -> Column:
+        """Each key's number of lanes: a power of two, so that a few set lookups find it."""
+        hashes_by_lanes: dict[int, list[int]] = {}
+        for hashed, segments in self._segments_by_hash.items():
+            hashes_by_lanes.setdefault(1 << (segments - 1).bit_length(), []).append(hashed)
+        choices = [F.when(has_hash_in(self.keys, h), n) for n, h in hashes_by_lanes.items()]
+        return F.coalesce(*choices, F.lit(1))
