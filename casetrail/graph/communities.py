@@ -1,95 +1,94 @@
 """Grouping pages into topics by the hops between them.
 
-This follows the Louvain method (Blondel et al., 2008): pages move to the neighbouring community
-that raises modularity most, then communities act as single pages and move in turn. On a large site
-modularity alone would lump small topics together. So a community that already keeps most of its
-hops inside (Radicchi et al., 2004) stays where it is.
+This is affinity clustering (Bateni et al., 2017). Every page starts as a community of its own. At
+each level, all communities at once join the neighbour that they are most closely tied to, provided
+that they share more hops with it than chance would give. A community that keeps most of its hops
+inside is a topic and seeks no partner any more. So topics stay small on a site of any size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.graph.iteration import Edges, with_self_edges
+from casetrail.graph.iteration import repeat, settle
 from casetrail.operators.flows import complete_hops
 from casetrail.operators.skew import SpreadRows
 from casetrail.sources.scratch import ScratchTable, materialize
 
+_LEAPS_PER_WRITE = 2
 
-def page_communities(
-    clicks: DataFrame, sweeps: tuple[int, ...] = (4, 2, 2), cohesive_share: float = 0.6
-) -> DataFrame:
-    """Each page's `community_id`, the smallest page in it, with the community's size and cohesion.
 
-    `cohesion` is the share of a community's hop ends whose hop stays inside. Reloads don't count.
+def page_communities(clicks: DataFrame, cohesive_share: float = 2 / 3) -> DataFrame:
+    """Each page's `community_id`, the smallest page in it, with the community's size and cohesion.
 
-    Args:
-        sweeps: for each level, how often half of the pages or communities may move.
-        cohesive_share: the cohesion from which a community joins no other.
+    `cohesion` is the share of a community's hop ends whose hop stays inside; reloads don't count.
+    A community with a cohesion of `cohesive_share` joins no other, though others may join it.
     """
-    # Without direction: each hop is listed from both its ends. A reload only makes its page known.
-    ties = materialize(
+    # Each hop is listed from both its ends. A reload only makes its page known.
+    hops = ScratchTable(
         complete_hops(clicks)
-        .selectExpr(
-            "stack(2, pageid_origin, pageid_target, pageid_target, pageid_origin) AS (pageid, receiver)"
-        )
-        .groupBy("pageid", "receiver")
-        .agg(F.expr("count_if(pageid <> receiver) AS weight"))
+        .selectExpr("stack(2, pageid_origin, pageid_target, pageid_target, pageid_origin)")
+        .toDF("community", "other")
+        .groupBy("community", "other")
+        .agg(F.expr("count_if(community <> other) AS weight")),
+        total=F.expr("coalesce(sum(weight), 0)"),
     )
-    members = None
-    for count in sweeps:
-        chosen = _move(ties, count, cohesive_share)
-        ties = materialize(_contract(ties, chosen))
-        members = chosen if members is None else _relabel(members, "community", chosen)
+    ties = hops.rows
+    members = ties.selectExpr("community AS pageid", "community").distinct()
+    while True:
+        partners = ScratchTable(
+            _choose_partners(ties, hops.measured["total"], cohesive_share),
+            joining=F.expr("count_if(partner <> community)"),
+        )
+        if not partners.measured["joining"]:
+            break
+        roots = settle(partners.rows, repeat(_follow_partners, _LEAPS_PER_WRITE), "moved")
+        members = _rename(members, "community", roots)
+        ties = materialize(
+            _rename(_rename(ties, "community", roots), "other", roots)
+            .groupBy("community", "other")
+            .agg(F.expr("sum(weight) AS weight"))
+        )
 
     sizes = members.groupBy("community").agg(
         F.expr("min(pageid) AS community_id"), F.expr("count(*) AS community_size")
     )
-    cohesions = _weigh(ties).selectExpr("pageid AS community", "cohesion")
-    described = SpreadRows(members, "community").join(sizes.join(cohesions, "community"))
+    described = SpreadRows(members, "community").join(sizes.join(partners.rows, "community"))
     return described.select("pageid", "community_id", "community_size", "cohesion")
 
 
-def _weigh(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("pageid").agg(
-        F.expr("sum(weight) AS degree"),
-        F.expr("try_divide(sum(if(pageid = receiver, weight, 0)), sum(weight)) AS cohesion"),
-    )
-
+def _choose_partners(ties: DataFrame, total: int, cohesive_share: float) -> DataFrame:
+    """Each community with its `cohesion` and its `partner`, which is itself if it stays alone.
 
-def _move(ties: DataFrame, sweeps: int, cohesive_share: float) -> DataFrame:
-    """Let each node choose its `community`. Halves take turns, so that neighbours rarely swap."""
-    nodes = _weigh(ties)
-    movable = nodes.where(F.col("cohesion") < cohesive_share).selectExpr("pageid AS receiver", "degree")
-    offers = SpreadRows(ties.where("pageid <> receiver"), "receiver").join(movable)
-    table = ScratchTable(
-        with_self_edges(offers, nodes.select("pageid", "degree")),
-        total=F.expr("greatest(sum(degree * int(is_self)), 1)"),
+    Closeness is relative to the traffic of both sides, so a hub doesn't attract everything.
+    """
+    weighed = ties.groupBy("community").agg(
+        F.expr("double(sum(weight)) AS traffic"),
+        F.expr("try_divide(sum(if(community = other, weight, 0)), sum(weight)) AS cohesion"),
+    )
+    others = weighed.selectExpr("community AS other", "traffic AS other_traffic")
+    described = SpreadRows(SpreadRows(ties, "other").join(others), "community", costly=True)
+    product = "(traffic * other_traffic)"
+    partner = f"""max_by(other, struct(try_divide(weight, sqrt({product})), ~other)) FILTER (
+        WHERE cohesion < {cohesive_share} AND other <> community AND weight * {total}D > {product})"""
+    return (
+        described.join(weighed)
+        .groupBy("community")
+        .agg(F.expr(f"coalesce({partner}, community) AS partner"), F.max("cohesion").alias("cohesion"))
     )
-    edges = Edges(table.rows)
-    others_volume = "max(volume) - if(bool_or(is_self), degree, 0)"
-    gain = f"coalesce(sum(weight), 0) - degree / {table.measured['total']} * ({others_volume})"
-
-    state = table.rows.where("is_self").selectExpr("pageid", "pageid AS community", "degree AS volume")
-    for sweep in range(sweeps):
-        has_turn = f"pmod(hash(receiver, {sweep // 2}), 2) = {sweep % 2}"
-        chosen = materialize(
-            edges.send(state)
-            .where(f"is_self OR {has_turn}")
-            .groupBy("receiver", "degree", "community")
-            .agg(F.expr(f"struct({gain} AS gain, bool_or(is_self) AS stays, community) AS option"))
-            .groupBy(F.col("receiver").alias("pageid"), "degree")
-            .agg(F.expr("max(option).community AS community"))
-        )
-        volumes = chosen.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        state = SpreadRows(chosen.drop("degree"), "community").join(volumes)
-    return chosen.select("pageid", "community")
 
 
-def _relabel(rows: DataFrame, column: str, chosen: DataFrame) -> DataFrame:
-    joined = SpreadRows(rows, column).join(chosen.toDF(column, "chosen"))
-    return joined.drop(column).withColumnRenamed("chosen", column)
+def _follow_partners(partners: DataFrame) -> DataFrame:
+    """Leap to the partner's partner. Two that chose each other settle on the smaller one."""
+    further = partners.selectExpr("community AS partner", "partner AS further")
+    root = "if(further = community, least(community, partner), further)"
+    return (
+        SpreadRows(partners, "partner", costly=True)
+        .join(further)
+        .selectExpr("community", f"{root} AS partner", f"{root} <> partner AS moved")
+    )
 
 
-def _contract(ties: DataFrame, chosen: DataFrame) -> DataFrame:
-    relabelled = _relabel(_relabel(ties, "pageid", chosen), "receiver", chosen)
-    return relabelled.groupBy("pageid", "receiver").agg(F.expr("sum(weight) AS weight"))
+def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    names = roots.selectExpr(f"community AS {column}", "partner")
+    renamed = SpreadRows(rows, column, costly=True).join(names)
+    return renamed.drop(column).withColumnRenamed("partner", column)

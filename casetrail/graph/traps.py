@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.graph.iteration import Edges, repeat, settle, with_self_edges
-from casetrail.operators.sitemap import site_links
+from casetrail.operators.sitemap import listed_links
 from casetrail.operators.skew import SpreadRows
 from casetrail.sources.scratch import ScratchTable, materialize
 
@@ -35,12 +35,7 @@ def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
         return F.expr(f"xxhash64({page}) ^ xxhash64({home_page}L) ^ shiftleft(1L, 63)")
 
     pages = site_pages.select(label("pageid").alias("pageid"), F.col("pageid").alias("real_id"))
-    labelled = site_links(site_pages).select(*(label(end).alias(end) for end in _ENDS))
-    links = materialize(
-        SpreadRows(labelled.where("from_page <> to_page"), "to_page").join(
-            pages.selectExpr("pageid AS to_page"), "semi"
-        )
-    )
+    links = materialize(listed_links(site_pages).select(*(label(end).alias(end) for end in _ENDS)))
     members = materialize(
         pages.join(_components(links), "pageid", "left").withColumn(
             "root", F.coalesce("root", "pageid")

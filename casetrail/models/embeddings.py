@@ -5,16 +5,21 @@ Goldberg, 2014). Here that matrix is counted by Spark and factorised by ALS, whi
 spread over the cluster, whereas Word2Vec would hold all of them on every machine.
 """
 
+import random
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import shifted_ahead
+from casetrail.operators.ordered import ordered_groups
 from casetrail.operators.ranks import number_all, top_rows
 from casetrail.operators.skew import SpreadRows
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _PAIRS_PER_BLOCK = 2_000_000
+_SORT_ORDERS = 4
+_SIGNATURE_BITS = 32
 
 
 def page_contexts(paths: DataFrame, window: int = 2) -> DataFrame:
@@ -68,29 +73,50 @@ def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 6, seed: in
 def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> DataFrame:
     """Add each page's `similar_pages` by cosine, best first, and their `similarities`.
 
-    A page is compared with all its contexts, and with the page that is most common in each of these
-    contexts. The latter finds stand-ins, which share their surroundings but never meet. Both kinds
-    grow only with the number of observed pairs.
+    The search is approximate and grows only linearly with the site. A page is compared with all its
+    contexts, and with the pages beside it when vectors are sorted by random signatures; the latter
+    finds stand-ins, which share their surroundings but never meet. Then it is compared with the
+    nearest pages of its nearest pages (Dong et al., 2011).
     """
-    regulars = contexts.groupBy("context").agg(
-        F.expr("max_by(pageid, struct(count, ~pageid)) AS regular")
-    )
-    pairs = (
-        SpreadRows(contexts, "context")
-        .join(regulars)
-        .selectExpr("stack(3, pageid, context, pageid, regular, regular, pageid) AS (pageid, other)")
-        .where("pageid <> other")
-        .distinct()
-    )
-    for column in ("pageid", "other"):
-        pairs = SpreadRows(pairs, column, costly=True).join(vectors.toDF(column, f"{column}_vector"))
-    cosine = "aggregate(zip_with(pageid_vector, other_vector, (x, y) -> x * y), 0D, (s, x) -> s + x)"
-    scored = pairs.selectExpr("pageid", "other", f"least({cosine}, 1) AS similarity")
+    dimensions = max((len(row.vector) for row in vectors.take(1)), default=2)
+    candidates = contexts.selectExpr("pageid", "context AS other")
+    first = _nearest(candidates.union(_sorted_neighbours(vectors, dimensions)), vectors, dimensions, size)
+    first = materialize(first.select("pageid", "other"))
+    onward = SpreadRows(first, "other").join(first.toDF("other", "further"))
     nearest = (
-        top_rows(scored, [F.desc("similarity"), "other"], size, ["pageid"])
+        _nearest(first.union(onward.select("pageid", "further")), vectors, dimensions, size)
         .groupBy("pageid")
         .agg(F.expr("sort_array(collect_list(struct(rank_no, other, similarity))) AS nearest"))
     )
     return vectors.join(nearest, "pageid").selectExpr(
         "pageid", "vector", "nearest.other AS similar_pages", "nearest.similarity AS similarities"
     )
+
+
+def _sorted_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Each page with the next one in several orders. A signature's bits compare two coordinates."""
+    draw = random.Random(0)
+
+    def signature() -> str:
+        compared = (draw.sample(range(dimensions), 2) for _ in range(_SIGNATURE_BITS))
+        bits = (f"if(vector[{a}] > vector[{b}], '1', '0')" for a, b in compared)
+        return f"concat({', '.join(bits)})"
+
+    signatures = ", ".join(signature() for _ in range(_SORT_ORDERS))
+    signed = vectors.selectExpr("pageid", f"posexplode(array({signatures})) AS (order_no, signature)")
+    in_order = ordered_groups(signed, ["order_no"], ["signature", "pageid"])
+    return in_order.following(other=F.col("pageid")).rows.select("pageid", "other")
+
+
+def _nearest(candidates: DataFrame, vectors: DataFrame, dimensions: int, size: int) -> DataFrame:
+    """Each page's most similar ones among the candidate pairs, which count in both directions."""
+    pairs = (
+        candidates.where("pageid <> other")
+        .selectExpr("stack(2, pageid, other, other, pageid) AS (pageid, other)")
+        .distinct()
+    )
+    for column in ("other", "pageid"):
+        pairs = SpreadRows(pairs, column, costly=True).join(vectors.toDF(column, f"{column}_vector"))
+    cosine = " + ".join(f"double(pageid_vector[{n}] * other_vector[{n}])" for n in range(dimensions))
+    scored = pairs.selectExpr("pageid", "other", f"least({cosine}, 1) AS similarity")
+    return top_rows(scored, [F.desc("similarity"), "other"], size, ["pageid"])

@@ -1,8 +1,8 @@
 """Recommending to each customer the pages most likely to solve their next case.
 
-Customers come back to the same topics. So a page scores for a customer if it solved their cases
-before, if it solves cases on or right after the pages that they visit, and, for customers of whom
-little is known, if it solves cases for many others.
+Customers come back to the same topics. So a page scores for a customer if it solves cases on or
+right after the pages that they visit. It also scores by the share of all customers whom it helped,
+which decides for those of whom little is known.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,8 @@ from casetrail.operators.ranks import top_rows
 from casetrail.operators.skew import SpreadRows
 from casetrail.sources.scratch import ScratchTable, materialize
 
-_OWN_RESOLUTION_WEIGHT = 0.2
-_POPULARITY_WEIGHT = 1.0
+# What is known of all customers counts like this many visits of the customer's own.
+_POPULARITY_WEIGHT = 4.0
 
 # Rates start from this many imagined clicks that solved nothing, so that flukes stay small.
 _PRIOR_CLICKS = 5
@@ -36,18 +36,13 @@ def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
         )
     )
     users = ScratchTable(seen.select("userid").distinct(), count=F.count("*"))
-
-    own = seen.where("solved > 0").selectExpr(
-        "userid", "pageid AS solution", f"{_OWN_RESOLUTION_WEIGHT}D * sqrt(solved) AS score"
-    )
     nearby = (
         SpreadRows(seen, "pageid")
         .join(_solutions_near(clicks, pages, size))
         .selectExpr("userid", "solution", "sqrt(visits) * chance AS score")
     )
     scores = (
-        own.union(nearby)
-        .union(_popular_for(users, pages, 2 * size))
+        nearby.union(_popular_for(users, pages, 2 * size))
         .groupBy("userid", "solution")
         # Summed as decimals, equal scores stay equal in whatever order they are added.
         .agg(F.expr("sum(CAST(score AS decimal(18, 9))) AS score"))

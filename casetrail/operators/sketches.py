@@ -58,7 +58,8 @@ def heavy_paths(paths: DataFrame, one_in: int = 500) -> DataFrame:
             F.expr("count(*) AS paths"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches. With a constant key, no paths make no group.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.expr("sum(paths) AS total_paths"),
     )

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from casetrail.operators.skew import SEGMENT_ROWS_SETTING
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 def pytest_addoption(parser):
@@ -17,6 +18,7 @@ def pytest_addoption(parser):
         "--segment-rows",
         help="treat keys with more rows than this as hot in every test",
     )
+    parser.addoption("--awkward-seed", type=int, default=0, help="draw other awkward tables")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,17 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, request, tmp_path_factory) -> str:
+    tables = awkward_tables(request.config.getoption("--awkward-seed"))
+    return write_tables(tmp_path_factory.mktemp("awkward"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -64,3 +77,12 @@ def configure(spark):
 def tiny_segments(configure):
     """Make keys with a few dozen rows hot, so that small inputs take the routes of huge ones."""
     configure(SEGMENT_ROWS_SETTING, 16)
+
+
+@pytest.fixture(params=["shared", "awkward"])
+def any_dir(request) -> str:
+    """The shared tables as they are, and the awkward ones with hot keys."""
+    if request.param == "shared":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("tiny_segments")
+    return request.getfixturevalue("awkward_dir")

@@ -3,7 +3,7 @@
 import pytest
 
 from casetrail.plans.catalog import all_queries, sql_definitions
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 QUERIES, DEFINITIONS = all_queries(), sql_definitions()
 
@@ -11,3 +11,17 @@ QUERIES, DEFINITIONS = all_queries(), sql_definitions()
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_on_the_shared_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, tiny_segments, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in DEFINITIONS:
+        assert_matches_sql(result, empty_dir, DEFINITIONS[name])
+    else:
+        assert rows_of(result) == ([("all", 0, 0, 0)] if name == "approx_distinct_paths" else [])
