@@ -206,11 +206,10 @@ def _sample_cuts(groups: OrderedGroups, boundary: Column | None) -> list[Row]:
     """Pick one row from each segment's worth of a key after its first, in sorted order."""
     is_boundary = F.lit(True) if boundary is None else boundary
     drawn = skew.bounded_sample(
-        groups.rows.select(
-            skew.key_hash(groups.keys).alias("hash"),
-            _place(groups).alias("place"),
-            is_boundary.alias("is_boundary"),
-        )
+        groups.rows,
+        skew.key_hash(groups.keys).alias("hash"),
+        _place(groups).alias("place"),
+        is_boundary.alias("is_boundary"),
     )
     of_key = Window.partitionBy("hash")
     recent = of_key.orderBy("block").rowsBetween(1 - _BOUNDARY_PATIENCE, 0)
@@ -242,30 +241,30 @@ def _break_ties(groups: OrderedGroups, distinct: bool) -> OrderedGroups:
 
 
 def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
-    """Give each row its segment by binary search in the cuts. A cut row ends its segment."""
+    """Give each row its segment by binary search in the cuts. A cut row ends its segment.
+
+    Each level of the search is a projection of its own. That keeps it in generated code, where it
+    costs a fraction of what a fold over the levels would.
+    """
     if not cuts:
         return groups
-    rows = groups.rows.withColumn("place", _place(groups))
-    place = F.col("place")
-    places = F.from_json(
-        F.lit(f"[{','.join(cut.place for cut in cuts)}]"),
-        ArrayType(rows.schema["place"].dataType),
-        _EXACT_JSON,
-    )
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    segment = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(places, passed + stride - 1) < place, passed + stride
-        ).otherwise(passed),
-        lambda passed: F.when(F.get(places, passed - 1)["key"] == place["key"], passed),
-    )
     hashes = tuple({cut.hash for cut in cuts})
-    segment = F.coalesce(F.when(skew.has_hash_in(groups.keys, hashes), segment), F.lit(0))
+    hot_place = F.when(skew.has_hash_in(groups.keys, hashes), _place(groups))
+    rows = groups.rows.withColumns({"place": hot_place, _SEGMENT: F.lit(0)})
+    place, passed = F.col("place"), F.col(_SEGMENT)
+    list_type = ArrayType(rows.schema["place"].dataType)
+
+    def places_of(chosen: list[Row]) -> Column:
+        listed = ",".join(cut.place for cut in chosen)
+        return F.from_json(F.lit(f"[{listed}]"), list_type, _EXACT_JSON)
+
+    for level in reversed(range(len(cuts).bit_length())):
+        middle = F.get(places_of(cuts[2**level - 1 :: 2 ** (level + 1)]), passed)
+        rows = rows.withColumn(_SEGMENT, 2 * passed + F.when(middle < place, 1).otherwise(0))
+    follows_own_cut = F.get(places_of(cuts), passed - 1)["key"] == place["key"]
     return replace(
         groups,
-        rows=rows.withColumn(_SEGMENT, segment).drop("place"),
+        rows=rows.withColumn(_SEGMENT, F.when(follows_own_cut, passed).otherwise(0)).drop("place"),
         hot_hashes=hashes,
         cut_at_boundaries=all(cut.is_boundary for cut in cuts),
     )

@@ -24,7 +24,7 @@ _MAX_SEGMENTS = 32_768
 
 _BYTES_PER_ROW = 32
 _SAMPLE_MERGE_TASKS = 16
-_SAMPLE_SEED = 1
+_SAMPLE_SEED, _THINNING_SEED = 1, 1_000_003
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -47,12 +47,12 @@ def _max_segments(spark: SparkSession) -> int:
     return min(partitions * _SEGMENTS_PER_PARTITION, _MAX_SEGMENTS)
 
 
-def bounded_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample with `DRAWS_PER_SEGMENT` rows for each segment's worth of input."""
+def bounded_sample(rows: DataFrame, *columns: Column) -> DataFrame:
+    """`columns` of a uniform sample: `DRAWS_PER_SEGMENT` rows for each segment's worth of input."""
     spark = rows.sparkSession
     return (
-        rows.withColumn("draw", F.rand(_SAMPLE_SEED))
-        .where(F.col("draw") < DRAWS_PER_SEGMENT / segment_rows(spark))
+        rows.sample(min(DRAWS_PER_SEGMENT / segment_rows(spark), 1.0), _SAMPLE_SEED)
+        .select(*columns, F.rand(_THINNING_SEED).alias("draw"))
         .repartition(_SAMPLE_MERGE_TASKS, "draw")
         .orderBy("draw")
         .limit(DRAWS_PER_SEGMENT * _max_segments(spark))
@@ -85,7 +85,7 @@ class SpreadRows:
         self._segments_by_hash: dict[int, int] = {}
         if not is_small(rows):
             self.rows = materialize(rows) if costly else rows
-            drawn = bounded_sample(self.rows.select(key_hash(keys).alias("hash")))
+            drawn = bounded_sample(self.rows, key_hash(keys).alias("hash"))
             hot = drawn.groupBy("hash").count().where(F.col("count") > DRAWS_PER_SEGMENT)
             self._segments_by_hash = {
                 hashed: draws // DRAWS_PER_SEGMENT + 1 for hashed, draws in hot.collect()
