@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from casetrail.graph.iteration import repeat, settle
 from casetrail.operators.flows import complete_hops
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.sources.scratch import ScratchTable, materialize
 
+_ENDS = ["community", "other"]
 _LEAPS_PER_WRITE = 2
 
 
@@ -42,11 +43,9 @@ def page_communities(clicks: DataFrame, cohesive_share: float = 2 / 3) -> DataFr
         if not partners.measured["joining"]:
             break
         roots = settle(partners.rows, repeat(_follow_partners, _LEAPS_PER_WRITE), "moved")
-        members = _rename(members, "community", roots)
+        members = materialize(_rename(members, ["community"], roots))
         ties = materialize(
-            _rename(_rename(ties, "community", roots), "other", roots)
-            .groupBy("community", "other")
-            .agg(F.expr("sum(weight) AS weight"))
+            _rename(ties, _ENDS, roots).groupBy(*_ENDS).agg(F.expr("sum(weight) AS weight"))
         )
 
     sizes = members.groupBy("community").agg(
@@ -65,15 +64,18 @@ def _choose_partners(ties: DataFrame, total: int, cohesive_share: float) -> Data
         F.expr("double(sum(weight)) AS traffic"),
         F.expr("try_divide(sum(if(community = other, weight, 0)), sum(weight)) AS cohesion"),
     )
-    others = weighed.selectExpr("community AS other", "traffic AS other_traffic")
-    described = SpreadRows(SpreadRows(ties, "other").join(others), "community", costly=True)
-    product = "(traffic * other_traffic)"
-    partner = f"""max_by(other, struct(try_divide(weight, sqrt({product})), ~other)) FILTER (
-        WHERE cohesion < {cohesive_share} AND other <> community AND weight * {total}D > {product})"""
+    both_traffics = F.expr("community_traffic * other_traffic")
+    closeness = F.try_divide("weight", F.sqrt(both_traffics))
+    beats_chance = F.col("weight") * float(total) > both_traffics
+    may_join = F.expr(f"community_cohesion < {cohesive_share} AND other <> community")
+    preference = F.when(may_join & beats_chance, F.struct(closeness, F.bitwise_not("other")))
     return (
-        described.join(weighed)
+        join_each(ties, _ENDS, weighed)
         .groupBy("community")
-        .agg(F.expr(f"coalesce({partner}, community) AS partner"), F.max("cohesion").alias("cohesion"))
+        .agg(
+            F.coalesce(F.max_by("other", preference), "community").alias("partner"),
+            F.max("community_cohesion").alias("cohesion"),
+        )
     )
 
 
@@ -88,7 +90,8 @@ def _follow_partners(partners: DataFrame) -> DataFrame:
     )
 
 
-def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    names = roots.selectExpr(f"community AS {column}", "partner")
-    renamed = SpreadRows(rows, column, costly=True).join(names)
-    return renamed.drop(column).withColumnRenamed("partner", column)
+def _rename(rows: DataFrame, columns: list[str], roots: DataFrame) -> DataFrame:
+    """Replace the communities in some columns by those that they have joined."""
+    joined = join_each(rows, columns, roots.select("community", "partner"))
+    new_names = {column: F.col(f"{column}_partner") for column in columns}
+    return joined.withColumns(new_names).select(rows.columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.graph.iteration import Edges, repeat, settle, with_self_edges
-from casetrail.operators.flows import transitions
+from casetrail.graph.iteration import Edges, repeat, settle
+from casetrail.operators.flows import hop_probabilities
 from casetrail.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 9
@@ -19,12 +19,12 @@ def page_importance(clicks: DataFrame, damping: float = 0.85, tolerance: float =
     more than e in a step, each is within a factor of 1 +/- e of that solution.
     """
     hops = materialize(
-        transitions(clicks).selectExpr(
+        hop_probabilities(clicks).selectExpr(
             "pageid_origin AS pageid", "pageid_target AS receiver", "probability"
         )
     )
     pages = hops.selectExpr("explode(array(pageid, receiver)) AS pageid").distinct()
-    edges = Edges(materialize(with_self_edges(hops, pages.withColumn("probability", F.lit(0.0)))))
+    edges = Edges(hops, pages.withColumn("probability", F.lit(0.0)))
 
     def step(state: DataFrame) -> DataFrame:
         return edges.gather(
@@ -33,8 +33,9 @@ def page_importance(clicks: DataFrame, damping: float = 0.85, tolerance: float =
             "max(visits) FILTER (WHERE is_self) AS visits_before",
         )
 
-    start = edges.rows.where("is_self").selectExpr("pageid", f"{1 / (1 - damping)}D AS visits")
+    start = edges.pages.selectExpr("pageid", f"{1 / (1 - damping)}D AS visits")
     allowed = tolerance / (2 + tolerance)  # Dividing by the total can double the error.
-    visits = settle(start, repeat(step, _STEPS_PER_WRITE), f"abs(visits - visits_before) > {allowed}")
+    unsettled = f"abs(visits - visits_before) > {allowed}"
+    visits = settle(start, repeat(step, _STEPS_PER_WRITE), unsettled)
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("pageid", (F.col("visits") / F.lit(total)).alias("importance"))

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.operators.skew import SpreadRows
-from casetrail.sources.scratch import ScratchTable
+from casetrail.skew.joins import SpreadRows
+from casetrail.sources.scratch import ScratchTable, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -14,31 +14,27 @@ Step = Callable[[DataFrame], DataFrame]
 class Edges:
     """Written edges along which the state of `pageid` reaches `receiver`.
 
-    Every page also has an edge to itself, marked `is_self`. It brings the page its own state, so a
-    step reads the state just once, and several steps make one plan without doubling it.
+    Each of the `pages` also gets an edge to itself, marked `is_self`. It brings the page its own
+    state, so a step reads the state just once, and several steps make one plan without doubling it.
+    Columns that only one kind of edge has are null in the other.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._spread = SpreadRows(rows, "pageid")
-
-    def send(self, state: DataFrame) -> DataFrame:
-        """Each edge with its sender's state."""
-        return self._spread.join(state)
+    def __init__(self, edges: DataFrame, pages: DataFrame):
+        own = pages.selectExpr("*", "pageid AS receiver", "true AS is_self")
+        both = edges.selectExpr("*", "false AS is_self").unionByName(own, allowMissingColumns=True)
+        # A receiver's edges lie together, so that most of a step is summed up before its shuffle.
+        self._spread = SpreadRows(materialize(both.hint("rebalance", "receiver")), "pageid")
+        self.pages = self._spread.rows.where("is_self").select(pages.columns)
 
     def gather(self, state: DataFrame, *aggregates: str, only: str = "true") -> DataFrame:
         """Aggregate, for each page, the edges into it that meet the condition `only`."""
-        arriving = self.send(state).where(only).groupBy(F.expr("receiver AS pageid"))
+        arriving = self._spread.join(state).where(only).groupBy(F.expr("receiver AS pageid"))
         return arriving.agg(*map(F.expr, aggregates))
 
 
-def with_self_edges(edges: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add an edge from each page to itself. Columns that only one kind of edge has are else null."""
-    own = pages.selectExpr("*", "pageid AS receiver", "true AS is_self")
-    return edges.selectExpr("*", "false AS is_self").unionByName(own, allowMissingColumns=True)
-
-
 def repeat(step: Step, times: int) -> Step:
+    """Several steps as one, so that the state is written only after the last."""
+
     def steps(state: DataFrame) -> DataFrame:
         for _ in range(times):
             state = step(state)

@@ -11,13 +11,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.graph.iteration import Edges, repeat, settle, with_self_edges
+from casetrail.graph.iteration import Edges, repeat, settle
 from casetrail.operators.sitemap import listed_links
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _DIRECTIONS = {"upstream": "is_self OR forwards", "downstream": "is_self OR NOT forwards"}
-_ENDS = ("from_page", "to_page")
+_ENDS = ("source", "target")
 _STEPS_PER_WRITE = 5
 
 # Labels that still move after this many writes are crossing a long chain, and begin to leap.
@@ -35,16 +35,17 @@ def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
         return F.expr(f"xxhash64({page}) ^ xxhash64({home_page}L) ^ shiftleft(1L, 63)")
 
     pages = site_pages.select(label("pageid").alias("pageid"), F.col("pageid").alias("real_id"))
-    links = materialize(listed_links(site_pages).select(*(label(end).alias(end) for end in _ENDS)))
+    labelled = listed_links(site_pages).select(label("from_page"), label("to_page"))
+    links = materialize(labelled.toDF(*_ENDS))
     members = materialize(
         pages.join(_components(links), "pageid", "left").withColumn(
             "root", F.coalesce("root", "pageid")
         )
     )
     crossings = (
-        _with_ends(links, members.select("pageid", "root"))
-        .where("from_root <> to_root")
-        .selectExpr("stack(2, from_root, true, to_root, false) AS (root, leaves)")
+        join_each(links, _ENDS, members.select("pageid", "root"))
+        .where("source_root <> target_root")
+        .selectExpr("stack(2, source_root, true, target_root, false) AS (root, leaves)")
     )
     is_trap = f"count_if(NOT leaves) > 0 AND count_if(leaves OR real_id = {home_page}) = 0"
     groups = (
@@ -70,28 +71,17 @@ def _components(links: DataFrame) -> DataFrame:
         undecided = labels.where("upstream <> downstream").selectExpr(
             "pageid", "struct(upstream, downstream) AS labels"
         )
-        remaining = ScratchTable(
-            _with_ends(links, undecided).where("from_labels = to_labels").select(*_ENDS),
-            links=F.count("*"),
-        )
+        agreeing = join_each(links, _ENDS, undecided).where("source_labels = target_labels")
+        remaining = ScratchTable(agreeing.select(*_ENDS), links=F.count("*"))
         if not remaining.measured["links"]:
             return found
         links = remaining.rows
 
 
-def _with_ends(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Join a table of `pageid` and one value to both ends, as `from_<value>` and `to_<value>`."""
-    for end in _ENDS:
-        value = end.replace("page", pages.columns[1])
-        links = SpreadRows(links, end).join(pages.toDF(end, value))
-    return links
-
-
 def _least_labels(links: DataFrame) -> DataFrame:
-    both_ways = links.selectExpr(
-        "stack(2, from_page, to_page, true, to_page, from_page, false) AS (pageid, receiver, forwards)"
-    )
-    edges = Edges(materialize(with_self_edges(both_ways, both_ways.select("pageid").distinct())))
+    both_ways = links.selectExpr("stack(2, source, target, true, target, source, false)")
+    both_ways = both_ways.toDF("pageid", "receiver", "forwards")
+    edges = Edges(both_ways, both_ways.select("pageid").distinct())
     least = {name: f"min({name}) FILTER (WHERE {edge})" for name, edge in _DIRECTIONS.items()}
     moved = " OR ".join(f"{least[name]} < max({name}) FILTER (WHERE is_self)" for name in least)
     aggregates = [*(f"{value} AS {name}" for name, value in least.items()), f"{moved} AS moved"]
@@ -101,14 +91,11 @@ def _least_labels(links: DataFrame) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         return spread(state if next(writes) < _WRITES_BEFORE_LEAPS else _leap(state))
 
-    start = edges.rows.where("is_self").selectExpr("pageid", *(f"pageid AS {n}" for n in least))
+    start = edges.pages.selectExpr("pageid", *(f"pageid AS {n}" for n in least))
     return settle(start, step, "moved")
 
 
 def _leap(state: DataFrame) -> DataFrame:
     """Take over what the page named by one's label has learned, which doubles the reach."""
-    leapt = state
-    for name in _DIRECTIONS:
-        further = state.selectExpr(f"pageid AS {name}", f"{name} AS further")
-        leapt = SpreadRows(leapt, name).join(further).drop(name).withColumnRenamed("further", name)
-    return leapt
+    leapt = join_each(state, list(_DIRECTIONS), state)
+    return leapt.selectExpr("pageid", *(f"{name}_{name} AS {name}" for name in _DIRECTIONS))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import with_neighbours
-from casetrail.graph.iteration import Edges, Step, repeat, settle, with_self_edges
-from casetrail.operators.skew import SpreadRows
+from casetrail.graph.iteration import Edges, Step, repeat, settle
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 10
@@ -39,11 +39,7 @@ def learn_chain(paths: DataFrame) -> Edges:
         .join(pages.select("pageid", "visits"))
         .selectExpr("after AS pageid", "pageid AS receiver", "moves / visits AS probability")
     )
-    return Edges(materialize(with_self_edges(onward, pages)))
-
-
-def _chance_after_a_move(chance: str) -> str:
-    return f"sum(if(is_self, solves, probability * {chance}))"
+    return Edges(onward, pages)
 
 
 def _walk(state: DataFrame, step: Step, moves: int) -> DataFrame:
@@ -58,10 +54,11 @@ def resolution_outlook(chain: Edges, horizons: Sequence[int] = (0, 3, 10)) -> Da
     def step(state: DataFrame) -> DataFrame:
         noted = [f"max({name}) FILTER (WHERE is_self) AS {name}" for name in state.columns[2:]]
         # A chance never falls and never exceeds 1; the bounds keep rounding from saying otherwise.
-        grown = f"greatest({_chance_after_a_move('chance')}, max(chance) FILTER (WHERE is_self))"
+        grown = """greatest(sum(if(is_self, solves, probability * chance)),
+                            max(chance) FILTER (WHERE is_self))"""
         return chain.gather(state, f"least({grown}, 1) AS chance", *noted)
 
-    state, moves = chain.rows.where("is_self").selectExpr("pageid", "solves AS chance"), 0
+    state, moves = chain.pages.selectExpr("pageid", "solves AS chance"), 0
     for horizon in sorted(horizons):
         state = _walk(state, step, horizon - moves).withColumn(f"within_{horizon}", F.col("chance"))
         moves = horizon
@@ -73,20 +70,21 @@ def removal_effects(chain: Edges, pages: int = 20, max_visits: int = 20) -> Data
 
     All scenarios walk together: each page holds one chance per removed page and one for none.
     """
-    own = chain.rows.where("is_self")
-    busiest = [row.pageid for row in own.orderBy(F.desc("visits"), "pageid").take(pages)]
-    scenarios = list(enumerate(["NULL", *busiest]))
+    busiest = [row.pageid for row in chain.pages.orderBy(F.desc("visits"), "pageid").take(pages)]
+    removed = {f"chance_{number}": page for number, page in enumerate(["NULL", *busiest])}
+    blocked = [f"if(pageid <=> {page}, 0, {name}) AS {name}" for name, page in removed.items()]
 
-    def chances(chance_of) -> str:
-        cases = (f"if(receiver <=> {page}, 0, {chance_of(n)})" for n, page in scenarios)
-        return f"array({', '.join(cases)}) AS chances"
+    def step(state: DataFrame) -> DataFrame:
+        inflows = [f"sum(probability * {name}) AS {name}" for name in removed]
+        gathered = chain.gather(state, "max(solves) AS solves", *inflows)
+        chances = [f"solves + coalesce({name}, 0) AS {name}" for name in removed]
+        return gathered.selectExpr("pageid", *chances).selectExpr("pageid", *blocked)
 
-    moved = chances(lambda n: _chance_after_a_move(f"chances[{n}]"))
-    start = own.selectExpr("pageid", chances(lambda n: "solves"))
-    final = _walk(start, lambda state: chain.gather(state, moved), max_visits - 1)
+    start = chain.pages.selectExpr("pageid", *(f"solves AS {name}" for name in removed))
+    final = _walk(start.selectExpr("pageid", *blocked), step, max_visits - 1)
 
-    successes = (f"sum(entries * chances[{n}]) / sum(entries)" for n, _ in scenarios)
-    overall = final.join(own, "pageid").selectExpr(f"array({', '.join(successes)}) AS success")
+    successes = ", ".join(f"sum(entries * {name}) / sum(entries)" for name in removed)
+    overall = final.join(chain.pages, "pageid").selectExpr(f"array({successes}) AS success")
     return overall.select(
         "success", F.posexplode(F.lit(busiest).cast("array<bigint>")).alias("position", "pageid")
     ).selectExpr(
@@ -113,7 +111,7 @@ def likeliest_routes(chain: Edges) -> DataFrame:
             "NOT best.is_self AS improved",
         )
 
-    start = chain.rows.where("solves > 0").selectExpr(
+    start = chain.pages.where("solves > 0").selectExpr(
         "pageid", "solves AS route_probability", "array(pageid) AS route", "true AS improved"
     )
     return settle(start, repeat(step, _ROUTE_STEPS_PER_WRITE), "improved").drop("improved")

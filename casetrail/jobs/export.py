@@ -65,4 +65,5 @@ def export_sample(clicks: DataFrame, root: str, one_in: int = 10, seed: int = 0)
     """Write all clicks of one user in `one_in`. Returns every user, marked `in_sample` or not."""
     known, is_drawn = clicks.where("userid IS NOT NULL"), is_sampled_user(one_in, seed)
     publish_table(known.where(is_drawn), root)
-    return known.groupBy("userid").agg(F.expr("count(*) AS click_count"), is_drawn.alias("in_sample"))
+    users = known.groupBy("userid").agg(F.expr("count(*) AS click_count"))
+    return users.withColumn("in_sample", is_drawn)

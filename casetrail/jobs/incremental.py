@@ -1,26 +1,19 @@
-"""Tables that are kept current load by load. A repeated or interrupted load counts nothing twice."""
+"""Tables kept current load by load. A repeated or interrupted load counts nothing twice."""
+
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import LATEST_MS, period_start
+from casetrail.jobs.tails import TAILS, finish_paths
 from casetrail.operators.frequency import count_paths
-from casetrail.operators.paths import TAILS_SCHEMA, continue_histories, open_tails, resolve_paths
+from casetrail.operators.paths import resolve_paths
 from casetrail.operators.quality import is_late
 from casetrail.operators.sitemap import VERSIONS_SCHEMA, first_versions, latest_versions
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Batch, SavedState, Table, newest_by
-
-# Each user's open tail. A batch writes it only for the users who clicked.
-TAILS = Table(f"{TAILS_SCHEMA}, batch_no bigint", newest_by("userid"))
-
-
-def continue_saved_tails(batch: Batch, clicks: DataFrame) -> DataFrame:
-    """The pieces of a batch's clicks, each user continuing from the saved table `tails`."""
-    active = clicks.select("userid").distinct()
-    tails = batch.before.read("tails", only=lambda saved: saved.join(active, "userid", "semi"))
-    return materialize(continue_histories(clicks, tails))
+from casetrail.sources.state import SavedState, Table, newest_by
 
 
 def _merge_path_counts(counts: DataFrame) -> DataFrame:
@@ -44,22 +37,17 @@ class RunningPathCounts:
             return
         new_clicks = clicks.where(F.col("epochtime").between(before.mark + 1, through_ms))
         with self._state.batch(before, before.batch_no + 1, mark=through_ms) as batch:
-            pieces = continue_saved_tails(batch, new_clicks)
-            resolved = pieces.where("is_resolved AND path_length > 0")
+            resolved = finish_paths(batch, new_clicks)
             batch.write(
                 "counts",
                 resolved.selectExpr("path", "1 AS resolved_count", "path_end AS last_resolved"),
             )
-            batch.write("tails", open_tails(pieces))
 
     def counts(self) -> DataFrame:
         """Per path, how often and when last it was resolved, and for how many users it is open."""
         saved = self._state.latest()
-        still_open = (
-            saved.read("tails")
-            .selectExpr("array_compact(clicks.pageid_target) AS path", "true AS is_open")
-            .where("size(path) > 0")
-        )
+        tails = saved.read("tails").where("size(path) > 0")
+        still_open = tails.selectExpr("path", "true AS is_open")
         both = saved.read("counts").unionByName(still_open, allowMissingColumns=True)
         return both.groupBy("path").agg(
             F.expr("coalesce(sum(resolved_count), 0) AS resolved_count"),
@@ -79,18 +67,21 @@ class HourlyPathCounts:
         self._state = SavedState(
             spark,
             root,
-            counts=Table(f"{key}, path_count bigint, batch_no bigint", newest_by("hour_start", "path")),
+            counts=Table(
+                f"{key}, path_count bigint, batch_no bigint", newest_by("hour_start", "path")
+            ),
             changes=Table(f"{key}, count_before bigint, count_after bigint"),
         )
 
-    def save_on_time(self, clicks: DataFrame) -> None:
+    def save_on_time(self, clicks: DataFrame) -> Self:
         """Save the first counts, unless that was done before."""
         before = self._state.latest()
-        if before.batch_no < 0:
+        if before.is_empty:
             with self._state.batch(before, 0) as batch:
                 batch.write("counts", self._count(self._by_hour(clicks).where(~is_late())))
+        return self
 
-    def rerank(self, clicks: DataFrame) -> None:
+    def rerank(self, clicks: DataFrame) -> Self:
         """Count the hours with a late click anew, and replace the counts that differ."""
         before, clicks = self._state.latest(), self._by_hour(clicks)
         touched = materialize(clicks.where(is_late()).select("hour_start").distinct())
@@ -113,6 +104,7 @@ class HourlyPathCounts:
         with self._state.batch(before, before.batch_no + 1) as batch:
             batch.write("counts", changes.withColumnRenamed("count_after", "path_count"))
             batch.write("changes", changes)
+        return self
 
     def counts(self) -> DataFrame:
         """The current counts. A path that vanished was saved with a count of 0 and is left out."""

@@ -1,6 +1,6 @@
 """Ranking time slices of the master dataset, and saving each ranking as a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import rejected_clicks, type_clicks
@@ -10,23 +10,31 @@ from casetrail.sources.runs import RunFolder
 from casetrail.sources.store import ClickStore, folder_name
 
 
-def open_runs(store: ClickStore, output: str) -> RunFolder:
-    return RunFolder(store.spark, f"{output}/results")
+def open_runs(spark: SparkSession, output: str) -> RunFolder:
+    """The runs that the jobs of this module saved under `output`."""
+    return RunFolder(spark, f"{output}/results")
 
 
 def rank_slice(
-    store: ClickStore, target: str, output: str, limit: int = RANKING_SIZE, replace: bool = False
+    store: ClickStore,
+    target: str,
+    output: str,
+    limit: int = RANKING_SIZE,
+    replace: bool = False,
+    resolved_only: bool = False,
 ) -> DataFrame:
     """Rank one year, month, day or hour folder, and return the run as it was saved.
 
     The run goes to `<output>/results/<target>`, and the clicks without a readable user or time go
-    to `<output>/rejects/<target>`. An existing run is an error unless `replace` is set.
+    to `<output>/rejects/<target>`. An existing run is an error unless `replace` is set. With
+    `resolved_only`, open paths and the empty path are left out.
     """
-    runs, stored = open_runs(store, output), store.read(target)
+    runs, stored = open_runs(store.spark, output), store.read(target)
     if runs.holds(target) and not replace:
         raise FileExistsError(f"The run {target} exists already in {runs.root}.")
     publish_table(rejected_clicks(stored), f"{output}/rejects/{target}")
-    runs.save(target, rank_paths(count_run_paths(type_clicks(stored)), limit))
+    counts = count_run_paths(type_clicks(stored), resolved_only=resolved_only)
+    runs.save(target, rank_paths(counts, limit))
     return runs.read(target)
 
 
@@ -38,7 +46,7 @@ def backfill(
     A finished run is kept, and its folder is not read, unless the folder has received files since.
     So after a stop, or after late clicks, calling this again does just what is left to do.
     """
-    runs = open_runs(store, output)
+    runs = open_runs(store.spark, output)
     stored = store.read().withColumn("run_id", folder_name(grain)).where("run_id IS NOT NULL")
     due = stored.where(~F.col("run_id").isin(_up_to_date(store, runs, grain)))
     counts = count_run_paths(type_clicks(due), ["run_id"])

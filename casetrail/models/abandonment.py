@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.clock import IDLE_MS, SECOND_MS
 from casetrail.operators.clicks import distinct_histories, resolves
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
+from casetrail.skew.windows import following, previous, running_sum
 from casetrail.sources.scratch import ScratchTable
 
 # The rate of a page or user starts from this many imagined clicks at the rate of the whole site.
@@ -33,7 +34,8 @@ def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS)
     )
     is_wanted, rate = F.col("epochtime") >= split_ms, examples.measured["rate"] or 0.0
     if rate in (0, 1):
-        return examples.rows.where(is_wanted).select("event_id", "abandoned", F.lit(rate).alias("risk"))
+        wanted = examples.rows.where(is_wanted)
+        return wanted.select("event_id", "abandoned", F.lit(rate).alias("risk"))
 
     pages = (
         examples.rows.where("is_training")
@@ -53,14 +55,14 @@ def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS)
 
 
 def _examples(clicks: DataFrame, idle_ms: int) -> DataFrame:
+    click = F.struct("epochtime", (~resolves()).alias("was_open"))
     histories = (
         distinct_histories(clicks)
-        .previous(before=F.struct("epochtime", (~resolves()).alias("was_open")))
-        .following(next_time=F.col("epochtime"))
+        .with_windows(before=previous(click), next_time=following("epochtime"))
         .with_columns(gap_ms=F.expr("epochtime - before.epochtime"))
-        .running_sum(
-            user_clicks=F.expr("if(before.was_open, 1, 0)"),
-            user_losses=F.expr(f"if(before.was_open AND gap_ms > {idle_ms}, 1, 0)"),
+        .with_windows(
+            user_clicks=running_sum(F.expr("if(before.was_open, 1, 0)")),
+            user_losses=running_sum(F.expr(f"if(before.was_open AND gap_ms > {idle_ms}, 1, 0)")),
         )
     )
     return histories.rows.where(~resolves() & F.col("pageid_target").isNotNull()).selectExpr(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import shifted_ahead
-from casetrail.operators.ordered import ordered_groups
-from casetrail.operators.ranks import number_all, top_rows
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.joins import SpreadRows, join_each
+from casetrail.skew.ranks import number_all, top_rows
+from casetrail.skew.windows import following
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _PAIRS_PER_BLOCK = 2_000_000
@@ -44,9 +45,8 @@ def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 6, seed: in
     if pages.measured["total"] is None:
         return pages.rows.selectExpr("pageid", "CAST(array() AS array<float>) AS vector")
 
-    for column in ("pageid", "context"):
-        described = pages.rows.toDF(column, f"{column}_total", f"{column}_no")
-        contexts = SpreadRows(contexts, column).join(described)
+    numbered = pages.rows.withColumnRenamed("id", "no")
+    contexts = join_each(contexts, ["pageid", "context"], numbered)
     lift = f"count / pageid_total * {pages.measured['total']} / context_total"
     strengths = ScratchTable(
         contexts.selectExpr("pageid_no", "context_no", f"log1p({lift}) * log1p(count) AS strength"),
@@ -67,7 +67,8 @@ def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 6, seed: in
     ).fit(strengths.rows)
     length = "greatest(sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x)), 1e-30)"
     unit = f"zip_with(features, array_repeat({length}, {size}), (x, length) -> float(x / length))"
-    return materialize(model.userFactors.join(pages.rows, "id").selectExpr("pageid", f"{unit} AS vector"))
+    factors = model.userFactors.join(pages.rows, "id")
+    return materialize(factors.selectExpr("pageid", f"{unit} AS vector"))
 
 
 def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> DataFrame:
@@ -79,9 +80,9 @@ def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> Dat
     nearest pages of its nearest pages (Dong et al., 2011).
     """
     dimensions = max((len(row.vector) for row in vectors.take(1)), default=2)
-    candidates = contexts.selectExpr("pageid", "context AS other")
-    first = _nearest(candidates.union(_sorted_neighbours(vectors, dimensions)), vectors, dimensions, size)
-    first = materialize(first.select("pageid", "other"))
+    neighbours = _sorted_neighbours(vectors, dimensions)
+    candidates = neighbours.union(contexts.select("pageid", "context"))
+    first = materialize(_nearest(candidates, vectors, dimensions, size).select("pageid", "other"))
     onward = SpreadRows(first, "other").join(first.toDF("other", "further"))
     nearest = (
         _nearest(first.union(onward.select("pageid", "further")), vectors, dimensions, size)
@@ -102,21 +103,22 @@ def _sorted_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
         bits = (f"if(vector[{a}] > vector[{b}], '1', '0')" for a, b in compared)
         return f"concat({', '.join(bits)})"
 
-    signatures = ", ".join(signature() for _ in range(_SORT_ORDERS))
-    signed = vectors.selectExpr("pageid", f"posexplode(array({signatures})) AS (order_no, signature)")
+    signatures = F.array(*(F.expr(signature()) for _ in range(_SORT_ORDERS)))
+    signed = vectors.select("pageid", F.posexplode(signatures).alias("order_no", "signature"))
     in_order = ordered_groups(signed, ["order_no"], ["signature", "pageid"])
-    return in_order.following(other=F.col("pageid")).rows.select("pageid", "other")
+    return in_order.with_windows(other=following("pageid")).rows.select("pageid", "other")
 
 
 def _nearest(candidates: DataFrame, vectors: DataFrame, dimensions: int, size: int) -> DataFrame:
     """Each page's most similar ones among the candidate pairs, which count in both directions."""
     pairs = (
         candidates.where("pageid <> other")
-        .selectExpr("stack(2, pageid, other, other, pageid) AS (pageid, other)")
+        .selectExpr("least(pageid, other) AS low", "greatest(pageid, other) AS high")
         .distinct()
     )
-    for column in ("other", "pageid"):
-        pairs = SpreadRows(pairs, column, costly=True).join(vectors.toDF(column, f"{column}_vector"))
-    cosine = " + ".join(f"double(pageid_vector[{n}] * other_vector[{n}])" for n in range(dimensions))
-    scored = pairs.selectExpr("pageid", "other", f"least({cosine}, 1) AS similarity")
+    pairs = join_each(materialize(pairs), ["low", "high"], vectors)
+    cosine = " + ".join(f"double(low_vector[{n}] * high_vector[{n}])" for n in range(dimensions))
+    scored = pairs.selectExpr("low", "high", f"least({cosine}, 1) AS similarity").selectExpr(
+        "stack(2, low, high, high, low) AS (pageid, other)", "similarity"
+    )
     return top_rows(scored, [F.desc("similarity"), "other"], size, ["pageid"])

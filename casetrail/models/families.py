@@ -6,12 +6,12 @@ A set is compared only with the most typical set of each of its buckets, so the
 however full a bucket is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import path_text
 from casetrail.operators.frequency import count_paths
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.scratch import materialize
 
 # The number of MinHash values in each band. Narrow bands gather widely; wide ones find close kin.
@@ -30,13 +30,12 @@ def path_families(paths: DataFrame, rare_below: int = 10, min_similarity: float
         .where(F.col("path_count") < rare_below)
         .withColumn("pages", F.expr("sort_array(array_distinct(path))"))
     )
-    sets = materialize(
-        rare.groupBy("pages").agg(
-            F.expr("sum(path_count) AS weight"),
-            F.expr("count(*) AS sequences"),
-            F.expr("min(struct(-path_count, size(path), path)).path AS best_path"),
-        )
+    sets = rare.groupBy("pages").agg(
+        F.expr("sum(path_count) AS weight"),
+        F.expr("count(*) AS sequences"),
+        F.expr("min(struct(-path_count, size(path), path)).path AS best_path"),
     )
+    sets = materialize(sets.withColumn("buckets", _buckets("pages")))
     placed = materialize(sets.join(_centres(sets, min_similarity), "pages"))
     families = placed.groupBy("centre").agg(
         F.expr("sum(sequences) AS cluster_size"),
@@ -61,35 +60,46 @@ def _similarity(one: str, other: str) -> str:
     return f"size(array_intersect({one}, {other})) / size(array_union({one}, {other}))"
 
 
-def _centres(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set of `pages` with the `centre` that it joins. A set that is joined stays a centre."""
+def _buckets(pages: str) -> Column:
+    """A page set's bucket in each band."""
+
+    def min_hash(band: int, number: int) -> Column:
+        return F.expr(f"array_min(transform({pages}, page -> xxhash64({band}, {number}, page)))")
+
     bands = [
-        f"xxhash64({band}, "
-        + ", ".join(f"array_min(transform(pages, p -> xxhash64({band}, {n}, p)))" for n in range(width))
-        + ")"
+        F.xxhash64(F.lit(band), *(min_hash(band, number) for number in range(width)))
         for band, width in enumerate(_BAND_WIDTHS)
     ]
-    buckets = f"explode(array({', '.join(bands)})) AS bucket"
+    return F.array(*bands)
 
-    members = sets.selectExpr("pages", "weight", buckets)
+
+def _centres(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set of `pages` with the `centre` that it joins. A set that is joined stays a centre."""
+    members = sets.selectExpr("pages", "weight", "explode(buckets) AS bucket")
     crowds = members.groupBy("bucket").agg(F.expr("sum(weight) AS crowd"))
     rated = materialize(
         SpreadRows(members, "bucket")
         .join(crowds)
         .groupBy("pages")
-        .agg(F.expr("sum(bigint(1000 * ln(crowd))) AS typicality"))
-        .selectExpr("*", buckets)
+        .agg(
+            F.expr("sum(bigint(1000 * ln(crowd))) AS typicality"),
+            F.expr("collect_list(bucket) FILTER (WHERE crowd > weight) AS shared_buckets"),
+        )
     )
-    leaders = rated.groupBy("bucket").agg(F.expr("max(struct(typicality, pages)) AS leader"))
-    is_alike = f"{_similarity('pages', 'leader.pages')} >= {min_similarity}"
+    sharing = rated.selectExpr("pages", "typicality", "explode(shared_buckets) AS bucket")
+    leaders = sharing.groupBy("bucket").agg(F.expr("max(struct(typicality, pages)) AS leader"))
     choices = (
-        SpreadRows(rated, "bucket")
+        SpreadRows(sharing, "bucket")
         .join(leaders)
+        .where(f"{_similarity('pages', 'leader.pages')} >= {min_similarity}")
         .groupBy("pages")
-        .agg(F.expr(f"coalesce(max(if({is_alike}, leader, NULL)).pages, pages) AS centre"))
+        .agg(F.expr("max(leader).pages AS centre"))
     )
+    # Being joined outranks a set's own choice, which outranks staying alone.
+    claims = choices.selectExpr("stack(2, centre, centre, 2, pages, centre, 1)")
     return (
-        choices.selectExpr("stack(2, pages, centre, 0, centre, centre, 1) AS (pages, centre, joined)")
+        rated.selectExpr("pages", "pages AS centre", "0 AS precedence")
+        .union(claims)
         .groupBy("pages")
-        .agg(F.expr("max_by(centre, joined) AS centre"))
+        .agg(F.expr("max_by(centre, precedence) AS centre"))
     )

@@ -22,7 +22,8 @@ def forecast_visits(
     if split_ms % HOUR_MS:
         raise ValueError("The forecast must start on a full hour.")
     span = F.col("epochtime").between(split_ms - training_weeks * WEEK_MS, split_ms + WEEK_MS - 1)
-    hourly = materialize(distinct_visits(clicks.where(span)).groupBy("pageid", "hour_start").count())
+    visits = distinct_visits(clicks.where(span))
+    hourly = materialize(visits.groupBy("pageid", "hour_start").count())
     training = hourly.where(F.col("hour_start") < split_ms)
     levels = training.groupBy("pageid").agg(F.expr("sum(count) AS visits"))
     shares = F.lit(_weekly_shares(training, split_ms))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import IDLE_MS
 from casetrail.operators.clicks import distinct_histories
 from casetrail.operators.flows import complete_hops
-from casetrail.operators.ranks import top_rows
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
+from casetrail.skew.ranks import top_rows
+from casetrail.skew.windows import previous
 from casetrail.sources.scratch import ScratchTable, materialize
 
 # A page's rate of going back starts from this many imagined clicks at the rate of the whole site.
@@ -21,10 +22,11 @@ _PRIOR_CLICKS = 20
 
 def guess_next_pages(clicks: DataFrame, split_ms: int, guesses: int = 3) -> DataFrame:
     """Learn from the hops before `split_ms`, and give each later one its `guesses`, best first."""
-    came_from = f"before.pageid_target = pageid_origin AND epochtime - before.epochtime <= {IDLE_MS}"
+    came_from = f"""before.pageid_target = pageid_origin
+                    AND epochtime - before.epochtime <= {IDLE_MS}"""
     hops = materialize(
         distinct_histories(complete_hops(clicks))
-        .previous(before=F.struct("epochtime", "pageid_origin", "pageid_target"))
+        .with_windows(before=previous(F.struct("epochtime", "pageid_origin", "pageid_target")))
         .rows.selectExpr(
             "event_id",
             "pageid_origin",
@@ -69,7 +71,8 @@ def guess_next_pages(clicks: DataFrame, split_ms: int, guesses: int = 3) -> Data
 
 
 def _origin_models(counts: DataFrame, site_rate: str, guesses: int) -> DataFrame:
-    back_rate = f"(sum(back) + {_PRIOR_CLICKS} * {site_rate}) / (sum(could_go_back) + {_PRIOR_CLICKS})"
+    back_rate = f"""(sum(back) + {_PRIOR_CLICKS} * {site_rate})
+                    / (sum(could_go_back) + {_PRIOR_CLICKS})"""
     rates = counts.groupBy("pageid_origin").agg(
         F.expr("sum(onward) AS onward"), F.expr(f"{back_rate} AS back_rate")
     )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import placeable
-from casetrail.operators.ranks import top_rows
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
+from casetrail.skew.ranks import top_rows
 from casetrail.sources.scratch import ScratchTable, materialize
 
 # What is known of all customers counts like this many visits of the customer's own.
@@ -19,6 +19,9 @@ _POPULARITY_WEIGHT = 4.0
 # Rates start from this many imagined clicks that solved nothing, so that flukes stay small.
 _PRIOR_CLICKS = 5
 
+# Summed as whole points, equal scores stay equal in whatever order they are added.
+_POINTS_PER_SCORE = 10**9
+
 
 def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
     """For each user in `clicks`, the `size` best `pages`, best first."""
@@ -37,15 +40,15 @@ def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
     )
     users = ScratchTable(seen.select("userid").distinct(), count=F.count("*"))
     nearby = (
-        SpreadRows(seen, "pageid")
-        .join(_solutions_near(clicks, pages, size))
+        SpreadRows(seen.drop("solved"), "pageid")
+        .join(materialize(_solutions_near(clicks, pages, size)))
+        .selectExpr("userid", "visits", "inline(solutions)")
         .selectExpr("userid", "solution", "sqrt(visits) * chance AS score")
     )
     scores = (
         nearby.union(_popular_for(users, pages, 2 * size))
         .groupBy("userid", "solution")
-        # Summed as decimals, equal scores stay equal in whatever order they are added.
-        .agg(F.expr("sum(CAST(score AS decimal(18, 9))) AS score"))
+        .agg(F.expr(f"sum(bigint(score * {_POINTS_PER_SCORE})) AS score"))
     )
     best = top_rows(scores, [F.desc("score"), "solution"], size, ["userid"])
     return best.groupBy("userid").agg(
@@ -54,13 +57,14 @@ def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _solutions_near(clicks: DataFrame, pages: DataFrame, size: int) -> DataFrame:
-    """Each page's own recommendations: where a visit to it is most often solved, at once or next."""
+    """Each page's `size` best `solutions`: where a visit to it is solved, at once or next."""
     next_ones = clicks.where("case_status AND pageid_origin <> pageid_target").groupBy(
         F.col("pageid_origin").alias("pageid"), F.col("pageid_target").alias("solution")
     )
     solved = next_ones.count().union(pages.selectExpr("pageid", "pageid", "page_solved"))
     leading = top_rows(solved, [F.desc("count"), "solution"], size, ["pageid"])
-    return leading.join(pages, "pageid").selectExpr("pageid", "solution", "count / page_visits AS chance")
+    chances = F.expr("collect_list(struct(solution, count / page_visits AS chance)) AS solutions")
+    return leading.join(pages, "pageid").groupBy("pageid").agg(chances)
 
 
 def _popular_for(users: ScratchTable, pages: DataFrame, size: int) -> DataFrame:

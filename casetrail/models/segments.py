@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.clock import IDLE_MS, SECOND_MS
 from casetrail.operators.clicks import distinct_histories
+from casetrail.skew.windows import previous
 from casetrail.sources.scratch import ScratchTable
 
 _AXES = ("ln(click_count)", "resolve_share", "pace")
@@ -16,8 +17,8 @@ _NO_SPREAD = 1e-12
 
 
 def customer_profiles(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
-    """Per user, the clicks, the share that resolve, and `pace`: the mean log of their short gaps."""
-    gaps = distinct_histories(clicks).previous(time_before=F.col("epochtime")).rows
+    """Per user, the clicks, the share that resolve, and `pace`: the mean log of short gaps."""
+    gaps = distinct_histories(clicks).with_windows(time_before=previous("epochtime")).rows
     log_gap = f"if(gap_ms <= {idle_ms}, log1p(gap_ms / {SECOND_MS}), NULL)"
     return (
         gaps.withColumn("gap_ms", F.expr("epochtime - time_before"))

@@ -12,8 +12,9 @@ only *narrow* page sets, of bounded size, propose pairs. *Wide* sets add to the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.operators.ordered import ordered_groups
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.joins import SpreadRows, join_each
+from casetrail.skew.windows import group_size, row_number
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _PAIR = ["page_a", "page_b"]
@@ -44,25 +45,24 @@ def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32)
         .groupBy(*_PAIR)
         .agg(F.expr("sum(weight) AS weight"))
     )
-    for side in "ab":
-        described = pages.toDF(f"page_{side}", f"paths_{side}", f"wide_{side}")
-        counted = SpreadRows(counted, f"page_{side}", costly=True).join(described)
-    unseen = f"if(least(wide_a, wide_b) < {min_paths}, least(wide_a, wide_b), 0)"
+    described = join_each(materialize(counted), _PAIR, pages)
+    fewer_wide = "least(page_a_wide, page_b_wide)"
+    unseen = F.expr(f"if({fewer_wide} < {min_paths}, {fewer_wide}, 0)")
     hopeful = materialize(
-        counted.withColumn("unseen", F.expr(unseen)).where(f"weight + unseen >= {min_paths}")
+        described.withColumn("unseen", unseen).where(f"weight + unseen >= {min_paths}")
     )
     looked_up = _shared_wide_sets(hopeful.where("unseen > 0"), members)
     return (
         hopeful.select(looked_up.columns)
         .unionByName(looked_up)
-        .groupBy(*_PAIR, "paths_a", "paths_b")
+        .groupBy(*_PAIR, "page_a_paths", "page_b_paths")
         .agg(F.expr("sum(weight) AS both_count"))
         .where(F.col("both_count") >= min_paths)
         .selectExpr(
             *_PAIR,
             "both_count",
-            f"double(both_count) * {sets.measured['paths']} / (double(paths_a) * paths_b) AS lift",
-            "both_count / (paths_a + paths_b - both_count) AS jaccard",
+            f"both_count / page_a_paths * {sets.measured['paths']} / page_b_paths AS lift",
+            "both_count / (page_a_paths + page_b_paths - both_count) AS jaccard",
         )
     )
 
@@ -86,9 +86,8 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """The pairs of plentiful pages. Each set is cut into strips, and two strips make a tile."""
     strips = (
         ordered_groups(members, ["set_id"], ["page"])
-        .numbered("page_no")
+        .with_windows(page_no=row_number(), size=group_size())
         .with_columns(strip_no=F.expr(f"(page_no - 1) DIV {tile_size}"))
-        .total(size=F.lit(1))
         .collapse(
             "strip_no",
             F.expr("collect_list(page) AS pages"),
@@ -117,11 +116,11 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
 
 def _shared_wide_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """For pairs with a scarce page, one row per wide set that holds both pages."""
-    kept = [*_PAIR, "paths_a", "paths_b"]
+    kept = [*_PAIR, "page_a_paths", "page_b_paths"]
     oriented = pairs.selectExpr(
         *kept,
-        "if(wide_a <= wide_b, page_a, page_b) AS scarce_page",
-        "if(wide_a <= wide_b, page_b, page_a) AS page",
+        "if(page_a_wide <= page_b_wide, page_a, page_b) AS scarce_page",
+        "if(page_a_wide <= page_b_wide, page_b, page_a) AS page",
     )
     scarce_sets = members.where("is_scarce").selectExpr("page AS scarce_page", "set_id")
     probes = SpreadRows(oriented, "scarce_page").join(scarce_sets)

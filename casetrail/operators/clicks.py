@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.text import parse_flag, parse_integer
-from casetrail.operators.ordered import OrderedGroups, ordered_groups
+from casetrail.skew.groups import OrderedGroups, ordered_groups
 from casetrail.sources.tables import CLICK_FIELDS
 
 # Clicks of one millisecond follow their arrival number.

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import last_page, path_text, shifted_ahead
-from casetrail.operators.ordered import ordered_groups
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.windows import total
 
 
 def flow_rows(ranking: DataFrame, target_page: int | None = None) -> DataFrame:
@@ -47,23 +48,28 @@ def complete_hops(clicks: DataFrame) -> DataFrame:
     return clicks.where("pageid_origin IS NOT NULL AND pageid_target IS NOT NULL")
 
 
-def transitions(clicks: DataFrame) -> DataFrame:
-    """Each observed hop with its users, its resolutions and its share of the origin's hops."""
+def hop_probabilities(clicks: DataFrame, *measures: Column) -> DataFrame:
+    """Each observed pair of pages with its `hops`, `measures` and share of the origin's hops."""
     pairs = (
         complete_hops(clicks)
         .groupBy("pageid_origin", "pageid_target")
-        .agg(
-            F.expr("count(*) AS hops"),
-            F.expr("count(DISTINCT userid) AS user_count"),
-            F.expr("count_if(case_status) AS resolutions"),
-        )
+        .agg(F.expr("count(*) AS hops"), *measures)
     )
     origins = ordered_groups(pairs, ["pageid_origin"], ["pageid_target"], costly=True)
-    return origins.total(origin_hops=F.col("hops")).rows.selectExpr(
+    return origins.with_windows(origin_hops=total("hops")).rows.selectExpr(
         *pairs.columns, "hops / origin_hops AS probability"
     )
 
 
+def transitions(clicks: DataFrame) -> DataFrame:
+    """Each observed hop with its probability, its users and how often it solved the case."""
+    return hop_probabilities(
+        clicks,
+        F.expr("count(DISTINCT userid) AS user_count"),
+        F.expr("count_if(case_status) AS resolutions"),
+    )
+
+
 def funnel(paths: DataFrame, pages: Sequence[int]) -> DataFrame:
     """How many paths get how far along `pages`, visited in that order with anything in between."""
     wanted = F.lit(list(pages)).cast("array<bigint>")

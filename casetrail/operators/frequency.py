@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import WEEK_MS, period_start
 from casetrail.functions.sequences import first_page, last_page, path_text
 from casetrail.operators.clicks import CONTENT_ORDER
-from casetrail.operators.ordered import ordered_groups
 from casetrail.operators.paths import cut_histories
-from casetrail.operators.ranks import top_rows
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.joins import SpreadRows
+from casetrail.skew.ranks import top_rows
 from casetrail.sources.scratch import materialize
 
 RANKING_SIZE = 1000
@@ -32,14 +32,18 @@ def count_paths(paths: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return paths.groupBy(*per, "path").agg(F.expr("count(*) AS path_count"))
 
 
-def count_run_paths(clicks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Count the paths of stored clicks the way saved runs do.
+def count_run_paths(
+    clicks: DataFrame, per: Sequence[str] = (), resolved_only: bool = False
+) -> DataFrame:
+    """Count the paths of stored clicks the way saved runs do, or only those that solved a case.
 
     A user whose last click resolves stands at the start of a new path, which counts as the empty
     path. These users are all users but those with an open piece, so the empty path gains one for
     each first piece and loses one for each open piece. That needs no second pass over the users.
     """
     pieces = cut_histories(clicks, per, CONTENT_ORDER).rows
+    if resolved_only:
+        return count_paths(pieces.where("is_resolved AND path_length > 0"), per)
     entries = pieces.selectExpr(
         *per,
         """stack(2,
@@ -56,6 +60,23 @@ def rank_paths(counts: DataFrame, limit: int = RANKING_SIZE, per: Sequence[str]
     return ranked.select(*per, "rank_no", *(name for name in counts.columns if name not in per))
 
 
+def compare_rankings(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each path of either ranking with its rank and count in both, and its `movement`.
+
+    A ranking ends somewhere, so for a path outside it both values are unknown, not zero.
+    """
+    before = earlier.selectExpr("path", "rank_no AS rank_before", "path_count AS count_before")
+    after = later.selectExpr("path", "rank_no AS rank_after", "path_count AS count_after")
+    return before.join(after, "path", "full").selectExpr(
+        "*",
+        """CASE WHEN rank_before IS NULL THEN 'entered'
+                WHEN rank_after IS NULL THEN 'left'
+                WHEN rank_after < rank_before THEN 'rose'
+                WHEN rank_after > rank_before THEN 'fell'
+                ELSE 'held' END AS movement""",
+    )
+
+
 def offer_view(paths: DataFrame, view: str = PATHS_VIEW) -> DataFrame:
     """Offer paths to SQL users as a temporary view, and count them from it."""
     paths.createOrReplaceTempView(view)

@@ -7,7 +7,7 @@ pages in all have fewer than sqrt(2N) different lengths.
 from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import period_start
@@ -69,13 +69,14 @@ def survival(paths: DataFrame) -> DataFrame:
 def efficiency_by_period(
     paths: DataFrame, grains: Sequence[str] = ("hour", "day", "week")
 ) -> DataFrame:
-    """Volume, exact distinct counts, resolved share and length of the paths begun in each period."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("path_start", grain).alias("period_start"))
-        for grain in grains
-    ]
+    """Volume, exact distinct counts, resolved share and length of each period's new paths."""
+
+    def period(grain: str) -> Column:
+        start = period_start("path_start", grain)
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+
     return (
-        paths.select("userid", "path", "path_length", "is_resolved", F.inline(F.array(*periods)))
+        paths.select("*", F.inline(F.array(*map(period, grains))))
         .groupBy("grain", "period_start")
         .agg(
             F.expr("count(*) AS path_count"),
@@ -95,8 +96,8 @@ def struggling_users(paths: DataFrame, percent: int = 99) -> DataFrame:
         F.expr("sum(sum(count)) OVER (ORDER BY path_length) AS position"),
         F.expr("sum(sum(count)) OVER () AS size"),
     )
-    limit = lengths.where(f"position * 100 >= size * {percent}").agg(F.min("path_length")).first()[0]
-    length_limit = F.lit(limit).cast("int")
+    reached = lengths.where(f"position * 100 >= size * {percent}")
+    length_limit = F.lit(reached.agg(F.min("path_length")).first()[0]).cast("int")
     return (
         tally.withColumn("is_long", F.col("path_length") > length_limit)
         .groupBy("userid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import DAY_MS, HOUR_MS, period_start
 from casetrail.functions.sequences import last_page, shifted_back
 from casetrail.operators.paths import ordered_paths
+from casetrail.skew.windows import following
 
 
 def page_visits(paths: DataFrame) -> DataFrame:
@@ -65,15 +66,16 @@ def repeat_contacts(clicks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     paths = ordered_paths(clicks).with_columns(
         success_page=F.when(F.col("is_resolved"), last_page())
     )
-    returned = f"next.path_start - path_end <= {within_ms}"
+    returned = F.expr(f"next.path_start - path_end <= {within_ms}")
+    to_same_page = returned & F.expr("next.success_page = success_page")
     return (
-        paths.following(next=F.struct("path_start", "success_page"))
+        paths.with_windows(next=following(F.struct("path_start", "success_page")))
         .rows.where("is_resolved")
         .groupBy("success_page")
         .agg(
             F.expr("count(*) AS resolutions"),
-            F.expr(f"count_if({returned}) AS return_count"),
-            F.expr(f"count_if({returned} AND next.success_page = success_page) AS same_page_returns"),
+            F.count_if(returned).alias("return_count"),
+            F.count_if(to_same_page).alias("same_page_returns"),
         )
         .withColumn("return_rate", F.expr("return_count / resolutions"))
     )

@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.clock import IDLE_MS
 from casetrail.operators.clicks import ARRIVAL_ORDER, placeable, resolves
-from casetrail.operators.ordered import OrderedGroups, ordered_groups
+from casetrail.skew.groups import OrderedGroups, ordered_groups
+from casetrail.skew.windows import group_size, previous, row_number, running_sum
 
 PATH_COLUMNS = ("path", "path_length", "path_start", "path_end", "is_resolved")
 
-_TAIL_FIELDS = (*ARRIVAL_ORDER, "pageid_target")
-TAILS_SCHEMA = (
-    f"userid bigint, clicks array<struct<{', '.join(f'{name} bigint' for name in _TAIL_FIELDS)}>>"
-)
-
 
 def cut_histories(
     clicks: DataFrame,
@@ -66,12 +62,11 @@ def cut_histories(
 def _number_pieces(histories: OrderedGroups, max_gap_ms: int | None) -> OrderedGroups:
     """Give each click the number of cuts before it, as `piece_no`."""
     if max_gap_ms is None:
-        counted = histories.running_sum(resolutions=F.expr("int(case_status)"))
+        counted = histories.with_windows(resolutions=running_sum(F.expr("int(case_status)")))
         return counted.with_columns(piece_no=F.expr("resolutions - int(case_status)"))
     follows_cut = f"before.case_status OR epochtime - before.epochtime > {max_gap_ms}"
-    return histories.previous(before=F.struct("epochtime", "case_status")).running_sum(
-        piece_no=F.expr(f"if({follows_cut}, 1, 0)")
-    )
+    paired = histories.with_windows(before=previous(F.struct("epochtime", "case_status")))
+    return paired.with_windows(piece_no=running_sum(F.expr(f"if({follows_cut}, 1, 0)")))
 
 
 def ordered_paths(clicks: DataFrame, per: Sequence[str] = (), **measures: Column) -> OrderedGroups:
@@ -116,8 +111,8 @@ def timed_out_cases(clicks: DataFrame, report_ms: int, idle_ms: int = IDLE_MS) -
     An unresolved case is `open` if it is its user's last and was still active at `report_ms`;
     otherwise it is `abandoned`.
     """
-    cases = cut_histories(clicks, max_gap_ms=idle_ms).numbered("case_no").total(cases=F.lit(1))
-    return cases.rows.selectExpr(
+    cases = cut_histories(clicks, max_gap_ms=idle_ms)
+    return cases.with_windows(case_no=row_number(), cases=group_size()).rows.selectExpr(
         "userid",
         "case_no",
         "path_start AS case_start",
@@ -127,24 +122,3 @@ def timed_out_cases(clicks: DataFrame, report_ms: int, idle_ms: int = IDLE_MS) -
                  WHEN case_no = cases AND path_end >= {report_ms - idle_ms} THEN 'open'
                  ELSE 'abandoned' END AS outcome""",
     )
-
-
-def continue_histories(clicks: DataFrame, tails: DataFrame) -> DataFrame:
-    """Cut new clicks into pieces, continuing the open tails that earlier clicks left.
-
-    `tails` has `TAILS_SCHEMA`, and its clicks precede the new ones. Each piece also lists its
-    `clicks`, from which `open_tails` makes the next tails.
-    """
-    carried = tails.selectExpr("userid", "inline(clicks)", "false AS case_status")
-    pieces = cut_histories(
-        clicks.select(carried.columns).unionByName(carried),
-        clicks=F.sort_array(F.collect_list(F.struct(*_TAIL_FIELDS))),
-    )
-    return pieces.rows.select("userid", *PATH_COLUMNS, "clicks")
-
-
-def open_tails(pieces: DataFrame) -> DataFrame:
-    """Per user, the clicks of the open piece; null if the user's last click resolved."""
-    return pieces.groupBy("userid").agg(
-        F.expr("any_value(clicks) FILTER (WHERE NOT is_resolved) AS clicks")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import path_text, shifted_back
 from casetrail.operators.frequency import count_paths
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _FIRST_PREFIX_DEPTH = 8
@@ -67,26 +67,26 @@ def _prefixes(sequences: DataFrame, first_depth: int, last_depth: int) -> DataFr
 
 
 def frequent_subpaths(paths: DataFrame, max_length: int = 5, min_paths: int = 10) -> DataFrame:
-    """The stretches of two to `max_length` consecutive pages found in at least `min_paths` paths."""
-    stretches = F.expr(
-        f"""flatten(transform(
-              sequence(2, least(path_length, {max_length})),
-              n -> transform(
-                sequence(1, path_length - n + 1),
-                start -> struct(slice(path, start, n) AS pages,
-                                is_resolved AND start + n > path_length AS solves))))"""
-    )
-    # Sorted, the repeats within a path are adjacent, so paths are counted without a shuffle.
-    neighbours = F.arrays_zip(F.col("sorted").alias("this"), shifted_back("sorted").alias("before"))
+    """The stretches of two to `max_length` consecutive pages found in at least `min_paths` paths.
+
+    A stretch is the beginning of the pages `ahead` of some position. With these sorted, a stretch's
+    repeats within one path are adjacent, so counting each path once takes no shuffle.
+    """
+    # One page more than the longest stretch tells whether the path goes on behind it.
+    outlooks = F.transform("path", lambda _, index: F.slice("path", index + 1, max_length + 1))
+    paired = F.arrays_zip(F.col("sorted").alias("ahead"), shifted_back("sorted").alias("before"))
     return (
         paths.where("path_length > 1")
-        .select(F.sort_array(stretches).alias("sorted"))
-        .select(F.inline(neighbours))
-        .groupBy(F.col("this.pages").alias("pages"))
+        .select("is_resolved", F.sort_array(outlooks).alias("sorted"))
+        .select("is_resolved", F.inline(paired))
+        .where("size(ahead) > 1")
+        .selectExpr("*", f"explode(sequence(2, least(size(ahead), {max_length}))) AS length")
+        .withColumn("pages", F.expr("slice(ahead, 1, length)"))
+        .groupBy("pages")
         .agg(
             F.expr("count(*) AS occurrences"),
-            F.expr("count_if(NOT (before.pages <=> this.pages)) AS path_count"),
-            F.expr("count_if(this.solves) AS solving_count"),
+            F.expr("count_if(NOT (slice(before, 1, length) <=> pages)) AS path_count"),
+            F.expr("count_if(is_resolved AND size(ahead) = length) AS solving_count"),
         )
         .where(F.col("path_count") >= min_paths)
         .select(

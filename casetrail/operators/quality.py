@@ -15,7 +15,8 @@ from casetrail.functions.clock import (
 from casetrail.functions.text import TRUE_TEXT, is_true_text, parse_flag, parse_integer
 from casetrail.operators.clicks import distinct_histories, placeable, resolves
 from casetrail.operators.paths import resolve_paths
-from casetrail.operators.ranks import exact_percentiles
+from casetrail.skew.ranks import exact_percentiles
+from casetrail.skew.windows import previous
 from casetrail.sources.messages import extract_fields
 from casetrail.sources.store import FOLDER_COLUMNS
 from casetrail.sources.tables import CLICK_FIELDS
@@ -65,7 +66,7 @@ def chain_breaks(clicks: DataFrame) -> DataFrame:
     open_on = F.when(~resolves(), F.col("pageid_target")).alias("open_on")
     return (
         distinct_histories(clicks)
-        .previous(before=F.struct("epochtime", open_on))
+        .with_windows(before=previous(F.struct("epochtime", open_on)))
         .rows.where("before.open_on <> pageid_origin")
         .selectExpr(
             "event_id",

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import IDLE_MS, MINUTE_MS, period_start
 from casetrail.functions.sequences import first_page
 from casetrail.operators.clicks import distinct_histories, resolves
-from casetrail.operators.ranks import exact_percentiles
+from casetrail.skew.ranks import exact_percentiles
+from casetrail.skew.windows import following
 
 _MEDIAN_AND_P90 = {"median_ms": 50, "p90_ms": 90}
 
@@ -15,7 +16,7 @@ def dwell_times(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """Per page, the time until the next click, unless the page solved the case or the user left."""
     stays = (
         distinct_histories(clicks)
-        .following(next_time=F.col("epochtime"))
+        .with_windows(next_time=following("epochtime"))
         .rows.where(~resolves())
         .selectExpr("pageid_target AS pageid", "next_time - epochtime AS dwell_ms")
         .where(f"pageid IS NOT NULL AND dwell_ms <= {idle_ms}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import first_page, is_pivot, pivots, with_neighbours
-from casetrail.operators.ranks import number_all
+from casetrail.skew.ranks import number_all
 from casetrail.sources.scratch import ScratchTable
 
 
@@ -38,10 +38,9 @@ def hotspots(paths: DataFrame, min_visits: int = 30, min_z_score: float = 3.0) -
     )
     site_rate = F.lit(pages.measured["site_rate"]).cast("double")
     expected = F.col("visits") * site_rate
+    z_score = F.try_divide(F.col("pivots") - expected, F.sqrt(expected * (1 - site_rate)))
     scored = pages.rows.select(
-        "*",
-        F.expr("pivots / visits AS turnaround_rate"),
-        F.try_divide(F.col("pivots") - expected, F.sqrt(expected * (1 - site_rate))).alias("z_score"),
+        "*", F.expr("pivots / visits AS turnaround_rate"), z_score.alias("z_score")
     )
     stands_out = F.expr(f"(visits >= {min_visits} AND z_score > {min_z_score}) <=> true")
     flagged = scored.where(stands_out).withColumn("dullness", -F.col("z_score"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import path_text
 from casetrail.operators.frequency import count_paths
-from casetrail.operators.ranks import number_all
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
+from casetrail.skew.ranks import number_all
 from casetrail.sources.scratch import materialize
 
 # Keys and ids are two independent 64-bit hashes. Among a trillion keys, the chance that any two

@@ -7,7 +7,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetrail.operators.frequency import PATHS_VIEW
 from casetrail.plans import estimates, graph, pages, paths, runs, storage, streams
+from casetrail.plans.inputs import logged_paths
+from casetrail.sources import files
+from casetrail.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +31,15 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def offer_views(spark: SparkSession, data_dir: str) -> None:
+    """Let SQL users see the tables that a folder holds, and the click log's paths as a view."""
+    present = [name for name in TABLE_SCHEMAS if files.exists(spark, table_path(data_dir, name))]
+    for name in present:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    if "click_log" in present:
+        logged_paths(spark, data_dir).createOrReplaceTempView(PATHS_VIEW)
+
+
 def sql_definitions() -> dict[str, str]:
     """DuckDB SQL over the input tables, for each query whose result SQL can state exactly.
 

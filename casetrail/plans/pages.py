@@ -1,4 +1,4 @@
-"""Single pages and their links: how they perform, and what changes to the sitemap did or could do."""
+"""Single pages and their links: how they perform, and what changes to them did or could do."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +66,11 @@ def link_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sitemap.link_usage(click_log(spark, data_dir), site_versions(spark, data_dir))
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List today's links to removed or unknown pages, with the clicks that each has cost."""
+    return sitemap.broken_links(click_log(spark, data_dir), site_versions(spark, data_dir))
+
+
 def page_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each edit by its page's resolution rate in the week before and the week after."""
     edits = read_table(spark, data_dir, "page_edits")

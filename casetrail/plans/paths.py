@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrail.operators import flows, frequency, lengths, paths, patterns, timing, turnarounds
+from casetrail.operators import (
+    cohorts,
+    flows,
+    frequency,
+    lengths,
+    paths,
+    patterns,
+    timing,
+    turnarounds,
+)
 from casetrail.operators.quality import find_robots
 from casetrail.operators.variants import main_variants
 from casetrail.plans.inputs import click_log, logged_paths
@@ -95,6 +104,11 @@ def struggling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.struggling_users(logged_paths(spark, data_dir))
 
 
+def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each week's new customers: how many come back, and whether their paths get shorter."""
+    return cohorts.return_cohorts(logged_paths(spark, data_dir))
+
+
 def turnaround_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every path in which the customer turns around."""
     return turnarounds.flag_turnarounds(paths.numbered_paths(click_log(spark, data_dir)))

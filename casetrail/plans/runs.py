@@ -8,12 +8,13 @@ from casetrail.jobs.incremental import HourlyPathCounts, RunningPathCounts
 from casetrail.jobs.ranking import backfill, rank_slice
 from casetrail.operators.clicks import even_bounds
 from casetrail.operators.flows import flow_rows
-from casetrail.operators.frequency import as_text
+from casetrail.operators.frequency import as_text, compare_rankings
 from casetrail.plans import inputs
 from casetrail.sources.messages import decode_clicks
 from casetrail.sources.scratch import materialize, scratch_folder
 
 RANKED_DAY = "year=2018/month=02/day=13"
+DAY_BEFORE = "year=2018/month=02/day=12"
 RANKED_MONTH = "year=2018/month=02"
 ARCHIVE_DAY = "20180130"
 TARGET_PAGE = 3
@@ -44,6 +45,14 @@ def daily_rank_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read_all().drop("saved_at")
 
 
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the daily runs, and tell from two of them which paths entered, rose, fell or left."""
+    runs = backfill(inputs.laid_out_store(spark, data_dir), scratch_folder(spark, "runs"), "day")
+    saved = runs.read_all()
+    earlier, later = (saved.where(saved["run_id"] == day) for day in (DAY_BEFORE, RANKED_DAY))
+    return compare_rankings(earlier, later)
+
+
 def distinct_paths_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct paths in one day's archive files, and save the number as CSV."""
     archive = inputs.laid_out_archive(spark, data_dir)
@@ -63,6 +72,4 @@ def late_click_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo the hourly path counts that late clicks have outdated, and report what changed."""
     clicks = materialize(decode_clicks(inputs.message_topic(data_dir).read(spark)))
     table = HourlyPathCounts(spark, scratch_folder(spark, "counts"))
-    table.save_on_time(clicks)
-    table.rerank(clicks)
-    return as_text(table.changes())
+    return as_text(table.save_on_time(clicks).rerank(clicks).changes())

@@ -84,5 +84,5 @@ def slice_boundary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the crawlers and shared accounts, with their clicks in all and in their busiest minute."""
+    """List the crawlers and shared accounts, with their clicks overall and in their peak minute."""
     return quality.find_robots(inputs.click_log(spark, data_dir))

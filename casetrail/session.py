@@ -1,5 +1,7 @@
 """The Spark session that the command line uses, and the settings that suit these jobs."""
 
+from collections.abc import Mapping
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -8,17 +10,23 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The equal steps of an iteration then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
-def build_session(name: str = "casetrail") -> SparkSession:
-    """Start or join a session. Whatever `spark-submit` configured wins over the defaults."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. `settings` and `spark-submit` win over `SESSION_DEFAULTS`.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName("casetrail").config(map=settings).getOrCreate()
     submitted = SparkConf()
     for setting, value in SESSION_DEFAULTS.items():
-        if not submitted.contains(setting):
+        if setting not in settings and not submitted.contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from casetrail.operators import skew
+from casetrail.skew import sampling
+from casetrail.skew.windows import SplitWindow, row_number
 from casetrail.sources.scratch import materialize
 
 _SEGMENT = "segment"
@@ -29,18 +30,14 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_EARLIER = (Window.unboundedPreceding, -1)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-_Windowed = Callable[[Column, WindowSpec], Column]
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, made by `ordered_groups`.
 
-    Each window method takes `name=value` pairs and returns the groups with those columns added.
+    Attributes:
+        hot_hashes: names the keys that were cut into segments.
+        cut_at_boundaries: whether every segment but a key's last ends on a boundary row.
     """
 
     rows: DataFrame
@@ -49,54 +46,31 @@ class OrderedGroups:
     hot_hashes: tuple[int, ...] = ()
     cut_at_boundaries: bool = True
 
-    def running_sum(self, **values: Column) -> OrderedGroups:
-        """The sum of a non-null value over the group's rows up to and including this one."""
-        return self._across_segments(
-            values,
-            inside=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
-            summary=F.sum,
-            outside=lambda sums, segments: F.sum(sums).over(segments.rowsBetween(*_EARLIER)),
-            combine=lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
+    def with_windows(self, **windows: SplitWindow) -> OrderedGroups:
+        """Add a column for each window function. One pass over the hot keys serves them all."""
+        segment = Window.partitionBy(*self._parts).orderBy(*self.order)
+        rows = self.rows.withColumns({name: w.inside(segment) for name, w in windows.items()})
+        if not self.hot_hashes:
+            return replace(self, rows=rows)
+
+        segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
+        outside = [w.outside(F.col(name), segments).alias(name) for name, w in windows.items()]
+        summaries = (
+            self.rows.where(self._is_hot)
+            .groupBy(*self._parts)
+            .agg(*(w.summary(self.position).alias(name) for name, w in windows.items()))
+            .select(*self._parts, F.struct(*outside).alias("outside"))
         )
+        # There is one summary per segment of a hot key, and the sample bounds their number.
+        joined = rows.join(F.broadcast(summaries), list(self._parts), "left")
+        combined = {
+            name: w.combine(F.col(name), F.col("outside")[name]) for name, w in windows.items()
+        }
+        return replace(self, rows=joined.withColumns(combined).drop("outside"))
 
     def numbered(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
-        return self.running_sum(**{name: F.lit(1)})
-
-    def total(self, **values: Column) -> OrderedGroups:
-        """The sum of a value over the whole group."""
-
-        def whole(value: Column, rows: WindowSpec) -> Column:
-            return F.sum(value).over(rows.rowsBetween(*_ALL))
-
-        return self._across_segments(
-            values, whole, F.sum, whole, lambda inside, outside: F.coalesce(outside, inside)
-        )
-
-    def previous(self, **values: Column) -> OrderedGroups:
-        """A value of the row before. A value that can be null must be wrapped in a struct."""
-
-        def lag(value: Column, rows: WindowSpec) -> Column:
-            return F.lag(value).over(rows)
-
-        return self._across_segments(values, lag, lambda v: F.max_by(v, self.position), lag)
-
-    def following(self, **values: Column) -> OrderedGroups:
-        """A value of the row after. A value that can be null must be wrapped in a struct."""
-
-        def lead(value: Column, rows: WindowSpec) -> Column:
-            return F.lead(value).over(rows)
-
-        return self._across_segments(values, lead, lambda v: F.min_by(v, self.position), lead)
-
-    def latest(self, **values: Column) -> OrderedGroups:
-        """The last value that is not null, among the rows up to and including this one."""
-        return self._across_segments(
-            values,
-            inside=lambda value, rows: F.last(value, True).over(rows.rowsBetween(*_SO_FAR)),
-            summary=lambda value: F.max_by(value, F.when(value.isNotNull(), self.position)),
-            outside=lambda last, segments: F.last(last, True).over(segments.rowsBetween(*_EARLIER)),
-        )
+        return self.with_windows(**{name: row_number()})
 
     def collapse(self, number: str, *measures: Column) -> OrderedGroups:
         """Aggregate each stretch of rows that share `number`, a column that rises with the order.
@@ -117,6 +91,12 @@ class OrderedGroups:
     def where(self, condition: Column | str) -> OrderedGroups:
         return replace(self, rows=self.rows.where(condition))
 
+    def without_copies(self) -> OrderedGroups:
+        """Keep one of several tying rows. They share a segment, so this takes no extra shuffle."""
+        before = F.lag(self.position).over(Window.partitionBy(*self._parts).orderBy(*self.order))
+        marked = self.rows.withColumn("is_copy", before.eqNullSafe(self.position))
+        return replace(self, rows=marked.where("NOT is_copy").drop("is_copy"))
+
     def between_boundaries(self, work: Callable[[OrderedGroups], OrderedGroups]) -> OrderedGroups:
         """Do work that never looks past a boundary row, segment by segment where that is safe."""
         if not self.cut_at_boundaries:
@@ -139,34 +119,7 @@ class OrderedGroups:
 
     @property
     def _is_hot(self) -> Column:
-        return skew.has_hash_in(self.keys, self.hot_hashes)
-
-    def _across_segments(
-        self,
-        values: dict[str, Column],
-        inside: _Windowed,
-        summary: Callable[[Column], Column],
-        outside: _Windowed,
-        combine: Callable[[Column, Column], Column] = F.coalesce,
-    ) -> OrderedGroups:
-        """Combine a window `inside` each segment with one `outside`, over segment summaries."""
-        segment = Window.partitionBy(*self._parts).orderBy(*self.order)
-        rows = self.rows.withColumns({n: inside(value, segment) for n, value in values.items()})
-        if not self.hot_hashes:
-            return replace(self, rows=rows)
-
-        carried = {name: f"{name}_outside" for name in values}
-        segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        summaries = (
-            self.rows.where(self._is_hot)
-            .groupBy(*self._parts)
-            .agg(*(summary(value).alias(name) for name, value in values.items()))
-            .select(*self._parts, *(outside(F.col(n), segments).alias(carried[n]) for n in values))
-        )
-        # There is one summary per segment of a hot key, and the sample bounds their number.
-        joined = rows.join(F.broadcast(summaries), list(self._parts), "left")
-        combined = {name: combine(F.col(name), F.col(carried[name])) for name in values}
-        return replace(self, rows=joined.withColumns(combined).drop(*carried.values()))
+        return sampling.has_hash_in(self.keys, self.hot_hashes)
 
 
 def ordered_groups(
@@ -188,14 +141,14 @@ def ordered_groups(
         costly: `rows` is expensive to compute, so write it out before sampling it.
     """
     groups = OrderedGroups(rows, tuple(keys), tuple(order))
-    if not skew.is_small(rows):
+    if not sampling.is_small(rows):
         groups = replace(groups, rows=materialize(rows)) if costly else groups
         cuts = _sample_cuts(groups, boundary)
         if len({cut.place for cut in cuts}) < len(cuts):
             groups = _break_ties(groups, distinct)
             cuts = _sample_cuts(groups, boundary)
         groups = _cut(groups, cuts)
-    return _without_copies(groups) if distinct else groups
+    return groups.without_copies() if distinct else groups
 
 
 def _place(groups: OrderedGroups) -> Column:
@@ -205,9 +158,9 @@ def _place(groups: OrderedGroups) -> Column:
 def _sample_cuts(groups: OrderedGroups, boundary: Column | None) -> list[Row]:
     """Pick one row from each segment's worth of a key after its first, in sorted order."""
     is_boundary = F.lit(True) if boundary is None else boundary
-    drawn = skew.bounded_sample(
+    drawn = sampling.bounded_sample(
         groups.rows,
-        skew.key_hash(groups.keys).alias("hash"),
+        sampling.key_hash(groups.keys).alias("hash"),
         _place(groups).alias("place"),
         is_boundary.alias("is_boundary"),
     )
@@ -215,7 +168,7 @@ def _sample_cuts(groups: OrderedGroups, boundary: Column | None) -> list[Row]:
     recent = of_key.orderBy("block").rowsBetween(1 - _BOUNDARY_PATIENCE, 0)
     draw_no = F.row_number().over(of_key.orderBy("place")) - 1
     return (
-        drawn.withColumn("block", F.floor(draw_no / skew.DRAWS_PER_SEGMENT))
+        drawn.withColumn("block", F.floor(draw_no / sampling.DRAWS_PER_SEGMENT))
         .groupBy("hash", "block")
         .agg(
             F.expr("coalesce(min(place) FILTER (WHERE is_boundary), min(place)) AS place"),
@@ -249,7 +202,7 @@ def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
     if not cuts:
         return groups
     hashes = tuple({cut.hash for cut in cuts})
-    hot_place = F.when(skew.has_hash_in(groups.keys, hashes), _place(groups))
+    hot_place = F.when(sampling.has_hash_in(groups.keys, hashes), _place(groups))
     rows = groups.rows.withColumns({"place": hot_place, _SEGMENT: F.lit(0)})
     place, passed = F.col("place"), F.col(_SEGMENT)
     list_type = ArrayType(rows.schema["place"].dataType)
@@ -268,15 +221,3 @@ def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
         hot_hashes=hashes,
         cut_at_boundaries=all(cut.is_boundary for cut in cuts),
     )
-
-
-def _without_copies(groups: OrderedGroups) -> OrderedGroups:
-    """Drop copies within the window's own sort. They always share a segment."""
-
-    def first_copies(segments: OrderedGroups) -> OrderedGroups:
-        marked = segments.previous(position_before=segments.position)
-        kept = marked.rows.where(~F.col("position_before").eqNullSafe(segments.position))
-        return replace(segments, rows=kept.drop("position_before"))
-
-    by_segment = OrderedGroups(groups.rows, groups._parts, groups.order)
-    return replace(groups, rows=first_copies(by_segment).rows)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrail.operators.ordered import ordered_groups
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.windows import latest, running_sum, total
 
 _PREFILTER_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _PREFILTER_LANES = 1024
@@ -49,9 +50,8 @@ def exact_percentiles(
     `tally` has one row per key and value with its `count`. `percents` names the result columns;
     `measures` are further aggregates over the tally.
     """
-    count = F.col("count")
     groups = ordered_groups(tally, keys, [value], costly=True)
-    placed = groups.running_sum(position=count).total(size=count).rows
+    placed = groups.with_windows(position=running_sum("count"), size=total("count")).rows
     percentiles = [
         F.expr(f"min({value}) FILTER (WHERE position * 100 >= size * {percent})").alias(name)
         for name, percent in percents.items()
@@ -72,5 +72,5 @@ def as_of(events: DataFrame, versions: DataFrame, key: str, tie_break: str) -> D
         allowMissingColumns=True,
     )
     timeline = ordered_groups(both, [key], ["epochtime", "is_event", tie_break])
-    matched = timeline.latest(in_force=F.col("version")).rows.where("is_event")
+    matched = timeline.with_windows(in_force=latest("version")).rows.where("is_event")
     return matched.select(*events.columns, F.col("in_force").alias("version"))

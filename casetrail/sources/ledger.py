@@ -39,7 +39,7 @@ class Ledger:
 
 
 class Editions:
-    """An output that is replaced as a whole. Earlier editions stay until their owner deletes them."""
+    """An output that is replaced as a whole. Earlier editions stay until someone deletes them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._ledger = Ledger(spark, root)

@@ -34,15 +34,14 @@ def extract_fields(rows: DataFrame, json_column: str) -> DataFrame:
     # Spark's parser ignores whatever follows an object. Inside a list, that is a syntax error.
     listed = F.concat(F.lit("["), json_column, F.lit(",null]"))
     parsed = F.from_json(listed, f"array<struct<{TEXT_CLICK_SCHEMA}>>", _STRICT_JSON)
-    is_object = "size(parsed) <=> 2 AND get(parsed, 0) IS NOT NULL"
-    return (
-        # Filters on a generated column stay above it, so none of them parses the text again.
-        rows.select("*", F.explode_outer(F.array(parsed)).alias("parsed"))
-        .selectExpr(
-            *rows.columns,
-            f"{is_object} AS is_object",
-            *(f"if({is_object}, get(parsed, 0).{field}, NULL) AS {field}" for field in CLICK_FIELDS),
-        )
+    is_object = F.expr("size(parsed) <=> 2 AND get(parsed, 0) IS NOT NULL")
+    members = F.when(is_object, F.get("parsed", 0))
+    # Filters on a generated column stay above it, so none of them parses the text again.
+    parsed_once = rows.select("*", F.explode_outer(F.array(parsed)).alias("parsed"))
+    return parsed_once.select(
+        *rows.columns,
+        is_object.alias("is_object"),
+        *(members[field].alias(field) for field in CLICK_FIELDS),
     )
 
 

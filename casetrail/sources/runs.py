@@ -65,8 +65,8 @@ class RunFolder:
 
     def summary(self) -> DataFrame:
         """Each run that holds a path, once, with its number of paths and their total count."""
-        runs = self.read_all().groupBy("run_id")
-        return runs.agg(F.expr("count(*) AS ranked_paths"), F.expr("sum(path_count) AS total_count"))
+        sizes = F.expr("count(*) AS ranked_paths"), F.expr("sum(path_count) AS total_count")
+        return self.read_all().groupBy("run_id").agg(*sizes)
 
     def _folder(self, run_id: str) -> str:
         if not _RUN_ID.fullmatch(run_id):

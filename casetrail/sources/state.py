@@ -18,6 +18,7 @@ from casetrail.sources import files
 from casetrail.sources.ledger import Ledger, unique_suffix
 
 Merge = Callable[[DataFrame], DataFrame]
+Selection = Callable[[DataFrame], DataFrame]
 
 # Eight folders of one level become one of the next, so a row is rewritten at most four times.
 _FOLD_SIZE = 8
@@ -54,6 +55,11 @@ def newest_by(*keys: str) -> Merge:
     return merge
 
 
+def with_keys_of(keys: DataFrame) -> Selection:
+    """A selection of the rows that agree with some row of `keys` in all its columns."""
+    return lambda rows: rows.join(keys, keys.columns, "semi")
+
+
 class _Folder(NamedTuple):
     """Holds the rows of the batches `first` to `last`. All this is spelled out in its name."""
 
@@ -82,7 +88,12 @@ class Snapshot:
         self.batch_no = folders[-1].last if folders else -1
         self.mark = folders[-1].mark if folders else EARLIEST_MS
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    @property
+    def is_empty(self) -> bool:
+        """Whether this is the state before the first batch."""
+        return not self.folders
+
+    def read(self, name: str, only: Selection | None = None) -> DataFrame:
         """A table. `only` picks whole keys from it before the merge, which saves merging others."""
         table = self._state.tables[name]
         folders = self.folders[-1:] if table.replaced_by_each_batch else self.folders

@@ -32,6 +32,7 @@ FORMAT_OPTIONS = {
 }
 
 _TARGET = re.compile(r"year=\d{4}(/month=\d\d(/day=\d\d(/hour=\d\d)?)?)?", re.ASCII)
+_FOLDER_SCHEMA = ", ".join(f"{level} string" for level in FOLDER_COLUMNS)
 _TABLE_NAMES = {level: f"dir_{level}" for level in FOLDER_COLUMNS}
 
 
@@ -57,11 +58,11 @@ def folder_levels(grain: str) -> tuple[str, ...]:
 
 
 def folder_name(grain: str = "hour") -> Column:
-    """A row's folder down to `grain`, like `year=2018/month=02`; null unless all of it is digits."""
+    """A row's folder down to `grain`, like `year=2018/month=02`; null if it is misspelled."""
     levels = folder_levels(grain)
     name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
-    proper = " AND ".join(rf"{level} RLIKE r'\A[0-9]{{{FOLDER_DIGITS[level]}}}\z'" for level in levels)
-    return F.when(F.expr(proper), name)
+    digits = [rf"{level} RLIKE r'\A[0-9]{{{FOLDER_DIGITS[level]}}}\z'" for level in levels]
+    return F.when(F.expr(" AND ".join(digits)), name)
 
 
 def parse_target(target: str) -> dict[str, str]:
@@ -94,7 +95,7 @@ class ClickStore:
 
     def read(self, target: str | None = None, extra_columns: str = "") -> DataFrame:
         """The whole store, or one year, month, day or hour of it. No other folder is read."""
-        schema = [TEXT_CLICK_SCHEMA, extra_columns, *(f"{level} string" for level in FOLDER_COLUMNS)]
+        schema = [TEXT_CLICK_SCHEMA, extra_columns, _FOLDER_SCHEMA]
         reader = (
             self.spark.read.format(self.file_format)
             .schema(", ".join(filter(None, schema)))
@@ -102,7 +103,7 @@ class ClickStore:
         )
         if target is None:
             return reader.load(self.root)
-        chosen = " AND ".join(f"{level} = '{value}'" for level, value in parse_target(target).items())
+        chosen = " AND ".join(f"{level} = '{n}'" for level, n in parse_target(target).items())
         # Only a stream's log tells its finished files from the remains of failed attempts.
         if self._has_stream_log() or not files.exists(self.spark, f"{self.root}/{target}"):
             return reader.load(self.root).where(chosen)
@@ -118,9 +119,9 @@ class ClickStore:
         return self.read(shared or None).where(folder_name().between(low, high))
 
     def last_changes(self, grain: str) -> DataFrame:
-        """Each `folder` of a grain with `changed_at`, the time of its newest file. Reads no file."""
-        schema = ", ".join(f"{level} string" for level in FOLDER_COLUMNS)
-        listing = self.spark.read.format("binaryFile").schema(f"modificationTime timestamp, {schema}")
+        """Each `folder` of a grain with `changed_at`, its newest file's time. Opens no file."""
+        schema = f"modificationTime timestamp, {_FOLDER_SCHEMA}"
+        listing = self.spark.read.format("binaryFile").schema(schema)
         folders = listing.load(self.root).groupBy(folder_name(grain).alias("folder"))
         return folders.agg(F.max("modificationTime").alias("changed_at"))
 

@@ -28,7 +28,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. A known one is read with its declared schema, which saves inferring it."""
+def read_as(spark: SparkSession, uri: str, name: str) -> DataFrame:
+    """Read Parquet files as the table `name`. A declared schema saves inferring one."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(uri)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_as(spark, table_path(data_dir, name), name)

@@ -84,9 +84,9 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str) -> Topic:
-    """A topic from `kafka://host:9092,host:9092/name?option=value`, or from any folder's URI."""
-    parts = urlsplit(address)
+def open_topic(source: str, name: str) -> Topic:
+    """A topic on `kafka://host:9092,host:9092?option=value`, or a subfolder of any other URI."""
+    parts = urlsplit(source)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
+        return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
+    return FolderTopic(f"{source.rstrip('/')}/{name}")

@@ -44,7 +44,8 @@ class InputRate(MessageJob):
         # The windows see one row per minute, however many messages there are.
         so_far = "sum(message_count) OVER (ORDER BY minute_start)"
         seconds = f"(minute_start + {MINUTE_MS} - min(minute_start) OVER ()) / {SECOND_MS}"
-        return self.table("minutes").selectExpr("*", f"{so_far} / ({seconds}) AS average_per_second")
+        average = F.expr(f"{so_far} / ({seconds})")
+        return self.table("minutes").withColumn("average_per_second", average)
 
 
 class PageWindows(MessageJob):
@@ -58,7 +59,11 @@ class PageWindows(MessageJob):
     }
 
     def __init__(
-        self, spark: SparkSession, root: str, width_ms: int = HOUR_MS, slide_ms: int = 15 * MINUTE_MS
+        self,
+        spark: SparkSession,
+        root: str,
+        width_ms: int = HOUR_MS,
+        slide_ms: int = 15 * MINUTE_MS,
     ):
         if width_ms % slide_ms:
             raise ValueError("A window must last a whole number of slides.")

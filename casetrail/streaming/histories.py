@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import HOUR_MS, IDLE_MS, floor_time, period_start
-from casetrail.functions.sequences import is_pivot, with_neighbours
-from casetrail.jobs.incremental import TAILS, continue_saved_tails
-from casetrail.operators.paths import open_tails
+from casetrail.functions.sequences import is_pivot
+from casetrail.jobs.tails import TAILS, finish_paths
+from casetrail.operators.clicks import ARRIVAL_ORDER
+from casetrail.skew.groups import ordered_groups
+from casetrail.skew.windows import following, previous
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Batch, Snapshot, Table, totals_by
+from casetrail.sources.state import Batch, Snapshot, Table, newest_by, totals_by, with_keys_of
 from casetrail.streaming.job import OrderedClickJob
 
 
@@ -24,11 +26,8 @@ class LivePaths(OrderedClickJob):
     }
 
     def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        pieces = continue_saved_tails(batch, clicks)
-        resolved = pieces.where("is_resolved AND path_length > 0")
-        closing_offset = F.expr("element_at(clicks, -1).event_id")
-        batch.write("paths", resolved.withColumn("closing_offset", closing_offset))
-        batch.write("tails", open_tails(pieces))
+        last_offset = F.max_by("event_id", F.struct(*ARRIVAL_ORDER))
+        batch.write("paths", finish_paths(batch, clicks, closing_offset=last_offset))
 
     def result(self) -> DataFrame:
         return self.table("paths")
@@ -99,6 +98,11 @@ class LiveVisits(OrderedClickJob):
 
 _PAGE_HOUR = ["hour_start", "pageid"]
 _PAGE_HOURS_SCHEMA = "hour_start bigint, pageid bigint, visits bigint, pivots bigint"
+_STEP = ("epochtime", "event_id", "pageid", "case_status")
+_RECENT_STEPS_SCHEMA = (
+    "userid bigint, batch_no bigint, "
+    "steps array<struct<epochtime bigint, event_id bigint, pageid bigint, case_status boolean>>"
+)
 
 
 class TurnaroundAlerts(OrderedClickJob):
@@ -109,7 +113,7 @@ class TurnaroundAlerts(OrderedClickJob):
     """
 
     tables = OrderedClickJob.tables | {
-        "tails": TAILS,
+        "recent_steps": Table(_RECENT_STEPS_SCHEMA, newest_by("userid")),
         "page_hours": Table(_PAGE_HOURS_SCHEMA, totals_by(*_PAGE_HOUR)),
         "alerts": Table(_PAGE_HOURS_SCHEMA),
     }
@@ -119,27 +123,38 @@ class TurnaroundAlerts(OrderedClickJob):
         self._is_alert = f"pivots >= {min_pivots} AND pivots * {one_in} >= visits"
 
     def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        pieces = continue_saved_tails(batch, clicks).withColumn(
-            "clicks", F.expr("filter(clicks, click -> click.pageid_target IS NOT NULL)")
-        )
-        # Two carried clicks suffice: the second is yet to be judged, and the first is its witness.
-        last_two = F.expr("slice(clicks, greatest(size(clicks) - 1, 1), 2)")
-        batch.write("tails", open_tails(pieces.withColumn("clicks", last_two)))
-
-        hour_start = period_start("epochtime", "hour").alias("hour_start")
-        steps = F.arrays_zip(with_neighbours().alias("step"), F.col("clicks").alias("click"))
-        pivots = (
-            pieces.select(F.inline(steps))
-            .select("step.*", "click.epochtime")
-            .where(is_pivot(F.col("before"), F.col("pageid"), F.col("after")))
-            .select(hour_start, "pageid", F.expr("0 AS visits"), F.expr("1 AS pivots"))
+        steps = clicks.withColumnRenamed("pageid_target", "pageid").select("userid", *_STEP)
+        # A click without a page matters only if it ends a piece.
+        steps = steps.where("pageid IS NOT NULL OR case_status")
+        judged = materialize(self._judge(steps, batch.before).where("is_pivot OR after IS NULL"))
+
+        # Two carried steps suffice: the second is yet to be judged, and the first is its witness.
+        last_two = F.array_compact(F.array("before", F.struct(*_STEP)))
+        batch.write("recent_steps", judged.where("after IS NULL").withColumn("steps", last_two))
+
+        page_hour = [period_start("epochtime", "hour").alias("hour_start"), "pageid"]
+        pivots = judged.where("is_pivot").select(page_hour)
+        visits = steps.where("pageid IS NOT NULL").select(page_hour)
+        counted = pivots.selectExpr("*", "0 AS visits", "1 AS pivots").unionByName(
+            visits.selectExpr("*", "1 AS visits", "0 AS pivots")
         )
-        visits = clicks.where("pageid_target IS NOT NULL").select(
-            hour_start, "pageid_target", F.lit(1), F.lit(0)
-        )
-        batch.write("page_hours", pivots.union(visits))
+        batch.write("page_hours", counted)
         batch.write("alerts", self._new_alerts(batch, pivots))
 
+    @staticmethod
+    def _judge(steps: DataFrame, state: Snapshot) -> DataFrame:
+        """The new steps and their users' carried ones, with `before`, `after` and `is_pivot`."""
+        if not state.is_empty:
+            users = steps.select("userid").distinct()
+            recent = state.read("recent_steps", only=with_keys_of(users))
+            steps = steps.unionByName(materialize(recent.selectExpr("userid", "inline(steps)")))
+        paired = ordered_groups(steps, ["userid"], ARRIVAL_ORDER).with_windows(
+            before=previous(F.struct(*_STEP)), after=following(F.struct(*_STEP))
+        )
+        turns = is_pivot(F.col("before.pageid"), F.col("pageid"), F.col("after.pageid"))
+        in_one_piece = F.expr("NOT (before.case_status OR case_status)")
+        return paired.rows.withColumn("is_pivot", turns & in_one_piece)
+
     def _new_alerts(self, batch: Batch, pivots: DataFrame) -> DataFrame:
         """Look only at the hours that just ended and at the older ones that gained a pivot."""
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import period_start
 from casetrail.operators.frequency import RANKING_SIZE, rank_paths
 from casetrail.operators.paths import resolve_paths
-from casetrail.operators.skew import SpreadRows
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.messages import decode_clicks
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Snapshot, Table, totals_by
+from casetrail.sources.state import Snapshot, Table, totals_by, with_keys_of
 from casetrail.streaming.job import MessageJob
 
 _USER_MINUTE = ["userid", "minute_start"]
@@ -49,7 +49,7 @@ class LiveRanking(MessageJob):
             .withColumn("minute_start", minute_start)
         )
         signed = new.withColumn("sign", F.lit(1))
-        if before.batch_no >= 0:
+        if not before.is_empty:
             around = self._minutes_around(new, before)
             old = SpreadRows(before.read("clicks"), *_USER_MINUTE).join(around, "semi")
             signed = signed.unionByName(old.withColumn("sign", F.explode(F.lit([-1, 1]))))
@@ -64,9 +64,9 @@ class LiveRanking(MessageJob):
 
     @staticmethod
     def _minutes_around(new: DataFrame, before: Snapshot) -> DataFrame:
-        """Per user, the minutes from each new click out to the nearest old resolution either way."""
+        """Per user, the minutes between the old resolutions on either side of each new click."""
         users = new.select("userid").distinct()
-        known = before.read("minutes", only=lambda saved: saved.join(users, "userid", "semi"))
+        known = before.read("minutes", only=with_keys_of(users))
         minutes = (
             known.unionByName(new.select(_USER_MINUTE), allowMissingColumns=True)
             .groupBy(*_USER_MINUTE)

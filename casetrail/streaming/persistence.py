@@ -10,12 +10,7 @@ from casetrail.sources.messages import DECODED_SCHEMA, decode_clicks, extract_fi
 from casetrail.sources.store import ClickStore, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.sources.topic import Topic
-from casetrail.streaming.job import (
-    CLOCK_TOLERANCE_MS,
-    READ_SLACK_MS,
-    has_trusted_time,
-    start_query,
-)
+from casetrail.streaming.job import CLOCK_TOLERANCE_MS, READ_SLACK_MS, has_trusted_time, start_query
 
 
 def persist_messages(

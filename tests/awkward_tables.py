@@ -122,7 +122,7 @@ class _Maker(random.Random):
         rows = []
         for click in self.clicks(700, MIDNIGHT_MS - 3 * HOUR_MS, 6):
             filed = instant(self.sometimes(click[0] - HOUR_MS, click[0])).strftime("%Y %m %d %H")
-            odd_name = self.choice([None, None, "2", "none"])
+            odd_name = self.choice([None, None, "2", "013", "none"])
             folder = [self.sometimes(odd_name, name, chance=0.005) for name in filed.split()]
             rows.append((*self.texts(click), *folder))
         return self.with_copies(rows)
@@ -144,17 +144,19 @@ class _Maker(random.Random):
         for edit_id in range(90):
             time = MIDNIGHT_MS - self.choice([0, 1, 8]) * DAY_MS + self.randrange(-4, 4) * IDLE_MS
             removes = self.random() < 0.25
-            rows.append((edit_id, self.choice(_PAGES), time, removes, None if removes else self.links()))
+            page = self.choice(_PAGES)
+            rows.append((edit_id, page, time, removes, None if removes else self.links()))
         return self.with_copies(rows)
 
     def events(self) -> list[tuple]:
         # The hours around a change to daylight saving time in the tests' time zone.
         start = datetime(2024, 3, 10, 1)
+        minute, tick = timedelta(minutes=1), timedelta(microseconds=1)
         kinds = ["purchase", "purchase", "view", "view", "Purchase", "", "é", "🙂", "～", None]
         rows = [
             (
                 self.randrange(100),
-                self.sometimes(None, start + timedelta(minutes=20 * self.randrange(12), microseconds=n % 3)),
+                self.sometimes(None, start + 20 * self.randrange(12) * minute + n % 3 * tick),
                 self.sometimes(None, self.choice([1, 1, 1, 2, 3, 4])),
                 self.choice(kinds),
             )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from casetrail.operators.skew import SEGMENT_ROWS_SETTING
+from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -29,6 +29,10 @@ def spark(request, tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On small tables, planning and compiling take most of the time. These three shorten both.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving and a half-hour offset exposes any reliance on UTC sessions.
         .config("spark.sql.session.timeZone", "America/St_Johns")

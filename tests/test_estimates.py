@@ -24,7 +24,8 @@ def is_near(estimate: int, truth: int, share: float, slack: int) -> bool:
 
 def test_distinct_paths_are_within_five_percent(spark, any_dir):
     exact = """WITH {paths}
-        SELECT grain, epoch_ms(date_trunc(grain, epoch_ms(path_start))), count(*), count(DISTINCT path)
+        SELECT grain, epoch_ms(date_trunc(grain, epoch_ms(path_start))),
+               count(*), count(DISTINCT path)
         FROM (SELECT *, unnest(['day', 'week']) AS grain FROM paths) GROUP BY ALL
         UNION ALL SELECT 'all', 0, count(*), count(DISTINCT path) FROM paths"""
     truth = sorted(ask(any_dir, exact))
@@ -55,7 +56,8 @@ def test_heavy_paths_are_found_among_far_more_paths_than_a_sketch_tracks(spark):
 
 def test_duration_quantiles_lie_near_their_positions(spark, any_dir):
     daily = """WITH {paths}
-        SELECT epoch_ms(date_trunc('day', epoch_ms(path_end))), list_sort(list(path_end - path_start))
+        SELECT epoch_ms(date_trunc('day', epoch_ms(path_end))),
+               list_sort(list(path_end - path_start))
         FROM paths WHERE is_resolved GROUP BY ALL"""
     durations = dict(ask(any_dir, daily))
     found = sorted(estimates.approx_duration_quantiles(spark, any_dir).collect())
@@ -68,7 +70,8 @@ def test_duration_quantiles_lie_near_their_positions(spark, any_dir):
 
 def test_page_reach_is_near_the_exact_number_of_users(spark, any_dir):
     exact = """WITH seen AS (
-            SELECT pageid_target AS page, epoch_ms(date_trunc('day', epoch_ms(epochtime))) AS day, userid
+            SELECT pageid_target AS page, userid,
+                   epoch_ms(date_trunc('day', epoch_ms(epochtime))) AS day
             FROM click_log WHERE userid + epochtime + pageid_target IS NOT NULL),
         days AS (SELECT page, day, count(*) AS visits FROM seen GROUP BY ALL)
         SELECT page, days.day, visits, count(DISTINCT userid) FROM days JOIN seen USING (page)
@@ -83,7 +86,8 @@ def test_page_reach_is_near_the_exact_number_of_users(spark, any_dir):
 
 def test_every_customer_is_listed_with_all_their_rows(spark, any_dir):
     counts = "SELECT userid, count(*) FROM click_log WHERE userid IS NOT NULL GROUP BY userid"
-    assert_same_rows(storage.sample_customers(spark, any_dir).drop("in_sample"), ask(any_dir, counts))
+    listed = storage.sample_customers(spark, any_dir)
+    assert_same_rows(listed.drop("in_sample"), ask(any_dir, counts))
 
 
 def test_the_sample_table_holds_the_whole_histories_of_the_drawn(spark, data_dir, tmp_path):

@@ -102,8 +102,10 @@ def test_distance_has_no_limit_and_ties_prefer_the_smaller_solution(spark):
 
 def test_link_distances_pass_through_a_hub_from_its_narrow_side(spark):
     spokes = range(1, 400)
-    links = site_links(sitemap(spark, {0: list(spokes)} | {page: [0] for page in spokes} | {500: [1]}))
-    pairs = spark.createDataFrame([(1, 2), (500, 3), (0, 7), (3, 500)], "entry_page long, success_page long")
+    wheel = {0: list(spokes)} | {page: [0] for page in spokes}
+    links = site_links(sitemap(spark, wheel | {500: [1]}))
+    wanted = [(1, 2), (500, 3), (0, 7), (3, 500)]
+    pairs = spark.createDataFrame(wanted, "entry_page long, success_page long")
     assert_same_rows(link_distances(pairs, links, 4), [(1, 2, 2), (500, 3, 3), (0, 7, 1)])
 
 
@@ -183,10 +185,10 @@ def test_communities_cover_all_pages_and_keep_most_hops_inside(spark, data_dir):
     for row in found:
         assert row.community_size == sizes[row.community_id] and row.community_id <= row.pageid
         if ends[row.community_id]:
-            assert row.cohesion == pytest.approx(inner_ends[row.community_id] / ends[row.community_id])
+            inner_share = inner_ends[row.community_id] / ends[row.community_id]
+            assert row.cohesion == pytest.approx(inner_share)
     total = ends.total()
     modularity = sum(inner_ends[c] / total - (ends[c] / total) ** 2 for c in ends)
-    print("MEASURE communities", modularity, len(sizes), Counter(sizes.values()).most_common(12))
     assert modularity > 0.3
 
 
@@ -197,7 +199,6 @@ def test_chosen_links_beat_todays_and_are_five_other_listed_pages(spark, any_dir
     assert all(len(row.links) == len(set(row.links) & pages - {row.pageid}) == 5 for row in chosen)
     visited = [row for row in chosen if row.visits]
     before = sum(row.visits * row.clicks_before for row in visited)
-    print("MEASURE links", before / sum(r.visits for r in visited), sum(row.visits * row.clicks_after for row in visited) / sum(r.visits for r in visited))
     assert sum(row.visits * row.clicks_after for row in visited) < before
 
 

@@ -1,4 +1,4 @@
-"""Models against simple baselines on the week that they did not see, and against planted structure."""
+"""Models against simple baselines on a week that they did not see, and on planted structure."""
 
 import json
 import random
@@ -43,7 +43,8 @@ def topic_walks(topics: int, pages: int, walks: int, length: int) -> list[list[i
 
 
 def test_next_page_guesses_beat_the_three_most_frequent_targets(spark, data_dir):
-    hops = ask(data_dir, f"WITH {HOPS} SELECT event_id, pageid_origin, pageid_target, epochtime FROM hops")
+    columns = "event_id, pageid_origin, pageid_target, epochtime"
+    hops = ask(data_dir, f"WITH {HOPS} SELECT {columns} FROM hops")
     targets = defaultdict(Counter)
     for _, origin, target, time in hops:
         targets[origin][target] += time < SPLIT_MS
@@ -53,7 +54,6 @@ def test_next_page_guesses_beat_the_three_most_frequent_targets(spark, data_dir)
     assert_same_rows([row[:3] for row in found], [hop[:3] for hop in hops if hop[3] >= SPLIT_MS])
     assert all(len(set(row.guesses)) == len(row.guesses) == 3 for row in found)
     hits = sum(row.pageid_target in row.guesses for row in found)
-    print("MEASURE next", hits, sum(row.pageid_target in usual[row.pageid_origin] for row in found), len(found))
     assert hits > sum(row.pageid_target in usual[row.pageid_origin] for row in found)
 
 
@@ -66,7 +66,8 @@ def test_abandonment_risk_ranks_better_than_the_pages_rate(spark, data_dir):
     examples = ask(
         data_dir,
         """WITH {histories}
-           SELECT event_id, coalesce(time_after - epochtime > 1800000, true), pageid_target, epochtime
+           SELECT event_id, coalesce(time_after - epochtime > 1800000, true),
+                  pageid_target, epochtime
            FROM histories WHERE pageid_target IS NOT NULL AND case_status IS NOT TRUE""",
     )
     training = pd.DataFrame([e[1:3] for e in examples if e[3] < SPLIT_MS - 1_800_000])
@@ -78,7 +79,6 @@ def test_abandonment_risk_ranks_better_than_the_pages_rate(spark, data_dir):
     assert all(0 <= row.risk <= 1 for row in found)
     labels = [row.abandoned for row in found]
     baseline = area_under_curve([page_rate[example[2]] for example in later], labels)
-    print("MEASURE auc", area_under_curve([row.risk for row in found], labels), baseline)
     assert area_under_curve([row.risk for row in found], labels) > baseline
 
 
@@ -89,7 +89,8 @@ def test_a_prediction_does_not_depend_on_later_clicks(spark, data_dir, predict,
     clicks = read_table(spark, data_dir, "click_log")
     early = predict(clicks.where(F.col("epochtime") < SPLIT_MS + WEEK_MS // 2), SPLIT_MS)
     with_hindsight = predict(clicks, SPLIT_MS).join(early.select("event_id"), "event_id")
-    assert_same_rows(early.select("event_id", column), with_hindsight.select("event_id", column), 1e-6)
+    compared = ["event_id", column]
+    assert_same_rows(early.select(compared), with_hindsight.select(compared), 1e-6)
 
 
 def test_recommendations_are_personal_and_beat_the_most_helpful_pages(spark, data_dir):
@@ -107,7 +108,6 @@ def test_recommendations_are_personal_and_beat_the_most_helpful_pages(spark, dat
     assert all(len(row.pages) == len(set(row.pages) & known_pages) == 10 for row in found)
     assert len({tuple(row.pages) for row in found}) > len(found) / 2
     hits = sum((row.userid, page) in solved_later for row in found for page in row.pages)
-    print("MEASURE reco", hits, sum((row.userid, page) in solved_later for row in found for page in popular))
     assert hits >= sum((row.userid, page) in solved_later for row in found for page in popular)
 
 
@@ -138,7 +138,6 @@ def test_segments_are_tighter_than_quartiles_of_any_one_measure(spark, any_dir):
 
     labels = np.array([row.segment_no - 1 for row in found])
     quartiles = [axis.argsort(kind="stable").argsort() * 4 // len(points) for axis in points.T]
-    print("MEASURE segments", spread(labels), min(map(spread, quartiles)), (distances(labels).argmin(axis=1) == labels).mean())
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.95
     assert spread(labels) <= min(map(spread, quartiles))
 
@@ -156,13 +155,13 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
         visits[page, hour] = count
         trained[page] += count * (SPLIT_MS - 3 * WEEK_MS <= hour < SPLIT_MS)
     week = range(SPLIT_MS, SPLIT_MS + WEEK_MS, HOUR_MS)
-    expected = [(page, h, visits[page, h]) for page in trained if trained[page] >= 100 for h in week]
+    regular = [page for page in trained if trained[page] >= 100]
+    expected = [(page, hour, visits[page, hour]) for page in regular for hour in week]
 
     found = estimates.traffic_forecast(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in found], expected)
     assert all(row.forecast >= 0 for row in found)
-    naive_error = sum((actual - visits[page, hour - WEEK_MS]) ** 2 for page, hour, actual in expected)
-    print("MEASURE forecast", sum((row.actual - row.forecast) ** 2 for row in found) / naive_error)
+    naive_error = sum((n - visits[page, hour - WEEK_MS]) ** 2 for page, hour, n in expected)
     assert sum((row.actual - row.forecast) ** 2 for row in found) < naive_error
 
 
@@ -176,7 +175,8 @@ def test_similar_pages_come_from_the_same_topic_and_include_stand_ins(spark):
     # Pages 7 and 8 never meet, but each takes the other's place.
     walks = topic_walks(12, 7, 40, 6) + [[50, 51, page, 52, 53] for page in (7, 8)] * 30
     contexts = embeddings.page_contexts(paths_of(spark, walks))
-    found = embeddings.similar_pages(embeddings.learn_vectors(contexts, size=16), contexts).collect()
+    vectors = embeddings.learn_vectors(contexts, size=16)
+    found = embeddings.similar_pages(vectors, contexts).collect()
     similar = {row.pageid: row.similar_pages for row in found}
     same_topic = [a // 100 == b // 100 for a in similar if a >= 100 for b in similar[a]]
     assert np.mean(same_topic) > 0.95
@@ -194,7 +194,6 @@ def test_similar_pages_are_mostly_those_of_an_exhaustive_search(spark, data_dir)
         of_page = dict(zip(pages, likeness))
         assert row.similarities == pytest.approx([of_page[p] for p in row.similar_pages], abs=1e-4)
         recalled += [page in row.similar_pages for page in pages[np.argsort(-likeness)[:5]]]
-    print("MEASURE recall", np.mean(recalled), np.mean([r.pageid // 10 == p // 10 for r in found for p in r.similar_pages]))
     assert np.mean(recalled) > 0.85
 
 
@@ -202,7 +201,6 @@ def test_families_stay_within_a_topic_and_are_few(spark):
     found = path_families(paths_of(spark, [*topic_walks(10, 6, 60, 7), [1, 2, 3]])).collect()
     for row in found:
         assert json.loads(row.path_text)[1] // 100 == json.loads(row.typical_text)[1] // 100
-    print("MEASURE planted families", len({row.cluster_id for row in found}))
     assert len({row.cluster_id for row in found}) <= 40
     assert [row.cluster_size for row in found if row.path_text == "[1, 2, 3]"] == [1]
 
@@ -217,6 +215,6 @@ def test_every_rare_path_is_like_the_typical_path_of_its_family(spark, any_dir):
         pages, typical = set(json.loads(row.path_text)), set(json.loads(row.typical_text))
         assert row.similarity == pytest.approx(len(pages & typical) / len(pages | typical))
         assert row.similarity >= 0.4
-        assert family[row.typical_text] == row.cluster_id and row.cluster_size == sizes[row.cluster_id]
-    print("MEASURE families", len(found), len(sizes), sum(n == 1 for n in sizes.values()), max(sizes.values()), np.mean([r.similarity for r in found]))
+        assert family[row.typical_text] == row.cluster_id
+        assert row.cluster_size == sizes[row.cluster_id]
     assert len(sizes) < 0.7 * len(found)
