@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import rejected_clicks, type_clicks
 from casetrail.operators.frequency import RANKING_SIZE, count_run_paths, rank_paths
+from casetrail.sources import files
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.runs import RunFolder
 from casetrail.sources.store import ClickStore, folder_name
 
+# A backfill that is stopped loses the work on at most this many runs.
+RUNS_PER_PASS = {"year": 1, "month": 1, "day": 16, "hour": 16 * 24}
+
 
 def open_runs(spark: SparkSession, output: str) -> RunFolder:
     """The runs that the jobs of this module saved under `output`."""
@@ -39,25 +43,34 @@ def rank_slice(
 
 
 def backfill(
-    store: ClickStore, output: str, grain: str = "day", limit: int = RANKING_SIZE
+    store: ClickStore,
+    output: str,
+    grain: str = "day",
+    limit: int = RANKING_SIZE,
+    runs_per_pass: int | None = None,
 ) -> RunFolder:
-    """Give every folder of a grain its run under `<output>/results`, all in one pass.
+    """Give every folder of a grain its run under `<output>/results`, many in one pass.
 
-    A finished run is kept, and its folder is not read, unless the folder has received files since.
-    So after a stop, or after late clicks, calling this again does just what is left to do.
+    After each pass, `<output>/receipts` notes how large the ranked folders were. A folder whose run
+    exists and whose size has a receipt is not read again. So after a stop, or after late clicks,
+    calling this again does just what is left to do.
     """
-    runs = open_runs(store.spark, output)
-    stored = store.read().withColumn("run_id", folder_name(grain)).where("run_id IS NOT NULL")
-    due = stored.where(~F.col("run_id").isin(_up_to_date(store, runs, grain)))
-    counts = count_run_paths(type_clicks(due), ["run_id"])
-    runs.save_all(rank_paths(counts, limit, ["run_id"]), grain)
+    runs, receipts = open_runs(store.spark, output), f"{output}/receipts"
+    # Sizes are taken before the clicks are read, so a file that comes meanwhile is never missed.
+    # There is one row for each period of the calendar.
+    due = _due_folders(store, grain, runs, receipts).toArrow().sort_by("run_id")
+    stored = store.read().withColumn("run_id", folder_name(grain))
+    step = runs_per_pass or RUNS_PER_PASS[grain]
+    for folders in (due.slice(start, step) for start in range(0, len(due), step)):
+        clicks = type_clicks(stored.where(F.col("run_id").isin(folders["run_id"].to_pylist())))
+        runs.save_all(rank_paths(count_run_paths(clicks, ["run_id"]), limit, ["run_id"]), grain)
+        store.spark.createDataFrame(folders).coalesce(1).write.mode("append").parquet(receipts)
     return runs
 
 
-def _up_to_date(store: ClickStore, runs: RunFolder, grain: str) -> list[str]:
-    """The runs that are newer than their folder: at most one id for each period of the calendar."""
-    if runs.is_new():
-        return []
-    saved = runs.read_all().groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
-    compared = saved.join(store.last_changes(grain), F.expr("run_id = folder"))
-    return [run.run_id for run in compared.where("saved_at > changed_at").collect()]
+def _due_folders(store: ClickStore, grain: str, runs: RunFolder, receipts: str) -> DataFrame:
+    sizes = store.folder_sizes(grain).withColumnRenamed("folder", "run_id")
+    if not files.exists(store.spark, receipts):
+        return sizes
+    ranked = store.spark.read.schema(sizes.schema).parquet(receipts)
+    return sizes.join(ranked.join(runs.summary(), "run_id", "semi"), sizes.columns, "anti")

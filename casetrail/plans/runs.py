@@ -41,14 +41,13 @@ def list_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rank_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a run for every day in one restartable job, and read all of them back."""
-    runs = backfill(inputs.laid_out_store(spark, data_dir), scratch_folder(spark, "runs"), "day")
-    return runs.read_all().drop("saved_at")
+    store = inputs.laid_out_store(spark, data_dir)
+    return backfill(store, scratch_folder(spark, "runs"), "day").read_all()
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the daily runs, and tell from two of them which paths entered, rose, fell or left."""
-    runs = backfill(inputs.laid_out_store(spark, data_dir), scratch_folder(spark, "runs"), "day")
-    saved = runs.read_all()
+    saved = daily_rank_backfill(spark, data_dir)
     earlier, later = (saved.where(saved["run_id"] == day) for day in (DAY_BEFORE, RANKED_DAY))
     return compare_rankings(earlier, later)
 

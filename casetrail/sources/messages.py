@@ -31,10 +31,12 @@ def extract_fields(rows: DataFrame, json_column: str) -> DataFrame:
     Unless the text is exactly one complete JSON object, `is_object` is false and the fields are
     null. Works on streams too.
     """
-    # Spark's parser ignores whatever follows an object. Inside a list, that is a syntax error.
-    listed = F.concat(F.lit("["), json_column, F.lit(",null]"))
-    parsed = F.from_json(listed, f"array<struct<{TEXT_CLICK_SCHEMA}>>", _STRICT_JSON)
-    is_object = F.expr("size(parsed) <=> 2 AND get(parsed, 0) IS NOT NULL")
+    # Spark's parser ignores whatever follows a value. So the text is parsed inside a list, followed
+    # by its own hash, which it cannot contain. Finding that second proves that nothing lay between.
+    seal = F.xxhash64(json_column).cast("string")
+    listed = F.concat(F.lit("["), json_column, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(listed, f"array<struct<{TEXT_CLICK_SCHEMA}, seal string>>", _STRICT_JSON)
+    is_object = F.get("parsed", 0).isNotNull() & F.get("parsed", 1)["seal"].eqNullSafe(seal)
     members = F.when(is_object, F.get("parsed", 0))
     # Filters on a generated column stay above it, so none of them parses the text again.
     parsed_once = rows.select("*", F.explode_outer(F.array(parsed)).alias("parsed"))

@@ -32,14 +32,14 @@ class RunFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def is_new(self) -> bool:
-        return not files.exists(self.spark, self.root)
-
     def holds(self, run_id: str) -> bool:
         return files.matches_any(self.spark, f"{self._folder(run_id)}/{_JSON_FILES}")
 
     def save(self, run_id: str, ranking: DataFrame) -> None:
-        self._writer(ranking.repartition(1)).json(self._folder(run_id))
+        # A file without a line would supersede nothing, so an empty ranking gets a count of zero.
+        zero = self.spark.sql("SELECT 0 AS rank_no, array() AS path, 0 AS path_count")
+        lines = ranking.unionByName(zero).selectExpr("*", "count(*) OVER () AS lines")
+        self._writer(lines.where("path_count > 0 OR lines = 1")).json(self._folder(run_id))
 
     def save_all(self, rankings: DataFrame, grain: str) -> None:
         """Save in one write the rankings of many folders of one grain, told apart by `run_id`."""
@@ -57,8 +57,8 @@ class RunFolder:
         return self._ranked(lines).select("rank_no", "path", "path_count")
 
     def read_all(self) -> DataFrame:
-        """The rankings of all runs, with `run_id` and the time `saved_at`."""
-        paths = [] if self.is_new() else [self.root]
+        """The rankings of all runs, with their `run_id`."""
+        paths = [self.root] if files.exists(self.spark, self.root) else []
         reader = self.spark.read.schema(RUN_SCHEMA)
         lines = reader.json(paths, recursiveFileLookup=True, pathGlobFilter=_JSON_FILES)
         return self._ranked(lines)
@@ -96,6 +96,6 @@ class RunFolder:
         return (
             located.where("run_id <> '' AND path IS NOT NULL")
             .withColumn("newest", newest)
-            .where("write_id = newest")
-            .select("run_id", rank_no.alias("rank_no"), "path", "path_count", "saved_at")
+            .where("write_id = newest AND path_count > 0")
+            .select("run_id", rank_no.alias("rank_no"), "path", "path_count")
         )

@@ -118,12 +118,17 @@ class ClickStore:
             shared = shared.rpartition("/")[0]
         return self.read(shared or None).where(folder_name().between(low, high))
 
-    def last_changes(self, grain: str) -> DataFrame:
-        """Each `folder` of a grain with `changed_at`, its newest file's time. Opens no file."""
-        schema = f"modificationTime timestamp, {_FOLDER_SCHEMA}"
-        listing = self.spark.read.format("binaryFile").schema(schema)
-        folders = listing.load(self.root).groupBy(folder_name(grain).alias("folder"))
-        return folders.agg(F.max("modificationTime").alias("changed_at"))
+    def folder_sizes(self, grain: str) -> DataFrame:
+        """Each properly named `folder` of a grain with its `files` and `bytes`. Opens no file."""
+        levels = folder_levels(grain)
+        name = "/".join(f"{level}=[0-9]{{{FOLDER_DIGITS[level]}}}" for level in levels)
+        below = "/[^/]+" * (len(FOLDER_COLUMNS) - len(levels) + 1)
+        return (
+            self.spark.read.load(self.root, "binaryFile")
+            .groupBy(F.regexp_extract("path", f"/({name}){below}$", 1).alias("folder"))
+            .agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))
+            .where("folder <> ''")
+        )
 
     def _has_stream_log(self) -> bool:
         return files.exists(self.spark, f"{self.root}/_spark_metadata")

@@ -2,14 +2,19 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.plans.catalog import with_shared_parts
-from casetrail.sources.tables import CLICK_FIELDS, TABLE_SCHEMAS, table_path
+from casetrail.sources.ledger import Ledger
+from casetrail.sources.store import with_folders
+from casetrail.sources.tables import CLICK_FIELDS, TABLE_SCHEMAS, TEXT_CLICK_SCHEMA, table_path
 
 _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -40,6 +45,19 @@ def paths_of(spark: SparkSession, sequences: Iterable[Sequence[int]]) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+def stored_clicks(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Clicks as text, each with the folder of its time."""
+    texts = [[None if value is None else str(value) for value in row] for row in rows]
+    return with_folders(spark.createDataFrame(texts, TEXT_CLICK_SCHEMA))
+
+
+@contextmanager
+def interrupted(reported_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop a job at the worst moment: it has written everything, but nothing counts yet."""
+    with patch.object(Ledger, "finish", side_effect=InterruptedError), pytest.raises(reported_as):
+        yield
+
+
 def message_text(*values) -> str:
     return json.dumps(dict(zip(CLICK_FIELDS, map(str, values))))
 
