@@ -25,28 +25,7 @@ def shifted_back(values: str) -> Column:
     return F.expr(f"slice(concat(array(NULL), {values}), 1, size({values}))")
 
 
-def shifted_ahead(values: str, distance: int = 1) -> Column:
-    """The elements `distance` places later. Zipping it with the array pads its end with nulls."""
-    return F.expr(f"slice({values}, {distance + 1}, size({values}))")
-
-
-def with_neighbours(path: str = "path") -> Column:
-    """Each page as a struct of `before`, `pageid` and `after`; null beyond the path's ends."""
-    return F.arrays_zip(
-        shifted_back(path).alias("before"),
-        F.col(path).alias("pageid"),
-        shifted_ahead(path).alias("after"),
-    )
-
-
-def is_pivot(before: Column, page: Column, after: Column) -> Column:
-    """Whether three consecutive pages are A, B, A: the customer turned around on B."""
-    return ((before == after) & (before != page)).eqNullSafe(True)
-
-
-def pivots(path: str = "path") -> Column:
-    """The pages on which a path turns around, in order."""
-    turns = F.filter(
-        with_neighbours(path), lambda step: is_pivot(step["before"], step["pageid"], step["after"])
-    )
-    return turns["pageid"]
+def hops(path: str = "path") -> Column:
+    """Each page as `from_page` with the next as `to_page`, which is null at the path's end."""
+    later = F.expr(f"slice({path}, 2, size({path}))")
+    return F.arrays_zip(F.col(path).alias("from_page"), later.alias("to_page"))

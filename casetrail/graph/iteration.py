@@ -23,8 +23,9 @@ class Edges:
         own = pages.selectExpr("*", "pageid AS receiver", "true AS is_self")
         both = edges.selectExpr("*", "false AS is_self").unionByName(own, allowMissingColumns=True)
         # A receiver's edges lie together, so that most of a step is summed up before its shuffle.
-        self._spread = SpreadRows(materialize(both.hint("rebalance", "receiver")), "pageid")
-        self.pages = self._spread.rows.where("is_self").select(pages.columns)
+        written = materialize(both.hint("rebalance", "receiver"))
+        self._spread = SpreadRows(written, "pageid")
+        self.pages = written.where("is_self").select(pages.columns)
 
     def gather(self, state: DataFrame, *aggregates: str, only: str = "true") -> DataFrame:
         """Aggregate, for each page, the edges into it that meet the condition `only`."""

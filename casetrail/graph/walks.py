@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.sequences import with_neighbours
 from casetrail.graph.iteration import Edges, Step, repeat, settle
 from casetrail.skew.joins import SpreadRows
 from casetrail.sources.scratch import materialize
@@ -14,19 +13,17 @@ _STEPS_PER_WRITE = 10
 _ROUTE_STEPS_PER_WRITE = 4
 
 
-def learn_chain(paths: DataFrame) -> Edges:
-    """The chain of the paths, with edges that point backwards, from a next page to its page.
+def learn_chain(steps: DataFrame) -> Edges:
+    """The chain of the steps, with edges that point backwards, from a next page to its page.
 
     An edge has the move's `probability`. A page's edge to itself has its `visits`, its `entries`
     as first page, and `solves`, the share of its visits that end a resolved path.
     """
     moves = materialize(
-        paths.select("is_resolved", F.inline(with_neighbours()))
-        .groupBy("pageid", "after")
-        .agg(
+        steps.groupBy("pageid", "after").agg(
             F.expr("count(*) AS moves"),
             F.expr("count_if(before IS NULL) AS entries"),
-            F.expr("count_if(after IS NULL AND is_resolved) AS solved"),
+            F.expr("count_if(solves) AS solved"),
         )
     )
     pages = moves.groupBy("pageid").agg(

@@ -11,7 +11,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.sequences import shifted_ahead
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.skew.ranks import number_all, top_rows
@@ -23,15 +22,12 @@ _SORT_ORDERS = 4
 _SIGNATURE_BITS = 32
 
 
-def page_contexts(paths: DataFrame, window: int = 2) -> DataFrame:
-    """How often each `pageid` has another page as `context`, at most `window` steps away."""
-    ahead = [shifted_ahead("path", step).alias(f"ahead_{step}") for step in range(1, window + 1)]
-    nearby = ", ".join(f"ahead_{step}" for step in range(1, window + 1))
+def page_contexts(steps: DataFrame) -> DataFrame:
+    """How often each `pageid` has another page as `context`, one or two steps away."""
     return materialize(
-        paths.select(F.inline(F.arrays_zip(F.col("path").alias("page"), *ahead)))
-        .selectExpr("page", f"explode(array({nearby})) AS other")
-        .where("page <> other")
-        .selectExpr("stack(2, page, other, other, page) AS (pageid, context)")
+        steps.selectExpr("explode(array(before, pageid)) AS page", "after")
+        .where("page <> after")
+        .selectExpr("stack(2, page, after, after, page) AS (pageid, context)")
         .groupBy("pageid", "context")
         .count()
     )

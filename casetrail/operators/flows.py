@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.sequences import last_page, path_text, shifted_ahead
+from casetrail.functions.sequences import hops, last_page, path_text
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.windows import total
 
@@ -31,10 +31,9 @@ def step_flows(paths: DataFrame) -> DataFrame:
 
     `entering` tells how many of a flow's paths start with it.
     """
-    hops = F.arrays_zip(F.col("path").alias("from_page"), shifted_ahead("path").alias("to_page"))
     return (
         paths.where("is_resolved AND path_length > 1")
-        .select(last_page().alias("success_page"), "path_length", hops.alias("hops"))
+        .select(last_page().alias("success_page"), "path_length", hops().alias("hops"))
         .selectExpr("success_page", "path_length", "posexplode(hops) AS (hop_no, hop)")
         .where("hop.to_page IS NOT NULL")
         .selectExpr("success_page", "path_length - hop_no - 2 AS steps_left", "hop.*", "hop_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import WEEK_MS, period_start
 from casetrail.functions.sequences import first_page, last_page, path_text
 from casetrail.operators.clicks import CONTENT_ORDER
-from casetrail.operators.paths import cut_histories
+from casetrail.operators.paths import cut_histories, solved_paths
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import top_rows
@@ -41,9 +41,9 @@ def count_run_paths(
     path. These users are all users but those with an open piece, so the empty path gains one for
     each first piece and loses one for each open piece. That needs no second pass over the users.
     """
-    pieces = cut_histories(clicks, per, CONTENT_ORDER).rows
     if resolved_only:
-        return count_paths(pieces.where("is_resolved AND path_length > 0"), per)
+        return count_paths(solved_paths(clicks, per, CONTENT_ORDER), per)
+    pieces = cut_histories(clicks, per, CONTENT_ORDER).rows
     entries = pieces.selectExpr(
         *per,
         """stack(2,
@@ -155,7 +155,7 @@ def weekly_movers(paths: DataFrame, limit: int = RANKING_SIZE) -> DataFrame:
 
 def rank_without(paths: DataFrame, robots: DataFrame, limit: int = RANKING_SIZE) -> DataFrame:
     """Rank the paths of all users but `robots`, and count what these would have added."""
-    marked = SpreadRows(paths, "userid", costly=True).join(
+    marked = SpreadRows(paths.select("userid", "path"), "userid", costly=True).join(
         robots.selectExpr("userid", "true AS is_robot"), "left"
     )
     counts = marked.groupBy("path").agg(

@@ -4,43 +4,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import DAY_MS, HOUR_MS, period_start
-from casetrail.functions.sequences import last_page, shifted_back
+from casetrail.functions.sequences import shifted_back
 from casetrail.operators.paths import ordered_paths
+from casetrail.operators.steps import PATH_KEY
 from casetrail.skew.windows import following
 
 
 def page_visits(paths: DataFrame) -> DataFrame:
     """One row per page occurrence, with its path's columns except the page list.
 
-    Adds `pageid`, its `position` from 1, the path's `last_page`, and `is_first_visit`, which marks
-    a page's earliest occurrence in the path. Counting the marks counts paths without a shuffle.
+    Adds `pageid`, its `position` from 1, and `is_first_visit`, which marks a page's earliest
+    occurrence in the path. Counting the marks counts paths without a shuffle.
     """
-    kept = [*(name for name in paths.columns if name != "path"), "last_page"]
+    kept = [name for name in paths.columns if name != "path"]
     numbered = F.arrays_zip(
         F.col("path").alias("pageid"), F.expr("sequence(1, size(path))").alias("position")
     )
     visits = F.arrays_zip(F.col("by_page").alias("visit"), shifted_back("by_page").alias("before"))
     return (
-        paths.withColumns({"last_page": last_page(), "by_page": F.sort_array(numbered)})
+        paths.withColumn("by_page", F.sort_array(numbered))
         .select(*kept, F.inline(visits))
         .selectExpr(*kept, "visit.*", "NOT (before.pageid <=> visit.pageid) AS is_first_visit")
     )
 
 
-def scorecard(paths: DataFrame) -> DataFrame:
+def scorecard(steps: DataFrame) -> DataFrame:
     """Each page's visits and reach, and how many paths start, resolve or stay open on it."""
-    return (
-        page_visits(paths)
-        .groupBy("pageid")
-        .agg(
-            F.expr("count(*) AS visits"),
-            F.expr("count_if(is_first_visit) AS path_count"),
-            F.expr("count(DISTINCT userid) AS user_count"),
-            F.expr("count_if(position = 1) AS entries"),
-            F.expr("count_if(position = path_length AND is_resolved) AS resolutions"),
-            F.expr("count_if(position = path_length AND NOT is_resolved) AS open_ends"),
-        )
-        .withColumn("resolution_rate", F.expr("resolutions / visits"))
+    in_paths = steps.groupBy(*PATH_KEY, "pageid").agg(
+        F.expr("count(*) AS visits"),
+        F.expr("count_if(before IS NULL) AS entries"),
+        F.expr("count_if(after IS NULL) AS ends"),
+        F.expr("count_if(solves) AS resolutions"),
+    )
+    return in_paths.groupBy("pageid").agg(
+        F.expr("sum(visits) AS visits"),
+        F.expr("count(*) AS path_count"),
+        F.expr("count(DISTINCT userid) AS user_count"),
+        F.expr("sum(entries) AS entries"),
+        F.expr("sum(resolutions) AS resolutions"),
+        F.expr("sum(ends - resolutions) AS open_ends"),
+        F.expr("sum(resolutions) / sum(visits) AS resolution_rate"),
     )
 
 
@@ -63,9 +66,8 @@ def resolution_credit(paths: DataFrame) -> DataFrame:
 
 def repeat_contacts(clicks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     """For each solving page, how often its customers were back within `within_ms`."""
-    paths = ordered_paths(clicks).with_columns(
-        success_page=F.when(F.col("is_resolved"), last_page())
-    )
+    success_page = F.expr("if(is_resolved, last_page, NULL)")
+    paths = ordered_paths(clicks).with_columns(success_page=success_page)
     returned = F.expr(f"next.path_start - path_end <= {within_ms}")
     to_same_page = returned & F.expr("next.success_page = success_page")
     return (

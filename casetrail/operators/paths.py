@@ -7,7 +7,7 @@ Cutting takes one shuffle. A user with very many clicks is spread over several t
 resolving clicks, so that every task still sees whole pieces.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,76 +15,111 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import IDLE_MS
 from casetrail.operators.clicks import ARRIVAL_ORDER, placeable, resolves
 from casetrail.skew.groups import OrderedGroups, ordered_groups
-from casetrail.skew.windows import group_size, previous, row_number, running_sum
+from casetrail.skew.windows import SplitWindow, group_size, previous, row_number, running_sum, total
+
+Numbering = Callable[[OrderedGroups], OrderedGroups]
+
+# Spark drops the aggregates that a caller doesn't use. All but `path` are of fixed size, so an
+# analysis that gets by without it copes with pieces of any length.
+_PIECE_AGGREGATES = {
+    "path": "sort_array(collect_list(if(page_no IS NULL, NULL, struct(page_no, page)))).page",
+    "path_length": "int(count(page))",
+    "first_page": "min_by(page, page_no)",
+    "last_page": "max_by(page, page_no)",
+    "path_start": "min(epochtime)",
+    "path_end": "max(epochtime)",
+    "is_resolved": "bool_or(case_status)",
+}
+PATH_COLUMNS = tuple(_PIECE_AGGREGATES)
+
+
+def order_histories(
+    clicks: DataFrame, per: Sequence[str] = (), order: Sequence[str] = ARRIVAL_ORDER
+) -> OrderedGroups:
+    """Each user's clicks in order. Resolving clicks are the boundaries, and no flag is null."""
+    flagged = placeable(clicks).withColumn("case_status", resolves())
+    return ordered_groups(flagged, [*per, "userid"], order, boundary=F.col("case_status"))
+
 
-PATH_COLUMNS = ("path", "path_length", "path_start", "path_end", "is_resolved")
+def number_pieces(histories: OrderedGroups, **windows: SplitWindow) -> OrderedGroups:
+    """Add a rising `click_no`, the number of earlier cuts as `piece_no`, and further `windows`."""
+    cuts_here = F.expr("int(case_status)")
+    counted = histories.with_windows(click_no=row_number(), cuts=running_sum(cuts_here), **windows)
+    return counted.with_columns(piece_no=F.col("cuts") - cuts_here)
 
 
 def cut_histories(
     clicks: DataFrame,
-    /,
     per: Sequence[str] = (),
     order: Sequence[str] = ARRIVAL_ORDER,
-    max_gap_ms: int | None = None,
+    numbering: Numbering = number_pieces,
     **measures: Column,
 ) -> OrderedGroups:
     """Each user's pieces in order, including those in which no click has a page.
 
-    A piece has `PATH_COLUMNS` and `is_first`, which marks the first of its user. Spark drops
-    what the caller doesn't use, so an analysis of lengths or times never builds the page lists.
+    A piece has `PATH_COLUMNS` and `is_first`, which marks the first of its user.
 
     Args:
         per: columns, such as a day, within which histories are cut separately.
         order: the order of a user's clicks.
-        max_gap_ms: also cut between clicks that lie further apart than this.
+        numbering: does what `number_pieces` does. It may cut at more places, leave out whole
+            pieces, or add columns for the measures.
         measures: further aggregates over the clicks of a piece.
     """
-    flagged = placeable(clicks).withColumn("case_status", resolves())
-    histories = ordered_groups(flagged, [*per, "userid"], order, boundary=F.col("case_status"))
-    step = F.struct(*histories.order, F.col("pageid_target").alias("page"))
-    steps = F.collect_list(F.when(F.col("pageid_target").isNotNull(), step))
-
-    def cut(segments: OrderedGroups) -> OrderedGroups:
-        return _number_pieces(segments, max_gap_ms).collapse(
-            "piece_no",
-            F.sort_array(steps)["page"].alias("path"),
-            F.expr("int(count(pageid_target)) AS path_length"),
-            F.expr("min(epochtime) AS path_start"),
-            F.expr("max(epochtime) AS path_end"),
-            F.expr("bool_or(case_status) AS is_resolved"),
-            *(measure.alias(name) for name, measure in measures.items()),
+    aggregates = {name: F.expr(sql) for name, sql in _PIECE_AGGREGATES.items()} | measures
+
+    def cut(histories: OrderedGroups) -> OrderedGroups:
+        page = F.col("pageid_target")
+        numbered = numbering(histories).with_columns(
+            page=page, page_no=F.when(page.isNotNull(), F.col("click_no"))
         )
+        return numbered.collapse("piece_no", *(a.alias(name) for name, a in aggregates.items()))
 
-    pieces = histories.between_boundaries(cut)
+    pieces = order_histories(clicks, per, order).between_boundaries(cut)
     return pieces.with_columns(is_first=F.expr("piece_no = 0") & pieces.in_first_segment)
 
 
-def _number_pieces(histories: OrderedGroups, max_gap_ms: int | None) -> OrderedGroups:
-    """Give each click the number of cuts before it, as `piece_no`."""
-    if max_gap_ms is None:
-        counted = histories.with_windows(resolutions=running_sum(F.expr("int(case_status)")))
-        return counted.with_columns(piece_no=F.expr("resolutions - int(case_status)"))
-    follows_cut = f"before.case_status OR epochtime - before.epochtime > {max_gap_ms}"
-    paired = histories.with_windows(before=previous(F.struct("epochtime", "case_status")))
-    return paired.with_windows(piece_no=running_sum(F.expr(f"if({follows_cut}, 1, 0)")))
-
-
-def ordered_paths(clicks: DataFrame, per: Sequence[str] = (), **measures: Column) -> OrderedGroups:
+def ordered_paths(
+    clicks: DataFrame, numbering: Numbering = number_pieces, **measures: Column
+) -> OrderedGroups:
     """Each user's paths in order: the pieces that hold a page."""
-    return cut_histories(clicks, per, **measures).where("path_length > 0")
+    return cut_histories(clicks, numbering=numbering, **measures).where("path_length > 0")
 
 
-def resolve_paths(clicks: DataFrame, per: Sequence[str] = (), **measures: Column) -> DataFrame:
+def resolve_paths(clicks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per path, with `userid` and `PATH_COLUMNS`. Clicks without a page count for times."""
-    paths = ordered_paths(clicks, per, **measures)
-    return paths.rows.select(*per, "userid", *PATH_COLUMNS, *measures)
+    return _as_paths(cut_histories(clicks, per))
+
+
+def solved_paths(
+    clicks: DataFrame, per: Sequence[str] = (), order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """The resolved paths alone. The endless open tail of a crawler is not even gathered."""
+
+    def without_open_tails(histories: OrderedGroups) -> OrderedGroups:
+        numbered = number_pieces(histories, all_cuts=total(F.expr("int(case_status)")))
+        return numbered.where("piece_no < all_cuts")
+
+    return _as_paths(cut_histories(clicks, per, order, without_open_tails))
+
+
+def _as_paths(pieces: OrderedGroups) -> DataFrame:
+    return pieces.rows.where("path_length > 0").select(*pieces.keys, *PATH_COLUMNS)
 
 
 def numbered_paths(clicks: DataFrame) -> DataFrame:
     """Paths with `path_no`, their number within the user, and the `origin_page` they left."""
-    origin = F.min_by("pageid_origin", F.struct(*ARRIVAL_ORDER))
-    paths = ordered_paths(clicks, origin_page=origin).numbered("path_no")
-    return paths.rows.select("userid", "path_no", *PATH_COLUMNS[:-1], "origin_page", "is_resolved")
+    paths = ordered_paths(clicks, origin_page=F.min_by("pageid_origin", "click_no"))
+    return paths.numbered("path_no").rows.select(
+        "userid",
+        "path_no",
+        "path",
+        "path_length",
+        "path_start",
+        "path_end",
+        "origin_page",
+        "is_resolved",
+    )
 
 
 def user_history(clicks: DataFrame, block_size: int = 1000) -> DataFrame:
@@ -111,7 +146,13 @@ def timed_out_cases(clicks: DataFrame, report_ms: int, idle_ms: int = IDLE_MS) -
     An unresolved case is `open` if it is its user's last and was still active at `report_ms`;
     otherwise it is `abandoned`.
     """
-    cases = cut_histories(clicks, max_gap_ms=idle_ms)
+
+    def number_cases(histories: OrderedGroups) -> OrderedGroups:
+        follows_cut = f"if(before.case_status OR epochtime - before.epochtime > {idle_ms}, 1, 0)"
+        paired = histories.with_windows(before=previous(F.struct("epochtime", "case_status")))
+        return paired.with_windows(click_no=row_number(), piece_no=running_sum(F.expr(follows_cut)))
+
+    cases = cut_histories(clicks, numbering=number_cases)
     return cases.with_windows(case_no=row_number(), cases=group_size()).rows.selectExpr(
         "userid",
         "case_no",

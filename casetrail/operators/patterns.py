@@ -14,6 +14,9 @@ from casetrail.sources.scratch import ScratchTable, materialize
 
 _FIRST_PREFIX_DEPTH = 8
 
+# A pattern whose paths go on for more than this is extended by all tasks together.
+_ITEMS_MINED_IN_ONE_TASK = 2_000_000
+
 # Up to this many pages, loops are erased by an SQL fold, whose cost is quadratic.
 _LONGEST_FOLDED_PATH = 2000
 
@@ -112,7 +115,11 @@ def sequential_patterns(
     size = sequences.measured["size"]
     needed = max(min_support, math.ceil(size / one_in))
     # The miner rounds its share of the paths up to a count; half a path less lands on `needed`.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(size, needed), maxPatternLength=max_length)
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / max(size, needed),
+        maxPatternLength=max_length,
+        maxLocalProjDBSize=_ITEMS_MINED_IN_ONE_TASK,
+    )
     found = materialize(
         miner.findFrequentSequentialPatterns(sequences.rows)
         .selectExpr("flatten(sequence) AS pattern", "freq AS support")

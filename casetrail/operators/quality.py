@@ -5,18 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import (
-    HOUR_MS,
-    PERIOD_MS,
-    calendar_fields,
-    calendar_time,
-    period_start,
-)
+from casetrail.functions.clock import HOUR_MS, calendar_fields, calendar_time, period_start
 from casetrail.functions.text import TRUE_TEXT, is_true_text, parse_flag, parse_integer
 from casetrail.operators.clicks import distinct_histories, placeable, resolves
-from casetrail.operators.paths import resolve_paths
+from casetrail.operators.paths import number_pieces, ordered_paths
+from casetrail.skew.groups import OrderedGroups
 from casetrail.skew.ranks import exact_percentiles
-from casetrail.skew.windows import previous
+from casetrail.skew.windows import latest, previous
 from casetrail.sources.messages import extract_fields
 from casetrail.sources.store import FOLDER_COLUMNS
 from casetrail.sources.tables import CLICK_FIELDS
@@ -106,16 +101,25 @@ def arrival_lags(messages: DataFrame) -> DataFrame:
 def boundary_losses(clicks: DataFrame, grains: Sequence[str] = ("hour", "day")) -> DataFrame:
     """How many of the paths begun in each time slice a ranking of that slice alone cuts short."""
 
+    def with_piece_start(histories: OrderedGroups) -> OrderedGroups:
+        numbered = number_pieces(histories, follows_cut=previous("case_status"))
+        opening_time = F.expr("if(coalesce(follows_cut, true), epochtime, NULL)")
+        return numbered.with_windows(piece_start=latest(opening_time))
+
+    def clicks_beyond(grain: str) -> Column:
+        return F.count_if(period_start("epochtime", grain) > F.col("piece_start"))
+
     def loss(grain: str) -> Column:
-        start = period_start("path_start", grain)
-        later = F.filter("times", lambda time: time - start >= PERIOD_MS[grain])
         return F.struct(
-            F.lit(grain).alias("grain"), start.alias("slice_start"), F.size(later).alias("cut_off")
+            F.lit(grain).alias("grain"),
+            period_start("path_start", grain).alias("slice_start"),
+            F.col(f"beyond_{grain}").alias("cut_off"),
         )
 
+    measures = {f"beyond_{grain}": clicks_beyond(grain) for grain in grains}
+    paths = ordered_paths(clicks, with_piece_start, **measures).rows
     return (
-        resolve_paths(clicks, times=F.collect_list("epochtime"))
-        .select(F.inline(F.array(*map(loss, grains))))
+        paths.select(F.inline(F.array(*map(loss, grains))))
         .groupBy("grain", "slice_start")
         .agg(
             F.expr("count(*) AS paths_started"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import IDLE_MS, MINUTE_MS, period_start
-from casetrail.functions.sequences import first_page
 from casetrail.operators.clicks import distinct_histories, resolves
 from casetrail.skew.ranks import exact_percentiles
 from casetrail.skew.windows import following
@@ -34,7 +33,7 @@ def dwell_times(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
 def resolution_times(paths: DataFrame, quick_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Per entry page, how long solved cases took, and the share solved within `quick_ms`."""
     durations = paths.where("is_resolved").groupBy(
-        first_page().alias("entry_page"), F.expr("path_end - path_start AS duration_ms")
+        F.expr("first_page AS entry_page"), F.expr("path_end - path_start AS duration_ms")
     )
     return exact_percentiles(
         durations.count(),

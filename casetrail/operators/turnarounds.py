@@ -6,35 +6,39 @@ B is the *pivot*. Like a street in which many cars turn, a page with many pivots
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.sequences import first_page, is_pivot, pivots, with_neighbours
+from casetrail.operators.paths import ordered_paths
+from casetrail.operators.steps import is_pivot, number_steps, shaping_clicks
 from casetrail.skew.ranks import number_all
 from casetrail.sources.scratch import ScratchTable
 
 
-def flag_turnarounds(numbered_paths: DataFrame) -> DataFrame:
+def flag_turnarounds(clicks: DataFrame) -> DataFrame:
     """For each path, whether and how often it turns around, and where first. Overlaps count."""
-    return numbered_paths.withColumn("pivots", pivots()).select(
+    paths = ordered_paths(
+        shaping_clicks(clicks),
+        number_steps,
+        turnarounds=F.count_if(is_pivot()).cast("int"),
+        first_pivot=F.min_by("pageid", F.when(is_pivot(), F.col("click_no"))),
+    )
+    return paths.numbered("path_no").rows.selectExpr(
         "userid",
         "path_no",
         "path_length",
-        F.expr("size(pivots) > 0 AS has_turnaround"),
-        F.expr("size(pivots) AS turnarounds"),
-        first_page("pivots").alias("first_pivot"),
+        "turnarounds > 0 AS has_turnaround",
+        "turnarounds",
+        "first_pivot",
     )
 
 
-def hotspots(paths: DataFrame, min_visits: int = 30, min_z_score: float = 3.0) -> DataFrame:
+def hotspots(steps: DataFrame, min_visits: int = 30, min_z_score: float = 3.0) -> DataFrame:
     """Each page's turnaround rate, and its z-score against the rate of the whole site.
 
     Pages with enough visits and a higher score than `min_z_score` get a `priority_no` for
     inspection, the most surprising first.
     """
-    turned = is_pivot(F.col("before"), F.col("pageid"), F.col("after"))
+    counts = F.expr("count(*) AS visits"), F.count_if(is_pivot()).alias("pivots")
     pages = ScratchTable(
-        paths.select(F.inline(with_neighbours()))
-        .groupBy("pageid")
-        .agg(F.expr("count(*) AS visits"), F.count_if(turned).alias("pivots")),
-        site_rate=F.expr("sum(pivots) / sum(visits)"),
+        steps.groupBy("pageid").agg(*counts), site_rate=F.expr("sum(pivots) / sum(visits)")
     )
     site_rate = F.lit(pages.measured["site_rate"]).cast("double")
     expected = F.col("visits") * site_rate

@@ -9,7 +9,7 @@ from casetrail.models.forecast import forecast_visits
 from casetrail.models.next_page import guess_next_pages
 from casetrail.models.recommender import recommend_solutions
 from casetrail.operators import sketches
-from casetrail.plans.inputs import click_log, logged_paths
+from casetrail.plans.inputs import click_log, logged_paths, logged_steps
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.scratch import scratch_folder
 
@@ -65,7 +65,7 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each page from its paths, and list the five most similar pages."""
-    contexts = embeddings.page_contexts(logged_paths(spark, data_dir))
+    contexts = embeddings.page_contexts(logged_steps(spark, data_dir))
     return embeddings.similar_pages(embeddings.learn_vectors(contexts), contexts)
 
 

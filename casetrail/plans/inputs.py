@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrail.operators.paths import resolve_paths
+from casetrail.operators.paths import resolve_paths, solved_paths
 from casetrail.operators.sitemap import page_versions
+from casetrail.operators.steps import path_steps
 from casetrail.sources.archive import write_archive
 from casetrail.sources.scratch import scratch_folder
 from casetrail.sources.store import ClickStore, from_table
@@ -19,6 +20,14 @@ def logged_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_paths(click_log(spark, data_dir))
 
 
+def logged_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solved_paths(click_log(spark, data_dir))
+
+
+def logged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return path_steps(click_log(spark, data_dir))
+
+
 def site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_pages")
 

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from casetrail.jobs.incremental import CurrentSitemap
 from casetrail.operators import affinity, flows, pages, sitemap, timing, turnarounds
 from casetrail.operators.clicks import in_portions
-from casetrail.plans.inputs import click_log, logged_paths, site_pages, site_versions
+from casetrail.plans.inputs import (
+    click_log,
+    logged_paths,
+    logged_solutions,
+    logged_steps,
+    site_pages,
+    site_versions,
+)
 from casetrail.sources.scratch import scratch_folder
 from casetrail.sources.tables import read_table
 
@@ -14,12 +21,12 @@ EDIT_BATCHES = 3
 
 def page_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each page by its visits, entries, resolutions and unresolved endings."""
-    return pages.scorecard(logged_paths(spark, data_dir))
+    return pages.scorecard(logged_steps(spark, data_dir))
 
 
 def resolution_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the credit for each solved case among the pages that led to it."""
-    return pages.resolution_credit(logged_paths(spark, data_dir))
+    return pages.resolution_credit(logged_solutions(spark, data_dir))
 
 
 def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnaround_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages with an unexpected rate of turnarounds, in order of priority."""
-    return turnarounds.hotspots(logged_paths(spark, data_dir))
+    return turnarounds.hotspots(logged_steps(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +86,4 @@ def page_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortcut_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the 1000 new links that would have saved the most clicks on the way to a solution."""
-    return sitemap.shortcuts(logged_paths(spark, data_dir), site_pages(spark, data_dir))
+    return sitemap.shortcuts(logged_solutions(spark, data_dir), site_pages(spark, data_dir))

@@ -14,7 +14,7 @@ from casetrail.operators import (
 )
 from casetrail.operators.quality import find_robots
 from casetrail.operators.variants import main_variants
-from casetrail.plans.inputs import click_log, logged_paths
+from casetrail.plans.inputs import click_log, logged_paths, logged_solutions
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.scratch import scratch_folder
 from casetrail.sources.tables import read_table
@@ -50,12 +50,12 @@ def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shortest path really taken from each entry page to each solving page."""
-    return frequency.shortest_successes(logged_paths(spark, data_dir))
+    return frequency.shortest_successes(logged_solutions(spark, data_dir))
 
 
 def top_routes_per_solution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ten most travelled routes into each solving page."""
-    return frequency.routes_per_solution(logged_paths(spark, data_dir))
+    return frequency.routes_per_solution(logged_solutions(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +111,12 @@ def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnaround_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every path in which the customer turns around."""
-    return turnarounds.flag_turnarounds(paths.numbered_paths(click_log(spark, data_dir)))
+    return turnarounds.flag_turnarounds(click_log(spark, data_dir))
 
 
 def step_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a flow diagram for each solving page, counting steps back from the resolution."""
-    return flows.step_flows(logged_paths(spark, data_dir))
+    return flows.step_flows(logged_solutions(spark, data_dir))
 
 
 def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,17 +73,17 @@ class OrderedGroups:
         return self.with_windows(**{name: row_number()})
 
     def collapse(self, number: str, *measures: Column) -> OrderedGroups:
-        """Aggregate each stretch of rows that share `number`, a column that rises with the order.
+        """Aggregate each series of rows that share `number`, a column that rises with the order.
 
-        Only the stretches of hot keys, which may span segments, are shuffled a second time.
+        Only the series of hot keys, which may span segments, are shuffled a second time.
         """
         if not self.hot_hashes:
-            stretches = self.rows.groupBy(*self.keys, number).agg(*measures)
+            series = self.rows.groupBy(*self.keys, number).agg(*measures)
         else:
             whole = self.rows.where(~self._is_hot).groupBy(*self._parts, number).agg(*measures)
             cut = self.rows.where(self._is_hot).groupBy(*self.keys, number)
-            stretches = whole.unionByName(cut.agg(F.min(_SEGMENT).alias(_SEGMENT), *measures))
-        return replace(self, rows=stretches, order=(number,))
+            series = whole.unionByName(cut.agg(F.min(_SEGMENT).alias(_SEGMENT), *measures))
+        return replace(self, rows=series, order=(number,))
 
     def with_columns(self, **values: Column) -> OrderedGroups:
         return replace(self, rows=self.rows.withColumns(values))
@@ -109,6 +109,11 @@ class OrderedGroups:
         """One value that sorts like the rows of a group."""
         return F.struct(*self.order)
 
+    @property
+    def stretch(self) -> Column:
+        """Tells apart the parts of a key that `between_boundaries` works on separately."""
+        return F.col(_SEGMENT) if self.hot_hashes and self.cut_at_boundaries else F.lit(0)
+
     @property
     def in_first_segment(self) -> Column:
         return F.col(_SEGMENT) == 0 if self.hot_hashes else F.lit(True)

@@ -1,7 +1,13 @@
-"""Salted joins: the rows of a hot key are dealt into lanes, which separate tasks can join."""
+"""Lookups by keys that may be hot: a broadcast if the table is small enough, else a salted join.
+
+In a salted join the rows of a hot key are dealt into lanes, which separate tasks can join, and the
+table's rows of that key are repeated for each lane. Spark's adaptive skew handling alone would miss
+joins whose table comes straight from an aggregation, which is the usual case here.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +19,27 @@ from casetrail.sources.scratch import materialize
 class SpreadRows:
     """The large side of joins on keys of which a few may be hot.
 
-    The other side's rows of a hot key are repeated for each of its lanes. Spark's adaptive skew
-    handling alone would miss joins whose other side comes straight from an aggregation, which is
-    the usual case here. The hot keys are looked up once, so one object can serve every step of an
-    iteration. `costly` rows are written out before they are sampled.
+    The hot keys are sought at most once, so one object can serve every step of an iteration.
+    `costly` rows are written out before they are sampled.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, costly: bool = False):
-        self.rows = materialize(rows) if costly and not sampling.is_small(rows) else rows
-        self._keys = list(keys)
-        self._lanes = _lanes(self.rows, keys)
+        self._rows, self._keys, self._costly = rows, list(keys), costly
+        self._is_small = sampling.is_small(rows)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a table that has few rows per key; `how` is inner, left, semi or anti."""
-        return _join_in_lanes(self.rows, lookup, self._keys, self._lanes, how)
+        if self._is_small:
+            return self._rows.join(lookup, self._keys, how)
+        if sampling.fits_broadcast(lookup):
+            return self._rows.join(F.broadcast(lookup), self._keys, how)
+        rows, lanes = self._sampled
+        return _join_in_lanes(rows, lookup, self._keys, lanes, how)
+
+    @cached_property
+    def _sampled(self) -> tuple[DataFrame, Column | None]:
+        rows = materialize(self._rows) if self._costly else self._rows
+        return rows, _lanes(rows, self._keys)
 
 
 def join_each(
@@ -36,10 +49,12 @@ def join_each(
 
     The table's other columns are added as `<column>_<name>`. `rows` should be cheap to read.
     """
-    joined = rows
+    is_broadcast = sampling.fits_broadcast(lookup)
+    joined, lookup = rows, F.broadcast(lookup) if is_broadcast else lookup
     for column in columns:
         renamed = lookup.toDF(column, *(f"{column}_{name}" for name in lookup.columns[1:]))
-        joined = _join_in_lanes(joined, renamed, [column], _lanes(rows, [column]), how)
+        lanes = None if is_broadcast else _lanes(rows, [column])
+        joined = _join_in_lanes(joined, renamed, [column], lanes, how)
     return joined
 
 

@@ -37,6 +37,12 @@ def is_small(rows: DataFrame) -> bool:
     return size <= segment_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of `rows` lies within the session's limit for broadcasts."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _max_segments(spark: SparkSession) -> int:
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),

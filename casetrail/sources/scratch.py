@@ -8,6 +8,8 @@ import atexit
 import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from casetrail.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_tables_in_scope: ContextVar[list["ScratchTable"]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +54,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables written within the block when it ends, as endless jobs must."""
+    token = _tables_in_scope.set([])
+    try:
+        yield
+    finally:
+        tables = _tables_in_scope.get()
+        _tables_in_scope.reset(token)
+        for table in tables:
+            table.discard()
+
+
 class ScratchTable:
     """A written DataFrame, with aggregates of it that were measured during the write."""
 
     def __init__(self, rows: DataFrame, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, "table")
+        _tables_in_scope.get([]).append(self)
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))

@@ -17,6 +17,7 @@ from casetrail.functions.clock import (
 )
 from casetrail.operators.sitemap import missing_page_hits
 from casetrail.sources.messages import decode_clicks
+from casetrail.sources.scratch import materialize
 from casetrail.sources.state import Snapshot, Table, totals_by
 from casetrail.streaming.job import MessageJob
 
@@ -115,7 +116,8 @@ class MissingPages(MessageJob):
         self._versions = versions
 
     def _process(self, messages: DataFrame, before: Snapshot, batch_no: int) -> None:
-        hits = missing_page_hits(decode_clicks(messages), self._versions).selectExpr(
+        decoded = decode_clicks(messages).select("epochtime", "pageid_origin", "pageid_target")
+        hits = missing_page_hits(materialize(decoded), self._versions).selectExpr(
             "*", "1 AS hits", "epochtime AS first_hit", "epochtime AS last_hit"
         )
         with self._state.batch(before, batch_no) as batch:

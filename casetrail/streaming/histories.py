@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import HOUR_MS, IDLE_MS, floor_time, period_start
-from casetrail.functions.sequences import is_pivot
 from casetrail.jobs.tails import TAILS, finish_paths
 from casetrail.operators.clicks import ARRIVAL_ORDER
+from casetrail.operators.steps import is_pivot, shaping_clicks
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.windows import following, previous
 from casetrail.sources.scratch import materialize
@@ -123,9 +123,8 @@ class TurnaroundAlerts(OrderedClickJob):
         self._is_alert = f"pivots >= {min_pivots} AND pivots * {one_in} >= visits"
 
     def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        steps = clicks.withColumnRenamed("pageid_target", "pageid").select("userid", *_STEP)
-        # A click without a page matters only if it ends a piece.
-        steps = steps.where("pageid IS NOT NULL OR case_status")
+        steps = shaping_clicks(clicks).withColumnRenamed("pageid_target", "pageid")
+        steps = steps.select("userid", *_STEP)
         judged = materialize(self._judge(steps, batch.before).where("is_pivot OR after IS NULL"))
 
         # Two carried steps suffice: the second is yet to be judged, and the first is its witness.
@@ -151,7 +150,7 @@ class TurnaroundAlerts(OrderedClickJob):
         paired = ordered_groups(steps, ["userid"], ARRIVAL_ORDER).with_windows(
             before=previous(F.struct(*_STEP)), after=following(F.struct(*_STEP))
         )
-        turns = is_pivot(F.col("before.pageid"), F.col("pageid"), F.col("after.pageid"))
+        turns = is_pivot("before.pageid", "after.pageid")
         in_one_piece = F.expr("NOT (before.case_status OR case_status)")
         return paired.rows.withColumn("is_pivot", turns & in_one_piece)
 

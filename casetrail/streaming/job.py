@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casetrail.functions.clock import HOUR_MS, LATEST_MS, MINUTE_MS
 from casetrail.sources.messages import DECODED_SCHEMA, decode_clicks
+from casetrail.sources.scratch import scratch_scope
 from casetrail.sources.state import Batch, SavedState, Snapshot, Table
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -58,7 +59,8 @@ class MessageJob(ABC):
     def take_batch(self, messages: DataFrame, batch_no: int) -> None:
         before = self._state.latest()
         if batch_no > before.batch_no:
-            self._process(messages, before, batch_no)
+            with scratch_scope():
+                self._process(messages, before, batch_no)
 
     def table(self, name: str) -> DataFrame:
         """One of the job's tables, as of the last finished batch."""

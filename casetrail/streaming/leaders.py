@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.clock import period_start
 from casetrail.operators.frequency import RANKING_SIZE, rank_paths
-from casetrail.operators.paths import resolve_paths
+from casetrail.operators.paths import solved_paths
 from casetrail.skew.joins import SpreadRows
 from casetrail.sources.messages import decode_clicks
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Snapshot, Table, totals_by, with_keys_of
+from casetrail.sources.state import Batch, Selection, Snapshot, Table, totals_by, with_keys_of
 from casetrail.streaming.job import MessageJob
 
 _USER_MINUTE = ["userid", "minute_start"]
@@ -53,14 +53,35 @@ class LiveRanking(MessageJob):
             around = self._minutes_around(new, before)
             old = SpreadRows(before.read("clicks"), *_USER_MINUTE).join(around, "semi")
             signed = signed.unionByName(old.withColumn("sign", F.explode(F.lit([-1, 1]))))
+        net = solved_paths(signed, ["sign"]).groupBy("path").agg(F.sum("sign").alias("path_count"))
+        changes = materialize(net.where("path_count <> 0"))
 
         with self._state.batch(before, batch_no) as batch:
             batch.write("clicks", new)
             batch.write("minutes", new.withColumn("resolutions", F.expr("int(case_status)")))
-            changes = resolve_paths(signed, ["sign"]).where("is_resolved")
-            batch.write("counts", changes.withColumnRenamed("sign", "path_count"))
-            counts = batch.after.read("counts").where("path_count > 0")
-            batch.write("ranking", rank_paths(counts, self._limit))
+            batch.write("counts", changes)
+            batch.write("ranking", self._ranking(batch, changes))
+
+    def _ranking(self, batch: Batch, changes: DataFrame) -> DataFrame:
+        """Rank just the old leaders and the changed paths, where that is provably enough.
+
+        All other paths still trail the old last place. So they matter only if the new last place
+        is worse than the old one.
+        """
+
+        def ranked(only: Selection | None = None) -> DataFrame:
+            return rank_paths(batch.after.read("counts", only).where("path_count > 0"), self._limit)
+
+        def last_place(ranking: DataFrame) -> tuple[int, list[int]]:
+            last = ranking.where(F.col("rank_no") == self._limit).first()
+            return (-last.path_count, last.path) if last else (0, [])
+
+        if batch.before.is_empty:
+            return ranked()
+        leaders = batch.before.read("ranking")
+        contenders = leaders.select("path").union(changes.select("path"))
+        proposed = materialize(ranked(with_keys_of(contenders)))
+        return proposed if last_place(proposed) <= last_place(leaders) else ranked()
 
     @staticmethod
     def _minutes_around(new: DataFrame, before: Snapshot) -> DataFrame:

@@ -36,16 +36,20 @@ class DistinctClicks:
         self._spark, self._root = spark, root
 
     def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
-        clicks = decode_clicks(messages)
-        passed_on = (
-            clicks.where(has_trusted_time())
-            .withWatermark("received_at", f"{2 * CLOCK_TOLERANCE_MS + READ_SLACK_MS} milliseconds")
-            .dropDuplicatesWithinWatermark(list(CLICK_FIELDS))
+        # An untrusted click is told from its copies by its offset, so that all of them are kept.
+        judged = decode_clicks(messages).withColumns(
+            {
+                "outcome": F.when(has_trusted_time(), "passed_on").otherwise("set_aside"),
+                "copy_no": F.when(~has_trusted_time(), F.col("event_id")),
+            }
         )
-        both = passed_on.withColumn("outcome", F.lit("passed_on")).unionByName(
-            clicks.where(~has_trusted_time()).withColumn("outcome", F.lit("set_aside"))
+        memory = f"{2 * CLOCK_TOLERANCE_MS + READ_SLACK_MS} milliseconds"
+        distinct = (
+            judged.withWatermark("received_at", memory)
+            .dropDuplicatesWithinWatermark([*CLICK_FIELDS, "copy_no"])
+            .drop("copy_no")
         )
-        writer = both.writeStream.format("parquet").options(
+        writer = distinct.writeStream.format("parquet").options(
             path=f"{self._root}/clicks", checkpointLocation=f"{self._root}/checkpoint"
         )
         return start_query(writer.partitionBy("outcome"), drain)

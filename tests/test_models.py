@@ -16,6 +16,7 @@ from casetrail.models.families import path_families
 from casetrail.models.forecast import forecast_visits
 from casetrail.models.next_page import guess_next_pages
 from casetrail.models.recommender import recommend_solutions
+from casetrail.operators.steps import path_steps
 from casetrail.plans import estimates
 from casetrail.plans.estimates import SPLIT_MS
 from casetrail.sources.tables import read_table
@@ -174,7 +175,8 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, data_dir):
 def test_similar_pages_come_from_the_same_topic_and_include_stand_ins(spark):
     # Pages 7 and 8 never meet, but each takes the other's place.
     walks = topic_walks(12, 7, 40, 6) + [[50, 51, page, 52, 53] for page in (7, 8)] * 30
-    contexts = embeddings.page_contexts(paths_of(spark, walks))
+    clicks = clicks_along(spark, *(" ".join(map(str, walk)) for walk in walks))
+    contexts = embeddings.page_contexts(path_steps(clicks))
     vectors = embeddings.learn_vectors(contexts, size=16)
     found = embeddings.similar_pages(vectors, contexts).collect()
     similar = {row.pageid: row.similar_pages for row in found}

@@ -85,8 +85,8 @@ def test_a_pause_must_exceed_the_idle_time_to_cut(spark):
 
 
 def test_turnarounds_overlap_and_reloads_are_none(spark):
-    paths = numbered_paths(clicks_along(spark, "1 2 1 2", "1 1 1", "1 2! 1"))
-    flagged = flag_turnarounds(paths).select("userid", "turnarounds", "first_pivot")
+    clicks = clicks_along(spark, "1 2 _ 1 2", "1 1 1", "1 2! 1")
+    flagged = flag_turnarounds(clicks).select("userid", "turnarounds", "first_pivot")
     assert rows_of(flagged) == [(1, 2, 2), (2, 0, None), (3, 0, None), (3, 0, None)]
 
 

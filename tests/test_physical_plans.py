@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrail.operators.paths import cut_histories
-from casetrail.plans import paths, storage
+from casetrail.plans import pages, paths, storage
 from casetrail.plans.inputs import click_log, message_topic
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from casetrail.sources.messages import decode_clicks
@@ -47,9 +47,20 @@ def test_a_ranking_takes_one_scan_and_two_shuffles(spark, request, plan_of, fold
     assert re.search(r"PushedFilters: \[IsNotNull\(userid\), IsNotNull\(epochtime\)\]", plan)
 
 
-def test_analyses_of_lengths_and_times_build_no_page_lists(spark, data_dir, plan_of):
-    for query in (paths.path_length_stats, paths.resolution_survival, paths.open_case_backlog):
-        assert "collect_list" not in plan_of(query(spark, data_dir))
+@pytest.mark.parametrize(
+    "query",
+    [
+        paths.path_length_stats,
+        paths.resolution_survival,
+        paths.open_case_backlog,
+        paths.turnaround_paths,
+        pages.page_scorecard,
+        pages.repeat_contacts,
+        storage.slice_boundary_loss,
+    ],
+)
+def test_no_page_lists_are_built_where_none_are_needed(spark, data_dir, plan_of, query):
+    assert "collect_list" not in plan_of(query(spark, data_dir))
 
 
 def test_numbering_paths_reuses_the_shuffle_that_cut_them(spark, data_dir, plan_of, configure):

@@ -9,7 +9,7 @@ import pytest
 
 from casetrail.functions.text import parse_flag, parse_integer
 from casetrail.operators.clicks import type_clicks
-from casetrail.sources import scratch
+from casetrail.sources import files, scratch
 from casetrail.sources.archive import read_archive
 from casetrail.sources.ledger import Editions, publish_table
 from casetrail.sources.messages import encode_messages, extract_fields
@@ -193,6 +193,14 @@ def test_a_batch_that_stops_midway_changes_no_table(spark, tmp_path):
     assert state.latest().is_empty and state.latest().read("log").count() == 0
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        freed = scratch.materialize(kept).inputFiles()
+    assert freed and not any(files.exists(spark, file) for file in freed)
+    assert kept.count() == 1
+
+
 def fake_session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -168,6 +168,13 @@ def test_a_late_click_takes_back_the_path_that_it_changes(spark, sender, tmp_pat
     assert rows_of(job.result()) == [(1, [3], 1), (2, [4, 3], 1), (3, [5, 9], 1)]
 
 
+def test_an_untouched_path_takes_the_lead_when_the_leader_falls(spark, sender, tmp_path):
+    job = LiveRanking(spark, str(tmp_path), limit=1)
+    sender.send_clicks(5, (1, 1, 3, True), (1, 2, 3, True), (1, 3, 4, True), (1, 4, 4, True))
+    sender.send_clicks(6, (0, 1, 9, False))
+    assert rows_of(job.drain(sender.topic.stream(spark)).result()) == [(1, [4], 2)]
+
+
 def test_an_alert_is_written_once_although_more_customers_turn_later(spark, sender, tmp_path):
     users = range(4)
     sender.send_clicks(1, *((step, user, 4 + step, False) for user in users for step in (0, 1)))
