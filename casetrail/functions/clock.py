@@ -33,6 +33,16 @@ def period_start(millis: Column | str, grain: str) -> Column:
     return floor_time(millis, PERIOD_MS[grain], _MONDAY_TO_EPOCH_MS if grain == "week" else 0)
 
 
+def elapsed(start: str, end: str) -> Column:
+    """The time from `start` to a later `end`. A span beyond a bigint counts as the longest one."""
+    return F.coalesce(F.try_subtract(end, start), F.when(F.col(end) > F.col(start), LATEST_MS))
+
+
+def moved(millis: str, by_ms: Column) -> Column:
+    """A time that is not null, moved ahead or back, but no further than a bigint reaches."""
+    return F.coalesce(F.try_add(millis, by_ms), F.when(by_ms > 0, LATEST_MS).otherwise(EARLIEST_MS))
+
+
 def calendar_time(millis: Column) -> Column:
     """A time within the years 1970 to 9999; any other as null."""
     return F.when(millis.between(0, _END_OF_YEAR_9999_MS), millis)

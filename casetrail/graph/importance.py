@@ -26,16 +26,11 @@ def page_importance(clicks: DataFrame, damping: float = 0.85, tolerance: float =
     pages = hops.selectExpr("explode(array(pageid, receiver)) AS pageid").distinct()
     edges = Edges(hops, pages.withColumn("probability", F.lit(0.0)))
 
-    def step(state: DataFrame) -> DataFrame:
-        return edges.gather(
-            state,
-            f"1 + {damping}D * sum(probability * visits) AS visits",
-            "max(visits) FILTER (WHERE is_self) AS visits_before",
-        )
-
+    inflow = F.expr(f"1 + {damping}D * sum(probability * visits) AS visits")
+    before = F.expr("max(visits) FILTER (WHERE is_self) AS visits_before")
+    steps = repeat(lambda state: edges.gather(state, inflow, before), _STEPS_PER_WRITE)
     start = edges.pages.selectExpr("pageid", f"{1 / (1 - damping)}D AS visits")
     allowed = tolerance / (2 + tolerance)  # Dividing by the total can double the error.
-    unsettled = f"abs(visits - visits_before) > {allowed}"
-    visits = settle(start, repeat(step, _STEPS_PER_WRITE), unsettled)
+    visits = settle(start, steps, f"abs(visits - visits_before) > {allowed}")
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("pageid", (F.col("visits") / F.lit(total)).alias("importance"))

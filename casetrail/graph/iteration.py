@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.skew.joins import SpreadRows
@@ -27,10 +27,10 @@ class Edges:
         self._spread = SpreadRows(written, "pageid")
         self.pages = written.where("is_self").select(pages.columns)
 
-    def gather(self, state: DataFrame, *aggregates: str, only: str = "true") -> DataFrame:
+    def gather(self, state: DataFrame, *aggregates: Column, only: str = "true") -> DataFrame:
         """Aggregate, for each page, the edges into it that meet the condition `only`."""
         arriving = self._spread.join(state).where(only).groupBy(F.expr("receiver AS pageid"))
-        return arriving.agg(*map(F.expr, aggregates))
+        return arriving.agg(*aggregates)
 
 
 def repeat(step: Step, times: int) -> Step:

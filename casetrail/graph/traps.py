@@ -84,7 +84,7 @@ def _least_labels(links: DataFrame) -> DataFrame:
     edges = Edges(both_ways, both_ways.select("pageid").distinct())
     least = {name: f"min({name}) FILTER (WHERE {edge})" for name, edge in _DIRECTIONS.items()}
     moved = " OR ".join(f"{least[name]} < max({name}) FILTER (WHERE is_self)" for name in least)
-    aggregates = [*(f"{value} AS {name}" for name, value in least.items()), f"{moved} AS moved"]
+    aggregates = [F.expr(sql).alias(name) for name, sql in (least | {"moved": moved}).items()]
     spread = repeat(lambda state: edges.gather(state, *aggregates), _STEPS_PER_WRITE)
     writes = itertools.count()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.graph.iteration import Edges, Step, repeat, settle
@@ -30,6 +30,7 @@ def learn_chain(steps: DataFrame) -> Edges:
         F.expr("sum(moves) AS visits"),
         F.expr("sum(entries) AS entries"),
         F.expr("sum(solved) / sum(moves) AS solves"),
+        F.expr("0D AS probability"),
     )
     onward = (
         SpreadRows(moves.where("after IS NOT NULL"), "pageid")
@@ -51,9 +52,8 @@ def resolution_outlook(chain: Edges, horizons: Sequence[int] = (0, 3, 10)) -> Da
     def step(state: DataFrame) -> DataFrame:
         noted = [f"max({name}) FILTER (WHERE is_self) AS {name}" for name in state.columns[2:]]
         # A chance never falls and never exceeds 1; the bounds keep rounding from saying otherwise.
-        grown = """greatest(sum(if(is_self, solves, probability * chance)),
-                            max(chance) FILTER (WHERE is_self))"""
-        return chain.gather(state, f"least({grown}, 1) AS chance", *noted)
+        grown = "greatest(max(solves) + sum(probability * chance), max(if(is_self, chance, 0)))"
+        return chain.gather(state, F.expr(f"least({grown}, 1) AS chance"), *map(F.expr, noted))
 
     state, moves = chain.pages.selectExpr("pageid", "solves AS chance"), 0
     for horizon in sorted(horizons):
@@ -69,16 +69,16 @@ def removal_effects(chain: Edges, pages: int = 20, max_visits: int = 20) -> Data
     """
     busiest = [row.pageid for row in chain.pages.orderBy(F.desc("visits"), "pageid").take(pages)]
     removed = {f"chance_{number}": page for number, page in enumerate(["NULL", *busiest])}
-    blocked = [f"if(pageid <=> {page}, 0, {name}) AS {name}" for name, page in removed.items()]
 
-    def step(state: DataFrame) -> DataFrame:
-        inflows = [f"sum(probability * {name}) AS {name}" for name in removed]
-        gathered = chain.gather(state, "max(solves) AS solves", *inflows)
-        chances = [f"solves + coalesce({name}, 0) AS {name}" for name in removed]
-        return gathered.selectExpr("pageid", *chances).selectExpr("pageid", *blocked)
+    def chances(page_column: str, formula: str) -> list[Column]:
+        return [
+            F.expr(f"if({page_column} <=> {page}, 0, {formula.format(chance=name)}) AS {name}")
+            for name, page in removed.items()
+        ]
 
-    start = chain.pages.selectExpr("pageid", *(f"solves AS {name}" for name in removed))
-    final = _walk(start.selectExpr("pageid", *blocked), step, max_visits - 1)
+    start = chain.pages.select("pageid", *chances("pageid", "solves"))
+    moved = chances("receiver", "max(solves) + sum(probability * {chance})")
+    final = _walk(start, lambda state: chain.gather(state, *moved), max_visits - 1)
 
     successes = ", ".join(f"sum(entries * {name}) / sum(entries)" for name in removed)
     overall = final.join(chain.pages, "pageid").selectExpr(f"array({successes}) AS success")

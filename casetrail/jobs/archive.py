@@ -12,7 +12,7 @@ from casetrail.operators.frequency import count_run_paths
 from casetrail.operators.paths import cut_histories
 from casetrail.sources.archive import read_archive, stream_archive
 from casetrail.sources.messages import extract_fields
-from casetrail.sources.scratch import ScratchTable
+from casetrail.sources.scratch import ScratchTable, materialize
 from casetrail.sources.store import FOLDER_COLUMNS, ClickStore, folder_name, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.streaming.job import start_query
@@ -20,7 +20,7 @@ from casetrail.streaming.job import start_query
 _log = logging.getLogger(__name__)
 
 _QUARANTINE_SCHEMA = "file_name string, line_text string, outcome string"
-_PATHS_SHOWN = 20
+_CLICKS_SHOWN = 100
 
 
 def count_distinct_paths(
@@ -38,7 +38,7 @@ def count_distinct_paths(
         "userid",
         parse_integer("epochtime").alias("epochtime"),
         parse_integer("pageid_target").alias("pageid_target"),
-        (F.col("case_status") == TRUE_TEXT).alias("case_status"),
+        F.col("case_status").eqNullSafe(TRUE_TEXT).alias("case_status"),
         "line_text",
     )
     # Parsing is the costly part, so it is done once. Only a rejected line keeps its text.
@@ -62,11 +62,12 @@ def count_distinct_paths(
 
 
 def _show_one_user(clicks: DataFrame) -> None:
-    """Log the first paths of some user, as a quick check that the input reads as expected."""
-    for click in clicks.take(1):
-        pieces = cut_histories(clicks.where(F.col("userid") == click.userid), order=CONTENT_ORDER)
-        shown = pieces.rows.orderBy("path_start", "piece_no").select("path").take(_PATHS_SHOWN)
-        _log.info("Paths of user %r: %s", click.userid, [piece.path for piece in shown])
+    """Log the earliest paths of the first user, as a check that the input reads as expected."""
+    earliest = materialize(clicks.orderBy("userid", *CONTENT_ORDER).limit(_CLICKS_SHOWN))
+    pieces = cut_histories(earliest, order=CONTENT_ORDER).rows.groupBy("userid")
+    paths = pieces.agg(F.expr("sort_array(collect_list(struct(path_start, piece_no, path))).path"))
+    for userid, shown in paths.orderBy("userid").take(1):
+        _log.info("Paths of user %r: %s", userid, shown)
 
 
 class ArchiveLoad:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS, SECOND_MS
+from casetrail.functions.clock import IDLE_MS, SECOND_MS, elapsed
 from casetrail.operators.clicks import distinct_histories, resolves
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.windows import following, previous, running_sum
@@ -59,7 +59,10 @@ def _examples(clicks: DataFrame, idle_ms: int) -> DataFrame:
     histories = (
         distinct_histories(clicks)
         .with_windows(before=previous(click), next_time=following("epochtime"))
-        .with_columns(gap_ms=F.expr("epochtime - before.epochtime"))
+        .with_columns(
+            gap_ms=elapsed("before.epochtime", "epochtime"),
+            silence_ms=elapsed("epochtime", "next_time"),
+        )
         .with_windows(
             user_clicks=running_sum(F.expr("if(before.was_open, 1, 0)")),
             user_losses=running_sum(F.expr(f"if(before.was_open AND gap_ms > {idle_ms}, 1, 0)")),
@@ -73,7 +76,7 @@ def _examples(clicks: DataFrame, idle_ms: int) -> DataFrame:
         "gap_ms",
         "user_clicks",
         "user_losses",
-        f"coalesce(next_time - epochtime > {idle_ms}, true) AS abandoned",
+        f"coalesce(silence_ms > {idle_ms}, true) AS abandoned",
     )
 
 

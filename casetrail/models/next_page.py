@@ -8,7 +8,7 @@ pages fill the places that are left, so an unseen page gets guesses too.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS
+from casetrail.functions.clock import IDLE_MS, elapsed
 from casetrail.operators.clicks import distinct_histories
 from casetrail.operators.flows import complete_hops
 from casetrail.skew.joins import SpreadRows
@@ -22,11 +22,11 @@ _PRIOR_CLICKS = 20
 
 def guess_next_pages(clicks: DataFrame, split_ms: int, guesses: int = 3) -> DataFrame:
     """Learn from the hops before `split_ms`, and give each later one its `guesses`, best first."""
-    came_from = f"""before.pageid_target = pageid_origin
-                    AND epochtime - before.epochtime <= {IDLE_MS}"""
+    came_from = f"before.pageid_target = pageid_origin AND gap_ms <= {IDLE_MS}"
     hops = materialize(
         distinct_histories(complete_hops(clicks))
         .with_windows(before=previous(F.struct("epochtime", "pageid_origin", "pageid_target")))
+        .with_columns(gap_ms=elapsed("before.epochtime", "epochtime"))
         .rows.selectExpr(
             "event_id",
             "pageid_origin",

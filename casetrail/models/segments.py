@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS, SECOND_MS
+from casetrail.functions.clock import IDLE_MS, SECOND_MS, elapsed
 from casetrail.operators.clicks import distinct_histories
 from casetrail.skew.windows import previous
 from casetrail.sources.scratch import ScratchTable
@@ -21,7 +21,7 @@ def customer_profiles(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     gaps = distinct_histories(clicks).with_windows(time_before=previous("epochtime")).rows
     log_gap = f"if(gap_ms <= {idle_ms}, log1p(gap_ms / {SECOND_MS}), NULL)"
     return (
-        gaps.withColumn("gap_ms", F.expr("epochtime - time_before"))
+        gaps.withColumn("gap_ms", elapsed("time_before", "epochtime"))
         .groupBy("userid")
         .agg(
             F.expr("count(*) AS click_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.text import parse_flag, parse_integer
+from casetrail.skew import sampling
 from casetrail.skew.groups import OrderedGroups, ordered_groups
 from casetrail.sources.tables import CLICK_FIELDS
 
@@ -49,6 +50,7 @@ def distinct_histories(clicks: DataFrame) -> OrderedGroups:
 
 def even_bounds(rows: DataFrame, column: str, parts: int) -> list[int]:
     """Rising values of an integer column that divide the rows into about equal parts."""
+    rows = rows if sampling.is_small(rows) else sampling.bounded_sample(rows, F.col(column))
     fractions = [part / parts for part in range(1, parts)]
     bounds = rows.agg(F.percentile_approx(column, fractions, 100)).first()[0] if fractions else []
     return bounds or [0] * len(fractions)

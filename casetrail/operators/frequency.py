@@ -135,7 +135,7 @@ def weekly_movers(paths: DataFrame, limit: int = RANKING_SIZE) -> DataFrame:
         weeks.numbered("rank_no").rows.select("week_start", "rank_no", "path", "path_count")
     )
     week_before = ranked.selectExpr(
-        f"week_start + {WEEK_MS} AS week_start",
+        f"try_add(week_start, {WEEK_MS}) AS week_start",
         "path",
         "rank_no AS previous_rank",
         "path_count AS previous_count",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import DAY_MS, HOUR_MS, period_start
+from casetrail.functions.clock import DAY_MS, HOUR_MS, elapsed, period_start
 from casetrail.functions.sequences import shifted_back
 from casetrail.operators.paths import ordered_paths
 from casetrail.operators.steps import PATH_KEY
@@ -68,7 +68,7 @@ def repeat_contacts(clicks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     """For each solving page, how often its customers were back within `within_ms`."""
     success_page = F.expr("if(is_resolved, last_page, NULL)")
     paths = ordered_paths(clicks).with_columns(success_page=success_page)
-    returned = F.expr(f"next.path_start - path_end <= {within_ms}")
+    returned = elapsed("path_end", "next.path_start") <= within_ms
     to_same_page = returned & F.expr("next.success_page = success_page")
     return (
         paths.with_windows(next=following(F.struct("path_start", "success_page")))
@@ -102,7 +102,8 @@ def traffic_spikes(
     """The hours in which a page got more than `factor` times its mean of the `hours` before."""
     hourly = distinct_visits(clicks).groupBy("pageid", "hour_start")
     # The window sees one row per hour of a page, however busy the page is.
-    before = Window.partitionBy("pageid").orderBy("hour_start").rangeBetween(-hours * HOUR_MS, -1)
+    hour_no = F.expr(f"hour_start DIV {HOUR_MS}")
+    before = Window.partitionBy("pageid").orderBy(hour_no).rangeBetween(-hours, -1)
     return (
         hourly.agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT userid) AS user_count"))
         .withColumn("previous_visits", F.coalesce(F.sum("visits").over(before), F.lit(0)))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS
+from casetrail.functions.clock import IDLE_MS, elapsed
 from casetrail.operators.clicks import ARRIVAL_ORDER, placeable, resolves
 from casetrail.skew.groups import OrderedGroups, ordered_groups
 from casetrail.skew.windows import SplitWindow, group_size, previous, row_number, running_sum, total
@@ -148,9 +148,10 @@ def timed_out_cases(clicks: DataFrame, report_ms: int, idle_ms: int = IDLE_MS) -
     """
 
     def number_cases(histories: OrderedGroups) -> OrderedGroups:
-        follows_cut = f"if(before.case_status OR epochtime - before.epochtime > {idle_ms}, 1, 0)"
         paired = histories.with_windows(before=previous(F.struct("epochtime", "case_status")))
-        return paired.with_windows(click_no=row_number(), piece_no=running_sum(F.expr(follows_cut)))
+        follows_pause = elapsed("before.epochtime", "epochtime") > idle_ms
+        cuts_before = F.when(F.col("before.case_status") | follows_pause, 1).otherwise(0)
+        return paired.with_windows(click_no=row_number(), piece_no=running_sum(cuts_before))
 
     cases = cut_histories(clicks, numbering=number_cases)
     return cases.with_windows(case_no=row_number(), cases=group_size()).rows.selectExpr(

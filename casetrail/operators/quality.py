@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import HOUR_MS, calendar_fields, calendar_time, period_start
+from casetrail.functions.clock import HOUR_MS, calendar_fields, calendar_time, elapsed, period_start
 from casetrail.functions.text import TRUE_TEXT, is_true_text, parse_flag, parse_integer
 from casetrail.operators.clicks import distinct_histories, placeable, resolves
 from casetrail.operators.paths import number_pieces, ordered_paths
@@ -63,13 +63,13 @@ def chain_breaks(clicks: DataFrame) -> DataFrame:
         distinct_histories(clicks)
         .with_windows(before=previous(F.struct("epochtime", open_on)))
         .rows.where("before.open_on <> pageid_origin")
-        .selectExpr(
+        .select(
             "event_id",
             "userid",
             "epochtime",
             "pageid_origin",
-            "before.open_on AS expected_origin",
-            "epochtime - before.epochtime AS gap_ms",
+            F.col("before.open_on").alias("expected_origin"),
+            elapsed("before.epochtime", "epochtime").alias("gap_ms"),
         )
     )
 

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import DAY_MS, period_start
+from casetrail.functions.clock import DAY_MS, elapsed, period_start
 from casetrail.functions.sequences import path_text
 from casetrail.operators.clicks import placeable
 
 # HyperLogLog with 2^14 registers: at most 16 kB, and a standard error of 0.8%.
 _HLL_BITS = 14
 
+# A theta sketch keeps the 2^14 smallest hashes. It is as precise, exact for fewer users than that,
+# and depends on nothing but the set of users.
+_THETA_BITS = 14
+
 # A frequent-items sketch that tracks k items errs by at most 3.5 / k of all rows.
 _TRACKED_PER_HEAVY_PATH = 16
 _SKETCH_MERGE_TASKS = 256
@@ -75,7 +79,7 @@ def duration_quantiles(
 ) -> DataFrame:
     """Percentiles of the time to resolution per day, within 1/`accuracy` of the true position."""
     fractions = [percent / 100 for percent in percents]
-    durations = F.percentile_approx(F.expr("path_end - path_start"), fractions, accuracy)
+    durations = F.percentile_approx(elapsed("path_start", "path_end"), fractions, accuracy)
     daily = (
         paths.where("is_resolved")
         .groupBy(period_start("path_end", "day").alias("day_start"))
@@ -96,11 +100,14 @@ def page_reach(clicks: DataFrame, days: int = 7) -> DataFrame:
             F.col("pageid_target").alias("pageid"),
             period_start("epochtime", "day").alias("day_start"),
         )
-        .agg(F.expr("count(*) AS visits"), F.hll_sketch_agg("userid", _HLL_BITS).alias("sketch"))
+        .agg(
+            F.expr("count(*) AS visits"), F.theta_sketch_agg("userid", _THETA_BITS).alias("sketch")
+        )
     )
     # The window sees one row per day of a page, however busy the page is.
-    recent = Window.partitionBy("pageid").orderBy("day_start").rangeBetween((1 - days) * DAY_MS, 0)
-    users = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent))
+    day_no = F.expr(f"day_start DIV {DAY_MS}")
+    recent = Window.partitionBy("pageid").orderBy(day_no).rangeBetween(1 - days, 0)
+    users = F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_BITS).over(recent))
     return daily.select("pageid", "day_start", "visits", users.alias("users_estimate"))
 
 

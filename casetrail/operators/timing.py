@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS, MINUTE_MS, period_start
+from casetrail.functions.clock import IDLE_MS, MINUTE_MS, elapsed, period_start
 from casetrail.operators.clicks import distinct_histories, resolves
 from casetrail.skew.ranks import exact_percentiles
 from casetrail.skew.windows import following
@@ -17,7 +17,8 @@ def dwell_times(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
         distinct_histories(clicks)
         .with_windows(next_time=following("epochtime"))
         .rows.where(~resolves())
-        .selectExpr("pageid_target AS pageid", "next_time - epochtime AS dwell_ms")
+        .withColumnRenamed("pageid_target", "pageid")
+        .withColumn("dwell_ms", elapsed("epochtime", "next_time"))
         .where(f"pageid IS NOT NULL AND dwell_ms <= {idle_ms}")
     )
     return exact_percentiles(
@@ -33,7 +34,7 @@ def dwell_times(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
 def resolution_times(paths: DataFrame, quick_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Per entry page, how long solved cases took, and the share solved within `quick_ms`."""
     durations = paths.where("is_resolved").groupBy(
-        F.expr("first_page AS entry_page"), F.expr("path_end - path_start AS duration_ms")
+        F.expr("first_page AS entry_page"), elapsed("path_start", "path_end").alias("duration_ms")
     )
     return exact_percentiles(
         durations.count(),

@@ -1,5 +1,6 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)`.
 
-They bind the tables of the folder and the standard parameters to the library's operators and jobs.
-A query that writes does so in a scratch folder of its own, and returns what it reads back.
+They bind the tables of the folder to the library's operators and jobs. Dates and pages are further
+parameters with standard values. A query that writes returns what it reads back; unless it is given
+an `output`, it writes to a scratch folder that lasts until the process ends.
 """

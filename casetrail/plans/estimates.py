@@ -17,10 +17,13 @@ from casetrail.sources.scratch import scratch_folder
 SPLIT_MS = 1_518_393_600_000
 
 
-def approx_distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_paths(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save a sketch of each day's paths, and estimate distinct paths per day, week and overall."""
     daily = sketches.daily_path_sketches(logged_paths(spark, data_dir))
-    return sketches.distinct_path_estimates(publish_table(daily, scratch_folder(spark, "sketches")))
+    saved = publish_table(daily, output or scratch_folder(spark, "sketches"))
+    return sketches.distinct_path_estimates(saved)
 
 
 def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +41,19 @@ def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.page_reach(click_log(spark, data_dir))
 
 
-def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_model(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
     """Learn which page a customer opens next, and make three guesses for each later click."""
-    return guess_next_pages(click_log(spark, data_dir), SPLIT_MS)
+    return guess_next_pages(click_log(spark, data_dir), split_ms)
 
 
-def abandonment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandonment_model(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
     """Predict at each unresolved click whether the customer is about to give up."""
-    return abandonment_risks(click_log(spark, data_dir), SPLIT_MS)
+    return abandonment_risks(click_log(spark, data_dir), split_ms)
 
 
-def solution_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def solution_recommender(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
     """Recommend to each known customer the ten pages most likely to solve their next case."""
-    return recommend_solutions(click_log(spark, data_dir).where(f"epochtime < {SPLIT_MS}"))
+    return recommend_solutions(click_log(spark, data_dir).where(f"epochtime < {split_ms}"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +61,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_customers(segments.customer_profiles(click_log(spark, data_dir)))
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_forecast(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
     """Forecast a week of hourly visits for each regularly visited page."""
-    return forecast_visits(click_log(spark, data_dir), SPLIT_MS)
+    return forecast_visits(click_log(spark, data_dir), split_ms)
 
 
 def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The browsing paths of the click log: what they are, how frequent, how long and how alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import (
@@ -23,9 +25,15 @@ FUNNEL_PAGES = (0, 1, 4, 9)
 REPORT_MS = 1_518_998_400_000  # 2018-02-19 00:00 UTC
 
 
-def path_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_rank(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = frequency.RANKING_SIZE,
+    resolved_only: bool = False,
+) -> DataFrame:
     """Rank the 1000 most frequent paths of the whole click log."""
-    return frequency.rank_paths(frequency.count_paths(logged_paths(spark, data_dir)))
+    ranked = logged_solutions(spark, data_dir) if resolved_only else logged_paths(spark, data_dir)
+    return frequency.rank_paths(frequency.count_paths(ranked), limit)
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +46,9 @@ def resolve_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.numbered_paths(click_log(spark, data_dir))
 
 
-def idle_timeout_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_timeout_cases(spark: SparkSession, data_dir: str, report_ms: int = REPORT_MS) -> DataFrame:
     """Split histories at resolutions and long pauses into resolved, open and abandoned cases."""
-    return paths.timed_out_cases(click_log(spark, data_dir), REPORT_MS)
+    return paths.timed_out_cases(click_log(spark, data_dir), report_ms)
 
 
 def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +71,12 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.weekly_movers(logged_paths(spark, data_dir))
 
 
-def top_paths_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_paths_without_robots(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the list of crawlers and shared accounts, and rank the paths of everyone else."""
-    robots = publish_table(find_robots(click_log(spark, data_dir)), scratch_folder(spark, "robots"))
+    found = find_robots(click_log(spark, data_dir))
+    robots = publish_table(found, output or scratch_folder(spark, "robots"))
     return frequency.rank_without(logged_paths(spark, data_dir), robots)
 
 
@@ -119,9 +130,11 @@ def step_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.step_flows(logged_solutions(spark, data_dir))
 
 
-def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_funnel(
+    spark: SparkSession, data_dir: str, pages: Sequence[int] = FUNNEL_PAGES
+) -> DataFrame:
     """Measure how far paths get along an intended route of pages."""
-    return flows.funnel(logged_paths(spark, data_dir), FUNNEL_PAGES)
+    return flows.funnel(logged_paths(spark, data_dir), pages)
 
 
 def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

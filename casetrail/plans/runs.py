@@ -21,41 +21,50 @@ TARGET_PAGE = 3
 LOADS = 3
 
 
-def top_paths_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_paths_run(
+    spark: SparkSession, data_dir: str, target: str = RANKED_DAY, output: str | None = None
+) -> DataFrame:
     """Rank the paths of one day's folder, save the top 1000 as a run, and read it back."""
     store = inputs.laid_out_store(spark, data_dir)
-    return rank_slice(store, RANKED_DAY, scratch_folder(spark, "runs"))
+    return rank_slice(store, target, output or scratch_folder(spark, "runs"))
 
 
-def run_sankey(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sankey(
+    spark: SparkSession, data_dir: str, run_id: str = RANKED_MONTH, target_page: int = TARGET_PAGE
+) -> DataFrame:
     """Save a month's run, and give the flow rows of its paths into one target page."""
     store = inputs.laid_out_store(spark, data_dir)
-    return flow_rows(rank_slice(store, RANKED_MONTH, scratch_folder(spark, "runs")), TARGET_PAGE)
+    return flow_rows(rank_slice(store, run_id, scratch_folder(spark, "runs")), target_page)
 
 
-def list_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a run for every hour, and list the runs from the results folder with their sizes."""
     store = inputs.laid_out_store(spark, data_dir)
-    return backfill(store, scratch_folder(spark, "runs"), "hour").summary()
+    return backfill(store, output or scratch_folder(spark, "runs"), "hour").summary()
 
 
-def daily_rank_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rank_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a run for every day in one restartable job, and read all of them back."""
     store = inputs.laid_out_store(spark, data_dir)
-    return backfill(store, scratch_folder(spark, "runs"), "day").read_all()
+    return backfill(store, output or scratch_folder(spark, "runs"), "day").read_all()
 
 
-def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_runs(
+    spark: SparkSession, data_dir: str, days: tuple[str, str] = (DAY_BEFORE, RANKED_DAY)
+) -> DataFrame:
     """Save the daily runs, and tell from two of them which paths entered, rose, fell or left."""
     saved = daily_rank_backfill(spark, data_dir)
-    earlier, later = (saved.where(saved["run_id"] == day) for day in (DAY_BEFORE, RANKED_DAY))
+    earlier, later = (saved.where(saved["run_id"] == day) for day in days)
     return compare_rankings(earlier, later)
 
 
-def distinct_paths_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_paths_run(
+    spark: SparkSession, data_dir: str, target_time: str = ARCHIVE_DAY, output: str | None = None
+) -> DataFrame:
     """Count the distinct paths in one day's archive files, and save the number as CSV."""
     archive = inputs.laid_out_archive(spark, data_dir)
-    return count_distinct_paths(spark, ARCHIVE_DAY, archive, scratch_folder(spark, "counts"))
+    output = output or scratch_folder(spark, "counts")
+    return count_distinct_paths(spark, target_time, archive, output)
 
 
 def incremental_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:

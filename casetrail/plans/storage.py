@@ -14,7 +14,7 @@ from casetrail.sources.store import FOLDER_COLUMNS, as_table
 from casetrail.sources.tables import CLICK_FIELDS, read_table
 from casetrail.sources.topic import FolderTopic
 
-SLICE_HOURS = (datetime(2018, 2, 12, 22), datetime(2018, 2, 13, 1))
+FIRST_HOUR, LAST_HOUR = "2018-02-12T22", "2018-02-13T01"
 EXPORT_FLUSHES = 2
 
 
@@ -33,9 +33,10 @@ def export_clicks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.lines()
 
 
-def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole histories of a repeatable tenth of the customers; tell who was drawn."""
-    return export.export_sample(inputs.click_log(spark, data_dir), scratch_folder(spark, "sample"))
+    clicks = inputs.click_log(spark, data_dir)
+    return export.export_sample(clicks, output or scratch_folder(spark, "sample"))
 
 
 def typed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,12 @@ def typed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(type_clicks(quarantined), allowMissingColumns=True)
 
 
-def read_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_time_slice(
+    spark: SparkSession, data_dir: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
+) -> DataFrame:
     """Read four hours across a midnight from the hourly folders, and no other folder."""
-    return as_table(inputs.laid_out_store(spark, data_dir).read_hours(*SLICE_HOURS))
+    hours = map(datetime.fromisoformat, (first_hour, last_hour))
+    return as_table(inputs.laid_out_store(spark, data_dir).read_hours(*hours))
 
 
 def archive_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

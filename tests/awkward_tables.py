@@ -22,7 +22,7 @@ MIDNIGHT_MS = 1_518_480_000_000  # 2018-02-13 00:00 UTC
 _SCHEMAS = TABLE_SCHEMAS | {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
 }
-_SHARED_ACCOUNT, _CRAWLER = 7, 2**40
+SHARED_ACCOUNT, CRAWLER = 7, 2**40
 _PAGES = [0] * 8 + [1, 4, 9, 3] * 4 + list(range(2, 30)) + [-1, 2**33]
 _BAD_NUMBERS = [None, "", "None", "12x", "1.5", "\t4", "9" * 20, "٣", "+", "1e3", "4\n"]
 _ODD_FLAGS = [None, "", "maybe", " yes ", "TRUE", "t", "1", "N", "0", "true\t", "Y"]
@@ -67,7 +67,7 @@ class _Maker(random.Random):
         return [
             (
                 start_ms + self.randrange(2 * hours) * IDLE_MS + self.choice(offsets),
-                self.sometimes(_SHARED_ACCOUNT, self.randrange(-2, 25), chance=0.33),
+                self.sometimes(SHARED_ACCOUNT, self.randrange(-2, 25), chance=0.33),
                 self.choice(_PAGES),
                 self.choice(_PAGES),
                 self.random() < 0.25,
@@ -100,7 +100,7 @@ class _Maker(random.Random):
             for click in self.clicks(300, MIDNIGHT_MS - days_back * DAY_MS - 3 * HOUR_MS, 8)
         ]
         clicks += self.clicks(10, -2 * HOUR_MS, 4)
-        clicks += [(MIDNIGHT_MS + n, _CRAWLER, 0, self.randrange(60), False) for n in range(300)]
+        clicks += [(MIDNIGHT_MS + n, CRAWLER, 0, self.randrange(60), False) for n in range(300)]
         rows = [(n, *(self.sometimes(None, value) for value in c)) for n, c in enumerate(clicks)]
         repeated = [(-1, MIDNIGHT_MS, 3, 0, 4, True), (-2, MIDNIGHT_MS - DAY_MS, 5, 0, 1, False)]
         return self.with_copies(rows + repeated * 200)

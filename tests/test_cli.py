@@ -70,6 +70,7 @@ def test_queries_by_name_and_by_sql(spark, run, tmp_path):
     assert len(run("queries").splitlines()) == len(all_queries())
     run("query path_rank --data ~ --output ~/ranked")
     assert rows_of(spark.read.parquet(str(tmp_path / "ranked"))) == [(1, [4, 0], 1)]
+    assert "|2|0|1|1|1|" in run("""query page_funnel --data ~ --parameters '{"pages": [4, 0]}'""")
     assert "|[4,0]|1|" in run("sql 'SELECT path, count(*) FROM paths GROUP BY path' --data ~")
 
 

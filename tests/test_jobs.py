@@ -122,7 +122,7 @@ def test_the_distinct_count_reads_strictly_and_is_saved_as_csv(spark, tmp_path,
     with caplog.at_level(logging.INFO, "casetrail"):
         summary = count_distinct_paths(spark, "20180130", archive, str(tmp_path))
     assert rows_of(summary) == [(3, 3, 2)]
-    assert "Paths of user '7': [[1, 2]]" in caplog.text
+    assert "Paths of user '007': [[1]]" in caplog.text
 
     (result,) = tmp_path.glob("results-*")
     assert re.fullmatch(r"results-20180130-\d{8}T\d{6}", result.name)

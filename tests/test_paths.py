@@ -5,8 +5,8 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from casetrail.functions.clock import IDLE_MS
-from casetrail.operators import frequency, patterns
+from casetrail.functions.clock import EARLIEST_MS, IDLE_MS, LATEST_MS
+from casetrail.operators import frequency, patterns, timing
 from casetrail.operators.affinity import page_affinity
 from casetrail.operators.flows import flow_rows
 from casetrail.operators.paths import numbered_paths, resolve_paths, timed_out_cases, user_history
@@ -84,6 +84,14 @@ def test_a_pause_must_exceed_the_idle_time_to_cut(spark):
     assert rows_of(cases) == [([0, 1], "abandoned"), ([2], "open")]
 
 
+def test_absurd_times_count_as_very_long_pauses(spark):
+    clicks = click_log(spark, [(EARLIEST_MS, 1, 0, 4, False), (5, 1, 3, 9, True)])
+    cases = timed_out_cases(clicks, report_ms=0).select("path", "outcome")
+    assert rows_of(cases) == [([4], "abandoned"), ([9], "resolved")]
+    assert timing.resolution_times(resolve_paths(clicks)).first().max_ms == LATEST_MS
+    assert timing.dwell_times(clicks).count() == 0
+
+
 def test_turnarounds_overlap_and_reloads_are_none(spark):
     clicks = clicks_along(spark, "1 2 _ 1 2", "1 1 1", "1 2! 1")
     flagged = flag_turnarounds(clicks).select("userid", "turnarounds", "first_pivot")

@@ -2,7 +2,11 @@
 
 import pytest
 
+from casetrail.operators.paths import order_histories
 from casetrail.plans.catalog import all_queries, sql_definitions
+from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
+from casetrail.sources.tables import read_table
+from tests.awkward_tables import SHARED_ACCOUNT, awkward_tables, write_tables
 from tests.support import assert_matches_sql, rows_of
 
 QUERIES, DEFINITIONS = all_queries(), sql_definitions()
@@ -25,3 +29,25 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, empty_dir, DEFINITIONS[name])
     else:
         assert rows_of(result) == ([("all", 0, 0, 0)] if name == "approx_distinct_paths" else [])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resolve_paths",
+        "idle_timeout_cases",
+        "turnaround_paths",
+        "page_scorecard",
+        "step_flows",
+        "repeat_contacts",
+        "slice_boundary_loss",
+        "incremental_path_counts",
+    ],
+)
+def test_with_a_hot_user_who_can_be_cut_at_resolutions(spark, configure, tmp_path, name):
+    clicks = [click for click in awkward_tables()["click_log"] if click[2] in (SHARED_ACCOUNT, 1)]
+    folder = write_tables(tmp_path, {"click_log": clicks})
+    configure(SEGMENT_ROWS_SETTING, 32)
+    histories = order_histories(read_table(spark, folder, "click_log"))
+    assert histories.hot_hashes and histories.cut_at_boundaries
+    assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
