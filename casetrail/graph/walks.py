@@ -100,7 +100,7 @@ def likeliest_routes(chain: Edges) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         offer = "struct(if(is_self, 1, probability) * route_probability AS chance, is_self, route)"
-        best = chain.gather(state, f"max({offer}) AS best", only="is_self OR improved")
+        best = chain.gather(state, F.expr(f"max({offer}) AS best"), only="is_self OR improved")
         return best.selectExpr(
             "pageid",
             "best.chance AS route_probability",

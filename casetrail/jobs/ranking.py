@@ -1,14 +1,19 @@
 """Ranking time slices of the master dataset, and saving each ranking as a run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import rejected_clicks, type_clicks
 from casetrail.operators.frequency import RANKING_SIZE, count_run_paths, rank_paths
 from casetrail.sources import files
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.runs import RunFolder
-from casetrail.sources.store import ClickStore, folder_name
+from casetrail.sources.store import (
+    ClickStore,
+    folder_levels,
+    folder_name,
+    folder_number,
+    numbered_folder,
+)
 
 # A backfill that is stopped loses the work on at most this many runs.
 RUNS_PER_PASS = {"year": 1, "month": 1, "day": 16, "hour": 16 * 24}
@@ -59,15 +64,20 @@ def backfill(
     # Sizes are taken before the clicks are read, so a file that comes meanwhile is never missed.
     # There is one row for each period of the calendar.
     due = _due_folders(store, grain, runs, receipts).toArrow().sort_by("run_id")
-    stored = store.read().withColumn("run_id", folder_name(grain))
-    step = runs_per_pass or RUNS_PER_PASS[grain]
+    stored, step = store.read(), runs_per_pass or RUNS_PER_PASS[grain]
     for folders in (due.slice(start, step) for start in range(0, len(due), step)):
-        clicks = type_clicks(stored.where(F.col("run_id").isin(folders["run_id"].to_pylist())))
-        runs.save_all(rank_paths(count_run_paths(clicks, ["run_id"]), limit, ["run_id"]), grain)
+        chosen = stored.where(folder_name(grain).isin(folders["run_id"].to_pylist()))
+        runs.save_all(_rank_each_folder(chosen, grain, limit), folder_levels(grain))
         store.spark.createDataFrame(folders).coalesce(1).write.mode("append").parquet(receipts)
     return runs
 
 
+def _rank_each_folder(stored: DataFrame, grain: str, limit: int) -> DataFrame:
+    clicks = type_clicks(stored).withColumn("period", folder_number(grain))
+    rankings = rank_paths(count_run_paths(clicks, ["period"]), limit, ["period"])
+    return rankings.withColumns(numbered_folder("period", grain))
+
+
 def _due_folders(store: ClickStore, grain: str, runs: RunFolder, receipts: str) -> DataFrame:
     sizes = store.folder_sizes(grain).withColumnRenamed("folder", "run_id")
     if not files.exists(store.spark, receipts):

@@ -39,7 +39,7 @@ def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 6, seed: in
     # ALS takes 32-bit ids, so the pages are numbered.
     pages = ScratchTable(number_all(totals, ["pageid"], "id"), total=F.sum("total"))
     if pages.measured["total"] is None:
-        return pages.rows.selectExpr("pageid", "CAST(array() AS array<float>) AS vector")
+        return pages.rows.selectExpr("pageid", f"array_repeat(0F, {size}) AS vector")
 
     numbered = pages.rows.withColumnRenamed("id", "no")
     contexts = join_each(contexts, ["pageid", "context"], numbered)

@@ -38,7 +38,8 @@ def order_histories(
 ) -> OrderedGroups:
     """Each user's clicks in order. Resolving clicks are the boundaries, and no flag is null."""
     flagged = placeable(clicks).withColumn("case_status", resolves())
-    return ordered_groups(flagged, [*per, "userid"], order, boundary=F.col("case_status"))
+    # The user comes first: Spark sorts fastest if the first key tells most rows apart.
+    return ordered_groups(flagged, ["userid", *per], order, boundary=F.col("case_status"))
 
 
 def number_pieces(histories: OrderedGroups, **windows: SplitWindow) -> OrderedGroups:

@@ -15,9 +15,9 @@ DEFAULT_SEGMENT_ROWS = 250_000
 # This many sampled rows stand for one segment: the share of a key that one task should handle.
 DRAWS_PER_SEGMENT = 32
 
-# Beyond a few segments per shuffle partition, segments grow instead of multiplying. This bounds
+# Beyond this many, enough to even out the tasks, segments grow instead of multiplying. That bounds
 # everything that is collected or broadcast about hot keys, whatever the size of the input.
-_SEGMENTS_PER_PARTITION = 8
+_SEGMENTS_PER_PARTITION = 32
 _MAX_SEGMENTS = 32_768
 
 _BYTES_PER_ROW = 32

@@ -6,12 +6,12 @@ readers take the files of the newest write, so nothing is ever overwritten.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.sources import files
-from casetrail.sources.store import folder_levels
 
 RUN_SCHEMA = "value array<bigint>, count bigint"
 
@@ -41,13 +41,10 @@ class RunFolder:
         lines = ranking.unionByName(zero).selectExpr("*", "count(*) OVER () AS lines")
         self._writer(lines.where("path_count > 0 OR lines = 1")).json(self._folder(run_id))
 
-    def save_all(self, rankings: DataFrame, grain: str) -> None:
-        """Save in one write the rankings of many folders of one grain, told apart by `run_id`."""
-        levels = folder_levels(grain)
-        folder = F.expr("str_to_map(run_id, '/', '=')")
+    def save_all(self, rankings: DataFrame, levels: Sequence[str]) -> None:
+        """Save many rankings in one write. The folder columns `levels` name each row's run."""
         # A run is small but costs a file, so runs are spread by number and not by size.
-        tasks = self.spark.sparkContext.defaultParallelism
-        placed = rankings.repartition(tasks, "run_id").withColumns({n: folder[n] for n in levels})
+        placed = rankings.repartition(self.spark.sparkContext.defaultParallelism, *levels)
         self._writer(placed, *levels).partitionBy(*levels).json(self.root)
 
     def read(self, run_id: str) -> DataFrame:

@@ -7,6 +7,7 @@ DataFrame, the table is compressed, can be read column by column and tells Spark
 import atexit
 import contextlib
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
@@ -19,6 +20,7 @@ from casetrail.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_own_folders_lock = threading.Lock()
 _tables_in_scope: ContextVar[list["ScratchTable"]] = ContextVar("tables_in_scope")
 
 
@@ -36,11 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder that lasts until this Python process ends."""
-    shared = shared_folder(spark).rstrip("/")
-    if shared not in _own_folders:
-        _own_folders[shared] = f"{shared}/casetrail-{uuid.uuid4().hex}"
-        files.make_folder(spark, _own_folders[shared])
-        atexit.register(_clean_up, spark, _own_folders[shared])
+    with _own_folders_lock:
+        shared = shared_folder(spark).rstrip("/")
+        if shared not in _own_folders:
+            _own_folders[shared] = f"{shared}/casetrail-{uuid.uuid4().hex}"
+            files.make_folder(spark, _own_folders[shared])
+            atexit.register(_clean_up, spark, _own_folders[shared])
     return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
 
 

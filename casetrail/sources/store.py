@@ -1,5 +1,6 @@
 """The master dataset: clicks as text, in folders `year=/month=/day=/hour=` of their UTC time."""
 
+import itertools
 import re
 from datetime import datetime, timezone
 
@@ -65,6 +66,19 @@ def folder_name(grain: str = "hour") -> Column:
     return F.when(F.expr(" AND ".join(digits)), name)
 
 
+def folder_number(grain: str) -> Column:
+    """A properly named folder as a number like 20180213, which is cheap to shuffle and sort."""
+    return F.concat(*folder_levels(grain)).try_cast("bigint")
+
+
+def numbered_folder(number: str, grain: str) -> dict[str, Column]:
+    """The folder columns that a `folder_number` stands for."""
+    widths = [FOLDER_DIGITS[level] for level in folder_levels(grain)]
+    digits = F.lpad(F.col(number).cast("string"), sum(widths), "0")
+    places = zip(FOLDER_COLUMNS, itertools.accumulate(widths, initial=1), widths)
+    return {level: digits.substr(start, width) for level, start, width in places}
+
+
 def parse_target(target: str) -> dict[str, str]:
     """The folder values of a target such as `year=2018/month=02/day=13`."""
     if not _TARGET.fullmatch(target):

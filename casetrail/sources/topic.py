@@ -25,14 +25,25 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(self._connect(spark.readStream, subscribe=self.name).load())
+        return self.as_messages(spark.readStream.load(format="kafka", **self.read_options(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(self._connect(spark.read, subscribe=self.name).load())
+        return self.as_messages(spark.read.load(format="kafka", **self.read_options(spark)))
 
     def send(self, messages: DataFrame) -> None:
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        self._connect(records.write, topic=self.name).save()
+        records.write.save(format="kafka", **options)
+
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """Miss no waiting message, and share even a shared account's partition among tasks."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -43,10 +54,6 @@ class KafkaTopic:
             "timestamp AS received_at",
         )
 
-    def _connect(self, reader_or_writer, **topic: str):
-        options = {"kafka.bootstrap.servers": self.servers, **topic, **self.options}
-        return reader_or_writer.format("kafka").options(**options)
-
 
 @dataclass(frozen=True)
 class FolderTopic:

@@ -4,6 +4,7 @@ Jobs that follow a user across batches keep that state in tables and work in `fo
 per-key state would hand all clicks of a shared account to one task; batch operators spread them.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
@@ -16,6 +17,8 @@ from casetrail.sources.messages import DECODED_SCHEMA, decode_clicks
 from casetrail.sources.scratch import scratch_scope
 from casetrail.sources.state import Batch, SavedState, Snapshot, Table
 
+_log = logging.getLogger(__name__)
+
 TRIGGER_INTERVAL = "5 seconds"
 
 # A click's own time is trusted if it lies this close to its arrival.
@@ -31,6 +34,14 @@ def start_query(writer: DataStreamWriter, drain: bool = False) -> StreamingQuery
     return writer.trigger(**trigger).start()
 
 
+def follow(query: StreamingQuery, report_seconds: int = 60) -> None:
+    """Wait for a query to end, and meanwhile log whether it keeps up with its input."""
+    while not query.awaitTermination(report_seconds):
+        if progress := query.lastProgress:
+            rates = progress.inputRowsPerSecond, progress.processedRowsPerSecond
+            _log.info("Messages per second: %.0f arriving, %.0f processed.", *rates)
+
+
 def has_trusted_time() -> Column:
     return F.expr(
         f"""epochtime BETWEEN unix_millis(received_at) - {CLOCK_TOLERANCE_MS}

@@ -50,6 +50,9 @@ def test_jobs_that_follow_a_topic(run):
     assert "needs--data" in run(f"watch missing-pages {topic} --output ~/live", status=1)
     run(f"watch missing-pages {topic} --output ~/live --data ~ --drain")
     assert f"|4|1|{MIDNIGHT_MS}|" in run("show-live missing-pages --output ~/live --data ~")
+    run(f"watch visits {topic} --output ~/visits --drain")
+    run("close-live visits --output ~/visits")
+    assert "|untrusted_time|" in run("show-live visits --output ~/visits --table set_aside")
     assert "|2018-02-13|[4]|0|1|" in run(f"flows {topic} --output ~/system")
     assert "|[4,0]|0|1|" in run(f"rerank-late {topic} --output ~/hourly")
 

@@ -72,6 +72,12 @@ def test_a_source_names_a_kafka_topic_or_a_folder():
     assert open_topic("hdfs://node/topics/", "clicks") == FolderTopic("hdfs://node/topics/clicks")
 
 
+def test_a_kafka_topic_is_read_by_many_tasks_and_given_options_win(spark):
+    options = KafkaTopic("a:9092", "clicks", {"startingOffsets": "latest"}).read_options(spark)
+    assert (options["subscribe"], options["startingOffsets"]) == ("clicks", "latest")
+    assert int(options["minPartitions"]) == spark.sparkContext.defaultParallelism
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql("SELECT binary('7') key, binary('{}') value, 3L offset, now() timestamp")
     assert rows_of(KafkaTopic.as_messages(records).drop("received_at")) == [(3, "7", "{}")]

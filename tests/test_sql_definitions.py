@@ -1,6 +1,9 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from casetrail.operators.paths import order_histories
 from casetrail.plans.catalog import all_queries, sql_definitions
@@ -11,43 +14,67 @@ from tests.support import assert_matches_sql, rows_of
 
 QUERIES, DEFINITIONS = all_queries(), sql_definitions()
 
+# One query for each way of cutting histories.
+CUTTING_QUERIES = [
+    "resolve_paths",
+    "idle_timeout_cases",
+    "turnaround_paths",
+    "page_scorecard",
+    "step_flows",
+    "repeat_contacts",
+    "slice_boundary_loss",
+    "incremental_path_counts",
+]
+CASES = [
+    *(("shared", name) for name in DEFINITIONS),
+    *(("awkward", name) for name in DEFINITIONS),
+    *(("resolving", name) for name in CUTTING_QUERIES),
+    *(("empty", name) for name in QUERIES),
+]
+
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_shared_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def inputs(spark, data_dir, awkward_dir, empty_dir, tmp_path_factory) -> dict[str, tuple]:
+    """Each kind of tables, as a session and a folder."""
 
+    def with_segments_of(rows: int) -> SparkSession:
+        session = spark.newSession()
+        session.conf.set(SEGMENT_ROWS_SETTING, rows)
+        return session
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, tiny_segments, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
+    clicks = [click for click in awkward_tables()["click_log"] if click[2] in (SHARED_ACCOUNT, 1)]
+    resolving_dir = write_tables(tmp_path_factory.mktemp("resolving"), {"click_log": clicks})
+    return {
+        "shared": (spark, data_dir),
+        "awkward": (with_segments_of(16), awkward_dir),
+        "resolving": (with_segments_of(32), resolving_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(name: str, spark: SparkSession, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
     if name in DEFINITIONS:
-        assert_matches_sql(result, empty_dir, DEFINITIONS[name])
+        assert_matches_sql(result, folder, DEFINITIONS[name])
     else:
         assert rows_of(result) == ([("all", 0, 0, 0)] if name == "approx_distinct_paths" else [])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "resolve_paths",
-        "idle_timeout_cases",
-        "turnaround_paths",
-        "page_scorecard",
-        "step_flows",
-        "repeat_contacts",
-        "slice_boundary_loss",
-        "incremental_path_counts",
-    ],
-)
-def test_with_a_hot_user_who_can_be_cut_at_resolutions(spark, configure, tmp_path, name):
-    clicks = [click for click in awkward_tables()["click_log"] if click[2] in (SHARED_ACCOUNT, 1)]
-    folder = write_tables(tmp_path, {"click_log": clicks})
-    configure(SEGMENT_ROWS_SETTING, 32)
-    histories = order_histories(read_table(spark, folder, "click_log"))
-    assert histories.hot_hashes and histories.cut_at_boundaries
-    assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def outcomes(request, inputs) -> dict[tuple, Future]:
+    """A small query spends its time planning on one core, so the selected ones run side by side."""
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
+    cases = [(case["tables"], case["name"]) for case in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {(tables, name): pool.submit(check, name, *inputs[tables]) for tables, name in cases}
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(outcomes, tables, name):
+    outcomes[tables, name].result()
+
+
+@pytest.mark.parametrize(("tables", "at_resolutions"), [("resolving", True), ("awkward", False)])
+def test_the_tables_lead_to_both_kinds_of_segments(inputs, tables, at_resolutions):
+    histories = order_histories(read_table(*inputs[tables], "click_log"))
+    assert histories.hot_hashes and histories.cut_at_boundaries == at_resolutions
