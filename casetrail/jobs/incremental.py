@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import LATEST_MS, period_start
+from casetrail.functions.clock import EARLIEST_MS, LATEST_MS, period_start
 from casetrail.jobs.tails import TAILS, finish_paths
 from casetrail.operators.frequency import count_paths
 from casetrail.operators.paths import resolve_paths
@@ -35,7 +35,8 @@ class RunningPathCounts:
         before = self._state.latest()
         if through_ms <= before.mark:
             return
-        new_clicks = clicks.where(F.col("epochtime").between(before.mark + 1, through_ms))
+        from_ms = EARLIEST_MS if before.is_empty else before.mark + 1
+        new_clicks = clicks.where(F.col("epochtime").between(from_ms, through_ms))
         with self._state.batch(before, before.batch_no + 1, mark=through_ms) as batch:
             resolved = finish_paths(batch, new_clicks)
             batch.write(

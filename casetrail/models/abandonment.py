@@ -6,14 +6,14 @@ before, how seasoned the customer is, and how long the click took. Only the labe
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import IDLE_MS, SECOND_MS, elapsed
 from casetrail.operators.clicks import distinct_histories, resolves
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.windows import following, previous, running_sum
-from casetrail.sources.scratch import ScratchTable
+from casetrail.sources.scratch import ScratchTable, materialize
 
 # The rate of a page or user starts from this many imagined clicks at the rate of the whole site.
 _PRIOR_CLICKS = 50
@@ -21,6 +21,9 @@ _PRIOR_CLICKS = 50
 # Hasty clicks are a warning sign, so the time since the previous click is split at these seconds.
 _PACE_STEPS_S = (2, 6, 20, 60)
 
+# For training, each feature is taken to the nearest multiple of this.
+_GRID = 0.125
+
 
 def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS) -> DataFrame:
     """Give each unresolved click from `split_ms` on its `risk`, beside what really happened.
@@ -43,17 +46,26 @@ def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS)
         .agg(F.expr("count(*) AS page_clicks"), F.expr("count_if(abandoned) AS page_losses"))
     )
     described = SpreadRows(examples.rows, "pageid").join(pages, "left")
-    features = _features(rate, idle_ms)
-    training = described.where("is_training").select(
-        array_to_vector(F.array(*map(F.expr, features))).alias("features"),
-        F.expr("double(abandoned) AS label"),
-    )
-    model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)
-    terms = [f"{weight}D * {value}" for weight, value in zip(model.coefficients, features)]
-    risk = F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+    features = [F.expr(feature) for feature in _features(rate, idle_ms)]
+    risk = _fit(described.where("is_training"), features)
     return described.where(is_wanted).select("event_id", "abandoned", risk.alias("risk"))
 
 
+def _fit(training: DataFrame, features: list[Column]) -> Column:
+    """The risk as an expression of the features.
+
+    Examples that nearly agree in all features are merged into one with a weight. So the regression
+    makes its many passes over a table whose size hardly grows with the log.
+    """
+    cells = [(F.rint(value / _GRID) * _GRID).alias(f"x{n}") for n, value in enumerate(features)]
+    merged = training.groupBy(F.expr("double(abandoned) AS label"), *cells).count()
+    vector = array_to_vector(F.array(*merged.columns[1:-1]))
+    regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=25, tol=1e-4)
+    model = regression.fit(materialize(merged).withColumn("features", vector))
+    weighed = (float(weight) * value for weight, value in zip(model.coefficients, features))
+    return 1 / (1 + F.exp(-sum(weighed, model.intercept)))
+
+
 def _examples(clicks: DataFrame, idle_ms: int) -> DataFrame:
     click = F.struct("epochtime", (~resolves()).alias("was_open"))
     histories = (

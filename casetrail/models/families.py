@@ -1,9 +1,9 @@
 """Clustering the long tail of rare paths into families, each around a typical path.
 
 Paths are alike if they share their pages (Jaccard similarity). MinHash bands (Broder, 1997) put
-alike page sets into common buckets. The more paths share a set's buckets, the more typical it is.
-A set is compared only with the most typical set of each of its buckets, so the work stays linear
-however full a bucket is.
+alike paths into common buckets. The fuller a path's buckets are, the more typical it is. A path is
+compared only with the most typical one of each of its buckets, so the work stays linear however
+full a bucket is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,43 +25,35 @@ def path_families(paths: DataFrame, rare_below: int = 10, min_similarity: float
     least `min_similarity`. `cluster_size` counts the family's different paths. A path like no other
     is a family by itself.
     """
+    # Once written, the ids are stable. They stand for the paths in all large shuffles.
     rare = materialize(
         count_paths(paths)
         .where(F.col("path_count") < rare_below)
-        .withColumn("pages", F.expr("sort_array(array_distinct(path))"))
+        .withColumns({"id": F.monotonically_increasing_id(), "buckets": _buckets("path")})
     )
-    sets = rare.groupBy("pages").agg(
-        F.expr("sum(path_count) AS weight"),
-        F.expr("count(*) AS sequences"),
-        F.expr("min(struct(-path_count, size(path), path)).path AS best_path"),
+    placed = materialize(_place(rare, _choose_centres(rare, min_similarity)))
+    families = (
+        placed.groupBy("centre")
+        .agg(F.expr("count(*) AS cluster_size"))
+        .join(rare.selectExpr("id AS centre", "path AS typical"), "centre")
     )
-    sets = materialize(sets.withColumn("buckets", _buckets("pages")))
-    placed = materialize(sets.join(_centres(sets, min_similarity), "pages"))
-    families = placed.groupBy("centre").agg(
-        F.expr("sum(sequences) AS cluster_size"),
-        F.expr("any_value(best_path) FILTER (WHERE pages = centre) AS typical"),
-    )
-    described = SpreadRows(placed.select("pages", "centre"), "centre").join(families)
-    return (
-        SpreadRows(rare, "pages")
-        .join(described)
-        .select(
-            path_text().alias("path_text"),
-            "path_count",
-            F.md5(path_text("typical")).alias("cluster_id"),
-            path_text("typical").alias("typical_text"),
-            F.expr(_similarity("pages", "centre")).alias("similarity"),
-            "cluster_size",
-        )
+    described = SpreadRows(placed, "centre").join(families)
+    return rare.join(described, "id").select(
+        path_text().alias("path_text"),
+        "path_count",
+        F.md5(path_text("typical")).alias("cluster_id"),
+        path_text("typical").alias("typical_text"),
+        _similarity("path", "typical").alias("similarity"),
+        "cluster_size",
     )
 
 
-def _similarity(one: str, other: str) -> str:
-    return f"size(array_intersect({one}, {other})) / size(array_union({one}, {other}))"
+def _similarity(one: str, other: str) -> Column:
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
 
 
 def _buckets(pages: str) -> Column:
-    """A page set's bucket in each band."""
+    """A path's bucket in each band."""
 
     def min_hash(band: int, number: int) -> Column:
         return F.expr(f"array_min(transform({pages}, page -> xxhash64({band}, {number}, page)))")
@@ -73,33 +65,45 @@ def _buckets(pages: str) -> Column:
     return F.array(*bands)
 
 
-def _centres(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set of `pages` with the `centre` that it joins. A set that is joined stays a centre."""
-    members = sets.selectExpr("pages", "weight", "explode(buckets) AS bucket")
-    crowds = members.groupBy("bucket").agg(F.expr("sum(weight) AS crowd"))
-    rated = materialize(
+def _bucket_leaders(rare: DataFrame) -> DataFrame:
+    """Each shared `bucket` with its most typical path as `centre`, and that one's `typicality`."""
+    members = rare.selectExpr("id", "path_count", "explode(buckets) AS bucket")
+    crowds = members.groupBy("bucket").agg(F.expr("sum(path_count) AS crowd")).where("crowd > 1")
+    points = (
         SpreadRows(members, "bucket")
         .join(crowds)
-        .groupBy("pages")
-        .agg(
-            F.expr("sum(bigint(1000 * ln(crowd))) AS typicality"),
-            F.expr("collect_list(bucket) FILTER (WHERE crowd > weight) AS shared_buckets"),
-        )
+        .groupBy("id")
+        .agg(F.expr("sum(bigint(1000 * ln(crowd))) AS points"))
+    )
+    # A fraction taken from the path itself breaks ties in the same way in every run.
+    rated = rare.join(points, "id").selectExpr(
+        "id", "points + hash(path) / 1e10 AS typicality", "explode(buckets) AS bucket"
     )
-    sharing = rated.selectExpr("pages", "typicality", "explode(shared_buckets) AS bucket")
-    leaders = sharing.groupBy("bucket").agg(F.expr("max(struct(typicality, pages)) AS leader"))
-    choices = (
-        SpreadRows(sharing, "bucket")
+    leaders = rated.groupBy("bucket").agg(
+        F.expr("max_by(id, typicality) AS centre"),
+        F.expr("max(typicality) AS typicality"),
+        F.expr("count(*) > 1 AS is_shared"),
+    )
+    return leaders.where("is_shared")
+
+
+def _choose_centres(rare: DataFrame, min_similarity: float) -> DataFrame:
+    """Each path with the most typical `centre` among its buckets' leaders that is like it."""
+    leaders = _bucket_leaders(rare).join(rare.selectExpr("id AS centre", "path AS lead"), "centre")
+    return (
+        SpreadRows(rare.selectExpr("id", "path", "explode(buckets) AS bucket"), "bucket")
         .join(leaders)
-        .where(f"{_similarity('pages', 'leader.pages')} >= {min_similarity}")
-        .groupBy("pages")
-        .agg(F.expr("max(leader).pages AS centre"))
+        .where(_similarity("path", "lead") >= min_similarity)
+        .groupBy("id")
+        .agg(F.expr("max_by(centre, typicality) AS centre"))
     )
-    # Being joined outranks a set's own choice, which outranks staying alone.
-    claims = choices.selectExpr("stack(2, centre, centre, 2, pages, centre, 1)")
+
+
+def _place(rare: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each path's final `centre`. Being chosen outranks choosing, which outranks staying alone."""
     return (
-        rated.selectExpr("pages", "pages AS centre", "0 AS precedence")
-        .union(claims)
-        .groupBy("pages")
+        rare.selectExpr("id", "id AS centre", "0 AS precedence")
+        .union(choices.selectExpr("stack(2, id, centre, 1, centre, centre, 2)"))
+        .groupBy("id")
         .agg(F.expr("max_by(centre, precedence) AS centre"))
     )
