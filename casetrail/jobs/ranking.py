@@ -1,6 +1,7 @@
 """Ranking time slices of the master dataset, and saving each ranking as a run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import rejected_clicks, type_clicks
 from casetrail.operators.frequency import RANKING_SIZE, count_run_paths, rank_paths
@@ -63,10 +64,11 @@ def backfill(
     runs, receipts = open_runs(store.spark, output), f"{output}/receipts"
     # Sizes are taken before the clicks are read, so a file that comes meanwhile is never missed.
     # There is one row for each period of the calendar.
-    due = _due_folders(store, grain, runs, receipts).toArrow().sort_by("run_id")
+    wanted = store.folder_sizes(grain).withColumn("limit", F.lit(limit))
+    due = _without_receipt(wanted, runs, receipts).toArrow().sort_by("folder")
     stored, step = store.read(), runs_per_pass or RUNS_PER_PASS[grain]
     for folders in (due.slice(start, step) for start in range(0, len(due), step)):
-        chosen = stored.where(folder_name(grain).isin(folders["run_id"].to_pylist()))
+        chosen = stored.where(folder_name(grain).isin(folders["folder"].to_pylist()))
         runs.save_all(_rank_each_folder(chosen, grain, limit), folder_levels(grain))
         store.spark.createDataFrame(folders).coalesce(1).write.mode("append").parquet(receipts)
     return runs
@@ -78,9 +80,9 @@ def _rank_each_folder(stored: DataFrame, grain: str, limit: int) -> DataFrame:
     return rankings.withColumns(numbered_folder("period", grain))
 
 
-def _due_folders(store: ClickStore, grain: str, runs: RunFolder, receipts: str) -> DataFrame:
-    sizes = store.folder_sizes(grain).withColumnRenamed("folder", "run_id")
-    if not files.exists(store.spark, receipts):
-        return sizes
-    ranked = store.spark.read.schema(sizes.schema).parquet(receipts)
-    return sizes.join(ranked.join(runs.summary(), "run_id", "semi"), sizes.columns, "anti")
+def _without_receipt(folders: DataFrame, runs: RunFolder, receipts: str) -> DataFrame:
+    if not files.exists(runs.spark, receipts):
+        return folders
+    noted = runs.spark.read.schema(folders.schema).parquet(receipts)
+    still_there = noted.join(runs.summary(), F.expr("folder = run_id"), "semi")
+    return folders.join(still_there, folders.columns, "anti")

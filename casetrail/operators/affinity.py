@@ -1,12 +1,11 @@
 """Pages that are read together in one case, counted exactly without pairing up long paths.
 
-A crawler's path of a thousand pages holds half a million pairs, nearly all of them useless. So
-only *narrow* page sets, of bounded size, propose pairs. *Wide* sets add to the counts in two ways:
-
-- A page in fewer wide sets than the required support is *scarce*. Its pairs need a narrow set to
-  qualify, so they have been proposed, and its few wide sets are simply looked up.
-- The other, *plentiful* pages can qualify by wide sets alone. What remains of the wide sets is
-  multiplied tile by tile, so that even one huge set is shared among tasks.
+A crawler's path of a thousand pages holds half a million pairs, nearly all of them useless. But a
+pair that ten paths hold must also occur outside the nine widest paths of either page. So each page
+is *held back* from its widest sets when pairs are proposed, and those few sets are looked up
+afterwards for the pairs that can still qualify. This is prefix filtering (Chaudhuri et al., 2006).
+The widest paths of all thus propose nothing. What remains of other wide sets is multiplied tile by
+tile, so that it is shared among tasks. *Narrow* sets, of bounded size, need none of this.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,13 @@ from pyspark.sql import functions as F
 
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
+from casetrail.skew.ranks import top_rows
 from casetrail.skew.windows import group_size, row_number
 from casetrail.sources.scratch import ScratchTable, materialize
 
 _PAIR = ["page_a", "page_b"]
+_DESCRIBED_PAIR = [*_PAIR, "page_a_paths", "page_b_paths"]
+_MEMBER = ["set_id", "page"]
 
 
 def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32) -> DataFrame:
@@ -26,36 +28,26 @@ def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32)
     `narrow_size` only divides the work; the result is the same for any value.
     """
     sets = ScratchTable(
-        paths.groupBy(F.expr("sort_array(array_distinct(path)) AS pages")).agg(
-            F.expr("count(*) AS weight")
-        ),
+        paths.groupBy(F.expr("sort_array(array_distinct(path)) AS pages"))
+        .agg(F.expr("count(*) AS weight"))
+        .withColumn("set_no", F.monotonically_increasing_id()),
         paths=F.expr("coalesce(sum(weight), 0)"),
     )
     is_wide = F.size("pages") > narrow_size
-    pages = materialize(
-        sets.rows.select("weight", is_wide.alias("is_wide"), F.explode("pages").alias("page"))
-        .groupBy("page")
-        .agg(F.expr("sum(weight) AS paths"), F.expr("sum(if(is_wide, weight, 0)) AS wide"))
-        .where(F.col("paths") >= min_paths)
-    )
-    members = _wide_members(sets.rows.where(is_wide), pages, min_paths)
-    counted = (
+    members = materialize(_members(sets.rows.where(is_wide)))
+    held_back = materialize(_widest_sets(members, min_paths))
+    proposed = (
         _narrow_pairs(sets.rows.where(~is_wide))
-        .unionByName(_tiled_pairs(members.where("NOT is_scarce"), narrow_size))
+        .unionByName(_tiled_pairs(members.join(held_back, _MEMBER, "anti"), narrow_size))
         .groupBy(*_PAIR)
         .agg(F.expr("sum(weight) AS weight"))
     )
-    described = join_each(materialize(counted), _PAIR, pages)
-    fewer_wide = "least(page_a_wide, page_b_wide)"
-    unseen = F.expr(f"if({fewer_wide} < {min_paths}, {fewer_wide}, 0)")
-    hopeful = materialize(
-        described.withColumn("unseen", unseen).where(f"weight + unseen >= {min_paths}")
-    )
-    looked_up = _shared_wide_sets(hopeful.where("unseen > 0"), members)
+    pages = materialize(_frequent_pages(sets.rows, held_back, min_paths))
+    hopeful = materialize(_hopeful(join_each(materialize(proposed), _PAIR, pages), min_paths))
     return (
-        hopeful.select(looked_up.columns)
-        .unionByName(looked_up)
-        .groupBy(*_PAIR, "page_a_paths", "page_b_paths")
+        hopeful.select(*_DESCRIBED_PAIR, "weight")
+        .unionByName(_missed_sets(hopeful, held_back, members))
+        .groupBy(*_DESCRIBED_PAIR)
         .agg(F.expr("sum(weight) AS both_count"))
         .where(F.col("both_count") >= min_paths)
         .selectExpr(
@@ -67,25 +59,36 @@ def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32)
     )
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """One row per set and `page`. The wider a set is, the smaller is its `set_id`."""
+    named = sets.withColumn("set_id", F.expr("struct(-size(pages) AS narrowness, set_no)"))
+    return named.selectExpr("set_id", "weight", "explode(pages) AS page")
+
+
+def _widest_sets(members: DataFrame, min_paths: int) -> DataFrame:
+    """Each page's widest sets, as long as they stand for fewer than `min_paths` paths together."""
+    widest = top_rows(members, ["set_id"], min_paths, ["page"])
+    so_far = F.expr("sum(weight) OVER (PARTITION BY page ORDER BY set_id)")
+    return widest.withColumn("so_far", so_far).where(F.col("so_far") < min_paths)
+
+
+def _frequent_pages(sets: DataFrame, held_back: DataFrame, min_paths: int) -> DataFrame:
+    """Each page's `paths`, and as `held` the narrowest set and the weight that it is held from."""
+    pages = _members(sets).groupBy("page").agg(F.expr("sum(weight) AS paths"))
+    held = held_back.groupBy("page").agg(F.expr("max(struct(set_id, so_far, page)) AS held"))
+    return pages.where(F.col("paths") >= min_paths).join(held, "page", "left")
+
+
 def _narrow_pairs(sets: DataFrame) -> DataFrame:
     return sets.selectExpr("pages", "weight", "posexplode(pages) AS (position, page_a)").selectExpr(
         "page_a", "explode(slice(pages, position + 2, size(pages))) AS page_b", "weight"
     )
 
 
-def _wide_members(wide_sets: DataFrame, pages: DataFrame, min_paths: int) -> DataFrame:
-    """One row per wide set and page of it that is frequent enough to matter."""
-    members = wide_sets.selectExpr(
-        "unhex(md5(to_json(pages))) AS set_id", "weight", "pages"
-    ).selectExpr("set_id", "weight", "explode(pages) AS page")
-    scarcity = pages.selectExpr("page", f"wide < {min_paths} AS is_scarce")
-    return materialize(SpreadRows(members, "page").join(scarcity))
-
-
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs of plentiful pages. Each set is cut into strips, and two strips make a tile."""
+    """The pairs within each set. A set is cut into strips, and two strips make a tile."""
     strips = (
-        ordered_groups(members, ["set_id"], ["page"])
+        ordered_groups(members, ["set_id"], ["page"], costly=True)
         .with_windows(page_no=row_number(), size=group_size())
         .with_columns(strip_no=F.expr(f"(page_no - 1) DIV {tile_size}"))
         .collapse(
@@ -114,14 +117,21 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _shared_wide_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """For pairs with a scarce page, one row per wide set that holds both pages."""
-    kept = [*_PAIR, "page_a_paths", "page_b_paths"]
-    oriented = pairs.selectExpr(
-        *kept,
-        "if(page_a_wide <= page_b_wide, page_a, page_b) AS scarce_page",
-        "if(page_a_wide <= page_b_wide, page_b, page_a) AS page",
+def _hopeful(pairs: DataFrame, min_paths: int) -> DataFrame:
+    """The pairs that can still qualify.
+
+    All sets that a pair has missed are among those of the page that is `held` from narrower ones.
+    """
+    marked = pairs.withColumn("held", F.greatest("page_a_held", "page_b_held"))
+    return marked.where(f"weight + coalesce(held.so_far, 0) >= {min_paths}").selectExpr(
+        *_DESCRIBED_PAIR, "weight", "held.page AS held_page"
     )
-    scarce_sets = members.where("is_scarce").selectExpr("page AS scarce_page", "set_id")
-    probes = SpreadRows(oriented, "scarce_page").join(scarce_sets)
-    return probes.join(members, ["set_id", "page"]).select(*kept, "weight")
+
+
+def _missed_sets(pairs: DataFrame, held_back: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each pair and each set that holds it but has not proposed it."""
+    unsure = pairs.where("held_page IS NOT NULL").drop("weight")
+    held_sets = held_back.selectExpr("page AS held_page", "set_id")
+    probes = SpreadRows(unsure, "held_page").join(held_sets)
+    other = probes.withColumn("page", F.expr("if(held_page = page_a, page_b, page_a)"))
+    return other.join(members, _MEMBER).select(*_DESCRIBED_PAIR, "weight")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import EARLIEST_MS
 from casetrail.sources import files
 from casetrail.sources.ledger import Ledger, unique_suffix
+from casetrail.sources.scratch import scratch_scope
 
 Merge = Callable[[DataFrame], DataFrame]
 Selection = Callable[[DataFrame], DataFrame]
@@ -158,7 +159,8 @@ class SavedState:
         if batch_no <= before.batch_no:
             raise ValueError(f"Batch {batch_no} does not follow batch {before.batch_no}.")
         batch = Batch(self, before, batch_no, mark)
-        yield batch
+        with scratch_scope():
+            yield batch
         for name in sorted(batch.unwritten):
             if batch.folded:
                 batch.write(name, self.scan(name, []))

@@ -57,15 +57,16 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in one Parquet file, or in a folder of them that is streamed oldest file first."""
+    """Messages in one Parquet file, or in a folder of them that is streamed oldest file first.
+
+    `options`, such as `maxFilesPerTrigger`, are passed on to Spark's file stream.
+    """
 
     path: str
-    files_per_batch: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
         if not files.is_file(spark, self.path):
             return reader.parquet(self.path)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -92,8 +93,12 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(source: str, name: str) -> Topic:
-    """A topic on `kafka://host:9092,host:9092?option=value`, or a subfolder of any other URI."""
-    parts = urlsplit(source)
+    """A topic on `kafka://host:9092,host:9092`, or a subfolder of any other URI.
+
+    Options may follow the source, as in `?maxOffsetsPerTrigger=1000000`.
+    """
+    location, _, listed = source.partition("?")
+    parts, options = urlsplit(location), dict(parse_qsl(listed))
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
-    return FolderTopic(f"{source.rstrip('/')}/{name}")
+        return KafkaTopic(parts.netloc, name, options)
+    return FolderTopic(f"{location.rstrip('/')}/{name}", options)

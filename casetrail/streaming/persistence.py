@@ -1,7 +1,10 @@
 """From the topic into files: every message as it came, or each click exactly once."""
 
+from collections.abc import Iterator
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +46,11 @@ class DistinctClicks:
                 "copy_no": F.when(~has_trusted_time(), F.col("event_id")),
             }
         )
-        memory = f"{2 * CLOCK_TOLERANCE_MS + READ_SLACK_MS} milliseconds"
+        key = [*CLICK_FIELDS, "copy_no"]
         distinct = (
-            judged.withWatermark("received_at", memory)
-            .dropDuplicatesWithinWatermark([*CLICK_FIELDS, "copy_no"])
+            _without_nearby_copies(judged, key)
+            .withWatermark("received_at", f"{2 * CLOCK_TOLERANCE_MS + READ_SLACK_MS} milliseconds")
+            .dropDuplicatesWithinWatermark(key)
             .drop("copy_no")
         )
         writer = distinct.writeStream.format("parquet").options(
@@ -66,3 +70,19 @@ class DistinctClicks:
         reader = self._spark.read.schema(f"{DECODED_SCHEMA}, outcome string")
         clicks = reader.parquet(f"{self._root}/clicks")
         return clicks.where(F.col("outcome") == outcome).drop("outcome")
+
+
+def _without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep each key's first row in every Arrow batch.
+
+    A stream's de-duplication combines nothing before its shuffle. Without this, a sender caught in
+    a loop would pour all its copies into one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)

@@ -125,6 +125,13 @@ def test_affinity_does_not_depend_on_how_the_work_is_divided(spark):
     assert_same_rows(page_affinity(paths, narrow_size=4), all_narrow)
 
 
+def test_affinity_counts_the_widest_paths_without_pairing_up_their_pages(spark):
+    # Pairing up these three paths would take fifteen billion rows.
+    crawls = spark.range(3).selectExpr("sequence(id, 100000) AS path")
+    paths = paths_of(spark, [[5, 6]] * 7 + [[0, 6]] * 8).select("path").union(crawls)
+    assert rows_of(page_affinity(paths).select("page_a", "page_b", "both_count")) == [(5, 6, 10)]
+
+
 def _or_null(values):
     return st.one_of(values, values, values, st.none())
 

@@ -1,6 +1,8 @@
-"""Every query that SQL can state returns what its SQL definition returns."""
+"""Every query has its documented columns, and returns what its SQL definition returns."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ from tests.awkward_tables import SHARED_ACCOUNT, awkward_tables, write_tables
 from tests.support import assert_matches_sql, rows_of
 
 QUERIES, DEFINITIONS = all_queries(), sql_definitions()
+GUIDE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
 
 # One query for each way of cutting histories.
 CUTTING_QUERIES = [
@@ -52,8 +55,14 @@ def inputs(spark, data_dir, awkward_dir, empty_dir, tmp_path_factory) -> dict[st
     }
 
 
+def documented_columns(name: str) -> list[str]:
+    listed = re.search(rf"### {name}\n[^#]*- Columns:([^#]*)", GUIDE)[1]
+    return re.findall(r"\w+", listed)
+
+
 def check(name: str, spark: SparkSession, folder: str) -> None:
     result = QUERIES[name](spark, folder)
+    assert result.columns == documented_columns(name)
     if name in DEFINITIONS:
         assert_matches_sql(result, folder, DEFINITIONS[name])
     else:

@@ -40,7 +40,7 @@ class Sender:
 
     def __init__(self, folder: Path):
         folder.mkdir()
-        self.topic = FolderTopic(str(folder), files_per_batch=1)
+        self.topic = FolderTopic(str(folder), {"maxFilesPerTrigger": "1"})
         self._file_numbers, self._offsets = itertools.count(), itertools.count()
         self._started = time.time()
 
@@ -110,6 +110,24 @@ def test_each_click_is_passed_on_once_across_a_replay(spark, sender, thirds, awk
     assert job.table("set_aside").count() > 0
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, sender, tmp_path):
+    sender.send_clicks(0, *[(0, 1, 4, True)] * 5000, *[(-200, 1, 4, True)] * 3)
+    job = DistinctClicks(spark, str(tmp_path))
+    query = job.start(sender.topic.stream(spark), drain=True)
+    query.awaitTermination()
+    assert (job.result().count(), job.table("set_aside").count()) == (1, 3)
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark, sender, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    for part in range(4):
+        sender.send_clicks(0, *((0, 2000 * part + user, 4, True) for user in range(2000)))
+    store, topic = ClickStore(spark, str(tmp_path / "store")), FolderTopic(sender.topic.path)
+    persist_messages(topic, store, str(tmp_path / "checkpoint"), drain=True).awaitTermination()
+    assert store.read().count() == 8000 and len(store.read().inputFiles()) > 1
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_each_message_is_stored_once(spark, sender, thirds, awkward_dir, tmp_path, file_format):
     store = ClickStore(spark, str(tmp_path / "store"), file_format)
