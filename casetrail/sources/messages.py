@@ -1,5 +1,7 @@
 """The click message: a JSON object with the five click fields as strings, keyed by user."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from casetrail.sources.tables import CLICK_FIELDS, TABLE_SCHEMAS, TEXT_CLICK_SCH
 
 DECODED_SCHEMA = f"{TABLE_SCHEMAS['click_log']}, received_at timestamp"
 
+# A message exactly as `encode_messages` spells it.
+_USUAL_MEMBERS = ", ".join(rf'"{field}": "\w*+"' for field in CLICK_FIELDS)
+_USUAL_MESSAGE = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,20 +37,37 @@ def extract_fields(rows: DataFrame, json_column: str) -> DataFrame:
     Unless the text is exactly one complete JSON object, `is_object` is false and the fields are
     null. Works on streams too.
     """
-    # Spark's parser ignores whatever follows a value. So the text is parsed inside a list, followed
-    # by its own hash, which it cannot contain. Finding that second proves that nothing lay between.
-    seal = F.xxhash64(json_column).cast("string")
-    listed = F.concat(F.lit("["), json_column, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(listed, f"array<struct<{TEXT_CLICK_SCHEMA}, seal string>>", _STRICT_JSON)
-    is_object = F.get("parsed", 0).isNotNull() & F.get("parsed", 1)["seal"].eqNullSafe(seal)
-    members = F.when(is_object, F.get("parsed", 0))
-    # Filters on a generated column stay above it, so none of them parses the text again.
-    parsed_once = rows.select("*", F.explode_outer(F.array(parsed)).alias("parsed"))
-    return parsed_once.select(
-        *rows.columns,
-        is_object.alias("is_object"),
-        *(members[field].alias(field) for field in CLICK_FIELDS),
-    )
+    text = F.col(json_column)
+    members = F.when(text.rlike(_USUAL_MESSAGE), _split_members(text)).otherwise(_members(text))
+    # Filters on a generated column stay above it, so none of them reads the text again.
+    read_once = rows.select("*", F.explode_outer(F.array(members)).alias("members"))
+    return read_once.selectExpr(*rows.columns, "members IS NOT NULL AS is_object", "members.*")
+
+
+def _split_members(text: Column) -> Column:
+    """The fields of a usual message, cut out at its quotes: far cheaper than parsing JSON."""
+
+    def members(parts: Column) -> Column:
+        return F.struct(*(parts[4 * n + 3].alias(field) for n, field in enumerate(CLICK_FIELDS)))
+
+    return _using(F.split(text, '"'), members)
+
+
+def _members(text: Column) -> Column:
+    """The fields of any text that is exactly one complete JSON object; else null.
+
+    Spark's parser ignores whatever follows a value. So the text is parsed inside a list, followed
+    by its own hash, which it cannot contain. Finding that second proves that nothing lay between.
+    """
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"userid":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(listed, f"array<struct<{TEXT_CLICK_SCHEMA}>>", _STRICT_JSON)
+    return _using(parsed, lambda found: F.when(F.get(found, 1)["userid"] == seal, found[0]))
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once for an expression that mentions it several times."""
+    return F.transform(F.array(value), expression)[0]
 
 
 def decode_clicks(messages: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from casetrail.sources.store import FORMAT_OPTIONS, ClickStore, folder_name, wit
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests.awkward_tables import MIDNIGHT_MS
-from tests.support import assert_same_rows, click_log, rows_of, stored_clicks
+from tests.support import assert_same_rows, click_log, message_text, rows_of, stored_clicks
 
 RANKING_SCHEMA = "rank_no int, path array<bigint>, path_count bigint"
 
@@ -51,7 +51,9 @@ def test_fields_come_only_from_one_complete_object(spark):
     }
     broken = ['{"userid": "7"', '{"userid": "7"} x', '{"userid": "7"},{}', "{'userid': '7'}"]
     broken += ['[{"userid": "7"}]', '{"userid": "7"},null]', '{"userid": "7"}{}', "", None]
-    broken += ['{"userid": "7"},{"seal":"1"}]']
+    usual = message_text(1, 7, 0, 4, True)
+    cases |= {usual: "7", usual.replace('"7"', '""'): "", usual.replace("7", r"\u0037"): "7"}
+    broken += ['{"userid": "7"},{"userid":"1"}]', usual[:-1], f"{usual}}}", f"x{usual}"]
     cases |= dict.fromkeys([*broken, '{"UserId": "7"}', '{"userid": null}'])
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(extract_fields(texts, "text").select("text", "userid").collect()) == cases

@@ -15,7 +15,6 @@ from tests.awkward_tables import SHARED_ACCOUNT, awkward_tables, write_tables
 from tests.support import assert_matches_sql, rows_of
 
 QUERIES, DEFINITIONS = all_queries(), sql_definitions()
-GUIDE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
 
 # One query for each way of cutting histories.
 CUTTING_QUERIES = [
@@ -55,18 +54,14 @@ def inputs(spark, data_dir, awkward_dir, empty_dir, tmp_path_factory) -> dict[st
     }
 
 
-def documented_columns(name: str) -> list[str]:
-    listed = re.search(rf"### {name}\n[^#]*- Columns:([^#]*)", GUIDE)[1]
-    return re.findall(r"\w+", listed)
-
-
-def check(name: str, spark: SparkSession, folder: str) -> None:
+def check(name: str, spark: SparkSession, folder: str) -> list[str]:
+    """Check a query's rows, and return its columns."""
     result = QUERIES[name](spark, folder)
-    assert result.columns == documented_columns(name)
     if name in DEFINITIONS:
         assert_matches_sql(result, folder, DEFINITIONS[name])
     else:
         assert rows_of(result) == ([("all", 0, 0, 0)] if name == "approx_distinct_paths" else [])
+    return result.columns
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +78,13 @@ def test_query(outcomes, tables, name):
     outcomes[tables, name].result()
 
 
+def test_the_guide_lists_the_columns_that_the_queries_return(outcomes):
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    for (_, name), outcome in outcomes.items():
+        listed = re.search(rf"### {name}\n[^#]*- Columns:([^#]*)", guide)[1]
+        assert re.findall(r"\w+", listed) == outcome.result()
+
+
 @pytest.mark.parametrize(("tables", "at_resolutions"), [("resolving", True), ("awkward", False)])
 def test_the_tables_lead_to_both_kinds_of_segments(inputs, tables, at_resolutions):
     histories = order_histories(read_table(*inputs[tables], "click_log"))
