@@ -9,7 +9,7 @@ import contextlib
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -58,15 +58,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the tables written within the block when it ends, as endless jobs must."""
-    token = _tables_in_scope.set([])
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard the tables written within the block when it ends.
+
+    The block is given a function like `materialize` whose tables outlive it, for its result.
+    """
+    outer, own = _tables_in_scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = ScratchTable(rows)
+        own.remove(table)
+        outer.append(table)
+        return table.rows
+
+    token = _tables_in_scope.set(own)
     try:
-        yield
+        yield keep
     finally:
-        tables = _tables_in_scope.get()
         _tables_in_scope.reset(token)
-        for table in tables:
+        for table in own:
             table.discard()
 
 
