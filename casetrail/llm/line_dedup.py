@@ -38,7 +38,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
         lines = expand_texts(texts, _hash_lines, "position int, line_high bigint, line_low bigint")
         examine = partial(_find_dropped, min_documents, keep_first)
         dropped = scan_sorted(materialize(lines), _LINE, [*_DOCUMENT, "position"], examine)
-        listed = dropped.groupBy(_DOCUMENT).agg(F.collect_list("position").alias("dropped"))
+        listed = dropped.groupBy(_DOCUMENT).agg(F.collect_set("position").alias("dropped"))
         after = F.transform("dropped", lambda position: position + 1)
         flips = F.concat(F.array_except("dropped", after), F.array_except(after, "dropped"))
         counted = F.size("dropped").cast("bigint").alias("n_dropped")
@@ -97,6 +97,7 @@ def _find_dropped(
     min_documents: int, keep_first: bool, lines: pa.RecordBatch, is_whole: bool
 ) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Of a key at either end, the lines of the first `min_documents` documents have to wait."""
+    lines = lines.filter(_changes(lines, lines.column_names))
     is_first = _changes(lines, _LINE)
     key_of, firsts = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
     documents_seen = np.cumsum(is_first | _changes(lines, _DOCUMENT))
