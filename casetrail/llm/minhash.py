@@ -66,10 +66,13 @@ class MinHasher:
         orders = F.from_json(F.lit(json.dumps(self.probe_orders())), "array<array<int>>")
 
         def values(filled: Column) -> Column:
+            def least_of(wanted: Column) -> Column:
+                return F.get(least, F.array_position(filled, wanted).cast("int") - 1)
+
             def value(order: Column, own: Column) -> Column:
-                first_filled = F.array_intersect(order, filled)[0]
-                donor = F.when(F.array_contains(filled, own), own).otherwise(first_filled)
-                return F.element_at(least, F.array_position(filled, donor).cast("int"))
+                # Hashed anew, or all bins that borrow one value would match by chance together.
+                borrowed = F.xxhash64(own, least_of(F.array_intersect(order, filled)[0]))
+                return F.coalesce(least_of(own), borrowed)
 
             return F.transform(orders, value)
 
