@@ -2,7 +2,8 @@
 
 A feature is present or not, and is worth the logarithm of how much likelier its n-gram is in toxic
 texts than in others (Wang and Manning 2012). Logistic regression then weighs these features.
-Characters catch inflections and misspellings that a word list would miss.
+Characters catch inflections and misspellings that a word list would miss. Only evidence for toxicity
+counts, so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,10 +27,13 @@ from casetrail.sources.scratch import scratch_scope
 
 _BUCKET_BITS = 21
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_STEPS, _RATE, _WEIGHT_DECAY = 1500, 0.02, 1e-4
+_STEPS, _RATE = 1500, 0.02
 
-# An n-gram is a feature only if it is about three times likelier under one label, beyond chance.
-_MIN_RATIO, _MIN_G_STATISTIC = 1.0, 12.0
+# The precision of a Gaussian prior on the weights. It matters less as the examples grow in number.
+_PRIOR_PRECISION = 3.0
+
+# An n-gram is a feature only if it is over four times likelier in toxic texts, beyond chance.
+_MIN_RATIO, _MIN_G_STATISTIC = 1.5, 16.0
 
 # Any ASCII character but letters and digits reads as a space.
 _ASCII_READING = np.array([code if chr(code).isalnum() else 32 for code in range(128)], np.uint32)
@@ -113,7 +117,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_features: int = 4096,
-    lengths: Sequence[int] = (3, 5, 7),
+    lengths: Sequence[int] = (4, 5, 6),
 ) -> ToxicityModel:
     """Learn from at most `max_training_rows` documents that `labels` (`doc_id, label`) marks.
 
@@ -133,13 +137,13 @@ def train_toxicity_model(
 
 
 def _telling(counts: np.ndarray, totals: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that depend most on the label, by the G-test, and their log-count ratios."""
+    """The buckets that speak most for toxicity, by the G-test, and their log-count ratios."""
     buckets = np.flatnonzero((counts.sum(axis=1) > 1) & totals.all())
     counts = counts[buckets]
     # The one text that smooths the counts is shared out like the labels, so it favours neither.
     rates = (counts + totals / max(totals.sum(), 1)) / np.maximum(totals, 1)
     ratios = np.log(rates[:, 1] / rates[:, 0])
-    strong = np.abs(ratios) >= _MIN_RATIO
+    strong = ratios >= _MIN_RATIO
     buckets, counts, ratios = buckets[strong], counts[strong], ratios[strong]
 
     statistic = 2 * (_likelihood(counts) + _likelihood(totals - counts) - _likelihood(totals))
@@ -154,16 +158,18 @@ def _likelihood(counts: np.ndarray) -> np.ndarray:
 
 
 def _fit(bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights, none of them negative, and the bias."""
     weights, bias = np.zeros(len(ratios)), np.array([prior_logit(labels)])
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
+        weights.clip(0, out=weights)
         present = np.unpackbits(bits[batch], axis=1, count=len(ratios)).view(bool)
         texts, found = np.divmod(np.flatnonzero(present), len(ratios))
         logits = np.bincount(texts, (weights * ratios)[found], len(batch)) + bias
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
         slopes = np.bincount(found, errors[texts], len(ratios)) * ratios
-        return [slopes + _WEIGHT_DECAY * weights, errors.sum(keepdims=True)]
+        return [slopes + _PRIOR_PRECISION / len(labels) * weights, errors.sum(keepdims=True)]
 
     if len(ratios):
         descend([weights, bias], gradients, len(labels), _STEPS, _RATE)
-    return weights, float(bias[0])
+    return weights.clip(0), float(bias[0])
