@@ -1,19 +1,18 @@
 """Tables kept current load by load. A repeated or interrupted load counts nothing twice."""
 
-from typing import Self
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import EARLIEST_MS, LATEST_MS, period_start
-from casetrail.jobs.tails import TAILS, finish_paths
-from casetrail.operators.frequency import count_paths
+from casetrail.jobs.tails import TAILS, finish_paths, open_paths
 from casetrail.operators.paths import resolve_paths
 from casetrail.operators.quality import is_late
 from casetrail.operators.sitemap import VERSIONS_SCHEMA, first_versions, latest_versions
 from casetrail.skew.joins import SpreadRows
+from casetrail.sources.messages import decode_clicks
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import SavedState, Table, newest_by
+from casetrail.sources.state import SavedState, Snapshot, Table, by_hour, totals_by
+from casetrail.streaming.job import MessageJob
 
 
 def _merge_path_counts(counts: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ class RunningPathCounts:
     def counts(self) -> DataFrame:
         """Per path, how often and when last it was resolved, and for how many users it is open."""
         saved = self._state.latest()
-        tails = saved.read("tails").where("size(path) > 0")
+        tails = open_paths(saved.read("tails")).where("size(path) > 0")
         still_open = tails.selectExpr("path", "true AS is_open")
         both = saved.read("counts").unionByName(still_open, allowMissingColumns=True)
         return both.groupBy("path").agg(
@@ -57,71 +56,65 @@ class RunningPathCounts:
         )
 
 
-class HourlyPathCounts:
-    """Path counts per hour, first from the clicks that came within their hour, then corrected.
+_USER_HOUR = ["userid", "hour_start"]
+
+
+class HourlyPathCounts(MessageJob):
+    """Path counts per hour: `count_before` of the clicks that came in time, `count_after` of all.
 
-    Both steps take typed clicks with `received_at`.
+    Each run reads only the messages that are new, and of the saved clicks only their hours. It
+    recounts just the users who clicked in them, once without and once with the new clicks.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        key = "hour_start bigint, path array<bigint>"
-        self._state = SavedState(
-            spark,
-            root,
-            counts=Table(
-                f"{key}, path_count bigint, batch_no bigint", newest_by("hour_start", "path")
-            ),
-            changes=Table(f"{key}, count_before bigint, count_after bigint"),
-        )
+    tables = {
+        "clicks": Table(
+            "userid bigint, hour_start bigint, epochtime bigint, event_id bigint, "
+            "pageid_target bigint, case_status boolean, is_late boolean",
+            part=by_hour("hour_start"),
+        ),
+        "counts": Table(
+            "hour_start bigint, path array<bigint>, count_before bigint, count_after bigint",
+            totals_by("hour_start", "path"),
+        ),
+    }
+
+    def _process(self, messages: DataFrame, before: Snapshot, batch_no: int) -> None:
+        dated = decode_clicks(messages).withColumn("hour_start", period_start("epochtime", "hour"))
+        judged = dated.withColumn("is_late", is_late()).drop("pageid_origin", "received_at")
+        new = materialize(judged).where("hour_start IS NOT NULL")
+        signed = new.withColumn("sign", F.lit(1))
+        if not before.is_empty:
+            old = _of_user_hours(before.read("clicks", near=new), new)
+            signed = materialize(signed.unionByName(old.selectExpr("*", "explode(array(-1, 1)) sign")))
+
+        # Where no click is late, the count of the timely clicks serves for both columns.
+        timely = self._count(signed.where("NOT is_late"), before=1, after=1)
+        outdated = materialize(_of_user_hours(signed, signed.where("is_late")))
+        taken_back = self._count(outdated.where("NOT is_late"), before=0, after=-1)
+        redone = self._count(outdated, before=0, after=1)
+        with self._state.batch(before, batch_no) as batch:
+            batch.write("clicks", new)
+            batch.write("counts", timely.union(taken_back).union(redone))
 
-    def save_on_time(self, clicks: DataFrame) -> Self:
-        """Save the first counts, unless that was done before."""
-        before = self._state.latest()
-        if before.is_empty:
-            with self._state.batch(before, 0) as batch:
-                batch.write("counts", self._count(self._by_hour(clicks).where(~is_late())))
-        return self
-
-    def rerank(self, clicks: DataFrame) -> Self:
-        """Count the hours with a late click anew, and replace the counts that differ."""
-        before, clicks = self._state.latest(), self._by_hour(clicks)
-        touched = materialize(clicks.where(is_late()).select("hour_start").distinct())
-
-        def of_touched_hours(rows: DataFrame) -> DataFrame:
-            return SpreadRows(rows, "hour_start").join(touched, "semi")
-
-        old = before.read("counts", only=of_touched_hours).alias("old")
-        new = self._count(of_touched_hours(clicks)).alias("new")
-        changes = materialize(
-            old.join(new, ["hour_start", "path"], "full")
-            .selectExpr(
-                "hour_start",
-                "path",
-                "coalesce(old.path_count, 0) AS count_before",
-                "coalesce(new.path_count, 0) AS count_after",
-            )
-            .where("count_before <> count_after")
+    @staticmethod
+    def _count(signed: DataFrame, before: int, after: int) -> DataFrame:
+        return resolve_paths(signed, ["hour_start", "sign"]).selectExpr(
+            "hour_start", "path", f"sign * {before} AS count_before", f"sign * {after} AS count_after"
         )
-        with self._state.batch(before, before.batch_no + 1) as batch:
-            batch.write("counts", changes.withColumnRenamed("count_after", "path_count"))
-            batch.write("changes", changes)
-        return self
 
     def counts(self) -> DataFrame:
-        """The current counts. A path that vanished was saved with a count of 0 and is left out."""
-        return self._state.latest().read("counts").where("path_count > 0").drop("batch_no")
+        """The current counts. A path that late clicks made vanish is left out."""
+        current = self.table("counts").where("count_after > 0")
+        return current.selectExpr("hour_start", "path", "count_after AS path_count")
 
-    def changes(self) -> DataFrame:
-        """Every correction made so far."""
-        return self._state.latest().read("changes")
+    def result(self) -> DataFrame:
+        """The counts that late clicks have changed."""
+        return self.table("counts").where("count_before <> count_after")
 
-    @staticmethod
-    def _by_hour(clicks: DataFrame) -> DataFrame:
-        return clicks.withColumn("hour_start", period_start("epochtime", "hour"))
 
-    @staticmethod
-    def _count(clicks: DataFrame) -> DataFrame:
-        return count_paths(resolve_paths(clicks, ["hour_start"]), ["hour_start"])
+def _of_user_hours(clicks: DataFrame, wanted: DataFrame) -> DataFrame:
+    user_hours = materialize(wanted.select(_USER_HOUR).distinct())
+    return SpreadRows(clicks, *_USER_HOUR).join(user_hours, "semi")
 
 
 class CurrentSitemap:

@@ -1,49 +1,72 @@
-"""Carrying each user's open path from one batch of clicks into the next."""
+"""Carrying each user's open path from one batch of clicks into the next.
+
+An open path is saved as one chunk per batch. The chunks are read and joined only once, when a click
+resolves the path, so a crawler that never resolves costs each batch just its new clicks.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.operators.paths import cut_histories
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Batch, Table, with_keys_of
+from casetrail.sources.state import Batch, Table, by_key
+
 
+def _current_chunks(chunks: DataFrame) -> DataFrame:
+    """Leave out what a user's latest reset has made void."""
+    resets = chunks.where("path IS NULL").groupBy("userid").agg(F.expr("max(batch_no) AS reset_at"))
+    current = chunks.join(resets, "userid", "left").where("batch_no >= coalesce(reset_at, 0)")
+    return current.drop("reset_at")
 
-def _last_word(tails: DataFrame) -> DataFrame:
-    """The newest batch decides. If it closed a tail and opened another, the open one stands."""
-    tail = "max_by(struct(path, path_start, batch_no), 2 * batch_no + int(path IS NOT NULL))"
-    return tails.groupBy("userid").agg(F.expr(f"{tail} AS tail")).select("userid", "tail.*")
 
+# A row without a path is a reset: the user's chunks of earlier batches no longer count.
+TAILS = Table(
+    "userid bigint, path array<bigint>, path_start bigint, batch_no bigint",
+    _current_chunks,
+    part=by_key("userid"),
+)
 
-# Each user's open path. A null path tells that the one saved earlier has been resolved.
-TAILS = Table("userid bigint, path array<bigint>, path_start bigint, batch_no bigint", _last_word)
 
+def open_paths(chunks: DataFrame) -> DataFrame:
+    """Each user's open `path` and its `path_start`, from the rows of a `TAILS` table."""
+    return (
+        chunks.where("path IS NOT NULL")
+        .groupBy("userid")
+        .agg(
+            F.expr("flatten(sort_array(collect_list(struct(batch_no, path))).path) AS path"),
+            F.expr("min(path_start) AS path_start"),
+        )
+    )
 
-def finish_paths(batch: Batch, clicks: DataFrame, **measures: Column) -> DataFrame:
+
+def finish_paths(
+    batch: Batch, clicks: DataFrame, afresh: DataFrame | None = None, **measures: Column
+) -> DataFrame:
     """The paths that a batch's clicks resolve. What stays open is saved in the table `tails`.
 
-    The clicks must be later than those of earlier batches. They are cut by themselves, and each
-    user's saved tail is then put in front of the first piece, so no click is ever sorted twice.
-    `measures` are aggregates over the clicks that a path has in this batch.
+    The clicks must be later than those of earlier batches, except for the users `afresh`, whose
+    saved tails are void. The clicks are cut by themselves, and a saved tail is then put in front of
+    the piece that resolves it. `measures` are aggregates over a path's clicks in this batch.
     """
     columns = ["userid", "path", "path_start", "path_end", "is_resolved", "is_first", *measures]
     pieces = materialize(cut_histories(clicks, **measures).rows.select(columns))
-    pieces = pieces.withColumn("was_open", F.lit(False))
+    resolved, chunks = pieces.where("is_resolved"), pieces.where("NOT is_resolved")
     if not batch.before.is_empty:
-        first = pieces.where("is_first")
-        tails = batch.before.read("tails", only=with_keys_of(first.select("userid")))
-        pieces = materialize(_continued(first, tails)).unionByName(pieces.where("NOT is_first"))
-
-    changed = pieces.where("was_open OR NOT is_resolved")
-    batch.write("tails", changed.withColumn("path", F.expr("if(is_resolved, NULL, path)")))
-    return pieces.where("is_resolved AND size(path) > 0").drop("is_first", "was_open")
+        first = resolved.where("is_first")
+        afresh = first.select("userid").limit(0) if afresh is None else afresh
+        continuing = first.select("userid").join(afresh, "userid", "anti")
+        tails = materialize(open_paths(batch.before.look_up("tails", continuing)))
+        resolved = _continued(first, tails).unionByName(resolved.where("NOT is_first"))
+        chunks = chunks.unionByName(tails.select("userid").union(afresh), allowMissingColumns=True)
+    batch.write("tails", chunks)
+    return resolved.where("size(path) > 0").drop("is_first")
 
 
 def _continued(first_pieces: DataFrame, tails: DataFrame) -> DataFrame:
     """Both sides have one row per user, so no key of this join is hot."""
-    carried = tails.where("path IS NOT NULL").selectExpr("userid", "struct(*) AS tail")
+    carried = tails.selectExpr("userid", "struct(*) AS tail")
     from_the_start = {
         "path": F.expr("coalesce(concat(tail.path, path), path)"),
         "path_start": F.expr("coalesce(tail.path_start, path_start)"),
-        "was_open": F.expr("tail IS NOT NULL"),
     }
     return first_pieces.join(carried, "userid", "left").withColumns(from_the_start).drop("tail")

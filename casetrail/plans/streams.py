@@ -17,6 +17,11 @@ def _drained(job_type, spark: SparkSession, data_dir: str, *settings):
     return job.drain(message_topic(data_dir).stream(spark))
 
 
+def _finished(job_type, spark: SparkSession, data_dir: str):
+    job = job_type(spark, scratch_folder(spark, "stream"))
+    return job.finish(message_topic(data_dir).stream(spark))
+
+
 def persist_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist every message into the hourly folder of its own time, and read the store back."""
     root = scratch_folder(spark, "stream")
@@ -58,14 +63,14 @@ def stream_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each path once its case is resolved, holding open paths until then."""
-    return _drained(LivePaths, spark, data_dir).close().result()
+    return _finished(LivePaths, spark, data_dir).result()
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group clicks into visits that end after half an hour of silence; mark the unsolved ones."""
-    return _drained(LiveVisits, spark, data_dir).close().result()
+    return _finished(LiveVisits, spark, data_dir).result()
 
 
 def stream_turnaround_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for the pages on which many customers turn around within an hour."""
-    return _drained(TurnaroundAlerts, spark, data_dir).close().result()
+    return _finished(TurnaroundAlerts, spark, data_dir).result()

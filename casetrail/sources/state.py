@@ -2,7 +2,8 @@
 
 A batch writes only its own rows, and all its tables count at once or not at all. A table is read as
 the rows of all batches, combined by the table's `merge`. To keep the number of folders low, a batch
-now and then writes the rows of its recent predecessors along with its own.
+now and then writes the rows of its recent predecessors along with its own. A table that batches look
+things up in is partitioned, so that a batch opens only the parts that it touches.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import EARLIEST_MS
+from casetrail.functions.clock import EARLIEST_MS, HOUR_MS
 from casetrail.sources import files
 from casetrail.sources.ledger import Ledger, unique_suffix
 from casetrail.sources.scratch import scratch_scope
@@ -25,14 +26,29 @@ Selection = Callable[[DataFrame], DataFrame]
 _FOLD_SIZE = 8
 _TOP_LEVEL = 4
 
+# These bound the number of parts of a table. Hours share a part when they are 512 days apart.
+_KEY_BUCKETS, _HOUR_PARTS = 16, 512 * 24
+
 
 @dataclass(frozen=True)
 class Table:
-    """How a table grows: by appending, by merging rows with one key, or by being replaced."""
+    """How a table grows: by appending, by merging rows with one key, or by being replaced.
+
+    `part`, from `by_key` or `by_hour`, is what the table is partitioned by.
+    """
 
     schema: str
     merge: Merge | None = None
     replaced_by_each_batch: bool = False
+    part: str | None = None
+
+
+def by_key(key: str) -> str:
+    return f"pmod(xxhash64({key}), {_KEY_BUCKETS})"
+
+
+def by_hour(millis: str) -> str:
+    return f"pmod({millis} DIV {HOUR_MS}, {_HOUR_PARTS})"
 
 
 def totals_by(*keys: str) -> Merge:
@@ -56,11 +72,6 @@ def newest_by(*keys: str) -> Merge:
     return merge
 
 
-def with_keys_of(keys: DataFrame) -> Selection:
-    """A selection of the rows that agree with some row of `keys` in all its columns."""
-    return lambda rows: rows.join(keys, keys.columns, "semi")
-
-
 class _Folder(NamedTuple):
     """Holds the rows of the batches `first` to `last`. All this is spelled out in its name."""
 
@@ -94,14 +105,26 @@ class Snapshot:
         """Whether this is the state before the first batch."""
         return not self.folders
 
-    def read(self, name: str, only: Selection | None = None) -> DataFrame:
-        """A table. `only` picks whole keys from it before the merge, which saves merging others."""
+    def read(
+        self, name: str, only: Selection | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """A table, or just those parts of it into which the rows of `near` would fall.
+
+        `only` picks whole keys before the merge, which saves merging the others.
+        """
         table = self._state.tables[name]
         folders = self.folders[-1:] if table.replaced_by_each_batch else self.folders
-        rows = self._state.scan(name, folders)
+        parts = None
+        if folders and near is not None:
+            parts = [part for (part,) in near.selectExpr(table.part).distinct().collect()]
+        rows = self._state.scan(name, folders, parts)
         rows = only(rows) if only else rows
         return table.merge(rows) if table.merge and len(folders) > 1 else rows
 
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a partitioned table that agree with some row of `keys` in all its columns."""
+        return self.read(name, lambda rows: rows.join(keys.distinct(), keys.columns, "semi"), keys)
+
 
 class Batch:
     """A batch being written. `before` is the state that it builds on."""
@@ -130,7 +153,9 @@ class Batch:
         numbered = rows.withColumn("batch_no", F.lit(self.batch_no))
         rows = earlier.unionByName(numbered.select(earlier.columns))
         rows = table.merge(rows) if table.merge else rows
-        rows.write.parquet(self._state.path(name, self.folder))
+        if table.part:
+            rows = rows.withColumn("part", F.expr(table.part)).hint("rebalance", "part")
+        rows.write.parquet(self._state.path(name, self.folder), partitionBy=table.part and "part")
         self.unwritten.remove(name)
 
 
@@ -174,9 +199,15 @@ class SavedState:
     def path(self, name: str, folder: _Folder) -> str:
         return f"{self._ledger.folder(folder.name)}/{name}"
 
-    def scan(self, name: str, folders: Sequence[_Folder]) -> DataFrame:
+    def scan(
+        self, name: str, folders: Sequence[_Folder], parts: Sequence[int] | None = None
+    ) -> DataFrame:
+        paths = [self.path(name, folder) for folder in folders]
+        if parts is not None:
+            patterns = [f"{path}/part={{{','.join(map(str, parts))}}}" for path in paths]
+            paths = [pattern for pattern in patterns if files.matches_any(self.spark, pattern)]
         reader = self.spark.read.schema(self.tables[name].schema)
-        return reader.parquet(*(self.path(name, folder) for folder in folders))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _tidy_up(self, folded: Sequence[_Folder]) -> None:
         """Remove this run's own folded folders one fold later, when their readers have finished."""

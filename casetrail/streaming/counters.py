@@ -4,6 +4,8 @@ No watermark could close their windows, so the counts live in saved tables, not
 Each batch upserts only the keys that it touches.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from casetrail.functions.clock import (
 )
 from casetrail.operators.sitemap import missing_page_hits
 from casetrail.sources.messages import decode_clicks
-from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Snapshot, Table, totals_by
+from casetrail.sources.scratch import materialize, scratch_folder
+from casetrail.sources.state import SavedState, Snapshot, Table, by_key, totals_by
 from casetrail.streaming.job import MessageJob
 
 
@@ -115,9 +117,22 @@ class MissingPages(MessageJob):
         super().__init__(spark, root)
         self._versions = versions
 
+    @cached_property
+    def _sitemap(self) -> Snapshot:
+        """When each page came and went, saved once so that a batch reads only its own pages."""
+        spark = self._versions.sparkSession
+        schema = "pageid bigint, epochtime bigint, edit_id bigint, is_removed boolean"
+        versions = Table(schema, part=by_key("pageid"))
+        saved = SavedState(spark, scratch_folder(spark, "sitemap"), versions=versions)
+        with saved.batch(saved.latest(), 0) as batch:
+            batch.write("versions", self._versions)
+        return batch.after
+
     def _process(self, messages: DataFrame, before: Snapshot, batch_no: int) -> None:
         decoded = decode_clicks(messages).select("epochtime", "pageid_origin", "pageid_target")
-        hits = missing_page_hits(materialize(decoded), self._versions).selectExpr(
+        clicks = materialize(decoded)
+        versions = self._sitemap.look_up("versions", clicks.selectExpr("pageid_target AS pageid"))
+        hits = missing_page_hits(clicks, materialize(versions)).selectExpr(
             "*", "1 AS hits", "epochtime AS first_hit", "epochtime AS last_hit"
         )
         with self._state.batch(before, batch_no) as batch:

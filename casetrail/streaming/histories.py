@@ -1,4 +1,8 @@
-"""Live paths, visits and turnarounds: jobs that follow each user's clicks from batch to batch."""
+"""Live paths, visits and turnarounds: jobs that follow each user's clicks from batch to batch.
+
+Paths and visits are appended with a `sign` of 1. In the rare case that a late click changes one, it
+is appended again with a sign of -1, beside what replaces it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,94 +10,128 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import HOUR_MS, IDLE_MS, floor_time, period_start
 from casetrail.jobs.tails import TAILS, finish_paths
 from casetrail.operators.clicks import ARRIVAL_ORDER
+from casetrail.operators.paths import ordered_paths
 from casetrail.operators.steps import is_pivot, shaping_clicks
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.windows import following, previous
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Batch, Snapshot, Table, newest_by, totals_by, with_keys_of
-from casetrail.streaming.job import OrderedClickJob
+from casetrail.sources.state import Batch, Snapshot, Table, by_hour, by_key, newest_by, totals_by
+from casetrail.streaming.job import OrderedClickJob, RewindingJob, Rewound
+
+
+def _signed(rows: DataFrame, columns: list[str], sign: int) -> DataFrame:
+    return rows.select(*columns, F.lit(sign).alias("sign"))
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """The rows whose signs do not cancel."""
+    columns = signed.drop("sign").columns
+    return totals_by(*columns)(signed).where("sign <> 0")
+
 
+_PATH = ["closing_offset", "userid", "path", "path_start", "path_end"]
 
-class LivePaths(OrderedClickJob):
+
+class LivePaths(RewindingJob):
     """Appends each resolved path once. An open path is carried on for as long as it takes."""
 
-    tables = OrderedClickJob.tables | {
+    tables = RewindingJob.tables | {
         "tails": TAILS,
         "paths": Table(
             "closing_offset bigint, userid bigint, path array<bigint>, "
-            "path_start bigint, path_end bigint"
+            "path_start bigint, path_end bigint, sign bigint"
         ),
     }
 
-    def _advance(self, clicks: DataFrame, batch: Batch) -> None:
+    def _take_in(self, clicks: DataFrame, rewound: Rewound | None, batch: Batch) -> None:
         last_offset = F.max_by("event_id", F.struct(*ARRIVAL_ORDER))
-        batch.write("paths", finish_paths(batch, clicks, closing_offset=last_offset))
+        finished = finish_paths(batch, clicks, rewound and rewound.users, closing_offset=last_offset)
+        paths = _signed(finished, _PATH, 1)
+        if rewound:
+            earlier = ordered_paths(rewound.clicks, closing_offset=last_offset).where("is_resolved")
+            paths = _net(paths.union(_signed(earlier.rows, _PATH, -1)))
+        batch.write("paths", paths)
 
     def result(self) -> DataFrame:
-        return self.table("paths")
+        return _net(self.table("paths")).drop("sign")
 
 
-_VISITS_SCHEMA = (
+_VISIT_SCHEMA = (
     "userid bigint, visit_start bigint, visit_end bigint, click_count bigint, "
-    "resolutions bigint, last_page bigint, left_unsolved boolean"
+    "resolutions bigint, last_page bigint, left_unsolved boolean, last_offset bigint"
 )
+_VISIT = [field.split()[0] for field in _VISIT_SCHEMA.split(", ")]
 
 
 class LiveVisits(OrderedClickJob):
     """Groups clicks into visits. A visit is appended once `idle_ms` of silence have ended it."""
 
     tables = OrderedClickJob.tables | {
-        "visits": Table(_VISITS_SCHEMA),
-        "running": Table(_VISITS_SCHEMA, replaced_by_each_batch=True),
+        "visits": Table(f"{_VISIT_SCHEMA}, sign bigint", part=by_key("userid")),
+        "running": Table(_VISIT_SCHEMA, replaced_by_each_batch=True),
     }
 
     def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS):
         super().__init__(spark, root)
         self._idle_ms = idle_ms
 
-    def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        stretches = self._stretches(clicks).unionByName(batch.before.read("running"))
-        visits = materialize(self._join_up(stretches))
+    def _advance(self, due: DataFrame, late: DataFrame | None, batch: Batch) -> None:
+        parts = self._stretches(due).unionByName(batch.before.read("running"))
+        if late is not None:
+            reopened = self._within_reach(late, batch.before)
+            parts = parts.unionByName(self._stretches(late)).unionByName(reopened)
+        visits = materialize(self._join_up(parts))
         has_ended = F.col("visit_end") + self._idle_ms < batch.mark
-        batch.write("visits", visits.where(has_ended))
+        ended = _signed(visits.where(has_ended), _VISIT, 1)
+        if late is not None:
+            ended = _net(ended.union(_signed(reopened, _VISIT, -1)))
+        batch.write("visits", ended)
         batch.write("running", visits.where(~has_ended))
 
+    def _within_reach(self, late: DataFrame, before: Snapshot) -> DataFrame:
+        """The ended visits that late clicks may extend or join up."""
+        since = late.agg(F.min("epochtime")).first()[0] - self._idle_ms
+        recent = before.look_up("visits", late.select("userid")).where(F.col("visit_end") >= since)
+        return materialize(_net(recent).drop("sign"))
+
     def _stretches(self, clicks: DataFrame) -> DataFrame:
         """Sum up a user's clicks per interval of `idle_ms`, within which no visit can end."""
-        last = "max_by(struct(pageid_target, case_status), struct(epochtime, event_id))"
-        return (
-            clicks.groupBy("userid", floor_time("epochtime", self._idle_ms).alias("interval"))
-            .agg(
-                F.expr("min(epochtime) AS visit_start"),
-                F.expr("max(epochtime) AS visit_end"),
-                F.expr("count(*) AS click_count"),
-                F.expr("count_if(case_status) AS resolutions"),
-                F.expr(f"{last}.pageid_target AS last_page"),
-                F.expr(f"NOT {last}.case_status AS left_unsolved"),
-            )
-            .drop("interval")
+        singles = clicks.selectExpr(
+            "userid",
+            "epochtime AS visit_start",
+            "epochtime AS visit_end",
+            "1 AS click_count",
+            "int(case_status) AS resolutions",
+            "pageid_target AS last_page",
+            "NOT case_status AS left_unsolved",
+            "event_id AS last_offset",
         )
+        return _merge_parts(singles, floor_time("visit_start", self._idle_ms))
 
-    def _join_up(self, stretches: DataFrame) -> DataFrame:
-        """The window sees one row per interval of a user, however busy the user is."""
+    def _join_up(self, parts: DataFrame) -> DataFrame:
+        """The window sees a few rows per interval of a user, however busy the user is."""
         history = Window.partitionBy("userid").orderBy("visit_start")
-        silence = F.col("visit_start") - F.lag("visit_end").over(history)
-        return (
-            stretches.withColumn("starts_visit", silence > self._idle_ms)
-            .withColumn("visit_no", F.count_if("starts_visit").over(history))
-            .groupBy("userid", "visit_no")
-            .agg(
-                F.expr("min(visit_start) AS visit_start"),
-                F.expr("max(visit_end) AS visit_end"),
-                F.expr("sum(click_count) AS click_count"),
-                F.expr("sum(resolutions) AS resolutions"),
-                F.expr("max_by(last_page, visit_end) AS last_page"),
-                F.expr("max_by(left_unsolved, visit_end) AS left_unsolved"),
-            )
-        )
+        busy_until = F.max("visit_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+        marked = parts.withColumn("starts_visit", F.col("visit_start") - busy_until > self._idle_ms)
+        return _merge_parts(marked, F.count_if("starts_visit").over(history))
 
     def result(self) -> DataFrame:
-        return self.table("visits")
+        return _net(self.table("visits")).drop("sign", "last_offset")
+
+
+def _merge_parts(parts: DataFrame, visit: Column) -> DataFrame:
+    """Make one row of a user's parts of visits that agree in `visit`."""
+    merged = (
+        parts.withColumn("visit", visit)
+        .groupBy("userid", "visit")
+        .agg(
+            F.expr("min(visit_start) AS visit_start"),
+            F.expr("sum(click_count) AS click_count"),
+            F.expr("sum(resolutions) AS resolutions"),
+            F.expr("max(struct(visit_end, last_offset, last_page, left_unsolved)) AS last"),
+        )
+    )
+    return merged.select("*", "last.*").select(_VISIT)
 
 
 _PAGE_HOUR = ["hour_start", "pageid"]
@@ -105,70 +143,77 @@ _RECENT_STEPS_SCHEMA = (
 )
 
 
-class TurnaroundAlerts(OrderedClickJob):
+class TurnaroundAlerts(RewindingJob):
     """Counts turnarounds per page and hour, and appends to `alerts` once where there are many.
 
-    An hour is judged when the horizon has passed it. From then on its visits are final and its
-    pivots can only grow, as customers come back, so an alert never has to be taken back.
+    An hour is judged when the horizon has passed it, and again whenever its counts change, as they
+    do when customers come back. An alert is never taken back; `result` has the exact counts.
     """
 
-    tables = OrderedClickJob.tables | {
-        "recent_steps": Table(_RECENT_STEPS_SCHEMA, newest_by("userid")),
-        "page_hours": Table(_PAGE_HOURS_SCHEMA, totals_by(*_PAGE_HOUR)),
-        "alerts": Table(_PAGE_HOURS_SCHEMA),
+    tables = RewindingJob.tables | {
+        "recent_steps": Table(_RECENT_STEPS_SCHEMA, newest_by("userid"), part=by_key("userid")),
+        "page_hours": Table(_PAGE_HOURS_SCHEMA, totals_by(*_PAGE_HOUR), part=by_hour("hour_start")),
+        "unjudged": Table("hour_start bigint, pageid bigint", replaced_by_each_batch=True),
+        "alerts": Table(_PAGE_HOURS_SCHEMA, part=by_hour("hour_start")),
     }
 
     def __init__(self, spark: SparkSession, root: str, min_pivots: int = 3, one_in: int = 5):
         super().__init__(spark, root)
         self._is_alert = f"pivots >= {min_pivots} AND pivots * {one_in} >= visits"
 
-    def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        steps = shaping_clicks(clicks).withColumnRenamed("pageid_target", "pageid")
-        steps = steps.select("userid", *_STEP)
-        judged = materialize(self._judge(steps, batch.before).where("is_pivot OR after IS NULL"))
+    def _take_in(self, clicks: DataFrame, rewound: Rewound | None, batch: Batch) -> None:
+        steps = with_carried = _steps(clicks)
+        if not batch.before.is_empty:
+            users = steps.select("userid").distinct()
+            users = users.join(rewound.users, "userid", "anti") if rewound else users
+            recent = batch.before.look_up("recent_steps", materialize(users))
+            with_carried = steps.union(materialize(recent.selectExpr("userid", "inline(steps)")))
+        judged = materialize(_judge(with_carried).where("is_pivot OR after IS NULL"))
 
         # Two carried steps suffice: the second is yet to be judged, and the first is its witness.
         last_two = F.array_compact(F.array("before", F.struct(*_STEP)))
         batch.write("recent_steps", judged.where("after IS NULL").withColumn("steps", last_two))
 
-        page_hour = [period_start("epochtime", "hour").alias("hour_start"), "pageid"]
-        pivots = judged.where("is_pivot").select(page_hour)
-        visits = steps.where("pageid IS NOT NULL").select(page_hour)
-        counted = pivots.selectExpr("*", "0 AS visits", "1 AS pivots").unionByName(
-            visits.selectExpr("*", "1 AS visits", "0 AS pivots")
-        )
-        batch.write("page_hours", counted)
-        batch.write("alerts", self._new_alerts(batch, pivots))
+        counted = _count(steps, judged, 1)
+        if rewound:
+            undone = _steps(rewound.clicks)
+            counted = counted.union(_count(undone, _judge(undone), -1))
+        changes = materialize(totals_by(*_PAGE_HOUR)(counted))
+        batch.write("page_hours", changes)
+        self._raise_alerts(changes.select(_PAGE_HOUR), batch)
+
+    def _raise_alerts(self, changed: DataFrame, batch: Batch) -> None:
+        unjudged = changed.union(batch.before.read("unjudged"))
+        is_over = F.col("hour_start") + HOUR_MS <= batch.mark
+        batch.write("unjudged", unjudged.where(~is_over).distinct())
+        alerts = batch.after.look_up("page_hours", unjudged.where(is_over)).where(self._is_alert)
+        raised = batch.before.read("alerts", near=unjudged.where(is_over))
+        batch.write("alerts", alerts.join(raised, _PAGE_HOUR, "anti"))
 
-    @staticmethod
-    def _judge(steps: DataFrame, state: Snapshot) -> DataFrame:
-        """The new steps and their users' carried ones, with `before`, `after` and `is_pivot`."""
-        if not state.is_empty:
-            users = steps.select("userid").distinct()
-            recent = state.read("recent_steps", only=with_keys_of(users))
-            steps = steps.unionByName(materialize(recent.selectExpr("userid", "inline(steps)")))
-        paired = ordered_groups(steps, ["userid"], ARRIVAL_ORDER).with_windows(
-            before=previous(F.struct(*_STEP)), after=following(F.struct(*_STEP))
-        )
-        turns = is_pivot("before.pageid", "after.pageid")
-        in_one_piece = F.expr("NOT (before.case_status OR case_status)")
-        return paired.rows.withColumn("is_pivot", turns & in_one_piece)
+    def result(self) -> DataFrame:
+        turned = self.table("page_hours").where("pivots > 0")
+        return turned.selectExpr("*", f"{self._is_alert} AS is_alert")
 
-    def _new_alerts(self, batch: Batch, pivots: DataFrame) -> DataFrame:
-        """Look only at the hours that just ended and at the older ones that gained a pivot."""
 
-        def is_over(state: Snapshot) -> Column:
-            return F.col("hour_start") + HOUR_MS <= state.mark
+def _steps(clicks: DataFrame) -> DataFrame:
+    steps = shaping_clicks(clicks).withColumnRenamed("pageid_target", "pageid")
+    return steps.select("userid", *_STEP)
 
-        gained = pivots.where(is_over(batch.before)).select(_PAGE_HOUR).distinct()
 
-        def changed(saved: DataFrame) -> DataFrame:
-            just_ended = saved.where(is_over(batch.after) & ~is_over(batch.before))
-            return just_ended.unionByName(saved.join(gained, _PAGE_HOUR, "semi"))
+def _judge(steps: DataFrame) -> DataFrame:
+    """Add the steps `before` and `after`, and `is_pivot`."""
+    paired = ordered_groups(steps, ["userid"], ARRIVAL_ORDER).with_windows(
+        before=previous(F.struct(*_STEP)), after=following(F.struct(*_STEP))
+    )
+    turns = is_pivot("before.pageid", "after.pageid")
+    in_one_piece = F.expr("NOT (before.case_status OR case_status)")
+    return paired.rows.withColumn("is_pivot", turns & in_one_piece)
 
-        alerts = batch.after.read("page_hours", only=changed).where(self._is_alert)
-        return alerts.join(batch.before.read("alerts"), _PAGE_HOUR, "anti")
 
-    def result(self) -> DataFrame:
-        turned = self.table("page_hours").where("pivots > 0")
-        return turned.selectExpr("*", f"{self._is_alert} AS is_alert")
+def _count(steps: DataFrame, judged: DataFrame, sign: int) -> DataFrame:
+    page_hour = [period_start("epochtime", "hour").alias("hour_start"), "pageid"]
+    visits = steps.where("pageid IS NOT NULL").select(page_hour)
+    pivots = judged.where("is_pivot").select(page_hour)
+    return visits.selectExpr("*", f"{sign} AS visits", "0 AS pivots").union(
+        pivots.selectExpr("*", "0 AS visits", f"{sign} AS pivots")
+    )

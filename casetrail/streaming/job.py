@@ -5,17 +5,20 @@ per-key state would hand all clicks of a shared account to one task; batch opera
 """
 
 import logging
+import time
 from abc import ABC, abstractmethod
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casetrail.functions.clock import HOUR_MS, LATEST_MS, MINUTE_MS
+from casetrail.functions.clock import HOUR_MS, LATEST_MS, MINUTE_MS, SECOND_MS
+from casetrail.operators.clicks import ARRIVAL_ORDER
+from casetrail.skew.joins import SpreadRows
 from casetrail.sources.messages import DECODED_SCHEMA, decode_clicks
-from casetrail.sources.scratch import scratch_scope
-from casetrail.sources.state import Batch, SavedState, Snapshot, Table
+from casetrail.sources.scratch import ScratchTable, materialize, scratch_scope
+from casetrail.sources.state import Batch, SavedState, Snapshot, Table, by_key
 
 _log = logging.getLogger(__name__)
 
@@ -24,8 +27,9 @@ TRIGGER_INTERVAL = "5 seconds"
 # A click's own time is trusted if it lies this close to its arrival.
 CLOCK_TOLERANCE_MS = HOUR_MS
 
-# The partitions of a topic may be read this far out of step with each other.
-READ_SLACK_MS = 10 * MINUTE_MS
+# A running job waits this much longer for partitions that are read out of step. It only makes
+# corrections rarer: a click that comes later still counts.
+_PATIENCE_MS = 10 * MINUTE_MS
 
 
 def start_query(writer: DataStreamWriter, drain: bool = False) -> StreamingQuery:
@@ -89,52 +93,121 @@ class MessageJob(ABC):
 class OrderedClickJob(MessageJob):
     """A job that needs each user's clicks in the order of their own time.
 
-    Clicks wait until no trusted click can precede them any more. That time is the *horizon*, and
-    it is each batch's mark. A click that is not trusted, or that still turns up behind the horizon,
-    goes to the table `set_aside` with its reason; none is dropped.
+    Clicks wait until no trusted click is expected to precede them any more. That time is the
+    *horizon*, and it is each batch's mark. Only trusted clicks move it, and a drain moves it only
+    after its last message. A click that still turns up behind it corrects what was derived without
+    it, so no result depends on the order of reading. Untrusted clicks go to the table `set_aside`.
     """
 
     tables: ClassVar[dict[str, Table]] = {
         "waiting": Table(DECODED_SCHEMA),
-        "set_aside": Table(f"{DECODED_SCHEMA}, reason string"),
+        "set_aside": Table(DECODED_SCHEMA),
     }
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._is_draining = False
+
     def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
         if self._state.latest().mark == LATEST_MS:
             raise RuntimeError("The job was closed, so it takes no more messages.")
+        self._is_draining = drain
         return super().start(messages, drain)
 
+    def drain(self, messages: DataFrame) -> Self:
+        before = super().drain(messages)._state.latest()
+        if before.batch_no % 2 == 0:
+            newest = before.read("waiting").agg(F.max(F.unix_millis("received_at"))).first()[0]
+            self._release(before, _horizon(before, newest))
+        return self
+
+    def finish(self, messages: DataFrame) -> Self:
+        """Work off the messages of a stream that has ended, and close the job."""
+        return super().drain(messages).close()
+
     def close(self) -> Self:
         """Declare the stopped stream ended for good, which releases all clicks that still wait."""
-        before = self._state.latest()
-        if before.mark < LATEST_MS:
-            with self._state.batch(before, before.batch_no + 1, mark=LATEST_MS) as batch:
-                self._release(before.read("waiting"), batch)
+        self._release(self._state.latest(), LATEST_MS)
         return self
 
+    def take_batch(self, messages: DataFrame, batch_no: int) -> None:
+        # The odd numbers are left for the releases that follow a drain.
+        super().take_batch(messages, 2 * batch_no)
+
     def _process(self, messages: DataFrame, before: Snapshot, batch_no: int) -> None:
-        reason = F.when(~has_trusted_time(), "untrusted_time").when(
-            F.col("epochtime") < before.mark, "behind_horizon"
+        is_late = has_trusted_time() & (F.col("epochtime") < before.mark)
+        clicks = ScratchTable(
+            decode_clicks(messages),
+            newest=F.max(F.when(has_trusted_time(), F.unix_millis("received_at"))),
+            late=F.count_if(is_late),
         )
-        clicks = decode_clicks(messages).withColumn("reason", reason).persist()
-        try:
-            newest = clicks.agg(F.max(F.unix_millis("received_at"))).first()[0]
-            reached = before.mark if newest is None else newest - CLOCK_TOLERANCE_MS - READ_SLACK_MS
-            with self._state.batch(before, batch_no, mark=max(reached, before.mark)) as batch:
-                batch.write("set_aside", clicks.where("reason IS NOT NULL"))
-                batch.write(
-                    "waiting",
-                    clicks.where("reason IS NULL"),
-                    still_needed=F.col("epochtime") >= before.mark,
-                )
-                self._release(batch.after.read("waiting"), batch)
-        finally:
-            clicks.unpersist()
-
-    def _release(self, waiting: DataFrame, batch: Batch) -> None:
-        time = F.col("epochtime")
-        self._advance(waiting.where((time >= batch.before.mark) & (time < batch.mark)), batch)
+        mark = before.mark if self._is_draining else _horizon(before, clicks.measured["newest"])
+        with self._state.batch(before, batch_no, mark) as batch:
+            batch.write("set_aside", clicks.rows.where(~has_trusted_time()))
+            batch.write(
+                "waiting",
+                clicks.rows.where(has_trusted_time() & ~is_late),
+                still_needed=F.col("epochtime") >= before.mark,
+            )
+            late = clicks.rows.where(is_late) if clicks.measured["late"] else None
+            if late is not None or mark > before.mark:
+                self._advance(_due(batch.after, batch), late, batch)
+
+    def _release(self, before: Snapshot, mark: int) -> None:
+        if mark > before.mark:
+            with self._state.batch(before, before.batch_no + 1, mark) as batch:
+                self._advance(_due(before, batch), None, batch)
 
     @abstractmethod
-    def _advance(self, clicks: DataFrame, batch: Batch) -> None:
-        """Take in all the clicks between the previous horizon and this batch's."""
+    def _advance(self, due: DataFrame, late: DataFrame | None, batch: Batch) -> None:
+        """Take in the clicks up to the new horizon, and any that lie behind the previous one."""
+
+
+def _horizon(before: Snapshot, newest_arrival: int | None) -> int:
+    if newest_arrival is None:
+        return before.mark
+    reached = min(newest_arrival, int(time.time() * SECOND_MS))
+    return max(before.mark, reached - CLOCK_TOLERANCE_MS - _PATIENCE_MS)
+
+
+def _due(state: Snapshot, batch: Batch) -> DataFrame:
+    click_time = F.col("epochtime")
+    return state.read("waiting").where((click_time >= batch.before.mark) & (click_time < batch.mark))
+
+
+class RewindingJob(OrderedClickJob):
+    """An ordered job whose results never reach across a resolving click.
+
+    A late click rewinds its user to the resolution before it: what the clicks since then gave is
+    taken back, and they are taken in again with it. Only then is the table `history` read.
+    """
+
+    tables = OrderedClickJob.tables | {"history": Table(DECODED_SCHEMA, part=by_key("userid"))}
+
+    def _advance(self, due: DataFrame, late: DataFrame | None, batch: Batch) -> None:
+        if late is None:
+            self._take_in(due, None, batch)
+        else:
+            rewound, due = _rewind(late, batch.before), due.unionByName(late)
+            self._take_in(due.unionByName(rewound.clicks), rewound, batch)
+        if batch.mark < LATEST_MS:
+            batch.write("history", due)
+
+    @abstractmethod
+    def _take_in(self, clicks: DataFrame, rewound: "Rewound | None", batch: Batch) -> None:
+        """Go on from the carried state, except for the rewound users, who start afresh."""
+
+
+class Rewound(NamedTuple):
+    users: DataFrame
+    clicks: DataFrame
+
+
+def _rewind(late: DataFrame, before: Snapshot) -> Rewound:
+    place = F.struct(*ARRIVAL_ORDER)
+    users = materialize(late.groupBy("userid").agg(F.min(place).alias("first_late")))
+    history = SpreadRows(before.read("history", near=users), "userid")
+    is_cut = F.col("case_status") & (place < F.col("first_late"))
+    cuts = history.join(users).groupBy("userid").agg(F.max(F.when(is_cut, place)).alias("cut"))
+    since = history.join(materialize(cuts)).where(F.col("cut").isNull() | (place > F.col("cut")))
+    return Rewound(users.select("userid"), materialize(since.drop("cut")))

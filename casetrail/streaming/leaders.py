@@ -9,7 +9,7 @@ from casetrail.operators.paths import solved_paths
 from casetrail.skew.joins import SpreadRows
 from casetrail.sources.messages import decode_clicks
 from casetrail.sources.scratch import materialize
-from casetrail.sources.state import Batch, Selection, Snapshot, Table, totals_by, with_keys_of
+from casetrail.sources.state import Batch, Snapshot, Table, by_hour, by_key, totals_by
 from casetrail.streaming.job import MessageJob
 
 _USER_MINUTE = ["userid", "minute_start"]
@@ -18,20 +18,25 @@ _USER_MINUTE = ["userid", "minute_start"]
 class LiveRanking(MessageJob):
     """Publishes the most frequent resolved paths after every batch.
 
-    A click may be any amount late, so all clicks are kept. A batch cuts only the stretches of
-    history around its own clicks, once without them and once with them, and adds the difference to
-    the counts. What is cut wrongly at the edges of a stretch is the same both times and cancels.
+    A click may be any amount late, so all clicks are kept, hour by hour. A batch reads only the
+    stretches of history around its own clicks, cuts them once without and once with those, and adds
+    the difference to the counts. What is cut wrongly at a stretch's edges is the same both times.
     """
 
     tables = {
         "clicks": Table(
             "userid bigint, minute_start bigint, epochtime bigint, event_id bigint, "
-            "pageid_target bigint, case_status boolean"
+            "pageid_target bigint, case_status boolean",
+            part=by_hour("minute_start"),
         ),
         "minutes": Table(
-            "userid bigint, minute_start bigint, resolutions bigint", totals_by(*_USER_MINUTE)
+            "userid bigint, minute_start bigint, resolutions bigint",
+            totals_by(*_USER_MINUTE),
+            part=by_key("userid"),
+        ),
+        "counts": Table(
+            "path array<bigint>, path_count bigint", totals_by("path"), part=by_key("path")
         ),
-        "counts": Table("path array<bigint>, path_count bigint", totals_by("path")),
         "ranking": Table(
             "rank_no int, path array<bigint>, path_count bigint", replaced_by_each_batch=True
         ),
@@ -51,7 +56,7 @@ class LiveRanking(MessageJob):
         signed = new.withColumn("sign", F.lit(1))
         if not before.is_empty:
             around = self._minutes_around(new, before)
-            old = SpreadRows(before.read("clicks"), *_USER_MINUTE).join(around, "semi")
+            old = SpreadRows(before.read("clicks", near=around), *_USER_MINUTE).join(around, "semi")
             signed = signed.unionByName(old.withColumn("sign", F.explode(F.lit([-1, 1]))))
         net = solved_paths(signed, ["sign"]).groupBy("path").agg(F.sum("sign").alias("path_count"))
         changes = materialize(net.where("path_count <> 0"))
@@ -69,34 +74,40 @@ class LiveRanking(MessageJob):
         is worse than the old one.
         """
 
-        def ranked(only: Selection | None = None) -> DataFrame:
-            return rank_paths(batch.after.read("counts", only).where("path_count > 0"), self._limit)
+        def ranked(counts: DataFrame) -> DataFrame:
+            return rank_paths(counts.where("path_count > 0"), self._limit)
 
         def last_place(ranking: DataFrame) -> tuple[int, list[int]]:
             last = ranking.where(F.col("rank_no") == self._limit).first()
             return (-last.path_count, last.path) if last else (0, [])
 
         if batch.before.is_empty:
-            return ranked()
+            return ranked(changes)
         leaders = batch.before.read("ranking")
         contenders = leaders.select("path").union(changes.select("path"))
-        proposed = materialize(ranked(with_keys_of(contenders)))
-        return proposed if last_place(proposed) <= last_place(leaders) else ranked()
+        proposed = materialize(ranked(batch.after.look_up("counts", contenders)))
+        is_enough = last_place(proposed) <= last_place(leaders)
+        return proposed if is_enough else ranked(batch.after.read("counts"))
 
     @staticmethod
     def _minutes_around(new: DataFrame, before: Snapshot) -> DataFrame:
-        """Per user, the minutes between the old resolutions on either side of each new click."""
-        users = new.select("userid").distinct()
-        known = before.read("minutes", only=with_keys_of(users))
+        """Per user, the minutes between the old resolutions on either side of each new click.
+
+        A click that no resolution follows changes no solved path, so it needs no minutes.
+        """
+        known = before.look_up("minutes", new.select("userid"))
         minutes = (
-            known.unionByName(new.select(_USER_MINUTE), allowMissingColumns=True)
+            known.unionByName(new.select(*_USER_MINUTE, "case_status"), allowMissingColumns=True)
             .groupBy(*_USER_MINUTE)
             .agg(
                 F.expr("bool_or(resolutions IS NULL) AS is_new"),
                 F.expr("bool_or(resolutions > 0) AS is_barrier"),
+                F.expr("bool_or(resolutions > 0 OR case_status) AS resolves"),
             )
         )
         # The windows see one row per minute of a user, however busy the user is.
+        last_resolution = "max(if(resolves, minute_start, NULL)) OVER (PARTITION BY userid)"
+        minutes = minutes.selectExpr("*", f"{last_resolution} AS last").where("minute_start <= last")
         signal = F.expr("CASE WHEN is_new THEN true WHEN is_barrier THEN false END")
         in_reach = F.col("is_new")
         for direction in (F.asc, F.desc):

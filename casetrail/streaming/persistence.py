@@ -1,19 +1,15 @@
 """From the topic into files: every message as it came, or each click exactly once."""
 
-from collections.abc import Iterator
-from typing import Self
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from casetrail.sources.messages import DECODED_SCHEMA, decode_clicks, extract_fields
+from casetrail.sources.scratch import materialize
+from casetrail.sources.state import Snapshot, Table, by_hour
 from casetrail.sources.store import ClickStore, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.sources.topic import Topic
-from casetrail.streaming.job import CLOCK_TOLERANCE_MS, READ_SLACK_MS, has_trusted_time, start_query
+from casetrail.streaming.job import MessageJob, has_trusted_time, start_query
 
 
 def persist_messages(
@@ -28,61 +24,30 @@ def persist_messages(
     return start_query(store.stream_writer(with_folders(fields), checkpoint), drain)
 
 
-class DistinctClicks:
-    """Passes each click on once, however often and in whatever spelling it was sent.
+class DistinctClicks(MessageJob):
+    """Appends each click once to `passed_on`, however often and in whatever spelling it was sent.
 
-    Two trusted copies of a click arrive at most two tolerances apart, so a watermark on the arrival
-    time lets Spark forget older clicks. Untrusted clicks go to a partition of their own.
+    Copies have the same time, so a batch is compared only with the saved clicks of its own hours,
+    and messages may be read in any order. Untrusted clicks go to the table `set_aside`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
-
-    def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
-        # An untrusted click is told from its copies by its offset, so that all of them are kept.
-        judged = decode_clicks(messages).withColumns(
-            {
-                "outcome": F.when(has_trusted_time(), "passed_on").otherwise("set_aside"),
-                "copy_no": F.when(~has_trusted_time(), F.col("event_id")),
-            }
-        )
-        key = [*CLICK_FIELDS, "copy_no"]
-        distinct = (
-            _without_nearby_copies(judged, key)
-            .withWatermark("received_at", f"{2 * CLOCK_TOLERANCE_MS + READ_SLACK_MS} milliseconds")
-            .dropDuplicatesWithinWatermark(key)
-            .drop("copy_no")
-        )
-        writer = distinct.writeStream.format("parquet").options(
-            path=f"{self._root}/clicks", checkpointLocation=f"{self._root}/checkpoint"
-        )
-        return start_query(writer.partitionBy("outcome"), drain)
-
-    def drain(self, messages: DataFrame) -> Self:
-        self.start(messages, drain=True).awaitTermination()
-        return self
+    tables = {
+        "passed_on": Table(
+            "epochtime bigint, userid bigint, pageid_origin bigint, pageid_target bigint, "
+            "case_status boolean",
+            part=by_hour("epochtime"),
+        ),
+        "set_aside": Table(DECODED_SCHEMA),
+    }
+
+    def _process(self, messages: DataFrame, before: Snapshot, batch_no: int) -> None:
+        clicks = materialize(decode_clicks(messages))
+        trusted = clicks.where(has_trusted_time()).select(*CLICK_FIELDS)
+        new, seen = trusted.distinct(), before.read("passed_on", near=trusted)
+        is_copy = [new[field].eqNullSafe(seen[field]) for field in CLICK_FIELDS]
+        with self._state.batch(before, batch_no) as batch:
+            batch.write("passed_on", new.join(seen, is_copy, "anti"))
+            batch.write("set_aside", clicks.where(~has_trusted_time()))
 
     def result(self) -> DataFrame:
-        return self.table("passed_on").select(*CLICK_FIELDS)
-
-    def table(self, outcome: str) -> DataFrame:
-        """The clicks that were `passed_on`, or those that were `set_aside`."""
-        reader = self._spark.read.schema(f"{DECODED_SCHEMA}, outcome string")
-        clicks = reader.parquet(f"{self._root}/clicks")
-        return clicks.where(F.col("outcome") == outcome).drop("outcome")
-
-
-def _without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep each key's first row in every Arrow batch.
-
-    A stream's de-duplication combines nothing before its shuffle. Without this, a sender caught in
-    a loop would pour all its copies into one task.
-    """
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_rows, rows.schema)
+        return self.table("passed_on")

@@ -3,21 +3,26 @@
 import itertools
 import os
 import time
+import zlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from casetrail.functions.clock import HOUR_MS, MINUTE_MS
+from casetrail.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from casetrail.jobs.end_to_end import daily_flows
+from casetrail.jobs.incremental import HourlyPathCounts
+from casetrail.operators.frequency import as_text
 from casetrail.plans.catalog import sql_definitions
 from casetrail.plans.inputs import site_versions
+from casetrail.sources.messages import decode_clicks
 from casetrail.sources.store import FORMAT_OPTIONS, ClickStore, as_table
 from casetrail.sources.tables import MESSAGE_SCHEMA
 from casetrail.sources.topic import FolderTopic
 from casetrail.streaming.counters import InputRate, MissingPages, PageWindows
 from casetrail.streaming.histories import LivePaths, LiveVisits, TurnaroundAlerts
-from casetrail.streaming.job import OrderedClickJob
+from casetrail.streaming.job import OrderedClickJob, has_trusted_time
 from casetrail.streaming.leaders import LiveRanking
 from casetrail.streaming.persistence import DistinctClicks, persist_messages
 from tests.awkward_tables import MIDNIGHT_MS, awkward_tables, instant, write_rows
@@ -32,7 +37,10 @@ TABLE_JOBS = {
     "stream_paths": LivePaths,
     "stream_visits": LiveVisits,
     "stream_turnaround_alerts": TurnaroundAlerts,
+    "stream_dedup_clicks": DistinctClicks,
+    "late_click_rerank": HourlyPathCounts,
 }
+TRUSTING_JOBS = ["stream_paths", "stream_visits", "stream_turnaround_alerts", "stream_dedup_clicks"]
 
 
 class Sender:
@@ -93,30 +101,86 @@ def test_stops_and_replays_change_no_result(spark, sender, thirds, awkward_dir,
     drain()
     forget_last_commit(tmp_path / "checkpoint")
     sender.send(thirds[2])
-    job = drain()
-    if isinstance(job, OrderedClickJob):
-        job.close()
-    assert_matches_sql(job.result(), awkward_dir, DEFINITIONS[name])
+    assert_matches_sql(final_result(drain()), awkward_dir, DEFINITIONS[name])
 
 
-def test_each_click_is_passed_on_once_across_a_replay(spark, sender, thirds, awkward_dir, tmp_path):
-    sender.send(thirds[0])
-    DistinctClicks(spark, str(tmp_path)).drain(sender.topic.stream(spark))
-    forget_last_commit(tmp_path / "checkpoint")
-    sender.send(thirds[1])
-    sender.send(thirds[2])
-    job = DistinctClicks(spark, str(tmp_path)).drain(sender.topic.stream(spark))
-    assert_matches_sql(job.result(), awkward_dir, DEFINITIONS["stream_dedup_clicks"])
-    assert job.table("set_aside").count() > 0
+def final_result(job):
+    result = (job.close() if isinstance(job, OrderedClickJob) else job).result()
+    return as_text(result) if isinstance(job, HourlyPathCounts) else result
+
+
+@pytest.mark.parametrize("name", TRUSTING_JOBS)
+@pytest.mark.parametrize("is_live", [False, True])
+def test_partitions_read_one_after_another_lose_no_click(
+    spark, sender, thirds, awkward_dir, tmp_path, name, is_live
+):
+    """Each part spans the whole time, so a live job meets nearly all clicks behind its horizon."""
+    messages = [message for third in thirds for message in third]
+    for part in range(4):
+        sender.send([m for m in messages if zlib.crc32(str(m[2]).encode()) % 4 == part])
+    job = TABLE_JOBS[name](spark, str(tmp_path))
+    if is_live:
+        for part in range(4):
+            job.take_batch(FolderTopic(f"{sender.topic.path}/{part}.parquet").read(spark), part)
+    else:
+        job.drain(sender.topic.stream(spark))
+    assert_matches_sql(final_result(job), awkward_dir, DEFINITIONS[name])
+    untrusted = decode_clicks(sender.topic.read(spark)).where(~has_trusted_time())
+    assert rows_of(job.table("set_aside")) == rows_of(untrusted) != []
+    if name == "stream_paths":
+        assert job.table("paths").where("sign < 0").isEmpty() != is_live
+
+
+def test_a_message_from_the_future_does_not_move_the_horizon(spark, sender, tmp_path):
+    job = LivePaths(spark, str(tmp_path))
+    sender.send_clicks(10, (10, 1, 9, True))
+    sender.send_clicks(2 * DAY_MS // MINUTE_MS, (11, 2, 7, False))
+    assert job.drain(sender.topic.stream(spark)).result().isEmpty()
+    sender.send_clicks(12, (5, 1, 4, False))
+    job.finish(sender.topic.stream(spark))
+    assert rows_of(job.table("paths").select("path", "sign")) == [([4, 9], 1)]
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, sender, tmp_path):
+def test_a_flood_of_copies_is_passed_on_once(spark, sender, tmp_path):
     sender.send_clicks(0, *[(0, 1, 4, True)] * 5000, *[(-200, 1, 4, True)] * 3)
-    job = DistinctClicks(spark, str(tmp_path))
-    query = job.start(sender.topic.stream(spark), drain=True)
-    query.awaitTermination()
+    job = DistinctClicks(spark, str(tmp_path)).drain(sender.topic.stream(spark))
     assert (job.result().count(), job.table("set_aside").count()) == (1, 3)
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
+@pytest.mark.parametrize(
+    ("job_type", "tables"),
+    [
+        (LiveRanking, ["clicks", "minutes"]),
+        (LivePaths, ["tails", "history"]),
+        (TurnaroundAlerts, ["recent_steps", "page_hours", "history"]),
+        (DistinctClicks, ["passed_on"]),
+        (HourlyPathCounts, ["clicks"]),
+    ],
+)
+def test_a_small_batch_leaves_untouched_state_unread(spark, sender, tmp_path, job_type, tables):
+    """User n clicks in hour n. The saved files about all but user 9 are ruined on purpose."""
+    earlier, later = [*((n, n, False) for n in range(10)), (12, 9, False)], [(13, 9, True), (16, 9, True)]
+    for clicks in (earlier, later):
+        timed = [(MIDNIGHT_MS + hour * HOUR_MS, user, 0, user, flag) for hour, user, flag in clicks]
+        sender.send([(click[0], None, message_text(*click), instant(click[0])) for click in timed])
+    first, second = (FolderTopic(f"{sender.topic.path}/{n}.parquet").read(spark) for n in (0, 1))
+    job = job_type(spark, str(tmp_path))
+    job.take_batch(first, 0)
+
+    ruined = {}
+    for file in (f for table in tables for f in tmp_path.glob(f"tables/*/{table}/*/*.parquet")):
+        saved = pq.ParquetFile(file).read().to_pydict()
+        if 9 not in saved.get("userid", saved.get("pageid")):
+            ruined[file] = file.read_bytes()
+            file.write_text("not Parquet")
+    assert len(ruined) >= 4 * len(tables)
+    job.take_batch(second, 1)
+    for file, content in ruined.items():
+        file.write_bytes(content)
+
+    at_once = job_type(spark, str(tmp_path / "at_once"))
+    at_once.take_batch(first.union(second), 0)
+    assert rows_of(final_result(job)) == rows_of(final_result(at_once))
 
 
 def test_a_busy_hour_is_written_by_several_tasks(spark, sender, configure, tmp_path):
@@ -169,10 +233,21 @@ def test_a_path_is_emitted_once_no_earlier_click_can_come(spark, sender, tmp_pat
 
     sender.send_clicks(60, (5, 1, 5, False))
     sender.send_clicks(200, (200, 2, 1, False))
-    sender.send_clicks(20, (6, 1, 8, False))
     assert rows_of(job.drain(sender.topic.stream(spark)).result().select("path")) == [([4, 5, 9],)]
-    set_aside = job.table("set_aside").select("pageid_target", "reason")
-    assert rows_of(set_aside) == [(7, "untrusted_time"), (8, "behind_horizon")]
+
+    sender.send_clicks(20, (6, 1, 8, False))
+    signed = job.drain(sender.topic.stream(spark)).table("paths").select("path", "sign")
+    assert rows_of(signed) == [([4, 5, 8, 9], 1), ([4, 5, 9], -1), ([4, 5, 9], 1)]
+    assert rows_of(job.table("set_aside").select("pageid_target")) == [(7,)]
+
+
+def test_a_late_click_replaces_the_counts_of_its_hour_only(spark, sender, tmp_path):
+    sender.send_clicks(3, (0, 1, 4, False), (2, 1, 9, True))
+    sender.send_clicks(60, (60, 1, 7, True), (1, 1, 5, False))
+    for _ in range(2):
+        table = HourlyPathCounts(spark, str(tmp_path)).drain(sender.topic.stream(spark))
+    assert rows_of(table.counts()) == [(MIDNIGHT_MS, [4, 5, 9], 1), (MIDNIGHT_MS + HOUR_MS, [7], 1)]
+    assert rows_of(table.result()) == [(MIDNIGHT_MS, [4, 5, 9], 0, 1), (MIDNIGHT_MS, [4, 9], 1, 0)]
 
 
 def test_a_late_click_takes_back_the_path_that_it_changes(spark, sender, tmp_path):
