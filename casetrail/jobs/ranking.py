@@ -1,5 +1,7 @@
 """Ranking time slices of the master dataset, and saving each ranking as a run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,22 +56,25 @@ def backfill(
     grain: str = "day",
     limit: int = RANKING_SIZE,
     runs_per_pass: int | None = None,
+    only: Sequence[str] | None = None,
 ) -> RunFolder:
-    """Give every folder of a grain its run under `<output>/results`, many in one pass.
+    """Give every folder of a grain, or `only` some, its run under `<output>/results`.
 
-    After each pass, `<output>/receipts` notes how large the ranked folders were. A folder whose run
-    exists and whose size has a receipt is not read again. So after a stop, or after late clicks,
-    calling this again does just what is left to do.
+    Many folders are ranked in one pass, after which `<output>/receipts` notes how large they were.
+    A folder whose run exists and whose size has a receipt is not read again. So after a stop, or
+    after late clicks, calling this again does just what is left to do.
     """
     runs, receipts = open_runs(store.spark, output), f"{output}/receipts"
     # Sizes are taken before the clicks are read, so a file that comes meanwhile is never missed.
     # There is one row for each period of the calendar.
     wanted = store.folder_sizes(grain).withColumn("limit", F.lit(limit))
+    wanted = wanted if only is None else wanted.where(F.col("folder").isin(list(only)))
     due = _without_receipt(wanted, runs, receipts).toArrow().sort_by("folder")
     stored, step = store.read(), runs_per_pass or RUNS_PER_PASS[grain]
     for folders in (due.slice(start, step) for start in range(0, len(due), step)):
-        chosen = stored.where(folder_name(grain).isin(folders["folder"].to_pylist()))
-        runs.save_all(_rank_each_folder(chosen, grain, limit), folder_levels(grain))
+        run_ids = folders["folder"].to_pylist()
+        chosen = stored.where(folder_name(grain).isin(run_ids))
+        runs.save_all(_rank_each_folder(chosen, grain, limit), folder_levels(grain), set(run_ids))
         store.spark.createDataFrame(folders).coalesce(1).write.mode("append").parquet(receipts)
     return runs
 
@@ -84,5 +89,5 @@ def _without_receipt(folders: DataFrame, runs: RunFolder, receipts: str) -> Data
     if not files.exists(runs.spark, receipts):
         return folders
     noted = runs.spark.read.schema(folders.schema).parquet(receipts)
-    still_there = noted.join(runs.summary(), F.expr("folder = run_id"), "semi")
+    still_there = noted.where(F.col("folder").isin(runs.run_ids()))
     return folders.join(still_there, folders.columns, "anti")

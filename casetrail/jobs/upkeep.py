@@ -1,15 +1,24 @@
-"""Keeping the master dataset usable: a typed copy of it, and compaction."""
+"""Keeping the master dataset usable: a typed copy of it, compaction and erasure."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrail.functions.text import parse_integer
 from casetrail.operators.clicks import placeable, rejected_clicks, type_clicks
-from casetrail.sources.ledger import Editions, publish_table
-from casetrail.sources.store import ClickStore, with_folders
+from casetrail.skew.joins import SpreadRows
+from casetrail.sources import files
+from casetrail.sources.ledger import publish_table
+from casetrail.sources.rewrites import folder_of, name_below
+from casetrail.sources.scratch import materialize, scratch_scope
+from casetrail.sources.store import FOLDER_COLUMNS, ClickStore, folder_name, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 
 COPIES_COLUMN = "copies bigint"
 
+_TIMELESS_FOLDER = "/".join(f"{level}=__HIVE_DEFAULT_PARTITION__" for level in FOLDER_COLUMNS)
+
 
 def validate(stored: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the placeable clicks, typed, to `<output>/typed` and the rest to `<output>/quarantine`.
@@ -23,20 +32,80 @@ def validate(stored: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 def compact(store: ClickStore, target: str) -> ClickStore:
-    """Rewrite a store in few files per hour, merging repeated clicks and refiling misplaced ones.
+    """Keep `target` a store of few files per hour, without repeated or misfiled clicks.
 
-    The result becomes the current edition under `target` only when it is complete, and the source
-    is left as it is, so a stop loses nothing. Each row counts its original `copies`. These add up
-    when a compacted store is compacted again, which therefore changes no row.
+    Only the source files that no earlier compaction has taken in are read, and only the hours that
+    their clicks belong to are rewritten, all at once. If there are none, nothing is written. Each
+    row counts its original `copies`. A Parquet store may be its own target.
     """
-    if target.rstrip("/") == store.root:
-        raise ValueError("Editions cannot share a folder with the hourly folders of their source.")
+    compacted = ClickStore(store.spark, target)
+    in_place = files.is_same(store.spark, store.root, target)
+    if in_place and store.file_format != compacted.file_format:
+        raise ValueError("Only a Parquet store can be compacted in place.")
+    files.make_folder(store.spark, target)
+    compacted.rewrites.resume()
+    earlier = [manifest for manifest in compacted.rewrites.manifests() if "taken_in" in manifest]
+    sources, replaced = set(store.rewrites.current_files()), set()
+    if in_place:
+        fresh = replaced = sources.difference(*(manifest["added"] for manifest in earlier))
+        notes = {"taken_in": [], "let_go": []}
+    else:
+        taken_in = set().union(*(manifest["taken_in"] for manifest in earlier))
+        taken_in = taken_in.difference(*(manifest["let_go"] for manifest in earlier))
+        fresh = sources - taken_in
+        notes = {"taken_in": sorted(fresh), "let_go": sorted(taken_in & store.rewrites.replaced())}
+        if notes["let_go"]:
+            # Rewritten source files bring clicks again that were counted, so counting starts over.
+            fresh, replaced = sources, set(compacted.rewrites.current_files())
+    if not fresh and not replaced:
+        return compacted
+
+    new = store.read_files(fresh, COPIES_COLUMN)
+    # There is at most one row for each hour of the calendar.
+    hours = with_folders(new).select(folder_name()).distinct().collect()
+    touched = {folder or _TIMELESS_FOLDER for (folder,) in hours}
+    kept = set(compacted.rewrites.current_files()) - replaced
+    reopened = {name for name in kept if folder_of(name) in touched}
     merged = (
-        store.read(extra_columns=COPIES_COLUMN)
+        new.unionByName(compacted.read_files(reopened, COPIES_COLUMN))
         .groupBy(*CLICK_FIELDS)
         .agg(F.expr("sum(coalesce(copies, 1)) AS copies"))
     )
-    Editions(store.spark, target).publish(
-        lambda folder: ClickStore(store.spark, folder).append(with_folders(merged))
-    )
-    return ClickStore(store.spark, target)
+    compacted.replace_files(replaced | reopened, with_folders(merged), **notes)
+    return compacted
+
+
+def forget_customers(
+    store: ClickStore, requests: DataFrame, dispose: Callable[[str], None]
+) -> set[str]:
+    """Erase the clicks of every `userid` in `requests`, and tell which files were written anew.
+
+    Only the folders that hold such a click are rewritten, all at once, and all other rows stay in
+    their folder as they are. The old files still hold the erased clicks, and a job deletes nothing
+    that it did not make: `dispose` is called with the URI of each, and must see to that. After a
+    stop, calling this again finishes the rewrite and names the files that are still there.
+    """
+    store.rewrites.resume()
+    before = set(store.rewrites.current_files())
+    with scratch_scope():
+        users = materialize(requests.selectExpr("userid AS user").dropna().distinct())
+        user = parse_integer("userid").alias("user")
+        seen = store.read().select(name_below(store.spark, store.root).alias("file"), user)
+        # There is at most one row for each file, and Spark holds the list of those anyway.
+        holding = SpreadRows(seen, "user").join(users, "semi").select("file").distinct().collect()
+        folders = {folder_of(row.file) for row in holding}
+        if replaced := {name for name in before if folder_of(name) in folders}:
+            rows = store.read_files(replaced, _extra_columns(store, replaced)).select("*", user)
+            store.replace_files(replaced, SpreadRows(rows, "user").join(users, "anti").drop("user"))
+    for uri in store.rewrites.superseded():
+        dispose(uri)
+    return set(store.rewrites.current_files()) - before
+
+
+def _extra_columns(store: ClickStore, names: set[str]) -> str:
+    """What some files hold beside the five fields, such as `copies`. CSV names no columns."""
+    if store.file_format == "csv":
+        return ""
+    uris = [store.rewrites.uri(name) for name in names]
+    rows = store.spark.read.load(uris, store.file_format, mergeSchema=True)
+    return rows.drop(*CLICK_FIELDS).schema.toDDL()

@@ -10,8 +10,7 @@ from casetrail.operators.clicks import even_bounds
 from casetrail.operators.flows import flow_rows
 from casetrail.operators.frequency import as_text, compare_rankings
 from casetrail.plans import inputs
-from casetrail.sources.messages import decode_clicks
-from casetrail.sources.scratch import materialize, scratch_folder
+from casetrail.sources.scratch import scratch_folder
 
 RANKED_DAY = "year=2018/month=02/day=13"
 DAY_BEFORE = "year=2018/month=02/day=12"
@@ -52,8 +51,9 @@ def daily_rank_backfill(spark: SparkSession, data_dir: str, output: str | None =
 def compare_runs(
     spark: SparkSession, data_dir: str, days: tuple[str, str] = (DAY_BEFORE, RANKED_DAY)
 ) -> DataFrame:
-    """Save the daily runs, and tell from two of them which paths entered, rose, fell or left."""
-    saved = daily_rank_backfill(spark, data_dir)
+    """Save two daily runs, and tell from them which paths entered, rose, fell or left."""
+    store = inputs.laid_out_store(spark, data_dir)
+    saved = backfill(store, scratch_folder(spark, "runs"), "day", only=days).read_all()
     earlier, later = (saved.where(saved["run_id"] == day) for day in days)
     return compare_rankings(earlier, later)
 
@@ -78,6 +78,5 @@ def incremental_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_click_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo the hourly path counts that late clicks have outdated, and report what changed."""
-    clicks = materialize(decode_clicks(inputs.message_topic(data_dir).read(spark)))
     table = HourlyPathCounts(spark, scratch_folder(spark, "counts"))
-    return as_text(table.save_on_time(clicks).rerank(clicks).changes())
+    return as_text(table.drain(inputs.message_topic(data_dir).stream(spark)).result())

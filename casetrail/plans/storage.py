@@ -1,6 +1,7 @@
 """Moving clicks in and out, and keeping and auditing the master dataset."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from casetrail.jobs.archive import ArchiveLoad
 from casetrail.operators import quality
 from casetrail.operators.clicks import in_portions, type_clicks
 from casetrail.plans import inputs
+from casetrail.sources import files
+from casetrail.sources.rewrites import in_files
 from casetrail.sources.scratch import scratch_folder
 from casetrail.sources.store import FOLDER_COLUMNS, as_table
 from casetrail.sources.tables import CLICK_FIELDS, read_table
@@ -67,6 +70,16 @@ def compact_click_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_table(compacted.select(*CLICK_FIELDS, *FOLDER_COLUMNS, "copies"))
 
 
+def forget_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who asked for it from a working copy of the store, and read it back."""
+    store = inputs.laid_out_store(spark, data_dir)
+    requests = read_table(spark, data_dir, "erasure_requests")
+    # The working copy was made just above, so its superseded files are this query's own to remove.
+    rewritten = upkeep.forget_customers(store, requests, partial(files.remove_own, spark))
+    marked = store.read().withColumn("folder_rewritten", in_files(spark, store.root, rewritten))
+    return as_table(marked)
+
+
 def store_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each hourly folder's unreadable fields, odd flags, repeats and misfiled clicks."""
     return quality.folder_report(inputs.stored_clicks(spark, data_dir))

@@ -3,6 +3,9 @@
 They go through Hadoop, so every URI that Spark can read works here too (hdfs, s3a, file, ...).
 """
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +44,12 @@ def depth(spark: SparkSession, uri: str) -> int:
     return system.makeQualified(path).depth()
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Tell whether two URIs are spellings of one place."""
+    first, second = (fs.makeQualified(path) for fs, path in (_locate(spark, u) for u in (one, other)))
+    return first.equals(second)
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     system, path = _locate(spark, uri)
     system.mkdirs(path)
@@ -52,6 +61,29 @@ def make_marker(spark: SparkSession, uri: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Create a small file. It must not exist yet."""
+    system, path = _locate(spark, uri)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    system, path = _locate(spark, uri)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def put_in_place(spark: SparkSession, staging: str, root: str, names: Iterable[str]) -> None:
+    """Move newly written files to the same places below `root`, but for those already there."""
+    system, source = _locate(spark, staging)
+    target = _locate(spark, root)[1]
+    for name in names:
+        old, new = source.suffix(f"/{name}"), target.suffix(f"/{name}")
+        if not (system.exists(new) or system.mkdirs(new.getParent()) and system.rename(old, new)):
+            raise OSError(f"{name} could not be moved from {staging} to {root}.")
+
+
 def remove_own(spark: SparkSession, uri: str) -> None:
     """Remove a file or folder that the caller itself named and made earlier in this run."""
     system, path = _locate(spark, uri)

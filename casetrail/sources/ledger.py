@@ -42,13 +42,18 @@ class Editions:
     """An output that is replaced as a whole. Earlier editions stay until someone deletes them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._ledger = Ledger(spark, root)
+        self._spark, self._ledger = spark, Ledger(spark, root)
 
     def current(self) -> str | None:
         """The folder of the newest finished edition, if there is one."""
         names = self._ledger.names()
         return self._ledger.folder(names[-1]) if names else None
 
+    def superseded(self) -> list[str]:
+        """The folders of the earlier editions that still exist. No reader needs them any more."""
+        folders = map(self._ledger.folder, self._ledger.names()[:-1])
+        return [folder for folder in folders if files.exists(self._spark, folder)]
+
     def publish(self, write: Callable[[str], None]) -> str:
         """Call `write` with a new folder, then make that the current edition and return it."""
         names = self._ledger.names()

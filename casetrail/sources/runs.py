@@ -1,24 +1,22 @@
 """Saved rankings. A run is JSON lines with `value` and `count` in the folder `<root>/<run id>`.
 
 A run's id is the store folder that it ranks, so a month's run may have day runs below it. Each run
-is written as one file, which appears whole or not at all. Saving a run again adds a newer file, and
-readers take the files of the newest write, so nothing is ever overwritten.
+is written as one file, which appears whole or not at all. Readers take all JSON files of a run,
+but for those that a manifest names as superseded because the run was saved again.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.sources import files
+from casetrail.sources.rewrites import Rewrites, folder_of, name_below
 
 RUN_SCHEMA = "value array<bigint>, count bigint"
 
 _JSON_FILES = "*.json"
-
-# Spark gives all files of one write the same UUID.
-_WRITE_ID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _RUN_ID = re.compile(r"\w[\w=.-]*(/\w[\w=.-]*)*", re.ASCII)
 
 
@@ -31,21 +29,38 @@ class RunFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._rewrites = Rewrites(spark, root)
 
     def holds(self, run_id: str) -> bool:
         return files.matches_any(self.spark, f"{self._folder(run_id)}/{_JSON_FILES}")
 
+    def run_ids(self) -> set[str]:
+        """The runs that have a file. Opens none."""
+        return set(map(folder_of, self._json_files()))
+
     def save(self, run_id: str, ranking: DataFrame) -> None:
-        # A file without a line would supersede nothing, so an empty ranking gets a count of zero.
+        # Spark lists no empty file, so an empty ranking gets one line with a count of zero.
         zero = self.spark.sql("SELECT 0 AS rank_no, array() AS path, 0 AS path_count")
         lines = ranking.unionByName(zero).selectExpr("*", "count(*) OVER () AS lines")
-        self._writer(lines.where("path_count > 0 OR lines = 1")).json(self._folder(run_id))
+        writer = self._writer(lines.where("path_count > 0 OR lines = 1"))
+        below_root = self._folder(run_id).removeprefix(self.root)
+        self._publish([run_id], lambda root: writer.json(root + below_root))
 
-    def save_all(self, rankings: DataFrame, levels: Sequence[str]) -> None:
-        """Save many rankings in one write. The folder columns `levels` name each row's run."""
+    def save_all(self, rankings: DataFrame, levels: Sequence[str], run_ids: Collection[str]) -> None:
+        """Save many runs in one write. The folder columns `levels` name each row's run."""
         # A run is small but costs a file, so runs are spread by number and not by size.
         placed = rankings.repartition(self.spark.sparkContext.defaultParallelism, *levels)
-        self._writer(placed, *levels).partitionBy(*levels).json(self.root)
+        self._publish(run_ids, self._writer(placed, *levels).partitionBy(*levels).json)
+
+    def _publish(self, run_ids: Collection[str], write: Callable[[str], None]) -> None:
+        self._rewrites.resume()
+        if earlier := [name for name in self._json_files() if folder_of(name) in run_ids]:
+            self._rewrites.replace(earlier, write)
+        else:
+            write(self.root)
+
+    def _json_files(self) -> list[str]:
+        return [name for name in self._rewrites.current_files() if name.endswith(".json")]
 
     def read(self, run_id: str) -> DataFrame:
         if not self.holds(run_id):
@@ -78,21 +93,13 @@ class RunFolder:
         return lines.write.mode("append").options(maxRecordsPerFile=0, compression="none")
 
     def _ranked(self, lines: DataFrame) -> DataFrame:
-        """The windows are over single runs, whose length was limited when they were saved."""
-        below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{files.depth(self.spark, self.root)}}}/(.+)/"
-        located = lines.select(
-            F.regexp_extract("_metadata.file_path", below_root, 1).alias("run_id"),
-            F.regexp_extract("_metadata.file_name", _WRITE_ID, 0).alias("write_id"),
-            F.col("_metadata.file_modification_time").alias("saved_at"),
+        """The window is over single runs, whose length was limited when they were saved."""
+        located = self._rewrites.current(lines).select(
+            F.regexp_extract(name_below(self.spark, self.root), "(.+)/", 1).alias("run_id"),
             F.col("value").alias("path"),
             F.col("count").alias("path_count"),
         )
-        run = Window.partitionBy("run_id")
-        newest = F.max(F.struct("saved_at", "write_id")).over(run)["write_id"]
-        rank_no = F.row_number().over(run.orderBy(F.desc("path_count"), "path"))
-        return (
-            located.where("run_id <> '' AND path IS NOT NULL")
-            .withColumn("newest", newest)
-            .where("write_id = newest AND path_count > 0")
-            .select("run_id", rank_no.alias("rank_no"), "path", "path_count")
+        run = Window.partitionBy("run_id").orderBy(F.desc("path_count"), "path")
+        return located.where("run_id <> '' AND path IS NOT NULL AND path_count > 0").select(
+            "run_id", F.row_number().over(run).alias("rank_no"), "path", "path_count"
         )

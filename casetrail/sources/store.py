@@ -2,7 +2,8 @@
 
 import itertools
 import re
-from datetime import datetime, timezone
+from collections.abc import Collection, Iterable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from casetrail.functions.clock import calendar_fields
 from casetrail.functions.text import parse_integer
 from casetrail.sources import files
-from casetrail.sources.ledger import Editions
-from casetrail.sources.tables import TEXT_CLICK_SCHEMA
+from casetrail.sources.rewrites import Rewrites, in_files
+from casetrail.sources.tables import CLICK_FIELDS, TEXT_CLICK_SCHEMA
 
 # The levels of folders, each with the number of digits in its name.
 FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
@@ -32,6 +33,10 @@ FORMAT_OPTIONS = {
     },
 }
 
+# In CSV, text that looks like the mark for null is written with one more backslash.
+_CSV_ESCAPE = r"\A(\\+N)\z", r"\\$1"
+_CSV_UNESCAPE = r"\A\\(\\+N)\z", "$1"
+
 _TARGET = re.compile(r"year=\d{4}(/month=\d\d(/day=\d\d(/hour=\d\d)?)?)?", re.ASCII)
 _FOLDER_SCHEMA = ", ".join(f"{level} string" for level in FOLDER_COLUMNS)
 _TABLE_NAMES = {level: f"dir_{level}" for level in FOLDER_COLUMNS}
@@ -87,21 +92,25 @@ def parse_target(target: str) -> dict[str, str]:
 
 
 class ClickStore:
-    """Hourly folders under `root`, or under its current edition if `root` was compacted into."""
+    """Hourly folders under `root`. Files that a rewrite has superseded are not read."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"The format must be one of {', '.join(FORMAT_OPTIONS)}.")
         self.spark, self.file_format = spark, file_format
-        self.root = Editions(spark, root).current() or root.rstrip("/")
+        self.root, self.rewrites = root.rstrip("/"), Rewrites(spark, root)
 
     def append(self, stored: DataFrame) -> "ClickStore":
         """Add rows that have the folder columns."""
-        if self._has_stream_log():
-            raise ValueError(f"A stream owns {self.root}; readers would not see other files in it.")
+        self._check_writable()
         self._laid_out(self._by_folder(stored).write).mode("append").save(self.root)
         return self
 
+    def replace_files(self, replaced: Iterable[str], stored: DataFrame, **notes) -> None:
+        """Let rows that have the folder columns take the place of some files, all at once."""
+        self._check_writable()
+        self.rewrites.replace(replaced, self._laid_out(self._by_folder(stored).write).save, **notes)
+
     def stream_writer(self, stored: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream of rows with the folder columns, each exactly once."""
         writer = self._laid_out(self._by_folder(stored).writeStream)
@@ -109,28 +118,41 @@ class ClickStore:
 
     def read(self, target: str | None = None, extra_columns: str = "") -> DataFrame:
         """The whole store, or one year, month, day or hour of it. No other folder is read."""
-        schema = [TEXT_CLICK_SCHEMA, extra_columns, _FOLDER_SCHEMA]
-        reader = (
-            self.spark.read.format(self.file_format)
-            .schema(", ".join(filter(None, schema)))
-            .options(**FORMAT_OPTIONS[self.file_format])
-        )
         if target is None:
-            return reader.load(self.root)
+            return self._load(None, extra_columns)
         chosen = " AND ".join(f"{level} = '{n}'" for level, n in parse_target(target).items())
-        # Only a stream's log tells its finished files from the remains of failed attempts.
-        if self._has_stream_log() or not files.exists(self.spark, f"{self.root}/{target}"):
-            return reader.load(self.root).where(chosen)
-        return reader.option("basePath", self.root).load(f"{self.root}/{target}")
+        return self._load([target], extra_columns).where(chosen)
+
+    def read_files(self, names: Collection[str], extra_columns: str = "") -> DataFrame:
+        """The rows of some of the store's files. No other file is opened."""
+        return self.read(extra_columns=extra_columns).where(in_files(self.spark, self.root, names))
 
     def read_hours(self, first: datetime, last: datetime) -> DataFrame:
         """The folders from one hour through another. Times without a zone are UTC."""
-        ends = [hour.astimezone(timezone.utc) if hour.tzinfo else hour for hour in (first, last)]
-        low, high = (hour.strftime("year=%Y/month=%m/day=%d/hour=%H") for hour in ends)
-        shared = low
-        while not high.startswith(shared):
-            shared = shared.rpartition("/")[0]
-        return self.read(shared or None).where(folder_name().between(low, high))
+        first, last = (t.astimezone(timezone.utc) if t.tzinfo else t for t in (first, last))
+        low, high = (hour.strftime("year=%Y/month=%m/day=%d/hour=%H") for hour in (first, last))
+        folders = []
+        for later in range((last.date() - first.date()).days + 1):
+            day = (first + timedelta(later)).strftime("year=%Y/month=%m/day=%d")
+            hours = [h for n in range(24) if low <= (h := f"{day}/hour={n:02d}") <= high]
+            folders += hours if len(hours) < 24 else [day]
+        return self._load(folders).where(folder_name().between(low, high))
+
+    def _load(self, folders: list[str] | None, extra_columns: str = "") -> DataFrame:
+        """Rows among which are all those of `folders`. Where it can, it lists no other folder."""
+        reader = (
+            self.spark.read.format(self.file_format)
+            .schema(", ".join(filter(None, [TEXT_CLICK_SCHEMA, extra_columns, _FOLDER_SCHEMA])))
+            .options(**FORMAT_OPTIONS[self.file_format])
+        )
+        paths = [f"{self.root}/{folder}" for folder in folders or []]
+        paths = [path for path in paths if files.exists(self.spark, path)]
+        # Only a stream's log tells its finished files from the remains of failed attempts.
+        if paths and not self._has_stream_log():
+            rows = reader.option("basePath", self.root).load(paths)
+        else:
+            rows = reader.load(self.root)
+        return self._respelled(self.rewrites.current(rows), *_CSV_UNESCAPE)
 
     def folder_sizes(self, grain: str) -> DataFrame:
         """Each properly named `folder` of a grain with its `files` and `bytes`. Opens no file."""
@@ -138,12 +160,16 @@ class ClickStore:
         name = "/".join(f"{level}=[0-9]{{{FOLDER_DIGITS[level]}}}" for level in levels)
         below = "/[^/]+" * (len(FOLDER_COLUMNS) - len(levels) + 1)
         return (
-            self.spark.read.load(self.root, "binaryFile")
+            self.rewrites.current(self.spark.read.load(self.root, "binaryFile"))
             .groupBy(F.regexp_extract("path", f"/({name}){below}$", 1).alias("folder"))
             .agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))
             .where("folder <> ''")
         )
 
+    def _check_writable(self) -> None:
+        if self._has_stream_log():
+            raise ValueError(f"A stream owns {self.root}; readers would not see other files in it.")
+
     def _has_stream_log(self) -> bool:
         return files.exists(self.spark, f"{self.root}/_spark_metadata")
 
@@ -151,7 +177,11 @@ class ClickStore:
         options = FORMAT_OPTIONS[self.file_format]
         return writer.format(self.file_format).options(**options).partitionBy(*FOLDER_COLUMNS)
 
-    @staticmethod
-    def _by_folder(stored: DataFrame) -> DataFrame:
+    def _by_folder(self, stored: DataFrame) -> DataFrame:
         """Give a small hour one file, and let Spark split a large one among tasks."""
-        return stored.hint("rebalance", *FOLDER_COLUMNS)
+        return self._respelled(stored, *_CSV_ESCAPE).hint("rebalance", *FOLDER_COLUMNS)
+
+    def _respelled(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+        if self.file_format != "csv":
+            return rows
+        return rows.withColumns({f: F.regexp_replace(f, pattern, replacement) for f in CLICK_FIELDS})

@@ -21,6 +21,10 @@ TABLE_SCHEMAS = {
     "page_edits": (
         "edit_id bigint, pageid bigint, epochtime bigint, is_removed boolean, links array<bigint>"
     ),
+    "experiment_assignments": (
+        "assignment_id bigint, userid bigint, experiment string, variant string, assigned_at bigint"
+    ),
+    "erasure_requests": "request_id bigint, userid bigint, requested_at bigint",
 }
 
 

@@ -148,6 +148,21 @@ class _Maker(random.Random):
             rows.append((edit_id, page, time, removes, None if removes else self.links()))
         return self.with_copies(rows)
 
+    def experiment_assignments(self) -> list[tuple]:
+        arms = {"menu": ["control", "b", "c"], "süß": ["a", "B"], "single": ["control", ""]}
+        rows = [
+            (user, experiment, self.sometimes("Control", variants[user % len(variants)]), time)
+            for experiment, variants in arms.items()
+            for user in (range(2) if experiment == "single" else range(-2, 28))
+            for time in (MIDNIGHT_MS - self.choice([1, 8, 20]) * DAY_MS for _ in range(2))
+        ]
+        holed = [(n, *(self.sometimes(None, value) for value in row)) for n, row in enumerate(rows)]
+        return self.with_copies(holed)
+
+    def erasure_requests(self) -> list[tuple]:
+        users = [SHARED_ACCOUNT, -1, 0, 0, None, 12, 999]
+        return [(n, user, self.sometimes(None, MIDNIGHT_MS, 0.3)) for n, user in enumerate(users)] * 2
+
     def events(self) -> list[tuple]:
         # The hours around a change to daylight saving time in the tests' time zone.
         start = datetime(2024, 3, 10, 1)

@@ -6,6 +6,7 @@ The unreadable fields and broken lines here are made up for the tests.
 import json
 import logging
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -14,11 +15,11 @@ from casetrail.functions.clock import DAY_MS, HOUR_MS, LATEST_MS
 from casetrail.jobs import upkeep
 from casetrail.jobs.archive import ArchiveLoad, count_distinct_paths
 from casetrail.jobs.export import CsvExport, publish
-from casetrail.jobs.incremental import CurrentSitemap, HourlyPathCounts, RunningPathCounts
+from casetrail.jobs.incremental import CurrentSitemap, RunningPathCounts
 from casetrail.jobs.ranking import backfill, rank_slice
 from casetrail.sources.ledger import Editions
 from casetrail.sources.runs import RunFolder
-from casetrail.sources.store import ClickStore
+from casetrail.sources.store import FORMAT_OPTIONS, ClickStore
 from casetrail.sources.tables import CLICK_FIELDS, TABLE_SCHEMAS
 from casetrail.sources.topic import FolderTopic
 from tests.awkward_tables import MIDNIGHT_MS
@@ -109,6 +110,54 @@ def test_compaction_survives_a_stop_and_changes_nothing_when_repeated(spark, sto
     assert copies(again) == once and len(again.read().inputFiles()) == 3
 
 
+def data_files(folder: Path) -> set[Path]:
+    return {file.relative_to(folder) for file in folder.rglob("part-*")}
+
+
+@pytest.mark.parametrize("target", ["compacted", "store"])
+def test_compaction_rewrites_only_the_hours_that_have_new_clicks(spark, store, tmp_path, target):
+    target = tmp_path / target
+    upkeep.compact(store, str(target))
+    before = data_files(target)
+    upkeep.compact(store, str(target))
+    assert data_files(target) == before
+
+    store.append(stored_clicks(spark, TWO_DAYS[1:2]).replace("01", "20", "hour"))
+    before = data_files(target)
+    compacted = upkeep.compact(store, str(target))
+    assert [str(file.parent) for file in data_files(target) - before] == [f"{DAY}/hour=01"]
+    for uri in compacted.rewrites.superseded():
+        Path(uri).unlink()
+    assert sorted(row.copies for row in spark.read.parquet(str(target)).collect()) == [1, 1, 1, 1, 2]
+
+
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_an_erasure_survives_a_stop_and_touches_only_its_folders(spark, tmp_path, file_format):
+    store = ClickStore(spark, str(tmp_path), file_format).append(stored_clicks(spark, TWO_DAYS))
+    requests, before = spark.sql("SELECT 2L AS userid"), data_files(tmp_path)
+
+    def forget() -> set[str]:
+        return upkeep.forget_customers(store, requests, lambda uri: Path(uri).unlink())
+
+    with interrupted():
+        forget()
+    assert_same_rows(store.read(), stored_clicks(spark, TWO_DAYS))
+    forget()
+    assert_same_rows(store.read(), stored_clicks(spark, [row for row in TWO_DAYS if row[1] != 2]))
+    after = data_files(tmp_path)
+    assert [str(file.parent) for file in after & before] == [f"{DAY}/hour=00"] and len(after) == 2
+    assert forget() == set() and data_files(tmp_path) == after
+
+
+def test_an_erasure_keeps_the_counts_of_compaction_right(spark, store, tmp_path):
+    store.append(stored_clicks(spark, TWO_DAYS))
+    compacted = upkeep.compact(store, str(tmp_path / "compacted"))
+    for erased in (compacted, store):
+        upkeep.forget_customers(erased, spark.sql("SELECT 2L AS userid"), lambda uri: None)
+        rows = upkeep.compact(store, compacted.root).read(extra_columns=upkeep.COPIES_COLUMN)
+        assert rows_of(rows.select("userid", "copies")) == [("001", 2), ("1", 2), ("12x", 2)]
+
+
 def write_archive_file(folder, start: str, lines: list[str]) -> str:
     folder.mkdir(exist_ok=True)
     (folder / f"clickstreams-{start}.json").write_text("".join(f"{line}\n" for line in lines))
@@ -130,6 +179,14 @@ def test_the_distinct_count_reads_strictly_and_is_saved_as_csv(spark, tmp_path,
     assert_same_rows(spark.read.text(str(next(tmp_path.glob("rejects-*")))), zip(lines[3:]))
 
 
+def test_the_paths_that_are_shown_are_whole(spark, tmp_path, caplog):
+    lines = [message_text(page, 7, 0, page, page == 149) for page in range(180)]
+    archive = write_archive_file(tmp_path / "archive", "20180130T060000", lines)
+    with caplog.at_level(logging.INFO, "casetrail"):
+        count_distinct_paths(spark, "20180130", archive, str(tmp_path))
+    assert f"Paths of user '7': {[list(range(150)), list(range(150, 180))]}" in caplog.text
+
+
 def test_each_archive_file_is_loaded_once(spark, tmp_path):
     good, timeless = message_text(MIDNIGHT_MS, 1, 0, 4, True), message_text(-1, 1, 0, 4, True)
     archive = write_archive_file(tmp_path / "archive", "1 a+b", [good, good, "", timeless])
@@ -156,6 +213,7 @@ def test_an_export_replaces_the_one_before_and_then_appends(spark, tmp_path):
     export.flush(clicks_along(spark, "1!"))
     export.flush(click_log(spark, [(None,) * 5]))
     assert rows_of(export.lines()) == [(",,,,",), ("0,1,,1,True",)]
+    assert Editions(spark, str(tmp_path)).superseded() == [str(min(tmp_path.glob("edition-*")))]
     for file in tmp_path.glob("edition-*/*.csv"):
         assert file.read_text().splitlines()[0] == ",".join(CLICK_FIELDS)
 
@@ -180,15 +238,16 @@ def test_running_counts_carry_open_paths_and_count_nothing_twice(spark, tmp_path
     )
 
 
-def test_a_late_click_replaces_the_counts_of_its_hour_only(spark, tmp_path):
-    rows = [(0, 1, 0, 4, False), (2, 1, 5, 9, True), (HOUR_MS, 1, 0, 7, True), (1, 1, 4, 5, False)]
-    clicks = click_log(spark, rows).selectExpr(
-        "*", f"timestamp_millis(if(event_id = 3, {HOUR_MS}, epochtime)) AS received_at"
-    )
-    for _ in range(2):
-        table = HourlyPathCounts(spark, str(tmp_path)).save_on_time(clicks).rerank(clicks)
-    assert rows_of(table.counts()) == [(0, [4, 5, 9], 1), (HOUR_MS, [7], 1)]
-    assert rows_of(table.changes()) == [(0, [4, 5, 9], 0, 1), (0, [4, 9], 1, 0)]
+def test_an_open_path_is_appended_to_and_not_read_until_it_resolves(spark, tmp_path):
+    clicks, table = clicks_along(spark, "1 2 3 4!"), RunningPathCounts(spark, str(tmp_path))
+    table.load(clicks, 1000)
+    (chunk,) = tmp_path.glob("*/tails/*/*.parquet")
+    content = chunk.read_bytes()
+    chunk.write_text("not Parquet")
+    table.load(clicks, 2000)
+    chunk.write_bytes(content)
+    table.load(clicks)
+    assert rows_of(table.counts()) == [([1, 2, 3, 4], 1, 0, 3000)]
 
 
 def test_an_older_edit_neither_overwrites_a_newer_one_nor_revives_a_page(spark, tmp_path):

@@ -13,13 +13,14 @@ from casetrail.sources import files, scratch
 from casetrail.sources.archive import read_archive
 from casetrail.sources.ledger import Editions, publish_table
 from casetrail.sources.messages import encode_messages, extract_fields
-from casetrail.sources.runs import RunFolder, UnknownRunError
+from casetrail.sources.rewrites import Rewrites
+from casetrail.sources.runs import RUN_SCHEMA, RunFolder, UnknownRunError
 from casetrail.sources.state import SavedState, Table, totals_by
 from casetrail.sources.store import FORMAT_OPTIONS, ClickStore, folder_name, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests.awkward_tables import MIDNIGHT_MS
-from tests.support import assert_same_rows, click_log, message_text, rows_of, stored_clicks
+from tests.support import assert_same_rows, click_log, interrupted, message_text, rows_of, stored_clicks
 
 RANKING_SCHEMA = "rank_no int, path array<bigint>, path_count bigint"
 
@@ -106,7 +107,7 @@ def test_folders_are_utc_hours_of_the_years_1970_to_9999(spark):
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_every_format_keeps_text_exactly(spark, tmp_path, file_format):
     texts = [(MIDNIGHT_MS, " 7 ", "", None, 'a,"b"\nc\\'), (None,) * 5, ("#", "é", "\r", "\\", "x")]
-    stored = stored_clicks(spark, texts)
+    stored = stored_clicks(spark, [*texts, (r"\N", r"\\N", "N", r"\N ", "\\N\n")])
     assert_same_rows(ClickStore(spark, str(tmp_path), file_format).append(stored).read(), stored)
 
 
@@ -158,10 +159,23 @@ def test_a_run_saved_again_supersedes_the_earlier_one(spark, tmp_path, newer):
     runs = RunFolder(spark, str(tmp_path))
     for ranking in ([(1, [1], 5), (2, [2], 4)], newer):
         runs.save("year=2018", spark.createDataFrame(ranking, RANKING_SCHEMA))
+    (superseded,) = Rewrites(spark, str(tmp_path)).superseded()
+    Path(superseded).touch()
     assert rows_of(runs.read("year=2018")) == newer
     assert runs.summary().count() == len(newer)
 
 
+def test_a_run_of_two_appends_is_read_whole_until_a_replacement_is_finished(spark, tmp_path):
+    for lines in ([([1], 5), ([2], 4)], [([3], 2)]):
+        spark.createDataFrame(lines, RUN_SCHEMA).write.mode("append").json(f"{tmp_path}/year=2018")
+    runs, newer = RunFolder(spark, str(tmp_path)), [(1, [7], 1)]
+    with interrupted():
+        runs.save("year=2018", spark.createDataFrame([(1, [6], 1)], RANKING_SCHEMA))
+    assert rows_of(runs.summary()) == [("year=2018", 3, 11)]
+    runs.save("year=2018", spark.createDataFrame(newer, RANKING_SCHEMA))
+    assert rows_of(runs.read("year=2018")) == newer
+
+
 def test_an_edition_that_is_not_finished_replaces_nothing(spark, tmp_path):
     def stop_after_writing(folder: str) -> None:
         spark.range(9).write.parquet(folder)
@@ -203,10 +217,10 @@ def test_a_batch_that_stops_midway_changes_no_table(spark, tmp_path):
 
 def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     kept = scratch.materialize(spark.range(1))
-    with scratch.scratch_scope():
-        freed = scratch.materialize(kept).inputFiles()
+    with scratch.scratch_scope() as keep:
+        freed, result = scratch.materialize(kept).inputFiles(), keep(kept)
     assert freed and not any(files.exists(spark, file) for file in freed)
-    assert kept.count() == 1
+    assert kept.count() == result.count() == 1
 
 
 def fake_session(master: str, settings: dict) -> SimpleNamespace:
