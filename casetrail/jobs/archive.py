@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.text import TRUE_TEXT, parse_integer
 from casetrail.operators.clicks import CONTENT_ORDER, is_placeable, placeable
-from casetrail.operators.frequency import count_run_paths
+from casetrail.operators.frequency import run_path_totals
 from casetrail.operators.paths import cut_histories
 from casetrail.sources.archive import read_archive, stream_archive
 from casetrail.sources.messages import extract_fields
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable
 from casetrail.sources.store import FOLDER_COLUMNS, ClickStore, folder_name, with_folders
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.streaming.job import start_query
@@ -20,7 +20,7 @@ from casetrail.streaming.job import start_query
 _log = logging.getLogger(__name__)
 
 _QUARANTINE_SCHEMA = "file_name string, line_text string, outcome string"
-_CLICKS_SHOWN = 100
+_READABLE_CLICKS = 1000
 
 
 def count_distinct_paths(
@@ -49,8 +49,8 @@ def count_distinct_paths(
     lines.rows.select("line_text").dropna().write.text(f"{output}/rejects-{run}")
     _show_one_user(placeable(lines.rows))
 
-    counts = count_run_paths(lines.rows.drop("line_text"))
-    distinct, total = counts.selectExpr("count(*)", "coalesce(sum(path_count), 0)").first()
+    distinct, total = run_path_totals(lines.rows.drop("line_text")).first()
+    lines.discard()
     _log.info("%s holds %d distinct paths among %d.", target_time, distinct, total)
     summary = spark.range(0, 1, numPartitions=1).selectExpr(
         f"{distinct}L AS distinct_paths",
@@ -62,12 +62,12 @@ def count_distinct_paths(
 
 
 def _show_one_user(clicks: DataFrame) -> None:
-    """Log the earliest paths of the first user, as a check that the input reads as expected."""
-    earliest = materialize(clicks.orderBy("userid", *CONTENT_ORDER).limit(_CLICKS_SHOWN))
-    pieces = cut_histories(earliest, order=CONTENT_ORDER).rows.groupBy("userid")
-    paths = pieces.agg(F.expr("sort_array(collect_list(struct(path_start, piece_no, path))).path"))
-    for userid, shown in paths.orderBy("userid").take(1):
-        _log.info("Paths of user %r: %s", userid, shown)
+    """Log all paths of the first user who is no crawler, to show how the input was read."""
+    users = clicks.groupBy("userid").count()
+    for userid, _ in users.orderBy(F.greatest("count", F.lit(_READABLE_CLICKS)), "userid").take(1):
+        pieces = cut_histories(clicks.where(F.col("userid") == userid), order=CONTENT_ORDER)
+        paths = pieces.where("path_length > 0").numbered("path_no").rows.select("path_no", "path")
+        _log.info("Paths of user %r: %s", userid, [path for _, path in sorted(paths.collect())])
 
 
 class ArchiveLoad:

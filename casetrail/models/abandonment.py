@@ -21,19 +21,21 @@ _PRIOR_CLICKS = 50
 # Hasty clicks are a warning sign, so the time since the previous click is split at these seconds.
 _PACE_STEPS_S = (2, 6, 20, 60)
 
-# For training, each feature is taken to the nearest multiple of this.
-_GRID = 0.125
 
-
-def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS) -> DataFrame:
+def abandonment_risks(
+    clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS, max_training_rows: int = 10_000_000
+) -> DataFrame:
     """Give each unresolved click from `split_ms` on its `risk`, beside what really happened.
 
-    Training stops `idle_ms` before the split, so no training label depends on a later click.
+    Training stops `idle_ms` before the split, so no training label depends on a later click. The
+    rates of pages and users count all clicks. If there are more than `max_training_rows` examples,
+    the few weights are fitted to a repeatable sample of about that many.
     """
     is_training = F.col("epochtime") < split_ms - idle_ms
     examples = ScratchTable(
         _examples(clicks, idle_ms).withColumn("is_training", is_training),
         rate=F.expr("avg(if(is_training, int(abandoned), NULL))"),
+        size=F.count_if("is_training"),
     )
     is_wanted, rate = F.col("epochtime") >= split_ms, examples.measured["rate"] or 0.0
     if rate in (0, 1):
@@ -47,21 +49,17 @@ def abandonment_risks(clicks: DataFrame, split_ms: int, idle_ms: int = IDLE_MS)
     )
     described = SpreadRows(examples.rows, "pageid").join(pages, "left")
     features = [F.expr(feature) for feature in _features(rate, idle_ms)]
-    risk = _fit(described.where("is_training"), features)
+    is_drawn = F.pmod(F.xxhash64("event_id"), F.lit(examples.measured["size"])) < max_training_rows
+    risk = _fit(described.where(F.col("is_training") & is_drawn), features)
     return described.where(is_wanted).select("event_id", "abandoned", risk.alias("risk"))
 
 
 def _fit(training: DataFrame, features: list[Column]) -> Column:
-    """The risk as an expression of the features.
-
-    Examples that nearly agree in all features are merged into one with a weight. So the regression
-    makes its many passes over a table whose size hardly grows with the log.
-    """
-    cells = [(F.rint(value / _GRID) * _GRID).alias(f"x{n}") for n, value in enumerate(features)]
-    merged = training.groupBy(F.expr("double(abandoned) AS label"), *cells).count()
-    vector = array_to_vector(F.array(*merged.columns[1:-1]))
-    regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=25, tol=1e-4)
-    model = regression.fit(materialize(merged).withColumn("features", vector))
+    """The risk as an expression of the features."""
+    rows = ScratchTable(training.select(F.expr("double(abandoned)"), F.array(*features)).toDF("label", "x"))
+    regression = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4)
+    model = regression.fit(rows.rows.withColumn("features", array_to_vector("x")))
+    rows.discard()
     weighed = (float(weight) * value for weight, value in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(weighed, model.intercept)))
 

@@ -1,23 +1,22 @@
 """A vector for each page, learned from the pages around it in paths, and its most similar pages.
 
-Skip-gram embeddings factorise the pointwise mutual information of words and contexts (Levy and
-Goldberg, 2014). Here that matrix is counted by Spark and factorised by ALS, which keeps the vectors
-spread over the cluster, whereas Word2Vec would hold all of them on every machine.
+Pages start with random vectors. In each sweep, a page takes the sum of its contexts' vectors, each
+weighed by how much more often the two meet than by chance, and the sweeps are added up (FastRP, Chen
+et al., 2019). Sums combine before they are shuffled, so a hub's contexts never meet in one task.
 """
 
+import functools
 import random
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
-from casetrail.skew.ranks import number_all, top_rows
+from casetrail.skew.ranks import top_rows
 from casetrail.skew.windows import following
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, materialize, scratch_scope
 
-_PAIRS_PER_BLOCK = 2_000_000
 _SORT_ORDERS = 4
 _SIGNATURE_BITS = 32
 
@@ -33,38 +32,38 @@ def page_contexts(steps: DataFrame) -> DataFrame:
     )
 
 
-def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 6, seed: int = 0) -> DataFrame:
+def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 3, seed: int = 0) -> DataFrame:
     """A `vector` of length 1 for each page that has a context."""
-    totals = materialize(contexts.groupBy("pageid").agg(F.expr("sum(count) AS total")))
-    # ALS takes 32-bit ids, so the pages are numbered.
-    pages = ScratchTable(number_all(totals, ["pageid"], "id"), total=F.sum("total"))
-    if pages.measured["total"] is None:
-        return pages.rows.selectExpr("pageid", f"array_repeat(0F, {size}) AS vector")
-
-    numbered = pages.rows.withColumnRenamed("id", "no")
-    contexts = join_each(contexts, ["pageid", "context"], numbered)
-    lift = f"count / pageid_total * {pages.measured['total']} / context_total"
-    strengths = ScratchTable(
-        contexts.selectExpr("pageid_no", "context_no", f"log1p({lift}) * log1p(count) AS strength"),
-        pairs=F.count("*"),
-    )
-    cores = contexts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, 8), strengths.measured["pairs"] // _PAIRS_PER_BLOCK)
-    model = ALS(
-        userCol="pageid_no",
-        itemCol="context_no",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=size,
-        maxIter=sweeps,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(strengths.rows)
-    length = "greatest(sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x)), 1e-30)"
-    unit = f"zip_with(features, array_repeat({length}, {size}), (x, length) -> float(x / length))"
-    factors = model.userFactors.join(pages.rows, "id")
-    return materialize(factors.selectExpr("pageid", f"{unit} AS vector"))
+    with scratch_scope() as keep:
+        totals = contexts.groupBy("pageid").agg(F.expr("sum(count) AS total"))
+        pages = ScratchTable(totals, total=F.expr("coalesce(sum(total), 0)"))
+        lift = f"count / pageid_total * {pages.measured['total']} / context_total"
+        strengths = join_each(contexts, ["pageid", "context"], pages.rows).selectExpr(
+            "pageid", "context", f"log1p({lift}) * log1p(count) AS strength"
+        )
+        spread = SpreadRows(materialize(strengths.hint("rebalance", "pageid")), "context")
+
+        noise = f"transform(sequence(1, {size}), n -> float(xxhash64({seed}, n, pageid) / {2.0**63}D))"
+        vectors, swept = pages.rows.selectExpr("pageid", f"{noise} AS vector"), []
+        for _ in range(sweeps):
+            arriving = spread.join(vectors.toDF("context", "vector"))
+            vectors = materialize(_unit_sums(arriving, F.col("strength"), size))
+            swept.append(vectors)
+        return keep(_unit_sums(functools.reduce(DataFrame.union, swept), F.lit(1.0), size))
+
+
+def _unit_sums(rows: DataFrame, weight: Column, size: int) -> DataFrame:
+    sums = F.array(*(F.sum(weight * F.col("vector")[n]) for n in range(size)))
+    length = "greatest(sqrt(aggregate(sums, 0D, (sum, x) -> sum + x * x)), 1e-30)"
+    unit = f"zip_with(sums, array_repeat({length}, {size}), (x, length) -> float(x / length))"
+    return rows.groupBy("pageid").agg(sums.alias("sums")).selectExpr("pageid", f"{unit} AS vector")
+
+
+def for_every_page(found: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Add the pages that were only ever visited alone, with no vector and no similar pages."""
+    pages = clicks.select(F.col("pageid_target").alias("pageid")).dropna().distinct()
+    lists = {name: F.coalesce(name, F.array()) for name in ("similar_pages", "similarities")}
+    return pages.join(found, "pageid", "left").withColumns(lists)
 
 
 def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ tile, so that it is shared among tasks. *Narrow* sets, of bounded size, need non
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrail.operators.steps import PATH_KEY
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.skew.ranks import top_rows
@@ -22,27 +23,40 @@ _DESCRIBED_PAIR = [*_PAIR, "page_a_paths", "page_b_paths"]
 _MEMBER = ["set_id", "page"]
 
 
-def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32) -> DataFrame:
+def page_affinity(steps: DataFrame, min_paths: int = 10, narrow_size: int = 32) -> DataFrame:
     """The pairs of pages that at least `min_paths` paths hold, with their lift and Jaccard index.
 
+    A path counts as the set of its pages, without those that too few paths hold to be in a pair.
     `narrow_size` only divides the work; the result is the same for any value.
     """
-    sets = ScratchTable(
-        paths.groupBy(F.expr("sort_array(array_distinct(path)) AS pages"))
-        .agg(F.expr("count(*) AS weight"))
-        .withColumn("set_no", F.monotonically_increasing_id()),
-        paths=F.expr("coalesce(sum(weight), 0)"),
+    visits = ScratchTable(
+        steps.groupBy(*PATH_KEY, F.col("pageid").alias("page")).agg(
+            F.expr("bool_or(before IS NULL) AS starts_path")
+        ),
+        paths=F.count_if("starts_path"),
     )
+    frequent = visits.rows.groupBy("page").agg(F.expr("count(*) AS paths"))
+    frequent = materialize(frequent.where(F.col("paths") >= min_paths))
+    sets = materialize(
+        SpreadRows(visits.rows, "page")
+        .join(frequent, "semi")
+        .groupBy(*PATH_KEY)
+        .agg(F.expr("sort_array(collect_list(page)) AS pages"))
+        .where("size(pages) > 1")
+        .groupBy("pages")
+        .agg(F.expr("count(*) AS weight"), F.min(F.struct(*PATH_KEY)).alias("set_no"))
+    )
+    visits.discard()
     is_wide = F.size("pages") > narrow_size
-    members = materialize(_members(sets.rows.where(is_wide)))
+    members = materialize(_members(sets.where(is_wide)))
     held_back = materialize(_widest_sets(members, min_paths))
     proposed = (
-        _narrow_pairs(sets.rows.where(~is_wide))
+        _narrow_pairs(sets.where(~is_wide))
         .unionByName(_tiled_pairs(members.join(held_back, _MEMBER, "anti"), narrow_size))
         .groupBy(*_PAIR)
         .agg(F.expr("sum(weight) AS weight"))
     )
-    pages = materialize(_frequent_pages(sets.rows, held_back, min_paths))
+    pages = materialize(_with_held(frequent, held_back))
     hopeful = materialize(_hopeful(join_each(materialize(proposed), _PAIR, pages), min_paths))
     return (
         hopeful.select(*_DESCRIBED_PAIR, "weight")
@@ -53,7 +67,7 @@ def page_affinity(paths: DataFrame, min_paths: int = 10, narrow_size: int = 32)
         .selectExpr(
             *_PAIR,
             "both_count",
-            f"both_count / page_a_paths * {sets.measured['paths']} / page_b_paths AS lift",
+            f"both_count / page_a_paths * {visits.measured['paths']} / page_b_paths AS lift",
             "both_count / (page_a_paths + page_b_paths - both_count) AS jaccard",
         )
     )
@@ -72,11 +86,10 @@ def _widest_sets(members: DataFrame, min_paths: int) -> DataFrame:
     return widest.withColumn("so_far", so_far).where(F.col("so_far") < min_paths)
 
 
-def _frequent_pages(sets: DataFrame, held_back: DataFrame, min_paths: int) -> DataFrame:
-    """Each page's `paths`, and as `held` the narrowest set and the weight that it is held from."""
-    pages = _members(sets).groupBy("page").agg(F.expr("sum(weight) AS paths"))
+def _with_held(pages: DataFrame, held_back: DataFrame) -> DataFrame:
+    """Add as `held` the narrowest set and the weight that each page is held back from."""
     held = held_back.groupBy("page").agg(F.expr("max(struct(set_id, so_far, page)) AS held"))
-    return pages.where(F.col("paths") >= min_paths).join(held, "page", "left")
+    return pages.join(held, "page", "left")
 
 
 def _narrow_pairs(sets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.sequences import hops, last_page, path_text
+from casetrail.operators.steps import PATH_KEY, pages_in_order
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.windows import total
 
@@ -69,21 +70,36 @@ def transitions(clicks: DataFrame) -> DataFrame:
     )
 
 
-def funnel(paths: DataFrame, pages: Sequence[int]) -> DataFrame:
-    """How many paths get how far along `pages`, visited in that order with anything in between."""
+def funnel(steps: DataFrame, pages: Sequence[int], chunk_size: int = 65_536) -> DataFrame:
+    """How many paths get how far along `pages`, visited in that order with anything in between.
+
+    A path's steps are read in chunks. Each chunk tells how far it leads from every stage, and those
+    few numbers are chained, so no task holds a long path.
+    """
     wanted = F.lit(list(pages)).cast("array<bigint>")
-    reached = F.aggregate(
-        "path",
-        F.lit(0),
-        lambda steps, page: F.when(page == F.get(wanted, steps), steps + 1).otherwise(steps),
+    stages = range(len(pages) + 1)  # Every path reaches stage 0.
+
+    def walk(start: Column) -> Column:
+        return F.aggregate(
+            "visited", start, lambda at, page: F.when(page == F.get(wanted, at), at + 1).otherwise(at)
+        )
+
+    in_funnel = f"pageid IN ({', '.join(map(str, pages))})"
+    chunks = steps.groupBy(*PATH_KEY, F.expr(f"position DIV {chunk_size} AS chunk_no")).agg(
+        pages_in_order(in_funnel).alias("visited"), F.expr("bool_or(solves) AS solves")
     )
-    steps = range(len(pages) + 1)  # Every path reaches step 0.
+    chain = "sort_array(collect_list(struct(chunk_no, leads_to)))"
     by_user = (
-        paths.withColumn("reached", reached)
+        chunks.withColumn("leads_to", F.transform(F.lit(list(stages)), walk))
+        .groupBy(*PATH_KEY)
+        .agg(
+            F.expr(f"aggregate({chain}, 0, (at, chunk) -> chunk.leads_to[at]) AS reached"),
+            F.expr("bool_or(solves) AS is_resolved"),
+        )
         .groupBy("userid")
         .agg(
-            *(F.expr(f"count_if(reached >= {k}) AS paths_{k}") for k in steps),
-            *(F.expr(f"count_if(reached >= {k} AND is_resolved) AS resolved_{k}") for k in steps),
+            *(F.expr(f"count_if(reached >= {k}) AS paths_{k}") for k in stages),
+            *(F.expr(f"count_if(reached >= {k} AND is_resolved) AS resolved_{k}") for k in stages),
         )
     )
     rows = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import WEEK_MS, period_start
 from casetrail.functions.sequences import first_page, last_page, path_text
 from casetrail.operators.clicks import CONTENT_ORDER
-from casetrail.operators.paths import cut_histories, solved_paths
+from casetrail.operators.paths import cut_histories, number_positions, path_id, solved_paths
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import top_rows
@@ -43,7 +43,17 @@ def count_run_paths(
     """
     if resolved_only:
         return count_paths(solved_paths(clicks, per, CONTENT_ORDER), per)
-    pieces = cut_histories(clicks, per, CONTENT_ORDER).rows
+    return _count_pieces(cut_histories(clicks, per, CONTENT_ORDER).rows, per)
+
+
+def run_path_totals(clicks: DataFrame) -> DataFrame:
+    """How many paths `count_run_paths` finds, different ones and in all. No path is gathered."""
+    pieces = cut_histories(clicks, (), CONTENT_ORDER, number_positions, path=path_id("page")).rows
+    totals = ["count(*) AS distinct_paths", "coalesce(sum(path_count), 0) AS total_paths"]
+    return _count_pieces(pieces, ()).selectExpr(*totals)
+
+
+def _count_pieces(pieces: DataFrame, per: Sequence[str]) -> DataFrame:
     entries = pieces.selectExpr(
         *per,
         """stack(2,
@@ -86,14 +96,15 @@ def offer_view(paths: DataFrame, view: str = PATHS_VIEW) -> DataFrame:
 def with_coverage(counts: DataFrame) -> DataFrame:
     """Add `coverage`: the share of all paths whose sequence is at least as frequent as this one."""
     counts = materialize(counts)
+    # N paths have fewer than sqrt(2N) different frequencies, so these windows stay small.
     at_least = F.sum("paths").over(Window.orderBy(F.desc("path_count")))
     coverage = (
         counts.groupBy("path_count")
         .agg(F.expr("sum(path_count) AS paths"))
         .select("path_count", (at_least / F.expr("sum(paths) OVER ()")).alias("coverage"))
     )
-    # N paths have fewer than sqrt(2N) different frequencies: 1.5 million for a trillion paths.
-    return counts.join(F.broadcast(coverage), "path_count").select(*counts.columns, "coverage")
+    covered = SpreadRows(counts, "path_count").join(materialize(coverage))
+    return covered.select(*counts.columns, "coverage")
 
 
 def shortest_successes(paths: DataFrame) -> DataFrame:

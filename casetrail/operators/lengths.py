@@ -39,10 +39,10 @@ def length_stats(paths: DataFrame) -> DataFrame:
 
 
 def length_distribution(paths: DataFrame) -> DataFrame:
-    """For each length, how many paths and how many different sequences have it."""
-    lengths = count_paths(paths).groupBy(F.size("path").alias("path_length"))
+    """For each length, how many paths and how many different sequences (`path_id`) have it."""
+    lengths = paths.groupBy("path_length", "path_id").count().groupBy("path_length")
     return lengths.agg(
-        F.expr("sum(path_count) AS path_count"), F.expr("count(*) AS distinct_paths")
+        F.expr("sum(count) AS path_count"), F.expr("count(*) AS distinct_paths")
     ).selectExpr(
         "*",
         "path_count / sum(path_count) OVER () AS path_share",
@@ -81,7 +81,7 @@ def efficiency_by_period(
         .agg(
             F.expr("count(*) AS path_count"),
             F.expr("count(DISTINCT userid) AS user_count"),
-            F.expr("count(DISTINCT path) AS distinct_paths"),
+            F.expr("count(DISTINCT path_id) AS distinct_paths"),
             F.expr("avg(int(is_resolved)) AS resolved_share"),
             F.expr("avg(path_length) AS mean_length"),
             F.expr("var_pop(path_length) AS length_variance"),

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import IDLE_MS, elapsed
 from casetrail.operators.clicks import ARRIVAL_ORDER, placeable, resolves
 from casetrail.skew.groups import OrderedGroups, ordered_groups
-from casetrail.skew.windows import SplitWindow, group_size, previous, row_number, running_sum, total
+from casetrail.skew.windows import (
+    SplitWindow,
+    group_size,
+    latest,
+    previous,
+    row_number,
+    running_sum,
+    total,
+)
 
 Numbering = Callable[[OrderedGroups], OrderedGroups]
 
@@ -49,6 +57,28 @@ def number_pieces(histories: OrderedGroups, **windows: SplitWindow) -> OrderedGr
     return counted.with_columns(piece_no=F.col("cuts") - cuts_here)
 
 
+def number_positions(histories: OrderedGroups, **windows: SplitWindow) -> OrderedGroups:
+    """Like `number_pieces`, and add the `position` of each page in its path, from 1."""
+    has_page = F.expr("int(pageid_target IS NOT NULL)")
+    numbered = number_pieces(
+        histories, pages=running_sum(has_page), follows_cut=previous("case_status"), **windows
+    )
+    at_cut = F.when(F.col("follows_cut"), F.col("pages") - has_page)
+    return numbered.with_windows(pages_at_cut=latest(at_cut)).with_columns(
+        position=F.expr("pages - coalesce(pages_at_cut, 0)")
+    )
+
+
+def path_id(page: str) -> Column:
+    """An aggregate that stands for a path's sequence in 128 bits, all zero for the empty one.
+
+    It merges like a sum, so no task has to hold the pages. Among a trillion different paths, the
+    chance that any two share an id is about 1e-15.
+    """
+    halves = (f"bit_xor(if({page} IS NULL, 0, xxhash64({n}, position, {page})))" for n in (1, 2))
+    return F.array(*map(F.expr, halves))
+
+
 def cut_histories(
     clicks: DataFrame,
     per: Sequence[str] = (),
@@ -67,16 +97,20 @@ def cut_histories(
             pieces, or add columns for the measures.
         measures: further aggregates over the clicks of a piece.
     """
+    return _cut(order_histories(clicks, per, order), numbering, measures)
+
+
+def _cut(histories: OrderedGroups, numbering: Numbering, measures: dict[str, Column]) -> OrderedGroups:
     aggregates = {name: F.expr(sql) for name, sql in _PIECE_AGGREGATES.items()} | measures
 
-    def cut(histories: OrderedGroups) -> OrderedGroups:
+    def cut(stretches: OrderedGroups) -> OrderedGroups:
         page = F.col("pageid_target")
-        numbered = numbering(histories).with_columns(
+        numbered = numbering(stretches).with_columns(
             page=page, page_no=F.when(page.isNotNull(), F.col("click_no"))
         )
         return numbered.collapse("piece_no", *(a.alias(name) for name, a in aggregates.items()))
 
-    pieces = order_histories(clicks, per, order).between_boundaries(cut)
+    pieces = histories.between_boundaries(cut)
     return pieces.with_columns(is_first=F.expr("piece_no = 0") & pieces.in_first_segment)
 
 
@@ -92,6 +126,12 @@ def resolve_paths(clicks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _as_paths(cut_histories(clicks, per))
 
 
+def identified_paths(clicks: DataFrame) -> DataFrame:
+    """Like `resolve_paths`, with a `path_id` in place of each `path`: enough to tell them apart."""
+    paths = ordered_paths(clicks, number_positions, path_id=path_id("page"))
+    return paths.rows.select("userid", "path_id", *PATH_COLUMNS[1:])
+
+
 def solved_paths(
     clicks: DataFrame, per: Sequence[str] = (), order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
@@ -110,35 +150,37 @@ def _as_paths(pieces: OrderedGroups) -> DataFrame:
 
 def numbered_paths(clicks: DataFrame) -> DataFrame:
     """Paths with `path_no`, their number within the user, and the `origin_page` they left."""
-    paths = ordered_paths(clicks, origin_page=F.min_by("pageid_origin", "click_no"))
-    return paths.numbered("path_no").rows.select(
-        "userid",
-        "path_no",
-        "path",
-        "path_length",
-        "path_start",
-        "path_end",
-        "origin_page",
-        "is_resolved",
-    )
+    origin = {"origin_page": F.min_by("pageid_origin", "click_no")}
+    described = ["path", "path_length", "path_start", "path_end", "origin_page", "is_resolved"]
+
+    def number(histories: OrderedGroups) -> DataFrame:
+        paths = _cut(histories, number_pieces, origin).where("path_length > 0")
+        return paths.numbered("path_no").rows.select("userid", "path_no", *described)
+
+    return order_histories(clicks).hot_keys_apart(number)
 
 
 def user_history(clicks: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each user's clicks as four aligned lists, continued in a new row after `block_size`."""
-    histories = ordered_groups(placeable(clicks), ["userid"], ARRIVAL_ORDER).numbered("click_no")
     click = F.struct("click_no", "epochtime", "pageid_origin", "pageid_target", "case_status")
-    blocks = histories.with_columns(
-        block_no=F.expr(f"(click_no - 1) DIV {block_size} + 1")
-    ).collapse("block_no", F.sort_array(F.collect_list(click)).alias("clicks"))
-    return blocks.rows.selectExpr(
-        "userid",
-        "block_no",
-        "size(clicks) AS click_count",
-        "clicks.epochtime AS epochtimes",
-        "clicks.pageid_origin AS origins",
-        "clicks.pageid_target AS targets",
-        "clicks.case_status AS statuses",
-    )
+
+    def in_blocks(histories: OrderedGroups) -> DataFrame:
+        blocks = (
+            histories.numbered("click_no")
+            .with_columns(block_no=F.expr(f"(click_no - 1) DIV {block_size} + 1"))
+            .collapse("block_no", F.sort_array(F.collect_list(click)).alias("clicks"))
+        )
+        return blocks.rows.selectExpr(
+            "userid",
+            "block_no",
+            "size(clicks) AS click_count",
+            "clicks.epochtime AS epochtimes",
+            "clicks.pageid_origin AS origins",
+            "clicks.pageid_target AS targets",
+            "clicks.case_status AS statuses",
+        )
+
+    return ordered_groups(placeable(clicks), ["userid"], ARRIVAL_ORDER).hot_keys_apart(in_blocks)
 
 
 def timed_out_cases(clicks: DataFrame, report_ms: int, idle_ms: int = IDLE_MS) -> DataFrame:

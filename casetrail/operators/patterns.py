@@ -1,63 +1,66 @@
-"""Structure that many paths share: beginnings, stretches, ordered patterns and loop-free routes."""
+"""Structure that many paths share: beginnings, stretches, ordered patterns and loop-free routes.
 
+The first three read steps with their positions, so that not even an endless path is gathered.
+"""
+
+import functools
 import math
 
-import pandas as pd
-from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrail.functions.sequences import path_text, shifted_back
+from casetrail.functions.sequences import path_text
 from casetrail.operators.frequency import count_paths
+from casetrail.operators.steps import PATH_KEY, pages_in_order
 from casetrail.skew.joins import SpreadRows
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, materialize, scratch_scope
 
 _FIRST_PREFIX_DEPTH = 8
 
-# A pattern whose paths go on for more than this is extended by all tasks together.
-_ITEMS_MINED_IN_ONE_TASK = 2_000_000
-
-# Up to this many pages, loops are erased by an SQL fold, whose cost is quadratic.
-_LONGEST_FOLDED_PATH = 2000
+# The steps of a long path are worked on in chunks of this many.
+_CHUNK_SIZE = 4096
+_ANY_CHUNK = -1
 
 
-def prefix_tree(paths: DataFrame, min_paths: int = 10) -> DataFrame:
+def prefix_tree(steps: DataFrame, min_paths: int = 10) -> DataFrame:
     """Every beginning that at least `min_paths` paths share, at any depth.
 
     The tree grows in bands of doubling depth. Only paths that are still on a common branch enter
-    the next band, so a crawler's long and unique path is never expanded into all its prefixes.
+    the next band, and each brings just the pages that the band needs.
     """
-    sequences = materialize(
-        paths.groupBy("path").agg(
-            F.expr("count(*) AS paths"), F.expr("count_if(is_resolved) AS resolved")
-        )
-    )
-    tree, done, depth = None, 0, _FIRST_PREFIX_DEPTH
-    while True:
-        band = ScratchTable(
-            _prefixes(sequences, done + 1, depth).where(F.col("path_count") >= min_paths),
-            growing=F.expr(f"count_if(depth = {depth} AND branches > 0)"),
-        )
-        tree = band.rows if tree is None else tree.unionByName(band.rows)
-        if not band.measured["growing"]:
-            return tree.select(path_text("prefix").alias("prefix_text"), *tree.columns[1:])
-        longer = sequences.where(F.size("path") > depth).withColumn(
-            "prefix", F.slice("path", 1, depth)
-        )
-        sequences = materialize(SpreadRows(longer, "prefix").join(band.rows, "semi").drop("prefix"))
-        done, depth = depth, 2 * depth
-
-
-def _prefixes(sequences: DataFrame, first_depth: int, last_depth: int) -> DataFrame:
+    bands, done, depth = [], 0, _FIRST_PREFIX_DEPTH
+    with scratch_scope() as keep:
+        while True:
+            heads = steps.groupBy(*PATH_KEY).agg(
+                pages_in_order(f"position <= {depth + 1}").alias("head"),
+                F.expr("max(position) AS length"),
+                F.expr("bool_or(solves) AS is_resolved"),
+            )
+            band = keep(_prefixes(heads, done + 1, depth).where(F.col("path_count") >= min_paths))
+            bands.append(band.select(path_text("prefix").alias("prefix_text"), *band.columns[1:]))
+            if band.where(f"depth = {depth} AND branches > 0").isEmpty():
+                return functools.reduce(DataFrame.union, bands)
+            longer = heads.where(F.col("length") > depth).withColumn(
+                "prefix", F.slice("head", 1, depth)
+            )
+            common = SpreadRows(longer, "prefix", costly=True).join(band, "semi").select(*PATH_KEY)
+            spread = SpreadRows(steps, *PATH_KEY, costly=True)
+            steps = materialize(spread.join(materialize(common), "semi"))
+            done, depth = depth, 2 * depth
+
+
+def _prefixes(heads: DataFrame, first_depth: int, last_depth: int) -> DataFrame:
     by_next_page = (
-        sequences.selectExpr(
-            "*", f"explode(sequence({first_depth}, least(size(path), {last_depth}))) AS depth"
+        heads.selectExpr(
+            "*", f"explode(sequence({first_depth}, least(size(head), {last_depth}))) AS depth"
         )
-        .groupBy(F.expr("slice(path, 1, depth) AS prefix"), F.expr("get(path, depth) AS next_page"))
+        .groupBy(F.expr("slice(head, 1, depth) AS prefix"), F.expr("get(head, depth) AS next_page"))
         .agg(
-            F.expr("sum(paths) AS paths"),
-            F.expr("sum(resolved) AS resolved"),
-            F.expr("sum(paths * (size(path) - depth)) AS pages_left"),
+            F.expr("count(*) AS paths"),
+            F.expr("count_if(is_resolved) AS resolved"),
+            F.expr("sum(length - depth) AS pages_left"),
         )
     )
     return by_next_page.groupBy("prefix").agg(
@@ -69,27 +72,34 @@ def _prefixes(sequences: DataFrame, first_depth: int, last_depth: int) -> DataFr
     )
 
 
-def frequent_subpaths(paths: DataFrame, max_length: int = 5, min_paths: int = 10) -> DataFrame:
+def frequent_subpaths(
+    steps: DataFrame, max_length: int = 5, min_paths: int = 10, chunk_size: int = _CHUNK_SIZE
+) -> DataFrame:
     """The stretches of two to `max_length` consecutive pages found in at least `min_paths` paths.
 
-    A stretch is the beginning of the pages `ahead` of some position. With these sorted, a stretch's
-    repeats within one path are adjacent, so counting each path once takes no shuffle.
+    Each chunk borrows the first steps of the next, so a stretch is seen whole where it starts.
     """
-    # One page more than the longest stretch tells whether the path goes on behind it.
-    outlooks = F.transform("path", lambda _, index: F.slice("path", index + 1, max_length + 1))
-    paired = F.arrays_zip(F.col("sorted").alias("ahead"), shifted_back("sorted").alias("before"))
+    chunk_size = max(chunk_size, max_length)
+    chunks = f"sequence(greatest(position - {max_length - 1}, 0) DIV {chunk_size}, own_chunk)"
+    chunk = Window.partitionBy(*PATH_KEY, "chunk_no").orderBy("position")
+    ahead = [F.lead("pageid", gap).over(chunk) for gap in range(max_length)]
+    solves_after = [F.when(F.lead("solves", gap).over(chunk), gap + 1) for gap in range(max_length)]
+    stretches = [f"array({', '.join(f'page_{n}' for n in range(k))})" for k in range(2, max_length + 1)]
     return (
-        paths.where("path_length > 1")
-        .select("is_resolved", F.sort_array(outlooks).alias("sorted"))
-        .select("is_resolved", F.inline(paired))
-        .where("size(ahead) > 1")
-        .selectExpr("*", f"explode(sequence(2, least(size(ahead), {max_length}))) AS length")
-        .withColumn("pages", F.expr("slice(ahead, 1, length)"))
+        steps.withColumn("own_chunk", F.expr(f"position DIV {chunk_size}"))
+        .withColumn("chunk_no", F.explode(F.expr(chunks)))
+        .withColumns({f"page_{n}": page for n, page in enumerate(ahead)})
+        .withColumn("solves_after", F.coalesce(*solves_after))
+        .where("chunk_no = own_chunk AND page_1 IS NOT NULL")
+        .selectExpr(*PATH_KEY, "solves_after", f"explode(array({', '.join(stretches)})) AS pages")
+        .where("element_at(pages, -1) IS NOT NULL")
+        .groupBy(*PATH_KEY, "pages")
+        .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(solves_after = size(pages)) AS last"))
         .groupBy("pages")
         .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count_if(NOT (slice(before, 1, length) <=> pages)) AS path_count"),
-            F.expr("count_if(is_resolved AND size(ahead) = length) AS solving_count"),
+            F.expr("sum(occurrences) AS occurrences"),
+            F.expr("count(*) AS path_count"),
+            F.expr("sum(last) AS solving_count"),
         )
         .where(F.col("path_count") >= min_paths)
         .select(
@@ -103,44 +113,65 @@ def frequent_subpaths(paths: DataFrame, max_length: int = 5, min_paths: int = 10
 
 
 def sequential_patterns(
-    paths: DataFrame, max_length: int = 5, min_support: int = 10, one_in: int = 200
+    steps: DataFrame,
+    max_length: int = 5,
+    min_support: int = 10,
+    one_in: int = 200,
+    chunk_size: int = _CHUNK_SIZE,
 ) -> DataFrame:
     """The page lists that at least `min_support` and 1/`one_in` of all paths visit in order.
 
-    `confidence` is the chance of a pattern's last page, given the pages before it.
+    `confidence` is the chance of a pattern's last page, given the pages before it. Patterns grow
+    page by page, as in PrefixSpan, from the earliest position at which each ends in each path.
     """
-    sequences = ScratchTable(
-        paths.selectExpr("transform(path, page -> array(page)) AS sequence"), size=F.count("*")
-    )
-    size = sequences.measured["size"]
-    needed = max(min_support, math.ceil(size / one_in))
-    # The miner rounds its share of the paths up to a count; half a path less lands on `needed`.
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(size, needed),
-        maxPatternLength=max_length,
-        maxLocalProjDBSize=_ITEMS_MINED_IN_ONE_TASK,
-    )
-    found = materialize(
-        miner.findFrequentSequentialPatterns(sequences.rows)
-        .selectExpr("flatten(sequence) AS pattern", "freq AS support")
-        .where(F.col("support") >= needed)
-    )
-    extended = found.selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS stem")
-    return extended.join(found.toDF("stem", "stem_support"), "stem").select(
-        path_text("pattern").alias("pattern_text"),
-        "support",
-        F.expr("support / stem_support AS confidence"),
-    )
+    with scratch_scope() as keep:
+        written = ScratchTable(
+            steps.select(*PATH_KEY, "position", "pageid"), paths=F.expr("count_if(position = 1)")
+        )
+        needed = max(min_support, math.ceil(written.measured["paths"] / one_in))
+        singles = written.rows.withColumn("pattern", F.array("pageid"))
+        levels, ends = [], _earliest_ends(singles)
+        while True:
+            supports = ends.groupBy("pattern").agg(F.expr("count(*) AS support"))
+            level = ScratchTable(supports.where(F.col("support") >= needed), size=F.count("*"))
+            levels.append(level.rows)
+            if len(levels) == max_length or not level.measured["size"]:
+                break
+            if len(levels) == 1:
+                onward = _by_chunk(SpreadRows(singles, "pattern").join(level.rows), chunk_size)
+            ends = _extend(SpreadRows(ends, "pattern").join(level.rows, "semi"), onward, chunk_size)
+
+        found = functools.reduce(DataFrame.union, levels)
+        extended = found.selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS stem")
+        return keep(
+            extended.join(found.toDF("stem", "stem_support"), "stem").select(
+                path_text("pattern").alias("pattern_text"),
+                "support",
+                F.expr("support / stem_support AS confidence"),
+            )
+        )
+
+
+def _earliest_ends(matches: DataFrame) -> DataFrame:
+    return materialize(matches.groupBy(*PATH_KEY, "pattern").agg(F.expr("min(position) AS end")))
+
+
+def _by_chunk(steps: DataFrame, chunk_size: int) -> DataFrame:
+    """Of a later chunk than a pattern's own, only each page's first visit can be its earliest."""
+    chunked = steps.selectExpr(*PATH_KEY, f"position DIV {chunk_size} chunk_no", "pageid", "position")
+    firsts = chunked.where("chunk_no > 0").groupBy(*PATH_KEY, "chunk_no", "pageid").min("position")
+    return materialize(chunked.union(firsts.withColumn("chunk_no", F.lit(_ANY_CHUNK))))
+
+
+def _extend(ends: DataFrame, onward: DataFrame, chunk_size: int) -> DataFrame:
+    seeking = ends.selectExpr("*", f"explode(array(end DIV {chunk_size}, {_ANY_CHUNK})) AS chunk_no")
+    later = SpreadRows(onward, *PATH_KEY, "chunk_no").join(seeking).where("position > end")
+    return _earliest_ends(later.withColumn("pattern", F.expr("concat(pattern, array(pageid))")))
 
 
 def loop_free_routes(paths: DataFrame) -> DataFrame:
     """Erase reloads and loops from left to right, and count what remains and what was wasted."""
-    counts = ScratchTable(count_paths(paths), longest=F.max(F.size("path")))
-    is_long = F.size("path") > _LONGEST_FOLDED_PATH
-    reduced = counts.rows.where(~is_long).withColumn("route", _erase_loops_by_folding("path"))
-    if (counts.measured["longest"] or 0) > _LONGEST_FOLDED_PATH:
-        long_paths = counts.rows.where(is_long)
-        reduced = reduced.unionByName(long_paths.withColumn("route", _erase_loops_by_jumps("path")))
+    reduced = count_paths(paths).withColumn("route", _erase_loops("path"))
     return reduced.groupBy(path_text("route").alias("route_text")).agg(
         F.expr("sum(path_count) AS path_count"),
         F.expr("count(*) AS variants"),
@@ -148,28 +179,26 @@ def loop_free_routes(paths: DataFrame) -> DataFrame:
     )
 
 
-def _erase_loops_by_folding(path: str) -> Column:
-    return F.expr(
-        f"""aggregate({path}, slice({path}, 1, 0), (route, page) ->
-              if(array_contains(route, page),
-                 slice(route, 1, int(array_position(route, page))),
-                 concat(route, array(page))))"""
-    )
-
-
-def _erase_loops_by_jumps(path: str) -> Column:
-    """The same in linear time: from each kept page, go on after its last occurrence."""
-
-    @F.pandas_udf("array<bigint>")
-    def erase(paths: pd.Series) -> pd.Series:
-        def route_of(pages) -> list[int]:
-            resume_at = {page: position for position, page in enumerate(pages, start=1)}
-            route, position = [], 0
-            while position < len(pages):
-                route.append(pages[position])
-                position = resume_at[pages[position]]
-            return route
-
-        return paths.map(route_of)
+def _erase_loops(path: str) -> Column:
+    """From each kept page, go on after its last visit. All paths of a batch jump together, twice as
+    far each time, so a path of n pages takes log n rounds."""
+
+    @F.arrow_udf("array<bigint>")
+    def erase(paths: pa.Array) -> pa.Array:
+        pages, sizes = paths.flatten().to_numpy(), paths.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        end_of = np.repeat(ends, sizes)
+        order = np.lexsort((pages, end_of))
+        is_last = np.ones(len(pages), bool)
+        is_last[:-1] = (np.diff(pages[order]) != 0) | (np.diff(end_of[order]) != 0)
+        jumps = np.empty(len(pages), np.int64)
+        jumps[order] = order[is_last][np.cumsum(is_last) - is_last] + 1
+        jumps = np.append(np.where(jumps < end_of, jumps, len(pages)), len(pages))
+
+        kept = (ends - sizes)[sizes > 0]
+        while (reached := jumps[kept][jumps[kept] < len(pages)]).size:
+            kept, jumps = np.append(kept, reached), jumps[jumps]
+        kept.sort()
+        return pa.ListArray.from_arrays(np.searchsorted(kept, np.append(0, ends)), pages[kept])
 
     return erase(path)

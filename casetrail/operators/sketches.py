@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from casetrail.functions.clock import DAY_MS, elapsed, period_start
 from casetrail.functions.sequences import path_text
 from casetrail.operators.clicks import placeable
+from casetrail.operators.paths import path_id
+from casetrail.operators.steps import PATH_KEY, pages_in_order
+from casetrail.skew.joins import SpreadRows
+from casetrail.sources.scratch import ScratchTable, materialize
 
 # HyperLogLog with 2^14 registers: at most 16 kB, and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -20,12 +24,15 @@ _THETA_BITS = 14
 _TRACKED_PER_HEAVY_PATH = 16
 _SKETCH_MERGE_TASKS = 256
 
+# A longer path enters a sketch by its id, and is spelled out only if it proves to be heavy.
+_PAGES_IN_A_SKETCH = 32
+
 
 def daily_path_sketches(paths: DataFrame) -> DataFrame:
     """Per day of a path's start, the exact `path_count` and a `sketch` of the distinct paths."""
     return paths.groupBy(period_start("path_start", "day").alias("day_start")).agg(
         F.expr("count(*) AS path_count"),
-        F.hll_sketch_agg(F.xxhash64("path"), _HLL_BITS).alias("sketch"),
+        F.hll_sketch_agg(F.xxhash64("path_id"), _HLL_BITS).alias("sketch"),
     )
 
 
@@ -45,8 +52,27 @@ def distinct_path_estimates(daily_sketches: DataFrame) -> DataFrame:
     return periods.unionByName(overall)
 
 
-def heavy_paths(paths: DataFrame, one_in: int = 500) -> DataFrame:
-    """All paths with a share of at least 1/`one_in`, and none with less than half of that.
+def heavy_paths(steps: DataFrame, one_in: int = 500) -> DataFrame:
+    """The `heavy_texts` among the paths that steps with positions belong to."""
+    text = path_text(pages_in_order(f"position <= {_PAGES_IN_A_SKETCH}"))
+    by_id = F.concat(F.lit("#"), path_text(path_id("pageid")))
+    item = F.when(F.max("position") <= _PAGES_IN_A_SKETCH, text).otherwise(by_id)
+    paths = steps.groupBy(*PATH_KEY).agg(item.alias("path_text"))
+    is_id = F.col("path_text").startswith("#")
+    heavy = ScratchTable(heavy_texts(paths, one_in), ids=F.count_if(is_id))
+    if not heavy.measured["ids"]:
+        return heavy.rows
+
+    examples = SpreadRows(paths, "path_text").join(heavy.rows.where(is_id), "semi")
+    examples = examples.groupBy("path_text").agg(F.min(F.struct(*PATH_KEY)).alias("key"))
+    wanted = SpreadRows(steps, *PATH_KEY).join(materialize(examples.select("path_text", "key.*")))
+    spelled = wanted.groupBy("path_text").agg(path_text(pages_in_order()).alias("spelled"))
+    both = heavy.rows.join(spelled, "path_text", "left")
+    return both.withColumn("path_text", F.coalesce("spelled", "path_text")).drop("spelled")
+
+
+def heavy_texts(paths: DataFrame, one_in: int = 500) -> DataFrame:
+    """Each `path_text` with a share of at least 1/`one_in`, and none with less than half of that.
 
     Each task keeps a sketch of bounded size, so the paths themselves are never shuffled. A count
     errs by less than a quarter of the share; the line is drawn at three quarters.
@@ -55,7 +81,7 @@ def heavy_paths(paths: DataFrame, one_in: int = 500) -> DataFrame:
     # Any division of the rows gives a valid sketch; two levels keep each merge small.
     merge_task = F.spark_partition_id() % _SKETCH_MERGE_TASKS
     partial = (
-        paths.select(merge_task.alias("merge_task"), path_text().alias("path_text"))
+        paths.select(merge_task.alias("merge_task"), "path_text")
         .groupBy("merge_task")
         .agg(
             F.expr(f"approx_top_k_accumulate(path_text, {tracked}) AS sketch"),

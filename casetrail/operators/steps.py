@@ -4,10 +4,13 @@ Many analyses need no more than that. Steps come straight from a window over the
 list is built, so even one endless path is shared among tasks.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.operators.paths import number_pieces, order_histories
+from casetrail.operators.paths import number_pieces, number_positions, order_histories
 from casetrail.skew.groups import OrderedGroups
 from casetrail.skew.windows import following, previous
 
@@ -20,10 +23,12 @@ def shaping_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where("pageid_target IS NOT NULL OR case_status")
 
 
-def number_steps(histories: OrderedGroups) -> OrderedGroups:
+def number_steps(
+    histories: OrderedGroups, numbering: Callable[..., OrderedGroups] = number_pieces
+) -> OrderedGroups:
     """Number the pieces of shaping clicks, and add `pageid`, `before`, `after` and `solves`."""
     click = F.struct("pageid_target", "case_status")
-    return number_pieces(histories, prior=previous(click), next=following(click)).with_columns(
+    return numbering(histories, prior=previous(click), next=following(click)).with_columns(
         pageid=F.col("pageid_target"),
         before=F.expr("if(prior.case_status, NULL, prior.pageid_target)"),
         after=F.expr("if(case_status, NULL, next.pageid_target)"),
@@ -31,15 +36,22 @@ def number_steps(histories: OrderedGroups) -> OrderedGroups:
     )
 
 
-def path_steps(clicks: DataFrame) -> DataFrame:
+def path_steps(clicks: DataFrame, with_positions: bool = False) -> DataFrame:
     """Each step's `PATH_KEY`, its `pageid`, and the pages `before` and `after` it in its path.
 
     These are null at the path's ends. `solves` marks the last step of a resolved path.
+    `with_positions` adds the step's `position` in its path, from 1.
     """
     histories = order_histories(shaping_clicks(clicks))
-    steps = histories.between_boundaries(number_steps).with_columns(stretch=histories.stretch)
-    with_page = steps.rows.where("pageid IS NOT NULL")
-    return with_page.select(*PATH_KEY, "before", "pageid", "after", "solves")
+    number = partial(number_steps, numbering=number_positions if with_positions else number_pieces)
+    steps = histories.between_boundaries(number).with_columns(stretch=histories.stretch)
+    columns = [*PATH_KEY, "before", "pageid", "after", "solves"] + ["position"] * with_positions
+    return steps.rows.where("pageid IS NOT NULL").select(columns)
+
+
+def pages_in_order(condition: str = "true") -> Column:
+    """An aggregate that lists the pages of the steps that meet `condition`, by position."""
+    return F.expr(f"sort_array(collect_list(if({condition}, struct(position, pageid), NULL))).pageid")
 
 
 def is_pivot(before: str = "before", after: str = "after") -> Column:

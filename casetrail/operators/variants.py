@@ -33,6 +33,9 @@ def main_variants(paths: DataFrame, min_length: int = 3) -> DataFrame:
     mains = materialize(number_all(repeated, ["rarity", "path"], "main_no"))
     leaders = _spot_keys(mains, "main_no").groupBy(*_KEY).agg(F.expr("min(main_no) AS main_no"))
 
+    # A crawler's path is far longer than any repeated one, so it has no neighbour and needs no keys.
+    longest = mains.agg(F.max(F.size("path"))).first()[0] or 0
+    sequences = sequences.where(F.size("path") <= longest + 1)
     best = (
         SpreadRows(_spot_keys(sequences), *_KEY, costly=True)
         .join(leaders)

@@ -9,7 +9,14 @@ from casetrail.models.forecast import forecast_visits
 from casetrail.models.next_page import guess_next_pages
 from casetrail.models.recommender import recommend_solutions
 from casetrail.operators import sketches
-from casetrail.plans.inputs import click_log, logged_paths, logged_steps
+from casetrail.operators.clicks import placeable
+from casetrail.plans.inputs import (
+    click_log,
+    logged_path_ids,
+    logged_paths,
+    logged_steps,
+    placed_steps,
+)
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.scratch import scratch_folder
 
@@ -21,14 +28,14 @@ def approx_distinct_paths(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save a sketch of each day's paths, and estimate distinct paths per day, week and overall."""
-    daily = sketches.daily_path_sketches(logged_paths(spark, data_dir))
+    daily = sketches.daily_path_sketches(logged_path_ids(spark, data_dir))
     saved = publish_table(daily, output or scratch_folder(spark, "sketches"))
     return sketches.distinct_path_estimates(saved)
 
 
 def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dominant paths with bounded memory, without counting every rare one."""
-    return sketches.heavy_paths(logged_paths(spark, data_dir))
+    return sketches.heavy_paths(placed_steps(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,8 @@ def traffic_forecast(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_M
 def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each page from its paths, and list the five most similar pages."""
     contexts = embeddings.page_contexts(logged_steps(spark, data_dir))
-    return embeddings.similar_pages(embeddings.learn_vectors(contexts), contexts)
+    found = embeddings.similar_pages(embeddings.learn_vectors(contexts), contexts)
+    return embeddings.for_every_page(found, placeable(click_log(spark, data_dir)))
 
 
 def path_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

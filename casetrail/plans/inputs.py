@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrail.operators.paths import resolve_paths, solved_paths
+from casetrail.operators.paths import identified_paths, resolve_paths, solved_paths
 from casetrail.operators.sitemap import page_versions
 from casetrail.operators.steps import path_steps
 from casetrail.sources.archive import write_archive
@@ -20,6 +20,10 @@ def logged_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_paths(click_log(spark, data_dir))
 
 
+def logged_path_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identified_paths(click_log(spark, data_dir))
+
+
 def logged_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved_paths(click_log(spark, data_dir))
 
@@ -28,6 +32,10 @@ def logged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_steps(click_log(spark, data_dir))
 
 
+def placed_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return path_steps(click_log(spark, data_dir), with_positions=True)
+
+
 def site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_pages")
 

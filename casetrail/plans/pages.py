@@ -7,7 +7,6 @@ from casetrail.operators import affinity, flows, pages, sitemap, timing, turnaro
 from casetrail.operators.clicks import in_portions
 from casetrail.plans.inputs import (
     click_log,
-    logged_paths,
     logged_solutions,
     logged_steps,
     site_pages,
@@ -56,7 +55,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages that are read together in one case, as candidates for merging or linking."""
-    return affinity.page_affinity(logged_paths(spark, data_dir))
+    return affinity.page_affinity(logged_steps(spark, data_dir))
 
 
 def merge_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import (
+    chains,
     cohorts,
+    experiments,
     flows,
     frequency,
     lengths,
@@ -16,7 +18,13 @@ from casetrail.operators import (
 )
 from casetrail.operators.quality import find_robots
 from casetrail.operators.variants import main_variants
-from casetrail.plans.inputs import click_log, logged_paths, logged_solutions
+from casetrail.plans.inputs import (
+    click_log,
+    logged_path_ids,
+    logged_paths,
+    logged_solutions,
+    placed_steps,
+)
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.scratch import scratch_folder
 from casetrail.sources.tables import read_table
@@ -51,6 +59,11 @@ def idle_timeout_cases(spark: SparkSession, data_dir: str, report_ms: int = REPO
     return paths.timed_out_cases(click_log(spark, data_dir), report_ms)
 
 
+def untangle_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate interleaved cases by following each click back to the page that it came from."""
+    return chains.untangle(click_log(spark, data_dir))
+
+
 def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every distinct path by SQL on the view `paths`, which stays open to further queries."""
     return frequency.with_coverage(frequency.offer_view(logged_paths(spark, data_dir)))
@@ -92,7 +105,7 @@ def path_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how paths are spread over lengths."""
-    return lengths.length_distribution(logged_paths(spark, data_dir))
+    return lengths.length_distribution(logged_path_ids(spark, data_dir))
 
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +115,7 @@ def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track path volume, resolved share and length by hour, day and week."""
-    return lengths.efficiency_by_period(logged_paths(spark, data_dir))
+    return lengths.efficiency_by_period(logged_path_ids(spark, data_dir))
 
 
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +133,12 @@ def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.return_cohorts(logged_paths(spark, data_dir))
 
 
+def site_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare path length and resolved share between variants, with errors by customer."""
+    assignments = read_table(spark, data_dir, "experiment_assignments")
+    return experiments.compare_variants(logged_paths(spark, data_dir), assignments)
+
+
 def turnaround_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every path in which the customer turns around."""
     return turnarounds.flag_turnarounds(click_log(spark, data_dir))
@@ -134,7 +153,7 @@ def page_funnel(
     spark: SparkSession, data_dir: str, pages: Sequence[int] = FUNNEL_PAGES
 ) -> DataFrame:
     """Measure how far paths get along an intended route of pages."""
-    return flows.funnel(logged_paths(spark, data_dir), pages)
+    return flows.funnel(placed_steps(spark, data_dir), pages)
 
 
 def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +168,17 @@ def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_prefix_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tree of common path beginnings, showing where customers branch and finish."""
-    return patterns.prefix_tree(logged_paths(spark, data_dir))
+    return patterns.prefix_tree(placed_steps(spark, data_dir))
 
 
 def frequent_subpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of consecutive pages that recur inside different paths."""
-    return patterns.frequent_subpaths(logged_paths(spark, data_dir))
+    return patterns.frequent_subpaths(placed_steps(spark, data_dir))
 
 
 def sequential_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the pages that many paths visit in order, whatever lies between."""
-    return patterns.sequential_patterns(logged_paths(spark, data_dir))
+    return patterns.sequential_patterns(placed_steps(spark, data_dir))
 
 
 def loop_free_paths(spark: SparkSession, data_dir: str) -> DataFrame:

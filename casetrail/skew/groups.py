@@ -8,12 +8,13 @@ back. Without hot keys, all of this reduces to a plain window.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, LongType
 
 from casetrail.skew import sampling
 from casetrail.skew.windows import SplitWindow, row_number
@@ -38,6 +39,7 @@ class OrderedGroups:
     Attributes:
         hot_hashes: names the keys that were cut into segments.
         cut_at_boundaries: whether every segment but a key's last ends on a boundary row.
+        hot_ids: the cut keys themselves, where the key is one bigint. Scans can filter on them.
     """
 
     rows: DataFrame
@@ -45,6 +47,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     hot_hashes: tuple[int, ...] = ()
     cut_at_boundaries: bool = True
+    hot_ids: tuple[int, ...] = ()
 
     def with_windows(self, **windows: SplitWindow) -> OrderedGroups:
         """Add a column for each window function. One pass over the hot keys serves them all."""
@@ -104,6 +107,18 @@ class OrderedGroups:
         done = work(OrderedGroups(self.rows, self._parts, self.order))
         return replace(self, rows=done.rows, order=done.order)
 
+    def hot_keys_apart(self, work: Callable[[OrderedGroups], DataFrame]) -> DataFrame:
+        """Do work of several steps on the hot keys and on the others separately.
+
+        The others then take one scan and plain windows. The hot rows, which every step reads anew,
+        are written out once.
+        """
+        if not self.hot_hashes:
+            return work(self)
+        others = OrderedGroups(self.rows.where(~self._is_hot), self.keys, self.order)
+        hot = replace(self, rows=materialize(self.rows.where(self._is_hot)))
+        return work(others).unionByName(work(hot))
+
     @property
     def position(self) -> Column:
         """One value that sorts like the rows of a group."""
@@ -124,6 +139,8 @@ class OrderedGroups:
 
     @property
     def _is_hot(self) -> Column:
+        if self.hot_ids:
+            return F.expr(f"{self.keys[0]} IN ({', '.join(f'{key}L' for key in self.hot_ids)})")
         return sampling.has_hash_in(self.keys, self.hot_hashes)
 
 
@@ -220,8 +237,10 @@ def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
         middle = F.get(places_of(cuts[2**level - 1 :: 2 ** (level + 1)]), passed)
         rows = rows.withColumn(_SEGMENT, 2 * passed + F.when(middle < place, 1).otherwise(0))
     follows_own_cut = F.get(places_of(cuts), passed - 1)["key"] == place["key"]
+    has_ids = [rows.schema[key].dataType for key in groups.keys] == [LongType()]
     return replace(
         groups,
+        hot_ids=tuple({json.loads(cut.place)["key"][groups.keys[0]] for cut in cuts if has_ids}),
         rows=rows.withColumn(_SEGMENT, F.when(follows_own_cut, passed).otherwise(0)).drop("place"),
         hot_hashes=hashes,
         cut_at_boundaries=all(cut.is_boundary for cut in cuts),

@@ -5,10 +5,9 @@ The sample only decides how work is spread. No result depends on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 SEGMENT_ROWS_SETTING = "spark.casetrail.segmentRows"
 DEFAULT_SEGMENT_ROWS = 250_000
 
@@ -21,7 +20,6 @@ _SEGMENTS_PER_PARTITION = 32
 _MAX_SEGMENTS = 32_768
 
 _BYTES_PER_ROW = 32
-_SAMPLE_MERGE_TASKS = 16
 _SAMPLE_SEED, _THINNING_SEED = 1, 1_000_003
 
 
@@ -52,15 +50,18 @@ def _max_segments(spark: SparkSession) -> int:
 
 
 def bounded_sample(rows: DataFrame, *columns: Column) -> DataFrame:
-    """`columns` of a uniform sample: `DRAWS_PER_SEGMENT` rows for each segment's worth of input."""
+    """`columns` of a uniform sample: `DRAWS_PER_SEGMENT` rows for each segment's worth of input.
+
+    The draws are dealt into lanes that are each cut to size, which all tasks share in.
+    """
     spark = rows.sparkSession
+    lane = Window.partitionBy(F.floor(F.col("draw") * _max_segments(spark))).orderBy("draw")
     return (
         rows.sample(min(DRAWS_PER_SEGMENT / segment_rows(spark), 1.0), _SAMPLE_SEED)
         .select(*columns, F.rand(_THINNING_SEED).alias("draw"))
-        .repartition(_SAMPLE_MERGE_TASKS, "draw")
-        .orderBy("draw")
-        .limit(DRAWS_PER_SEGMENT * _max_segments(spark))
-        .drop("draw")
+        .withColumn("draw_no", F.row_number().over(lane))
+        .where(F.col("draw_no") <= DRAWS_PER_SEGMENT)
+        .drop("draw", "draw_no")
     )
 
 

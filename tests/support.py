@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from casetrail.operators.steps import path_steps
 from casetrail.plans.catalog import with_shared_parts
 from casetrail.sources.ledger import Ledger
 from casetrail.sources.store import with_folders
@@ -42,7 +43,14 @@ def paths_of(spark: SparkSession, sequences: Iterable[Sequence[int]]) -> DataFra
     """Resolved paths, each of another user."""
     rows = [(userid, list(path), len(path), True) for userid, path in enumerate(sequences)]
     schema = "userid bigint, path array<bigint>, path_length int, is_resolved boolean"
-    return spark.createDataFrame(rows, schema)
+    ends = "get(path, 0) AS first_page", "get(path, path_length - 1) AS last_page"
+    return spark.createDataFrame(rows, schema).selectExpr("*", *ends)
+
+
+def steps_of(spark: SparkSession, sequences: Iterable[Sequence[int]]) -> DataFrame:
+    """The steps, with positions, of open paths that are each of another user."""
+    histories = (" ".join(map(str, pages)) for pages in sequences)
+    return path_steps(clicks_along(spark, *histories), with_positions=True)
 
 
 def stored_clicks(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from casetrail.jobs.export import export_sample
 from casetrail.operators.lengths import bucket_by_length, bucket_ranges
-from casetrail.operators.sketches import heavy_paths, is_sampled_user
+from casetrail.operators.sketches import heavy_paths, heavy_texts, is_sampled_user
 from casetrail.plans import estimates, paths, storage
 from casetrail.sources.ledger import Editions
 from casetrail.sources.tables import read_table
-from tests.support import ask, assert_same_rows
+from tests.support import ask, assert_same_rows, steps_of
 
 PATH_COUNTS = "WITH {paths} SELECT path, count(*) FROM paths GROUP BY path"
 
@@ -49,9 +49,14 @@ def test_heavy_paths_are_all_found(spark, any_dir):
 
 def test_heavy_paths_are_found_among_far_more_paths_than_a_sketch_tracks(spark):
     page = "if(id % 2 = 0, id + 1000, bigint(sqrt(id)) DIV 3)"
-    many = spark.range(400_000, numPartitions=5).selectExpr(f"array({page}) AS path")
-    counts = {str(path): count for path, count in many.groupBy("path").count().collect()}
-    assert_heavy(heavy_paths(many).collect(), counts)
+    many = spark.range(400_000, numPartitions=5).selectExpr(f"string({page}) AS path_text")
+    assert_heavy(heavy_texts(many).collect(), dict(many.groupBy("path_text").count().collect()))
+
+
+def test_a_long_heavy_path_is_spelled_out_whole(spark):
+    long, short = list(range(40)), [4, 9]
+    found = heavy_paths(steps_of(spark, [long] * 5 + [short] * 4 + [[*long, 1]]), one_in=3)
+    assert_same_rows(found, [(str(long), 5, 10), (str(short), 4, 10)])
 
 
 def test_duration_quantiles_lie_near_their_positions(spark, any_dir):

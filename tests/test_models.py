@@ -186,7 +186,11 @@ def test_similar_pages_come_from_the_same_topic_and_include_stand_ins(spark):
 
 
 def test_similar_pages_are_mostly_those_of_an_exhaustive_search(spark, data_dir):
-    found = estimates.page_embeddings(spark, data_dir).collect()
+    everything = estimates.page_embeddings(spark, data_dir).collect()
+    visited = ask(data_dir, "WITH {paths} SELECT DISTINCT unnest(path) FROM paths")
+    assert sorted(row[:1] for row in everything) == sorted(visited)
+    assert all(row.similar_pages == [] for row in everything if row.vector is None)
+    found = [row for row in everything if row.vector]
     pages = np.array([row.pageid for row in found])
     vectors = np.array([row.vector for row in found])
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-4)

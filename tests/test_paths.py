@@ -1,19 +1,24 @@
 """Cutting histories into paths, on examples that can be checked by eye and on random logs."""
 
+import random
 from collections import Counter
+from functools import partial
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from casetrail.functions.clock import EARLIEST_MS, IDLE_MS, LATEST_MS
 from casetrail.operators import frequency, patterns, timing
 from casetrail.operators.affinity import page_affinity
-from casetrail.operators.flows import flow_rows
+from casetrail.operators.chains import untangle
+from casetrail.operators.flows import flow_rows, funnel
 from casetrail.operators.paths import numbered_paths, resolve_paths, timed_out_cases, user_history
+from casetrail.operators.steps import PATH_KEY
 from casetrail.operators.turnarounds import flag_turnarounds
 from casetrail.operators.variants import main_variants
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
-from tests.support import assert_same_rows, click_log, clicks_along, paths_of, rows_of
+from tests.support import assert_same_rows, click_log, clicks_along, paths_of, rows_of, steps_of
 
 
 def test_interleaved_customers_get_a_path_each(spark):
@@ -106,11 +111,36 @@ def test_loops_are_erased_alike_in_short_and_very_long_paths(spark):
 
 
 def test_the_prefix_tree_has_no_depth_limit(spark):
-    tree = patterns.prefix_tree(paths_of(spark, [range(40)] * 2 + [range(20)]), min_paths=2)
+    tree = patterns.prefix_tree(steps_of(spark, [range(40)] * 2 + [range(20)]), min_paths=2)
     expected = [(depth, 3 if depth <= 20 else 2) for depth in range(1, 41)]
     assert_same_rows(tree.select("depth", "path_count"), expected)
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        patterns.frequent_subpaths,
+        partial(patterns.sequential_patterns, max_length=3),
+        partial(funnel, pages=[0, 1, 0, 2, 3, 3, 1]),
+    ],
+)
+def test_chunks_of_a_path_give_what_the_whole_path_gives(spark, analysis):
+    draw = random.Random(0)
+    steps = steps_of(spark, [draw.choices(range(4), k=length) for length in range(1, 50)])
+    whole = analysis(steps).collect()
+    assert len(whole) > 5
+    assert_same_rows(analysis(steps, chunk_size=5), whole)
+
+
+def test_parallel_tabs_are_untangled_however_long_their_chains(spark):
+    hops = [(n, 1, n, n + 1, False) for n in range(70)]
+    tabs = [(70, 1, 3, 900, False), (71, 1, 70, 71, True), (72, 1, 900, None, False)]
+    stale = [(72, 1, 71, 5, False), (IDLE_MS + 3, 1, 3, 8, False)]
+    found = untangle(click_log(spark, hops + tabs + stale)).select("path", "is_resolved")
+    expected = [(list(range(1, 72)), True), ([1, 2, 3, 900], False), ([5], False), ([8], False)]
+    assert_same_rows(found, expected)
+
+
 def test_variants_are_found_anywhere_in_a_long_path(spark):
     main = list(range(3000))
     variants = [main[1:], [*main, 7], [*main[:1500], -1, *main[1501:]]]
@@ -119,17 +149,19 @@ def test_variants_are_found_anywhere_in_a_long_path(spark):
 
 
 def test_affinity_does_not_depend_on_how_the_work_is_divided(spark):
-    paths = paths_of(spark, [range(n % 5, n % 5 + n % 13 + 1) for n in range(60)])
-    all_narrow = page_affinity(paths, narrow_size=100).collect()
+    steps = steps_of(spark, [range(n % 5, n % 5 + n % 13 + 1) for n in range(60)])
+    all_narrow = page_affinity(steps, narrow_size=100).collect()
     assert all_narrow
-    assert_same_rows(page_affinity(paths, narrow_size=4), all_narrow)
+    assert_same_rows(page_affinity(steps, narrow_size=4), all_narrow)
 
 
 def test_affinity_counts_the_widest_paths_without_pairing_up_their_pages(spark):
     # Pairing up these three paths would take fifteen billion rows.
-    crawls = spark.range(3).selectExpr("sequence(id, 100000) AS path")
-    paths = paths_of(spark, [[5, 6]] * 7 + [[0, 6]] * 8).select("path").union(crawls)
-    assert rows_of(page_affinity(paths).select("page_a", "page_b", "both_count")) == [(5, 6, 10)]
+    crawls = spark.range(3).selectExpr("-id", "0", "0", "explode(sequence(id, 100000)) AS page")
+    crawls = crawls.withColumn("before", F.lit(None))
+    steps = steps_of(spark, [[5, 6]] * 7 + [[0, 6]] * 8).select(*PATH_KEY, "pageid", "before")
+    steps = steps.union(crawls)
+    assert rows_of(page_affinity(steps).select("page_a", "page_b", "both_count")) == [(5, 6, 10)]
 
 
 def _or_null(values):

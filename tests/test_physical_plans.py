@@ -51,6 +51,9 @@ def test_a_ranking_takes_one_scan_and_two_shuffles(spark, request, plan_of, fold
     "query",
     [
         paths.path_length_stats,
+        paths.path_length_distribution,
+        paths.efficiency_rollup,
+        paths.frequent_subpaths,
         paths.resolution_survival,
         paths.open_case_backlog,
         paths.turnaround_paths,
@@ -68,6 +71,16 @@ def test_numbering_paths_reuses_the_shuffle_that_cut_them(spark, data_dir, plan_
     assert plan_of(paths.resolve_paths(spark, data_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [paths.resolve_paths, paths.user_history])
+def test_beside_a_shared_account_the_others_take_one_scan_and_one_shuffle(
+    spark, skewed_dir, plan_of, query
+):
+    plan = plan_of(query(spark, skewed_dir))
+    of_the_others = plan[: plan.index("click_log.parquet")]
+    assert plan.count("click_log.parquet") == 1 and of_the_others.count("Exchange") == 1
+    assert "Not(EqualTo(userid,-1))" in plan
+
+
 def test_a_range_of_hours_prunes_folders(spark, data_dir, plan_of):
     plan = plan_of(storage.read_time_slice(spark, data_dir))
     assert re.search(r"PartitionFilters: \[[^\]]", plan) and "DataFilters: []" in plan

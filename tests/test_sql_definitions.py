@@ -26,6 +26,8 @@ CUTTING_QUERIES = [
     "repeat_contacts",
     "slice_boundary_loss",
     "incremental_path_counts",
+    "path_length_distribution",
+    "frequent_subpaths",
 ]
 CASES = [
     *(("shared", name) for name in DEFINITIONS),
