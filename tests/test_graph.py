@@ -3,13 +3,16 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from casetrail.graph.communities import page_communities
-from casetrail.graph.distances import link_distances, nearest_solutions
+from casetrail.graph.comparison import SitemapComparison
+from casetrail.graph.distances import nearest_solutions
 from casetrail.graph.link_choice import choose_links
+from casetrail.graph.routes import link_distances
 from casetrail.graph.traps import page_groups
 from casetrail.operators.sitemap import site_links
 from casetrail.plans import graph
@@ -192,19 +195,63 @@ def test_communities_cover_all_pages_and_keep_most_hops_inside(spark, data_dir):
     assert modularity > 0.3
 
 
-def test_chosen_links_beat_todays_and_are_five_other_listed_pages(spark, any_dir):
+def test_chosen_links_are_five_other_listed_pages_and_cut_no_page_off(spark, any_dir):
     pages = {page for (page,) in ask(any_dir, "SELECT pageid FROM site_pages")}
     chosen = graph.optimize_site_links(spark, any_dir).collect()
     assert sorted(row.pageid for row in chosen) == sorted(pages)
     assert all(len(row.links) == len(set(row.links) & pages - {row.pageid}) == 5 for row in chosen)
-    visited = [row for row in chosen if row.visits]
-    before = sum(row.visits * row.clicks_before for row in visited)
-    assert sum(row.visits * row.clicks_after for row in visited) < before
-
-
-def test_links_are_chosen_by_what_they_add_to_those_chosen_before(spark):
-    paths = paths_of(spark, [[1, 2, 3, 9]] * 5 + [[1, 4]] * 2 + [[1, 77]] * 9)
-    pages = sitemap(spark, {page: [2] for page in (1, 2, 3, 4, 9)})
-    chosen = choose_links(paths, pages, links_per_page=2, search_clicks=3)
-    # Page 2 alone would save more than page 4, but not once page 9 is linked. Page 77 is unlisted.
-    assert rows_of(chosen.where("pageid = 1")) == [(1, [9, 4], 16, 59 / 16, 43 / 16)]
+    today = dict(ask(any_dir, "SELECT pageid, links FROM site_pages"))
+    new = {row.pageid: row.links for row in chosen}
+    assert clicks_from(0, today).keys() <= clicks_from(0, new).keys()
+
+
+def clicks_from(start: int, site: dict[int, list]) -> dict[int, int]:
+    """The fewest links to each page of a site that can be reached, by a plain search."""
+    clicks = {start: 0} if start in site else {}
+    for page in (queue := list(clicks)):
+        for linked in site[page] or []:
+            if linked in site and linked not in clicks:
+                clicks[linked] = clicks[page] + 1
+                queue.append(linked)
+    return clicks
+
+
+def mean_clicks(cases: list[list[int]], site: dict[int, list]) -> float:
+    """A case without a route costs its real hops and a search of three clicks."""
+    reach = {entry: clicks_from(entry, site) for entry in {case[0] for case in cases}}
+    return sum(reach[case[0]].get(case[-1], len(case) + 2) for case in cases) / len(cases)
+
+
+def test_the_new_site_serves_held_out_cases_better_than_todays_first_five_links(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.01"))
+    today = dict(ask(folder, "SELECT pageid, links FROM site_pages"))
+    solved = "WITH {paths} SELECT userid, path FROM paths WHERE is_resolved AND path[1] <> path[-1]"
+    seen, held_out = ([p for user, p in ask(folder, solved) if (user % 5 == 1) == h] for h in (0, 1))
+    chosen = choose_links(paths_of(spark, seen), sitemap(spark, today)).collect()
+    new = {row.pageid: row.links for row in chosen}
+
+    assert len(new) > 500 and clicks_from(0, today).keys() <= clicks_from(0, new).keys()
+    truncated = {page: (links or [])[:5] for page, links in today.items()}
+    assert mean_clicks(held_out, new) < mean_clicks(held_out, truncated)
+    listed = [case for case in seen if case[0] in today]
+    for column, site in (("clicks_before", today), ("clicks_after", new)):
+        reported = sum(row.cases * row[column] for row in chosen if row.cases) / len(listed)
+        assert reported == pytest.approx(mean_clicks(listed, site))
+
+
+def test_two_sitemaps_are_compared_by_routes_of_any_length(spark):
+    ring = {page: [(page + 1) % 14] for page in range(14)}
+    cut = {page: links + [9] * (page == 1) for page, links in ring.items() if page != 5}
+    cases = paths_of(spark, [[0, 13]] * 3 + [[2, 8], [5], [3, 77], [12, 1]])
+    comparison = SitemapComparison(cases, sitemap(spark, ring), sitemap(spark, cut))
+    assert_same_rows(
+        comparison.routes(),
+        [
+            (0, 13, 3, 13, 6, 13, 6),
+            (2, 8, 1, 6, None, 8, None),
+            (5, 5, 1, 0, None, 5, None),
+            (3, 77, 1, None, None, None, None),
+            (12, 1, 1, 3, 3, 1, 1),
+        ],
+    )
+    assert_same_rows(comparison.summary(), [("before", 14, 1, 42 / 4), ("after", 10, 3, 21 / 4)])
