@@ -1,9 +1,16 @@
 """A streaming Viterbi search for the best pieces, over many runs of characters in step."""
 
+import functools
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 
 from casetrail.llm.piece_model import NO_PIECE, Lattice, MergeGains, UnigramGains
 
+# Few runs are longer than this, and arrays of a few lanes cost more than they save.
+_LONGEST_LANE = 256
+
 
 class StreamingViterbi:
     """Reads one character of every run at a time; each run is a lane of the arrays.
@@ -28,6 +35,8 @@ class StreamingViterbi:
 
         # Longest runs first, so that the lanes still being read are always the leading ones.
         order = np.argsort(-np.diff(offsets), kind="stable")
+        long, order = np.split(order, [np.count_nonzero(np.diff(offsets) > _LONGEST_LANE)])
+        self._long_runs = [slice(offsets[run], offsets[run + 1]) for run in long]
         self._starts, self._sizes = offsets[order], np.diff(offsets)[order]
         self._width = int(lattice.lengths.max())
         self._scores = np.zeros((self._width, len(order)))
@@ -46,6 +55,10 @@ class StreamingViterbi:
                 self._commit(boundary)
                 # Waiting as long as the backlog is keeps the search linear where paths stay apart.
                 next_commit = boundary + max(2 * self._width, len(self._backpointers))
+
+        gain = functools.cache(lambda *pair: float(self._gains(*np.array(pair)[:, None])[0]))
+        for run in self._long_runs:
+            self._run_alone(self._longest[run], self._chosen[run], gain)
         return self._chosen
 
     def _advance(self, boundary: int, lane_count: int) -> None:
@@ -90,3 +103,33 @@ class StreamingViterbi:
         still_needed = self._committed[: len(sizes)][is_open].min(initial=boundary)
         for end in range(base + 1, still_needed + 1):
             del self._backpointers[end]
+
+    def _run_alone(self, longest: np.ndarray, chosen: np.ndarray, gain: Callable) -> None:
+        """The same search for one run. `retained` starts at the last committed boundary."""
+        length, shorter = self._lattice.lengths.item, self._lattice.shorter.item
+        scores, retained = deque([0.0], self._width), [NO_PIECE]
+        committed, patience = 0, 2 * self._width
+        for boundary, piece in enumerate(map(int, longest), start=1):
+            best_score, best_piece = -np.inf, piece
+            while piece != NO_PIECE:
+                score = scores[-length(piece)] + gain(retained[-length(piece)], piece)
+                if score > best_score:
+                    best_score, best_piece = score, piece
+                piece = shorter(piece)
+            scores.append(best_score)
+            retained.append(best_piece)
+            if len(retained) < patience and boundary < len(longest):
+                continue
+
+            self.most_retained = max(self.most_retained, len(retained))
+            survivors = 1 if boundary == len(longest) else self._width
+            ends = set(range(len(retained) - survivors, len(retained)))
+            while len(ends) > 1:
+                ends.remove(end := max(ends))
+                ends.add(end - length(retained[end]))
+            converged = end = ends.pop()
+            while end:
+                chosen[committed + end - 1] = retained[end]
+                end -= length(retained[end])
+            del retained[:converged]
+            committed, patience = committed + converged, 2 * len(retained)

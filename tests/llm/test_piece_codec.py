@@ -54,8 +54,10 @@ def test_a_unigram_model_gets_its_likeliest_pieces(tmp_path):
     assert [sorted(ids) for ids in found] == [sorted(ids) for ids in expected]
 
 
-def test_only_a_window_of_an_endless_word_is_retained(piece_model, library):
-    word = " " + "international" * 400
+@pytest.mark.parametrize("repeats", [19, 400])
+@pytest.mark.parametrize("part", ["international", "a" * 13])
+def test_only_a_window_of_an_endless_word_is_retained(piece_model, library, part, repeats):
+    word = " " + part * repeats
     codes = np.array([ord(character) for character in word], np.uint32)
     lattice, gains = Lattice(piece_model), MergeGains(piece_model)
     search = StreamingViterbi(lattice, gains, codes, np.array([0, len(word)]))
