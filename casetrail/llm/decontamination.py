@@ -98,7 +98,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 def _judge(matches: DataFrame) -> DataFrame:
     """Windows at the same shift form one passage. What is gathered of it is bounded by the item."""
     fillings = "zip_with(item_slots, slots, (a, b) -> struct(a.is_name, a.value old, b.value new))"
-    passages = matches.groupBy("doc_id", "item_id", "is_template", F.expr("start - item_start")).agg(
+    shift = F.col("start") - F.col("item_start")
+    passages = matches.groupBy("doc_id", "item_id", "is_template", shift).agg(
         F.collect_set("item_start").alias("starts"),
         F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS fillings"),
     )

@@ -1,4 +1,4 @@
-"""Cutting a page into blocks of text, each with its place in the layout and what markup says of it."""
+"""Cutting a page into blocks of text, each with its place in the layout and its role by markup."""
 
 import html
 import re
@@ -80,7 +80,8 @@ def blocks_of(page: str) -> list[Block]:
         is_inside = place.article if article else place.in_main
         if place.is_furniture or (marked and not is_inside and not place.is_headline):
             return FURNITURE
-        if is_inside and place.article == article and (place.slot == main_slot or place.is_headline):
+        is_body = place.slot == main_slot or place.is_headline
+        if is_inside and place.article == article and is_body:
             return ARTICLE
         return FURNITURE if place.is_link else UNMARKED
 
@@ -113,7 +114,7 @@ def _read(page: str) -> Iterator[tuple[str, _Place]]:
 
 
 class _OpenElements:
-    """The elements around the current position. Missing end tags are supplied, stray ones ignored."""
+    """The elements around the current position. End tags may be missing or stray."""
 
     def __init__(self):
         self._stack: list[tuple[str, _Place | None]] = [("", _Place())]

@@ -57,12 +57,13 @@ def extract_main_text(
             min_length,
             template_share,
         )
-        owners = outlines.selectExpr("page_id AS judged_id", "row AS judged_row", "page")
+        owners = outlines.selectExpr("page_id AS judged_id", "row AS judged_row", "page").distinct()
         verdicts = keep(SpreadRows(owners, "page").join(materialize(verdicts)).drop("page"))
 
     packed = expand_texts(rows.drop("host"), _pack_blocks, "blocks binary")
     is_own = F.expr("page_id <=> judged_id AND row = judged_row")
-    judged = packed.join(verdicts, is_own, "left").fillna(0, ["n_blocks", "n_boilerplate"])
+    judged = packed.join(verdicts, is_own, "left")
+    judged = judged.fillna(0, ["n_blocks", "n_boilerplate"])
     text = F.arrow_udf(_join_kept, "string")("blocks", "kept")
     return judged.select("page_id", "url", text.alias("text"), "n_blocks", "n_boilerplate")
 
@@ -103,7 +104,7 @@ def _judge_blocks(outlines: DataFrame, min_length: int, template_share: float) -
 
 
 def _template(blocks: DataFrame, outlines: DataFrame, share: float) -> DataFrame:
-    """The slots whose text is mostly covered, and the covered tokens on most pages of their host."""
+    """The slots whose text is mostly covered, and the covered tokens on most pages of a host."""
     slots = blocks.groupBy(F.col("slot").alias("part")).agg(
         F.expr("sum(if(is_covered, length, 0)) / sum(length) AS share")
     )

@@ -26,9 +26,9 @@ _LINE, _DOCUMENT = ["line_high", "line_low"], ["doc_id", "text_hash"]
 def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = True) -> DataFrame:
     """`doc_id, text_hash, n_dropped, flips` for each document that loses a line.
 
-    Texts are split at `\\n`. A line's key is the line without ASCII white space at its ends and with
-    A-Z lower-cased. A key found in `min_documents` documents loses all its lines, but for the first
-    by `doc_id` and position if `keep_first`. Blank lines always stay.
+    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
+    and with A-Z lower-cased. A key found in `min_documents` documents loses all its lines, but for
+    the first by `doc_id` and position if `keep_first`. Blank lines always stay.
 
     `flips` lists the positions, from 0, at which the bitmap changes its value, which is "keep" at
     the start. Rows that are equal in id and text are one document; null ids come first.
@@ -85,7 +85,7 @@ def _hash_lines(texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     lines = pc.split_pattern(pc.ascii_lower(texts), "\n")
     keys = pc.ascii_trim_whitespace(lines.flatten()).cast(pa.large_binary())
     filled = np.flatnonzero(pc.binary_length(keys).to_numpy())
-    digests = b"".join(map(xxhash.xxh3_128_digest, keys.take(filled).to_numpy(zero_copy_only=False)))
+    digests = b"".join(map(xxhash.xxh3_128_digest, keys.take(filled).to_pylist()))
     high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
     offsets = lines.offsets.to_numpy()
     origins = owners(offsets)[filled]

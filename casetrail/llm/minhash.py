@@ -26,7 +26,7 @@ class MinHasher:
 
     def __post_init__(self):
         if self.bins.bit_count() != 1 or 32 % self.bits or self.bins * self.bits < 64:
-            raise ValueError("bins and bits must be powers of two that fill 64 bits; bits up to 32.")
+            raise ValueError("bins and bits (up to 32) must be powers of two that fill 64 bits.")
 
     def fingerprint(self, text: Column | str) -> Column:
         """An array of bigints for the set of a text's lower-cased word shingles.
@@ -38,8 +38,8 @@ class MinHasher:
         return _let(_let(_let(hashes, self._least_of_bins), self._densify), self._pack)
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
-        """The estimated Jaccard similarity of two fingerprints, from 0 to 1; null if one is null."""
-        lowest_bits = F.lit(sum(1 << bit for bit in range(0, 64, self.bits)) if self.bits > 1 else -1)
+        """The estimated Jaccard index of two fingerprints, from 0 to 1; null if one is null."""
+        lowest_bits = -1 if self.bits == 1 else sum(1 << bit for bit in range(0, 64, self.bits))
 
         def unequal_bins(difference: Column) -> Column:
             shifted = (F.shiftrightunsigned(difference, by) for by in range(self.bits))
@@ -60,7 +60,10 @@ class MinHasher:
         return F.shiftrightunsigned(hashed, 65 - self.bins.bit_length()).cast("int")
 
     def _least_of_bins(self, hashes: Column) -> Column:
-        return F.filter(hashes, lambda h, i: ~self._bin(h).eqNullSafe(self._bin(F.get(hashes, i - 1))))
+        def opens_bin(hashed: Column, index: Column) -> Column:
+            return ~self._bin(hashed).eqNullSafe(self._bin(F.get(hashes, index - 1)))
+
+        return F.filter(hashes, opens_bin)
 
     def _densify(self, least: Column) -> Column:
         orders = F.from_json(F.lit(json.dumps(self.probe_orders())), "array<array<int>>")
@@ -81,7 +84,7 @@ class MinHasher:
     def probe_orders(self) -> list[list[int]]:
         """For each bin, the order in which it asks the bins for a value when it has none."""
         return [
-            sorted(range(self.bins), key=lambda other: hashlib.sha1(b"%d %d" % (own, other)).digest())
+            sorted(range(self.bins), key=lambda b: hashlib.sha1(b"%d %d" % (own, b)).digest())
             for own in range(self.bins)
         ]
 

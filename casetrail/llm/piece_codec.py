@@ -75,7 +75,8 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         runs = strings_of(data, cuts).dictionary_encode()
         ids = self._encode_runs(runs.dictionary).take(runs.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        firsts = ids.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(firsts, ids.values)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._model.normalizer:

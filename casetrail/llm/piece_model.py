@@ -58,6 +58,7 @@ def read_piece_model(path: str | Path) -> PieceModel:
     spellings[unknown] = proto.trainer_spec.unk_surface.encode()
     scores = np.array([piece.score for piece in proto.pieces])
     scores[unknown] = scores.min() - _UNKNOWN_PENALTY
+    rewrites_texts = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
         ids=ids,
         scores=scores,
@@ -66,7 +67,7 @@ def read_piece_model(path: str | Path) -> PieceModel:
         byte_ids=np.array(byte_ids, np.int32) if byte_ids else None,
         is_bpe=kind == TrainerSpec.BPE,
         adds_space=rules.add_dummy_prefix,
-        normalizer=content if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None,
+        normalizer=content if rewrites_texts else None,
     )
 
 
@@ -123,9 +124,9 @@ class UnigramGains:
 class MergeGains:
     """A piece may follow another at no cost if merging their characters gives just those two.
 
-    The scores of a BPE model are ranks, which make no sense as a sum. But a sequence is what merging
-    gives exactly if that holds for each two neighbours in it. So with these gains the only finite
-    path is the model's own encoding.
+    The scores of a BPE model are ranks, which make no sense as a sum. But a sequence is what
+    merging gives exactly if that holds for each two neighbours in it. So with these gains the only
+    finite path is the model's own encoding.
     """
 
     has_one_path = True

@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.llm.batches import readable
 from casetrail.llm.decontamination import flag_contaminated
 from casetrail.llm.html_extraction import extract_main_text
 from casetrail.llm.line_dedup import apply_bitmaps, keep_bitmaps

@@ -5,8 +5,8 @@ any third one do. So the largest difference between two rows of a table of dista
 rules most pairs out, and only the survivors are compared.
 
 The tables are built cell by cell. If the bits are dealt into `max_distance + 1` parts, near
-fingerprints agree on a whole part, and so share a cell. A crowded cell is divided in the same way on
-its remaining bits. No link is lost, and no task holds a cell of more than `cell_size` fingerprints.
+fingerprints agree on a whole part, and so share a cell. A crowded cell is divided likewise on its
+remaining bits. No link is lost, and no task holds a cell of more than `cell_size` fingerprints.
 """
 
 from collections.abc import Iterator
@@ -71,7 +71,8 @@ def near_duplicate_groups(
     `component_id` is null if a group has no other. Copies are merged before any search, and
     `cell_size` changes only how the work is divided.
     """
-    printed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    printed = materialize(docs.select("doc_id", fingerprint))
     with scratch_scope() as keep:
         firsts = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         roots = component_roots(near_links(firsts.select("fingerprint"), max_distance, cell_size))
@@ -110,14 +111,16 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int) -> Da
 
 
 def _part(number: int, parts: int) -> int:
-    return int.from_bytes(sum(1 << bit for bit in range(number, 64, parts)).to_bytes(8), signed=True)
+    mask = sum(1 << bit for bit in range(number, 64, parts))
+    return int.from_bytes(mask.to_bytes(8), signed=True)
 
 
 def _finer_masks(parts: int) -> Column:
     """The mask `fixed`, widened in turn by each part of the bits that it leaves free."""
+    free = "filter(sequence(0, 63), b -> getbit(fixed, b) = 0)"
     return F.expr(
         f"""transform(sequence(0, {parts - 1}), part -> aggregate(
-            filter(filter(sequence(0, 63), b -> getbit(fixed, b) = 0), (b, i) -> i % {parts} = part),
+            filter({free}, (b, i) -> i % {parts} = part),
             fixed,
             (mask, b) -> mask | shiftleft(1L, b)))"""
     )

@@ -31,18 +31,21 @@ def covered_positions(streams: DataFrame, min_length: int) -> DataFrame:
         (so_far, next) -> struct(
             so_far.tokens + int(so_far.length + next < {min_length}) AS tokens,
             so_far.length + next AS length)).tokens))"""
-    suffixes = f"""inline(transform(array({needed}), needed -> transform(tokens, (token, i) -> struct(
+    suffixes = """transform(tokens, (token, i) -> struct(
         token AS head,
         slice(tokens, i + 2, greatest(needed[i], get(needed, i + 1)) - 1) AS tail,
         i AS position,
-        needed[i] AS span)))[0])"""
-    long_enough = streams.selectExpr("page", suffixes).where("span <= 1 + size(tail)")
+        needed[i] AS span))"""
+    as_rows = f"inline(transform(array({needed}), needed -> {suffixes})[0])"
+    long_enough = streams.selectExpr("page", as_rows).where("span <= 1 + size(tail)")
     repeats = scan_sorted(long_enough, ["head"], ["tail", "page", "position"], _find_repeats)
     covered = F.flatten(F.collect_list(F.expr("sequence(position, position + span - 1)")))
     return repeats.groupBy("page").agg(F.sort_array(F.array_distinct(covered)).alias("covered"))
 
 
-def _find_repeats(suffixes: pa.RecordBatch, is_whole: bool) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+def _find_repeats(
+    suffixes: pa.RecordBatch, is_whole: bool
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The suffixes that share at least their `span` with another page, with `span` set to what
     they share. Those of the first and the last page may share more with suffixes still unseen."""
     pages = suffixes["page"].to_numpy()
@@ -55,7 +58,8 @@ def _find_repeats(suffixes: pa.RecordBatch, is_whole: bool) -> tuple[pa.RecordBa
     # One more row, of no tokens, is the neighbour beyond both ends.
     tokens = np.zeros((len(sizes), sizes.max()), np.int64)
     tokens[:-1, 0] = suffixes["head"].to_numpy()
-    tokens[:, 1:][np.arange(1, sizes.max()) < sizes[:, None]] = suffixes["tail"].flatten().to_numpy()
+    in_tail = np.arange(1, sizes.max()) < sizes[:, None]
+    tokens[:, 1:][in_tail] = suffixes["tail"].flatten().to_numpy()
 
     def common_prefix(others: np.ndarray) -> np.ndarray:
         equal = np.logical_and.accumulate(tokens[:-1] == tokens[others], axis=1).sum(axis=1)

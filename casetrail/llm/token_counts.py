@@ -34,8 +34,10 @@ class WordPieceCounter:
         while waiting:
             parent = waiting.popleft()
             for character, node in self._children[parent].items():
-                failure = (_INSIDE_WORD, 1) if node in whole_pieces else self._fail(parent, character)
-                self._links[node], self._popped[node] = failure
+                if node in whole_pieces:
+                    self._links[node], self._popped[node] = _INSIDE_WORD, 1
+                else:
+                    self._links[node], self._popped[node] = self._fail(parent, character)
                 waiting.append(node)
 
     @classmethod

@@ -2,8 +2,8 @@
 
 A feature is present or not, and is worth the logarithm of how much likelier its n-gram is in toxic
 texts than in others (Wang and Manning 2012). Logistic regression then weighs these features.
-Characters catch inflections and misspellings that a word list would miss. Only evidence for toxicity
-counts, so no amount of harmless text can hide an insult.
+Characters catch inflections and misspellings that a word list would miss. Only evidence for
+toxicity counts, so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Iterator, Sequence

@@ -18,7 +18,7 @@ _CLASSIFIED_CODE_POINTS = 0x34000
 
 
 class Words(NamedTuple):
-    """Text `t` consists of the words `distinct[i]` for `i` in `indices[offsets[t]:offsets[t+1]]`."""
+    """Text `t` has the words `distinct[i]` for `i` in `indices[offsets[t] : offsets[t + 1]]`."""
 
     distinct: pa.Array
     indices: np.ndarray

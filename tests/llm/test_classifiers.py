@@ -51,7 +51,8 @@ def test_held_out_and_odd_documents_are_scored_by_their_text(spark, train, maker
 
 def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
     rows = [(n, (prose, insult)[n % 2](n)) for n in range(200)]
-    model = train_toxicity_model(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]))
+    marked = labels(spark, [(n, n % 2) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), marked)
     long = prose(7, 400_000)
     (_, clean), (_, toxic) = scores_of(model, documents(spark, enumerate([long, long + insult(1)])))
     assert clean < 0.3 < toxic

@@ -14,7 +14,7 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Tom", "Ida", 12, "miles", 7, "Tom")
 SHORT_ITEM = "Which planet has the longest rings?"
-ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, SHORT_ITEM), (4, None), (5, ""), (6, "Two words")]
+ITEMS = [(1, ITEM), *enumerate([ITEM, SHORT_ITEM, SHORT_ITEM, None, "", "Two words"], start=1)]
 
 
 def benchmark(spark, rows):
@@ -33,10 +33,11 @@ def test_other_values_count_only_if_they_fill_the_slots_consistently(spark, scat
         "short item, tied": (SHORT_ITEM.lower(), 2),
         "fragment": (" ".join(ITEM.split()[:8]), None),
     }
-    texts = [f"{prose(n)} {passage} {prose(-n)}" for n, (passage, _) in enumerate(passages.values())]
+    texts = [f"{prose(n)} {text} {prose(-n)}" for n, (text, _) in enumerate(passages.values())]
     flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, ITEMS))
     found = [(row.item_id, row.contaminated) for row in sorted(flags.collect())]
-    assert dict(zip(passages, found)) == {n: (item, bool(item)) for n, (_, item) in passages.items()}
+    expected = {case: (item, bool(item)) for case, (_, item) in passages.items()}
+    assert dict(zip(passages, found)) == expected
 
 
 def test_shared_windows_equal_a_comparison_of_all_windows(spark):

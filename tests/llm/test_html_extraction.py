@@ -65,7 +65,7 @@ def test_repeats_alone_reveal_the_boilerplate_of_sites_without_telling_markup(sp
 
     def nested(n: int, body: str) -> str:
         menu = "".join(f"<li>{item}" for item in ("Start", "News of the day", "Help"))
-        return f"<div>{menu}</div><div>{prose(500 + n % 3, 10)}</div><div>{body}</div><div>{legal}</div>"
+        return "".join(f"<div>{part}</div>" for part in (menu, prose(500 + n % 3, 10), body, legal))
 
     bodies = ["".join(f"<p>{paragraph}</p>" for paragraph in article) for article in articles]
     rows = [(n, f"http://nested.test/{n}", nested(n, body)) for n, body in enumerate(bodies)]

@@ -72,7 +72,8 @@ def test_each_stage_removes_what_it_is_for_and_survives_odd_rows(spark, corpus_d
     quality = {label["doc_id"]: label["quality"] for label in table(corpus_dir, "labels")}
     good = [given[doc_id] for doc_id, label in quality.items() if label]
     fresh = [" ".join(reversed(" ".join(good[n : n + 10]).split())) for n in (0, 10, 20)]
-    item, line = " ".join(table(corpus_dir, "benchmark")[0]["text"].split()), "A line of all copies."
+    item = " ".join(table(corpus_dir, "benchmark")[0]["text"].split())
+    line = "A line of all copies."
     planted = {
         2000: f"{fresh[0]} {item}",
         2001: fresh[1],
@@ -91,7 +92,8 @@ def test_each_stage_removes_what_it_is_for_and_survives_odd_rows(spark, corpus_d
         kept.append(dict(docs.select("doc_id", "text").collect()))
     scored, cut, distinct, clean = kept
 
-    assert sum((doc_id in scored) == label for doc_id, label in quality.items()) > 0.98 * len(quality)
+    misjudged = [doc_id for doc_id, label in quality.items() if (doc_id in scored) != label]
+    assert len(misjudged) < 0.02 * len(quality)
     assert cut.keys() == scored.keys() and [n for n in cut if line in cut[n]] == [2010]
     assert len(set(distinct.values())) == len(distinct) > 0.85 * len(cut)
     assert [*filter(distinct.get, planted)] == [2000, 2001, 2010]

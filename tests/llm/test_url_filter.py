@@ -20,7 +20,7 @@ RULES = [
     (None, "/", "block"),
     *((f"host{n}.example", "/", "block") for n in range(400)),
 ]
-HOSTS = ["test", "A.SHOP.test", "myshop.test", "tie.test", "x.invalid", "Ä.test:80", "", "host7.example"]
+HOSTS = ["", *"test A.SHOP.test myshop.test tie.test x.invalid Ä.test:80 host7.example".split()]
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/carts?x=/", "?/en/", "#/", "/en/" + "a/" * 20_000]
 URLS = [None, "", "test/", "://", *(f"http://{h}{p}" for h, p in itertools.product(HOSTS, PATHS))]
 
