@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from casetrail.graph.iteration import repeat, settle
 from casetrail.operators.flows import complete_hops
 from casetrail.skew.joins import SpreadRows, join_each
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
 
 _ENDS = ["community", "other"]
 _LEAPS_PER_WRITE = 2
 
 
+@frees_scratch
 def page_communities(clicks: DataFrame, cohesive_share: float = 2 / 3) -> DataFrame:
     """Each page's `community_id`, the smallest page in it, with the community's size and cohesion.
 

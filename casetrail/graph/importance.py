@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from casetrail.graph.iteration import Edges, repeat, settle
 from casetrail.operators.flows import hop_probabilities
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 _STEPS_PER_WRITE = 9
 
 
+@frees_scratch
 def page_importance(clicks: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each page's share of a walker's time, within the relative `tolerance` for every page.
 

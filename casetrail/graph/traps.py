@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casetrail.graph.iteration import Edges, repeat, settle
 from casetrail.operators.sitemap import listed_links
 from casetrail.skew.joins import SpreadRows, join_each
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
 
 _DIRECTIONS = {"upstream": "is_self OR forwards", "downstream": "is_self OR NOT forwards"}
 _ENDS = ("source", "target")
@@ -24,6 +24,7 @@ _STEPS_PER_WRITE = 5
 _WRITES_BEFORE_LEAPS = 3
 
 
+@frees_scratch
 def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
     """Each page's group, named by its smallest page, and whether the group `is_trap`.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.graph.iteration import Edges, Step, repeat, settle
 from casetrail.skew.joins import SpreadRows
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 _STEPS_PER_WRITE = 10
 _ROUTE_STEPS_PER_WRITE = 4
@@ -46,6 +46,7 @@ def _walk(state: DataFrame, step: Step, moves: int) -> DataFrame:
     return repeat(step, moves)(state)
 
 
+@frees_scratch
 def resolution_outlook(chain: Edges, horizons: Sequence[int] = (0, 3, 10)) -> DataFrame:
     """For each horizon n, the chance `within_n` of resolving after at most n more moves."""
 
@@ -62,6 +63,7 @@ def resolution_outlook(chain: Edges, horizons: Sequence[int] = (0, 3, 10)) -> Da
     return state.drop("chance")
 
 
+@frees_scratch
 def removal_effects(chain: Edges, pages: int = 20, max_visits: int = 20) -> DataFrame:
     """The share of successful walks that would be lost without each of the busiest pages.
 
@@ -92,6 +94,7 @@ def removal_effects(chain: Edges, pages: int = 20, max_visits: int = 20) -> Data
     )
 
 
+@frees_scratch
 def likeliest_routes(chain: Edges) -> DataFrame:
     """From each page that can reach a resolution, the single most probable route to one.
 

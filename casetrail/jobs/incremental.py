@@ -85,7 +85,8 @@ class HourlyPathCounts(MessageJob):
         signed = new.withColumn("sign", F.lit(1))
         if not before.is_empty:
             old = _of_user_hours(before.read("clicks", near=new), new)
-            signed = materialize(signed.unionByName(old.selectExpr("*", "explode(array(-1, 1)) sign")))
+            twice = old.withColumn("sign", F.explode(F.lit([-1, 1])))
+            signed = materialize(signed.unionByName(twice))
 
         # Where no click is late, the count of the timely clicks serves for both columns.
         timely = self._count(signed.where("NOT is_late"), before=1, after=1)
@@ -99,7 +100,10 @@ class HourlyPathCounts(MessageJob):
     @staticmethod
     def _count(signed: DataFrame, before: int, after: int) -> DataFrame:
         return resolve_paths(signed, ["hour_start", "sign"]).selectExpr(
-            "hour_start", "path", f"sign * {before} AS count_before", f"sign * {after} AS count_after"
+            "hour_start",
+            "path",
+            f"sign * {before} AS count_before",
+            f"sign * {after} AS count_after",
         )
 
     def counts(self) -> DataFrame:

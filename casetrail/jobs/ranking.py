@@ -70,11 +70,11 @@ def backfill(
     wanted = store.folder_sizes(grain).withColumn("limit", F.lit(limit))
     wanted = wanted if only is None else wanted.where(F.col("folder").isin(list(only)))
     due = _without_receipt(wanted, runs, receipts).toArrow().sort_by("folder")
-    stored, step = store.read(), runs_per_pass or RUNS_PER_PASS[grain]
+    step = runs_per_pass or RUNS_PER_PASS[grain]
     for folders in (due.slice(start, step) for start in range(0, len(due), step)):
-        run_ids = folders["folder"].to_pylist()
-        chosen = stored.where(folder_name(grain).isin(run_ids))
-        runs.save_all(_rank_each_folder(chosen, grain, limit), folder_levels(grain), set(run_ids))
+        run_ids = set(folders["folder"].to_pylist())
+        rankings = _rank_each_folder(store.read_folders(run_ids, grain), grain, limit)
+        runs.save_all(rankings, folder_levels(grain), run_ids)
         store.spark.createDataFrame(folders).coalesce(1).write.mode("append").parquet(receipts)
     return runs
 

@@ -13,7 +13,7 @@ from casetrail.functions.clock import IDLE_MS, SECOND_MS, elapsed
 from casetrail.operators.clicks import distinct_histories, resolves
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.windows import following, previous, running_sum
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable
 
 # The rate of a page or user starts from this many imagined clicks at the rate of the whole site.
 _PRIOR_CLICKS = 50
@@ -56,10 +56,11 @@ def abandonment_risks(
 
 def _fit(training: DataFrame, features: list[Column]) -> Column:
     """The risk as an expression of the features."""
-    rows = ScratchTable(training.select(F.expr("double(abandoned)"), F.array(*features)).toDF("label", "x"))
+    label = F.expr("double(abandoned) AS label")
+    examples = ScratchTable(training.select(label, F.array(*features).alias("features")))
     regression = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4)
-    model = regression.fit(rows.rows.withColumn("features", array_to_vector("x")))
-    rows.discard()
+    model = regression.fit(examples.rows.withColumn("features", array_to_vector("features")))
+    examples.discard()
     weighed = (float(weight) * value for weight, value in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(weighed, model.intercept)))
 

@@ -1,8 +1,8 @@
 """A vector for each page, learned from the pages around it in paths, and its most similar pages.
 
 Pages start with random vectors. In each sweep, a page takes the sum of its contexts' vectors, each
-weighed by how much more often the two meet than by chance, and the sweeps are added up (FastRP, Chen
-et al., 2019). Sums combine before they are shuffled, so a hub's contexts never meet in one task.
+weighed by how much more often the two meet than by chance, and the sweeps are added up (Chen et
+al., 2019). Sums combine before they are shuffled, so a hub's contexts never meet in one task.
 """
 
 import functools
@@ -15,7 +15,7 @@ from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.skew.ranks import top_rows
 from casetrail.skew.windows import following
-from casetrail.sources.scratch import ScratchTable, materialize, scratch_scope
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_scope
 
 _SORT_ORDERS = 4
 _SIGNATURE_BITS = 32
@@ -43,7 +43,7 @@ def learn_vectors(contexts: DataFrame, size: int = 32, sweeps: int = 3, seed: in
         )
         spread = SpreadRows(materialize(strengths.hint("rebalance", "pageid")), "context")
 
-        noise = f"transform(sequence(1, {size}), n -> float(xxhash64({seed}, n, pageid) / {2.0**63}D))"
+        noise = f"transform(sequence(1, {size}), n -> xxhash64({seed}, n, pageid) / pow(2, 63))"
         vectors, swept = pages.rows.selectExpr("pageid", f"{noise} AS vector"), []
         for _ in range(sweeps):
             arriving = spread.join(vectors.toDF("context", "vector"))
@@ -66,6 +66,7 @@ def for_every_page(found: DataFrame, clicks: DataFrame) -> DataFrame:
     return pages.join(found, "pageid", "left").withColumns(lists)
 
 
+@frees_scratch
 def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> DataFrame:
     """Add each page's `similar_pages` by cosine, best first, and their `similarities`.
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from casetrail.functions.sequences import path_text
 from casetrail.operators.frequency import count_paths
 from casetrail.skew.joins import SpreadRows
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 # The number of MinHash values in each band. Narrow bands gather widely; wide ones find close kin.
 _BAND_WIDTHS = (1, 1, 1, 1, 2, 2, 2, 2, 3, 3)
 
 
+@frees_scratch
 def path_families(paths: DataFrame, rare_below: int = 10, min_similarity: float = 0.4) -> DataFrame:
     """Give each path seen fewer than `rare_below` times its family.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casetrail.operators.clicks import placeable
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import top_rows
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
 
 # What is known of all customers counts like this many visits of the customer's own.
 _POPULARITY_WEIGHT = 4.0
@@ -23,6 +23,7 @@ _PRIOR_CLICKS = 5
 _POINTS_PER_SCORE = 10**9
 
 
+@frees_scratch
 def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
     """For each user in `clicks`, the `size` best `pages`, best first."""
     clicks = placeable(clicks).where("pageid_target IS NOT NULL")

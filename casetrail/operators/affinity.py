@@ -16,13 +16,14 @@ from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows, join_each
 from casetrail.skew.ranks import top_rows
 from casetrail.skew.windows import group_size, row_number
-from casetrail.sources.scratch import ScratchTable, materialize
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
 
 _PAIR = ["page_a", "page_b"]
 _DESCRIBED_PAIR = [*_PAIR, "page_a_paths", "page_b_paths"]
 _MEMBER = ["set_id", "page"]
 
 
+@frees_scratch
 def page_affinity(steps: DataFrame, min_paths: int = 10, narrow_size: int = 32) -> DataFrame:
     """The pairs of pages that at least `min_paths` paths hold, with their lift and Jaccard index.
 
@@ -46,7 +47,6 @@ def page_affinity(steps: DataFrame, min_paths: int = 10, narrow_size: int = 32)
         .groupBy("pages")
         .agg(F.expr("count(*) AS weight"), F.min(F.struct(*PATH_KEY)).alias("set_no"))
     )
-    visits.discard()
     is_wide = F.size("pages") > narrow_size
     members = materialize(_members(sets.where(is_wide)))
     held_back = materialize(_widest_sets(members, min_paths))

@@ -69,16 +69,18 @@ def _ancestry(ends: DataFrame, linked: DataFrame) -> DataFrame:
     So a chain of n clicks takes log n rounds, and chains that are complete drop out.
     """
     known = ends.selectExpr("event_id", "'known' AS role", "click")
-    strides = linked.where("parent IS NOT NULL").selectExpr("event_id", "'stride' role", "parent click")
-    found, state = [known], known.union(strides)
-    onward = """inline(if(role = 'stride',
-                          array(struct(role, further AS click)),
-                          array(struct('known' AS role, click), struct('new' role, further click))))"""
+    first_strides = linked.where("parent IS NOT NULL").selectExpr("event_id", "'stride'", "parent")
+    found, state = [known], known.union(first_strides)
+    onward = """inline(if(
+        role = 'stride',
+        array(struct(role, further AS click)),
+        array(struct('known' AS role, click), struct('new' AS role, further AS click))))"""
     while True:
         strides = state.where("role = 'stride'").selectExpr("event_id AS at", "click AS further")
-        jumped = SpreadRows(state.withColumn("at", F.col("click.event_id")), "at").join(strides)
-        step = ScratchTable(jumped.selectExpr("event_id", onward), left=F.expr("count_if(role = 'stride')"))
-        state = step.rows
+        jumping = SpreadRows(state.withColumn("at", F.col("click.event_id")), "at")
+        jumped = jumping.join(strides).selectExpr("event_id", onward)
+        written = ScratchTable(jumped, strides=F.expr("count_if(role = 'stride')"))
+        state = written.rows
         found.append(state.where("role = 'new'"))
-        if not step.measured["left"]:
+        if not written.measured["strides"]:
             return functools.reduce(DataFrame.union, found)

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.skew.joins import SpreadRows
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 _ARM = ["experiment", "variant"]
 _METRICS = {"length": "path_length", "resolved": "int(is_resolved)"}
 
 
-def compare_variants(paths: DataFrame, assignments: DataFrame, control: str = "control") -> DataFrame:
+@frees_scratch
+def compare_variants(
+    paths: DataFrame, assignments: DataFrame, control: str = "control"
+) -> DataFrame:
     """Per experiment, variant and metric, the mean over paths and its difference from `control`.
 
     A customer's paths count from their first assignment on; one who was assigned several variants

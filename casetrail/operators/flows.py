@@ -79,18 +79,17 @@ def funnel(steps: DataFrame, pages: Sequence[int], chunk_size: int = 65_536) ->
     wanted = F.lit(list(pages)).cast("array<bigint>")
     stages = range(len(pages) + 1)  # Every path reaches stage 0.
 
-    def walk(start: Column) -> Column:
-        return F.aggregate(
-            "visited", start, lambda at, page: F.when(page == F.get(wanted, at), at + 1).otherwise(at)
-        )
+    def visit(stage: Column, page: Column) -> Column:
+        return F.when(page == F.get(wanted, stage), stage + 1).otherwise(stage)
 
+    leads_to = F.transform(F.lit(list(stages)), lambda start: F.aggregate("visited", start, visit))
     in_funnel = f"pageid IN ({', '.join(map(str, pages))})"
     chunks = steps.groupBy(*PATH_KEY, F.expr(f"position DIV {chunk_size} AS chunk_no")).agg(
         pages_in_order(in_funnel).alias("visited"), F.expr("bool_or(solves) AS solves")
     )
     chain = "sort_array(collect_list(struct(chunk_no, leads_to)))"
     by_user = (
-        chunks.withColumn("leads_to", F.transform(F.lit(list(stages)), walk))
+        chunks.withColumn("leads_to", leads_to)
         .groupBy(*PATH_KEY)
         .agg(
             F.expr(f"aggregate({chain}, 0, (at, chunk) -> chunk.leads_to[at]) AS reached"),

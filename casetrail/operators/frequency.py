@@ -12,7 +12,7 @@ from casetrail.operators.paths import cut_histories, number_positions, path_id,
 from casetrail.skew.groups import ordered_groups
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import top_rows
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 RANKING_SIZE = 1000
 PATHS_VIEW = "paths"
@@ -137,6 +137,7 @@ def routes_per_solution(paths: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+@frees_scratch
 def weekly_movers(paths: DataFrame, limit: int = RANKING_SIZE) -> DataFrame:
     """Each week's leading paths beside their rank and count of the week before, however low."""
     weekly = paths.withColumn("week_start", period_start("path_start", "week"))

@@ -100,7 +100,9 @@ def cut_histories(
     return _cut(order_histories(clicks, per, order), numbering, measures)
 
 
-def _cut(histories: OrderedGroups, numbering: Numbering, measures: dict[str, Column]) -> OrderedGroups:
+def _cut(
+    histories: OrderedGroups, numbering: Numbering, measures: dict[str, Column]
+) -> OrderedGroups:
     aggregates = {name: F.expr(sql) for name, sql in _PIECE_AGGREGATES.items()} | measures
 
     def cut(stretches: OrderedGroups) -> OrderedGroups:

@@ -82,24 +82,27 @@ def frequent_subpaths(
     chunk_size = max(chunk_size, max_length)
     chunks = f"sequence(greatest(position - {max_length - 1}, 0) DIV {chunk_size}, own_chunk)"
     chunk = Window.partitionBy(*PATH_KEY, "chunk_no").orderBy("position")
-    ahead = [F.lead("pageid", gap).over(chunk) for gap in range(max_length)]
+    ahead = {f"page_{gap}": F.lead("pageid", gap).over(chunk) for gap in range(max_length)}
     solves_after = [F.when(F.lead("solves", gap).over(chunk), gap + 1) for gap in range(max_length)]
-    stretches = [f"array({', '.join(f'page_{n}' for n in range(k))})" for k in range(2, max_length + 1)]
+    stretches = F.array(*(F.array(list(ahead)[:length]) for length in range(2, max_length + 1)))
     return (
         steps.withColumn("own_chunk", F.expr(f"position DIV {chunk_size}"))
         .withColumn("chunk_no", F.explode(F.expr(chunks)))
-        .withColumns({f"page_{n}": page for n, page in enumerate(ahead)})
+        .withColumns(ahead)
         .withColumn("solves_after", F.coalesce(*solves_after))
         .where("chunk_no = own_chunk AND page_1 IS NOT NULL")
-        .selectExpr(*PATH_KEY, "solves_after", f"explode(array({', '.join(stretches)})) AS pages")
+        .select(*PATH_KEY, "solves_after", F.explode(stretches).alias("pages"))
         .where("element_at(pages, -1) IS NOT NULL")
         .groupBy(*PATH_KEY, "pages")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(solves_after = size(pages)) AS last"))
+        .agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr("count_if(solves_after = size(pages)) AS solving"),
+        )
         .groupBy("pages")
         .agg(
             F.expr("sum(occurrences) AS occurrences"),
             F.expr("count(*) AS path_count"),
-            F.expr("sum(last) AS solving_count"),
+            F.expr("sum(solving) AS solving_count"),
         )
         .where(F.col("path_count") >= min_paths)
         .select(
@@ -158,13 +161,15 @@ def _earliest_ends(matches: DataFrame) -> DataFrame:
 
 def _by_chunk(steps: DataFrame, chunk_size: int) -> DataFrame:
     """Of a later chunk than a pattern's own, only each page's first visit can be its earliest."""
-    chunked = steps.selectExpr(*PATH_KEY, f"position DIV {chunk_size} chunk_no", "pageid", "position")
+    chunk_no = f"position DIV {chunk_size} AS chunk_no"
+    chunked = steps.selectExpr(*PATH_KEY, chunk_no, "pageid", "position")
     firsts = chunked.where("chunk_no > 0").groupBy(*PATH_KEY, "chunk_no", "pageid").min("position")
     return materialize(chunked.union(firsts.withColumn("chunk_no", F.lit(_ANY_CHUNK))))
 
 
 def _extend(ends: DataFrame, onward: DataFrame, chunk_size: int) -> DataFrame:
-    seeking = ends.selectExpr("*", f"explode(array(end DIV {chunk_size}, {_ANY_CHUNK})) AS chunk_no")
+    chunks = F.expr(f"array(end DIV {chunk_size}, {_ANY_CHUNK})")
+    seeking = ends.withColumn("chunk_no", F.explode(chunks))
     later = SpreadRows(onward, *PATH_KEY, "chunk_no").join(seeking).where("position > end")
     return _earliest_ends(later.withColumn("pattern", F.expr("concat(pattern, array(pageid))")))
 

@@ -51,7 +51,8 @@ def path_steps(clicks: DataFrame, with_positions: bool = False) -> DataFrame:
 
 def pages_in_order(condition: str = "true") -> Column:
     """An aggregate that lists the pages of the steps that meet `condition`, by position."""
-    return F.expr(f"sort_array(collect_list(if({condition}, struct(position, pageid), NULL))).pageid")
+    step = f"if({condition}, struct(position, pageid), NULL)"
+    return F.expr(f"sort_array(collect_list({step})).pageid")
 
 
 def is_pivot(before: str = "before", after: str = "after") -> Column:

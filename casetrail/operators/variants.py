@@ -13,7 +13,7 @@ from casetrail.functions.sequences import path_text
 from casetrail.operators.frequency import count_paths
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import number_all
-from casetrail.sources.scratch import materialize
+from casetrail.sources.scratch import frees_scratch, materialize
 
 # Keys and ids are two independent 64-bit hashes. Among a trillion keys, the chance that any two
 # collide is about 1e-15.
@@ -22,6 +22,7 @@ _ID = [f"id_{half}" for half in _HALVES]
 _KEY = [f"key_{half}" for half in _HALVES]
 
 
+@frees_scratch
 def main_variants(paths: DataFrame, min_length: int = 3) -> DataFrame:
     """Each sequence that has a strictly more frequent neighbour, with the most frequent of them."""
     ids = {name: F.xxhash64(F.lit(half), "path") for name, half in zip(_ID, _HALVES)}
@@ -33,7 +34,7 @@ def main_variants(paths: DataFrame, min_length: int = 3) -> DataFrame:
     mains = materialize(number_all(repeated, ["rarity", "path"], "main_no"))
     leaders = _spot_keys(mains, "main_no").groupBy(*_KEY).agg(F.expr("min(main_no) AS main_no"))
 
-    # A crawler's path is far longer than any repeated one, so it has no neighbour and needs no keys.
+    # A crawler's path is far longer than any repeated one, so it can have no main variant.
     longest = mains.agg(F.max(F.size("path"))).first()[0] or 0
     sequences = sequences.where(F.size("path") <= longest + 1)
     best = (

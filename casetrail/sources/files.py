@@ -46,7 +46,8 @@ def depth(spark: SparkSession, uri: str) -> int:
 
 def is_same(spark: SparkSession, one: str, other: str) -> bool:
     """Tell whether two URIs are spellings of one place."""
-    first, second = (fs.makeQualified(path) for fs, path in (_locate(spark, u) for u in (one, other)))
+    located = [_locate(spark, uri) for uri in (one, other)]
+    first, second = (system.makeQualified(path) for system, path in located)
     return first.equals(second)
 
 

@@ -46,7 +46,7 @@ class RunFolder:
         below_root = self._folder(run_id).removeprefix(self.root)
         self._publish([run_id], lambda root: writer.json(root + below_root))
 
-    def save_all(self, rankings: DataFrame, levels: Sequence[str], run_ids: Collection[str]) -> None:
+    def save_all(self, rankings: DataFrame, levels: Sequence[str], run_ids: set[str]) -> None:
         """Save many runs in one write. The folder columns `levels` name each row's run."""
         # A run is small but costs a file, so runs are spread by number and not by size.
         placed = rankings.repartition(self.spark.sparkContext.defaultParallelism, *levels)

@@ -6,6 +6,8 @@ DataFrame, the table is compressed, can be read column by column and tells Spark
 
 import atexit
 import contextlib
+import functools
+import shutil
 import tempfile
 import threading
 import uuid
@@ -32,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casetrail-"))
+    made = tempfile.mkdtemp(prefix="casetrail-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -80,12 +84,29 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             table.discard()
 
 
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator discard, when it returns, the tables that its result does not read."""
+
+    @functools.wraps(operator)
+    def tidy(*arguments, **settings) -> DataFrame:
+        outer = _tables_in_scope.get([])
+        with scratch_scope():
+            result, own = operator(*arguments, **settings), _tables_in_scope.get()
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            outer.extend(table for table in own if table.name in read)
+            own[:] = [table for table in own if table.name not in read]
+        return result
+
+    return tidy
+
+
 class ScratchTable:
     """A written DataFrame, with aggregates of it that were measured during the write."""
 
     def __init__(self, rows: DataFrame, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, "table")
+        self.name = self._folder.rpartition("/")[2]
         _tables_in_scope.get([]).append(self)
         observation = Observation()
         if measures:

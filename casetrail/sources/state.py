@@ -2,8 +2,8 @@
 
 A batch writes only its own rows, and all its tables count at once or not at all. A table is read as
 the rows of all batches, combined by the table's `merge`. To keep the number of folders low, a batch
-now and then writes the rows of its recent predecessors along with its own. A table that batches look
-things up in is partitioned, so that a batch opens only the parts that it touches.
+now and then writes the rows of its recent predecessors along with its own. A table that batches
+look things up in is partitioned, so that a batch opens only the parts that it touches.
 """
 
 from collections.abc import Callable, Iterator, Sequence

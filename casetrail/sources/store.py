@@ -123,6 +123,11 @@ class ClickStore:
         chosen = " AND ".join(f"{level} = '{n}'" for level, n in parse_target(target).items())
         return self._load([target], extra_columns).where(chosen)
 
+    def read_folders(self, folders: Collection[str], grain: str) -> DataFrame:
+        """The rows of some folders of one grain. No other day is listed."""
+        days = {folder.partition("/hour=")[0] for folder in folders}
+        return self._load(sorted(days)).where(folder_name(grain).isin(list(folders)))
+
     def read_files(self, names: Collection[str], extra_columns: str = "") -> DataFrame:
         """The rows of some of the store's files. No other file is opened."""
         return self.read(extra_columns=extra_columns).where(in_files(self.spark, self.root, names))
@@ -184,4 +189,5 @@ class ClickStore:
     def _respelled(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
         if self.file_format != "csv":
             return rows
-        return rows.withColumns({f: F.regexp_replace(f, pattern, replacement) for f in CLICK_FIELDS})
+        texts = {field: F.regexp_replace(field, pattern, replacement) for field in CLICK_FIELDS}
+        return rows.withColumns(texts)

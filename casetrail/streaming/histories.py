@@ -45,7 +45,8 @@ class LivePaths(RewindingJob):
 
     def _take_in(self, clicks: DataFrame, rewound: Rewound | None, batch: Batch) -> None:
         last_offset = F.max_by("event_id", F.struct(*ARRIVAL_ORDER))
-        finished = finish_paths(batch, clicks, rewound and rewound.users, closing_offset=last_offset)
+        afresh = rewound.users if rewound else None
+        finished = finish_paths(batch, clicks, afresh, closing_offset=last_offset)
         paths = _signed(finished, _PATH, 1)
         if rewound:
             earlier = ordered_paths(rewound.clicks, closing_offset=last_offset).where("is_resolved")

@@ -171,8 +171,8 @@ def _horizon(before: Snapshot, newest_arrival: int | None) -> int:
 
 
 def _due(state: Snapshot, batch: Batch) -> DataFrame:
-    click_time = F.col("epochtime")
-    return state.read("waiting").where((click_time >= batch.before.mark) & (click_time < batch.mark))
+    is_due = (F.col("epochtime") >= batch.before.mark) & (F.col("epochtime") < batch.mark)
+    return state.read("waiting").where(is_due)
 
 
 class RewindingJob(OrderedClickJob):

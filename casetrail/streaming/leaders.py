@@ -107,7 +107,7 @@ class LiveRanking(MessageJob):
         )
         # The windows see one row per minute of a user, however busy the user is.
         last_resolution = "max(if(resolves, minute_start, NULL)) OVER (PARTITION BY userid)"
-        minutes = minutes.selectExpr("*", f"{last_resolution} AS last").where("minute_start <= last")
+        minutes = minutes.withColumn("last", F.expr(last_resolution)).where("minute_start <= last")
         signal = F.expr("CASE WHEN is_new THEN true WHEN is_barrier THEN false END")
         in_reach = F.col("is_new")
         for direction in (F.asc, F.desc):

@@ -161,7 +161,7 @@ class _Maker(random.Random):
 
     def erasure_requests(self) -> list[tuple]:
         users = [SHARED_ACCOUNT, -1, 0, 0, None, 12, 999]
-        return [(n, user, self.sometimes(None, MIDNIGHT_MS, 0.3)) for n, user in enumerate(users)] * 2
+        return [(n, user, MIDNIGHT_MS if n % 3 else None) for n, user in enumerate(users)] * 2
 
     def events(self) -> list[tuple]:
         # The hours around a change to daylight saving time in the tests' time zone.

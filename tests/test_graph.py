@@ -17,7 +17,7 @@ from casetrail.graph.traps import page_groups
 from casetrail.operators.sitemap import site_links
 from casetrail.plans import graph
 from casetrail.sources.tables import TABLE_SCHEMAS
-from tests.support import ask, assert_same_rows, click_log, paths_of, rows_of
+from tests.support import ask, assert_same_rows, click_log, paths_of
 
 HOPS = """SELECT pageid_origin, pageid_target, count(*) FROM click_log
           WHERE pageid_origin IS NOT NULL AND pageid_target IS NOT NULL GROUP BY ALL"""
@@ -226,7 +226,8 @@ def test_the_new_site_serves_held_out_cases_better_than_todays_first_five_links(
     folder = str(Path(data_dir).with_name("sf0.01"))
     today = dict(ask(folder, "SELECT pageid, links FROM site_pages"))
     solved = "WITH {paths} SELECT userid, path FROM paths WHERE is_resolved AND path[1] <> path[-1]"
-    seen, held_out = ([p for user, p in ask(folder, solved) if (user % 5 == 1) == h] for h in (0, 1))
+    seen = [path for user, path in ask(folder, solved) if user % 5 != 1]
+    held_out = [path for user, path in ask(folder, solved) if user % 5 == 1]
     chosen = choose_links(paths_of(spark, seen), sitemap(spark, today)).collect()
     new = {row.pageid: row.links for row in chosen}
 

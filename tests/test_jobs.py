@@ -128,7 +128,8 @@ def test_compaction_rewrites_only_the_hours_that_have_new_clicks(spark, store, t
     assert [str(file.parent) for file in data_files(target) - before] == [f"{DAY}/hour=01"]
     for uri in compacted.rewrites.superseded():
         Path(uri).unlink()
-    assert sorted(row.copies for row in spark.read.parquet(str(target)).collect()) == [1, 1, 1, 1, 2]
+    plainly_read = spark.read.parquet(str(target)).collect()
+    assert sorted(row.copies for row in plainly_read) == [1, 1, 1, 1, 2]
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)

@@ -20,7 +20,14 @@ from casetrail.sources.store import FORMAT_OPTIONS, ClickStore, folder_name, wit
 from casetrail.sources.tables import CLICK_FIELDS
 from casetrail.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tests.awkward_tables import MIDNIGHT_MS
-from tests.support import assert_same_rows, click_log, interrupted, message_text, rows_of, stored_clicks
+from tests.support import (
+    assert_same_rows,
+    click_log,
+    interrupted,
+    message_text,
+    rows_of,
+    stored_clicks,
+)
 
 RANKING_SCHEMA = "rank_no int, path array<bigint>, path_count bigint"
 
@@ -223,6 +230,19 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     assert kept.count() == result.count() == 1
 
 
+def test_an_operator_frees_the_tables_that_its_result_does_not_read(spark):
+    written = []
+
+    @scratch.frees_scratch
+    def operator():
+        written.append(scratch.materialize(spark.range(2)))
+        written.append(scratch.materialize(written[0]))
+        return written[1].union(scratch.materialize(spark.range(0)))
+
+    assert operator().count() == 2
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in written] == [False, True]
+
+
 def fake_session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

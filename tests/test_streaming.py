@@ -159,7 +159,8 @@ def test_a_flood_of_copies_is_passed_on_once(spark, sender, tmp_path):
 )
 def test_a_small_batch_leaves_untouched_state_unread(spark, sender, tmp_path, job_type, tables):
     """User n clicks in hour n. The saved files about all but user 9 are ruined on purpose."""
-    earlier, later = [*((n, n, False) for n in range(10)), (12, 9, False)], [(13, 9, True), (16, 9, True)]
+    earlier = [*((n, n, False) for n in range(10)), (12, 9, False)]
+    later = [(13, 9, True), (16, 9, True)]
     for clicks in (earlier, later):
         timed = [(MIDNIGHT_MS + hour * HOUR_MS, user, 0, user, flag) for hour, user, flag in clicks]
         sender.send([(click[0], None, message_text(*click), instant(click[0])) for click in timed])
