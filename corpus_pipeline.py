@@ -1,11 +1,11 @@
 """From raw documents to token ids: quality, common lines, near copies, benchmarks, encoding.
 
 Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns of `docs`, extra
-ones included. A null text is read as an empty one, and an empty table stays empty. Where a stage
-removes documents by id, rows that share an id, null included, stay or go together.
+ones included. A null text is read as an empty one, and an empty table stays empty. A document is
+known by its id and text together, so rows that share an id, or have none, are judged one by one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.llm import queries
@@ -35,13 +35,20 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT doc_id <=> component_id"))
+    """Keep the document with the smallest id of each group of near copies, and that only once."""
+    groups = near_duplicate_groups(_identified(docs))
+    with_copies = groups.groupBy("doc_id", "component_id").count()
+    removed = materialize(with_copies.where("doc_id <> component_id OR count > 1"))
+    kept, repeated = _join_ids(docs, removed, "anti"), removed.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(_join_ids(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold a benchmark item."""
-    return _without(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    overlaps = find_overlaps(_identified(docs), read_table(spark, sf_dir, "benchmark"))
+    return _join_ids(docs, overlaps, "anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+def _identity(docs: DataFrame) -> Column:
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(_identity(docs).alias("doc_id"), "text")
+
+
+def _join_ids(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
     """The ids are far smaller than the texts, so they are hashed and the texts never sorted."""
-    ids = materialize(removed.select("doc_id"))
+    ids = judged.select("doc_id")
     ids = ids.hint("broadcast" if fits_broadcast(ids) else "shuffle_hash")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
+    return docs.join(ids, _identity(docs) == ids["doc_id"], how)
