@@ -14,7 +14,7 @@ import corpus_pipeline
 from casetrail.llm import queries, sql
 from casetrail.sources.scratch import materialize
 from casetrail.sources.tables import read_table, table_path
-from tests.llm.support import ODD_ROWS, with_clashes
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -103,6 +103,16 @@ def test_each_stage_removes_what_it_is_for_and_survives_odd_rows(spark, corpus_d
     assert_same_rows(encoded.select("doc_id", "round_trip"), docs.selectExpr("doc_id", "true"))
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, corpus_dir):
+    item = table(corpus_dir, "benchmark")[0]["text"]
+    staying = [(1, prose(1)), (None, prose(2)), (None, prose(3)), (5, prose(4)), (6, None)]
+    going = [(1, prose(1)), (5, prose(1)), (None, item), (7, "")]
+    docs = documents(spark, staying + going)
+    for stage in (corpus_pipeline.remove_near_duplicates, corpus_pipeline.remove_contaminated):
+        docs = materialize(stage(spark, docs, corpus_dir))
+    assert_same_rows(docs, documents(spark, staying))
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = pq.read_schema(table_path(corpus_dir, name)).empty_table()
