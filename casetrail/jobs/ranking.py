@@ -10,13 +10,7 @@ from casetrail.operators.frequency import RANKING_SIZE, count_run_paths, rank_pa
 from casetrail.sources import files
 from casetrail.sources.ledger import publish_table
 from casetrail.sources.runs import RunFolder
-from casetrail.sources.store import (
-    ClickStore,
-    folder_levels,
-    folder_name,
-    folder_number,
-    numbered_folder,
-)
+from casetrail.sources.store import ClickStore, folder_levels, folder_number, numbered_folder
 
 # A backfill that is stopped loses the work on at most this many runs.
 RUNS_PER_PASS = {"year": 1, "month": 1, "day": 16, "hour": 16 * 24}
