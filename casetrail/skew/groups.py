@@ -238,9 +238,10 @@ def _cut(groups: OrderedGroups, cuts: list[Row]) -> OrderedGroups:
         rows = rows.withColumn(_SEGMENT, 2 * passed + F.when(middle < place, 1).otherwise(0))
     follows_own_cut = F.get(places_of(cuts), passed - 1)["key"] == place["key"]
     has_ids = [rows.schema[key].dataType for key in groups.keys] == [LongType()]
+    ids = {json.loads(cut.place)["key"].get(groups.keys[0]) for cut in cuts if has_ids}
     return replace(
         groups,
-        hot_ids=tuple({json.loads(cut.place)["key"][groups.keys[0]] for cut in cuts if has_ids}),
+        hot_ids=() if None in ids else tuple(ids),
         rows=rows.withColumn(_SEGMENT, F.when(follows_own_cut, passed).otherwise(0)).drop("place"),
         hot_hashes=hashes,
         cut_at_boundaries=all(cut.is_boundary for cut in cuts),

@@ -65,10 +65,15 @@ class Rewrites:
         return {name for manifest in self.manifests() for name in manifest["replaced"]}
 
     def superseded(self) -> list[str]:
-        """The URIs of the files that no reader needs any more, and that still exist."""
-        replaced = self.replaced()
+        """The URIs of what no reader needs any more: the replaced files that still exist, and the
+        folders of rewrites that were stopped before they had a manifest."""
+        replaced, logged = self.replaced(), files.list_names(self._spark, self._log)
         existing = list_files(self._spark, self._root) if replaced else []
-        return [self.uri(name) for name in existing if name in replaced]
+        abandoned = [name for name in logged if name.isalnum() and f"{name}.planned" not in logged]
+        return [
+            *(self.uri(name) for name in existing if name in replaced),
+            *map(self._ledger.folder, abandoned),
+        ]
 
     def uri(self, name: str) -> str:
         return f"{self._root}/{unquote(name)}"
@@ -76,12 +81,14 @@ class Rewrites:
     def replace(self, replaced: Iterable[str], write: Callable[[str], None], **notes) -> None:
         """Let the files that `write` puts into an empty folder take the place of `replaced`."""
         rewrite = unique_suffix()
-        write(f"{self._log}/{rewrite}")
-        added = list_files(self._spark, f"{self._log}/{rewrite}")
+        staging = self._ledger.folder(rewrite)
+        write(staging)
+        added = list_files(self._spark, staging)
         manifest = {"rewrite": rewrite, "added": added, "replaced": sorted(replaced), **notes}
         files.write_text(self._spark, f"{self._log}/{rewrite}.manifest", json.dumps(manifest))
         files.make_marker(self._spark, f"{self._log}/{rewrite}.planned")
         self.resume()
+        files.remove_own(self._spark, staging)
 
     def resume(self) -> None:
         """Finish a rewrite that was stopped. A writer must do this before it looks at the files."""

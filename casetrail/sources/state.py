@@ -39,7 +39,7 @@ class Table:
 
     schema: str
     merge: Merge | None = None
-    replaced_by_each_batch: bool = False
+    replaced_by_each_write: bool = False
     part: str | None = None
 
 
@@ -113,7 +113,7 @@ class Snapshot:
         `only` picks whole keys before the merge, which saves merging the others.
         """
         table = self._state.tables[name]
-        folders = self.folders[-1:] if table.replaced_by_each_batch else self.folders
+        folders = self.folders[-1:] if table.replaced_by_each_write else self.folders
         parts = None
         if folders and near is not None:
             parts = [part for (part,) in near.selectExpr(table.part).distinct().collect()]
@@ -148,7 +148,7 @@ class Batch:
         Earlier rows that are not `still_needed` may be left out when they are next rewritten.
         """
         table = self._state.tables[name]
-        earlier = self._state.scan(name, [] if table.replaced_by_each_batch else self.folded)
+        earlier = self._state.scan(name, [] if table.replaced_by_each_write else self.folded)
         earlier = earlier if still_needed is None else earlier.where(still_needed)
         numbered = rows.withColumn("batch_no", F.lit(self.batch_no))
         rows = earlier.unionByName(numbered.select(earlier.columns))
@@ -187,7 +187,9 @@ class SavedState:
         with scratch_scope():
             yield batch
         for name in sorted(batch.unwritten):
-            if batch.folded:
+            if self.tables[name].replaced_by_each_write and not before.is_empty:
+                batch.write(name, before.read(name))
+            elif batch.folded:
                 batch.write(name, self.scan(name, []))
             else:
                 files.make_folder(self.spark, self.path(name, batch.folder))

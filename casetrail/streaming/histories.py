@@ -69,7 +69,7 @@ class LiveVisits(OrderedClickJob):
 
     tables = OrderedClickJob.tables | {
         "visits": Table(f"{_VISIT_SCHEMA}, sign bigint", part=by_key("userid")),
-        "running": Table(_VISIT_SCHEMA, replaced_by_each_batch=True),
+        "running": Table(_VISIT_SCHEMA, replaced_by_each_write=True),
     }
 
     def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS):
@@ -154,7 +154,7 @@ class TurnaroundAlerts(RewindingJob):
     tables = RewindingJob.tables | {
         "recent_steps": Table(_RECENT_STEPS_SCHEMA, newest_by("userid"), part=by_key("userid")),
         "page_hours": Table(_PAGE_HOURS_SCHEMA, totals_by(*_PAGE_HOUR), part=by_hour("hour_start")),
-        "unjudged": Table("hour_start bigint, pageid bigint", replaced_by_each_batch=True),
+        "unjudged": Table("hour_start bigint, pageid bigint", replaced_by_each_write=True),
         "alerts": Table(_PAGE_HOURS_SCHEMA, part=by_hour("hour_start")),
     }
 

@@ -38,7 +38,7 @@ class LiveRanking(MessageJob):
             "path array<bigint>, path_count bigint", totals_by("path"), part=by_key("path")
         ),
         "ranking": Table(
-            "rank_no int, path array<bigint>, path_count bigint", replaced_by_each_batch=True
+            "rank_no int, path array<bigint>, path_count bigint", replaced_by_each_write=True
         ),
     }
 
