@@ -62,7 +62,8 @@ def extract_main_text(
 
     packed = expand_texts(rows.drop("host"), _pack_blocks, "blocks binary")
     is_own = F.expr("page_id <=> judged_id AND row = judged_row")
-    judged = packed.join(verdicts, is_own, "left")
+    # There is a verdict for every page, so they are never broadcast. Hashing them saves a sort.
+    judged = packed.join(verdicts.hint("shuffle_hash"), is_own, "left")
     judged = judged.fillna(0, ["n_blocks", "n_boilerplate"])
     text = F.arrow_udf(_join_kept, "string")("blocks", "kept")
     return judged.select("page_id", "url", text.alias("text"), "n_blocks", "n_boilerplate")
