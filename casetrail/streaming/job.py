@@ -101,7 +101,7 @@ class OrderedClickJob(MessageJob):
 
     tables: ClassVar[dict[str, Table]] = {
         "waiting": Table(DECODED_SCHEMA),
-        "set_aside": Table(DECODED_SCHEMA),
+        "set_aside": Table(f"{DECODED_SCHEMA}, reason string"),
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -143,7 +143,8 @@ class OrderedClickJob(MessageJob):
         )
         mark = before.mark if self._is_draining else _horizon(before, clicks.measured["newest"])
         with self._state.batch(before, batch_no, mark) as batch:
-            batch.write("set_aside", clicks.rows.where(~has_trusted_time()))
+            untrusted = clicks.rows.where(~has_trusted_time())
+            batch.write("set_aside", untrusted.withColumn("reason", F.lit("untrusted_time")))
             batch.write(
                 "waiting",
                 clicks.rows.where(has_trusted_time() & ~is_late),

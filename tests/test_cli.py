@@ -18,8 +18,8 @@ def run(spark, monkeypatch, capsys, tmp_path):
     """Run a command in which `~` stands for a data folder. Returns its output, without spaces."""
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     clicks = [(1, MIDNIGHT_MS, 7, 3, 4, False), (2, MIDNIGHT_MS + 1, 7, 4, 0, True)]
-    edits = [(1, 4, 0, True, None)]
-    write_tables(tmp_path, {"click_log": clicks, "site_pages": [(0, [4])], "page_edits": edits})
+    sitemap = {"site_pages": [(0, [4])], "page_edits": [(1, 4, 0, True, None)]}
+    write_tables(tmp_path, {"click_log": clicks, "erasure_requests": [(1, 7, None)], **sitemap})
 
     def run_command(command: str, status: int = 0) -> str:
         assert cli.main(shlex.split(command.replace("~", str(tmp_path)))) == status
@@ -40,9 +40,15 @@ def test_from_publishing_clicks_to_showing_a_run(run):
     assert "|2|[4]|0|1|" in run(f"show-run {DAY} --output ~ --target-page 0")
     assert "|held|" in run(f"compare-runs year=2018 {DAY} --output ~")
     assert "norun" in run("show-run year=1999 --output ~", status=1)
-    assert "edition-000001" in run(f"compact {store} --output ~/compacted")
     run(f"validate {store} --output ~/validated")
 
+    run(f"compact {store} --output ~/compacted")
+    read_back = "read-hours 2018-02-13T00 2018-02-15T00 --store ~/compacted"
+    assert "|7|4|0|True|" in run(read_back)
+    to_delete = run("forget ~/erasure_requests.parquet --store ~/compacted")
+    assert f"/{DAY}/hour=00/part-" in to_delete and to_delete == run("superseded ~/compacted")
+    assert "|7|" not in run(read_back)
+
 
 def test_jobs_that_follow_a_topic(run):
     topic = "--source ~ --topic clicks"
@@ -67,6 +73,8 @@ def test_commands_on_the_archive_and_on_tables(run, tmp_path):
     run("merge-edits ~/page_edits.parquet --start-from ~/site_pages.parquet --output ~/sitemap")
     written = ["loaded/store/year=1970", "export/*/*.csv", "counts/*/tails", "sitemap/*/pages"]
     assert [len(list(tmp_path.glob(pattern))) for pattern in written] == [1, 2, 1, 2]
+    sitemaps = "--before ~/site_pages.parquet --after ~/site_pages.parquet"
+    assert "|after|1|1|NULL|" in run(f"compare-sitemaps ~/click_log.parquet {sitemaps}")
 
 
 def test_queries_by_name_and_by_sql(spark, run, tmp_path):

@@ -126,7 +126,7 @@ def test_partitions_read_one_after_another_lose_no_click(
         job.drain(sender.topic.stream(spark))
     assert_matches_sql(final_result(job), awkward_dir, DEFINITIONS[name])
     untrusted = decode_clicks(sender.topic.read(spark)).where(~has_trusted_time())
-    assert rows_of(job.table("set_aside")) == rows_of(untrusted) != []
+    assert rows_of(job.table("set_aside").drop("reason")) == rows_of(untrusted) != []
     if name == "stream_paths":
         assert job.table("paths").where("sign < 0").isEmpty() != is_live
 
