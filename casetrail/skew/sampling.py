@@ -52,7 +52,7 @@ def _max_segments(spark: SparkSession) -> int:
 def bounded_sample(rows: DataFrame, *columns: Column) -> DataFrame:
     """`columns` of a uniform sample: `DRAWS_PER_SEGMENT` rows for each segment's worth of input.
 
-    The draws are dealt into lanes that are each cut to size, which all tasks share in.
+    All tasks share in cutting the draws down lane by lane, so the last one sees a bounded number.
     """
     spark = rows.sparkSession
     lane = Window.partitionBy(F.floor(F.col("draw") * _max_segments(spark))).orderBy("draw")
@@ -60,7 +60,9 @@ def bounded_sample(rows: DataFrame, *columns: Column) -> DataFrame:
         rows.sample(min(DRAWS_PER_SEGMENT / segment_rows(spark), 1.0), _SAMPLE_SEED)
         .select(*columns, F.rand(_THINNING_SEED).alias("draw"))
         .withColumn("draw_no", F.row_number().over(lane))
-        .where(F.col("draw_no") <= DRAWS_PER_SEGMENT)
+        .where(F.col("draw_no") <= 2 * DRAWS_PER_SEGMENT)
+        .orderBy("draw")
+        .limit(DRAWS_PER_SEGMENT * _max_segments(spark))
         .drop("draw", "draw_no")
     )
 
