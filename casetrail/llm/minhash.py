@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_QUICK_PROBES = 12
+
 
 @dataclass(frozen=True)
 class MinHasher:
@@ -66,20 +68,31 @@ class MinHasher:
         return F.filter(hashes, opens_bin)
 
     def _densify(self, least: Column) -> Column:
-        orders = F.from_json(F.lit(json.dumps(self.probe_orders())), "array<array<int>>")
-
-        def values(filled: Column) -> Column:
+        def from_filled(filled: Column) -> Column:
             def least_of(wanted: Column) -> Column:
                 return F.get(least, F.array_position(filled, wanted).cast("int") - 1)
 
-            def value(order: Column, own: Column) -> Column:
-                # Hashed anew, or all bins that borrow one value would match by chance together.
-                borrowed = F.xxhash64(own, least_of(F.array_intersect(order, filled)[0]))
-                return F.coalesce(least_of(own), borrowed)
+            bins = F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), least_of)
+            return _let(bins, lambda sparse: self._fill_empty(sparse, filled))
+
+        return _let(F.transform(least, lambda hashed: self._bin(hashed)), from_filled)
+
+    def _fill_empty(self, bins: Column, filled: Column) -> Column:
+        """If the first probes all miss, few bins are filled, so the earliest of those is sought."""
+        listed = [
+            {"order": order, "turns": sorted(range(self.bins), key=order.__getitem__)}
+            for order in self.probe_orders()
+        ]
+        schema = "array<struct<order: array<int>, turns: array<int>>>"
 
-            return F.transform(orders, value)
+        def value(probes: Column, own: Column) -> Column:
+            earliest = F.array_min(F.transform(filled, lambda other: probes["turns"][other]))
+            turns = [*range(min(_QUICK_PROBES, self.bins)), earliest]
+            donated = F.coalesce(*(bins[probes["order"][turn]] for turn in turns))
+            # Hashed anew, or all bins that borrow one value would match by chance together.
+            return F.coalesce(bins[own], F.xxhash64(own, donated))
 
-        return _let(F.transform(least, lambda hashed: self._bin(hashed)), values)
+        return F.transform(F.from_json(F.lit(json.dumps(listed)), schema), value)
 
     def probe_orders(self) -> list[list[int]]:
         """For each bin, the order in which it asks the bins for a value when it has none."""
