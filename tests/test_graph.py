@@ -112,6 +112,18 @@ def test_link_distances_pass_through_a_hub_from_its_narrow_side(spark):
     assert_same_rows(link_distances(pairs, links, 4), [(1, 2, 2), (500, 3, 3), (0, 7, 1)])
 
 
+def test_link_distances_keep_graphs_apart_without_broadcasts(spark, configure, tiny_segments):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    star = [("star", *link) for page in range(1, 60) for link in ((0, page), (page, 0))]
+    chain = [("chain", page, page + 1) for page in range(3)]
+    links = spark.createDataFrame(star + chain, "site string, from_page long, to_page long")
+    wanted = [(site, 1, page) for site in ("star", "chain") for page in range(61)]
+    pairs = spark.createDataFrame(wanted, "site string, entry_page long, success_page long")
+    expected = [("star", 1, page, {0: 1, 1: 0}.get(page, 2)) for page in range(60)]
+    expected += [("chain", 1, page, page - 1) for page in (1, 2, 3)]
+    assert_same_rows(link_distances(pairs, links, per=["site"]), expected)
+
+
 def test_traps_equal_mutual_reachability(spark, any_dir):
     links = listed_links(ask(any_dir, "SELECT * FROM site_pages"))
     assert_same_rows(graph.navigation_traps(spark, any_dir), brute_force_groups(links))
