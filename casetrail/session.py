@@ -5,6 +5,14 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be chosen when a session starts. No result depends on them.
+STARTUP_DEFAULTS = {
+    # Spark keeps only 100 compiled classes by itself, so a long job compiles the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the line of Python behind every column takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # No result depends on these settings; they only make the jobs faster or easier to read.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,9 +29,10 @@ SESSION_DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and `spark-submit` win over `SESSION_DEFAULTS`.
 
-    Spark's web page stays off unless `settings` turn it on.
+    A new session has the `STARTUP_DEFAULTS` and no web page, unless `settings` say otherwise.
     """
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    startup = {} if SparkSession.getActiveSession() else STARTUP_DEFAULTS
+    settings = {"spark.ui.enabled": "false", **startup, **(settings or {})}
     spark = SparkSession.builder.appName("casetrail").config(map=settings).getOrCreate()
     submitted = SparkConf()
     for setting, value in SESSION_DEFAULTS.items():

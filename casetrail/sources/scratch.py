@@ -21,6 +21,9 @@ from casetrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table is read only by the process that saw its write succeed, so it needs no file to say so.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
 _tables_in_scope: ContextVar[list["ScratchTable"]] = ContextVar("tables_in_scope")
@@ -111,7 +114,7 @@ class ScratchTable:
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        rows.write.parquet(self._folder)
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._folder)
         self.measured = observation.get if measures else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
