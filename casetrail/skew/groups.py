@@ -26,6 +26,9 @@ _TIE_BREAK = "tie_break"
 # A key is cut away from a boundary only after this many segments' worth of rows without one.
 _BOUNDARY_PATIENCE = 3
 
+# Any row can serve as a cut, so those with a longer position, such as a crawler's path, never do.
+_MAX_POSITION_BYTES = 1024
+
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -180,12 +183,13 @@ def _place(groups: OrderedGroups) -> Column:
 def _sample_cuts(groups: OrderedGroups, boundary: Column | None) -> list[Row]:
     """Pick one row from each segment's worth of a key after its first, in sorted order."""
     is_boundary = F.lit(True) if boundary is None else boundary
+    is_short = F.octet_length(F.to_json(groups.position)) <= _MAX_POSITION_BYTES
     drawn = sampling.bounded_sample(
         groups.rows,
         sampling.key_hash(groups.keys).alias("hash"),
-        _place(groups).alias("place"),
+        F.when(is_short, _place(groups)).alias("place"),
         is_boundary.alias("is_boundary"),
-    )
+    ).where("place IS NOT NULL")
     of_key = Window.partitionBy("hash")
     recent = of_key.orderBy("block").rowsBetween(1 - _BOUNDARY_PATIENCE, 0)
     draw_no = F.row_number().over(of_key.orderBy("place")) - 1

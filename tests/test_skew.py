@@ -1,5 +1,7 @@
 """The forms for hot keys give what the plain forms give, and really spread the work."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def test_split_windows_equal_plain_windows(rows):
     assert_same_rows(split.rows.select(plain.columns), plain)
 
 
+def test_long_positions_are_sorted_like_others_but_never_become_cuts(rows):
+    paths = rows.withColumn("path", F.expr("array_repeat(time, if(value < 2, 1000, 2))"))
+    groups = ordered_groups(paths, ["key"], ["path"])
+    assert groups.hot_hashes
+    # The cuts are literals of the plan. A long one would show as a page repeated many times.
+    assert not re.search(r"(\d+,)\1{5}", groups.rows._jdf.queryExecution().analyzed().toJSON())
+    plain = rows.selectExpr("key", "time", "row_number() OVER (PARTITION BY key ORDER BY time)")
+    assert rows_of(groups.numbered("number").rows.select("key", "time", "number")) == rows_of(plain)
+
+
 @pytest.mark.parametrize("order", ["time", "value"])
 def test_no_segment_is_large_even_if_most_rows_tie(rows, order):
     groups = ordered_groups(rows, ["key"], [order]).numbered("number")
