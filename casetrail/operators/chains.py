@@ -65,8 +65,8 @@ def _with_parents(clicks: DataFrame, idle_ms: int) -> DataFrame:
 def _ancestry(ends: DataFrame, linked: DataFrame) -> DataFrame:
     """Every `click` in the chain of each end's `event_id`.
 
-    In each round the clicks known so far all jump back by one stride, and then the stride doubles.
-    So a chain of n clicks takes log n rounds, and chains that are complete drop out.
+    In each pass the clicks known so far all jump back by one stride, and then the stride doubles.
+    So a chain of n clicks takes log n passes, and chains that are complete drop out.
     """
     known = ends.selectExpr("event_id", "'known' AS role", "click")
     first_strides = linked.where("parent IS NOT NULL").selectExpr("event_id", "'stride'", "parent")

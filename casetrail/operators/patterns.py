@@ -186,7 +186,7 @@ def loop_free_routes(paths: DataFrame) -> DataFrame:
 
 def _erase_loops(path: str) -> Column:
     """From each kept page, go on after its last visit. All paths of a batch jump together, twice as
-    far each time, so a path of n pages takes log n rounds."""
+    far each time, so a path of n pages takes log n passes."""
 
     @F.arrow_udf("array<bigint>")
     def erase(paths: pa.Array) -> pa.Array:
