@@ -29,7 +29,11 @@ _OUTLINE = {"tokens": "bigint", "slots": "bigint", "lengths": "int", "roles": "t
 
 
 def extract_main_text(
-    pages: DataFrame, min_length: int = 8, template_share: float = 0.5, use_markup: bool = True
+    pages: DataFrame,
+    min_length: int = 8,
+    template_share: float = 0.5,
+    notice_pages: int = 10,
+    use_markup: bool = True,
 ) -> DataFrame:
     """`page_id, url, text, n_blocks, n_boilerplate` for each row of `pages` (`page_id, url, html`).
 
@@ -38,7 +42,9 @@ def extract_main_text(
     host's layout is covered. So a passage that a few articles share is not.
 
     Repeats cannot reveal comments, changing adverts or the menu of a host with one page. With
-    `use_markup`, elements that declare themselves furniture or the article correct the verdict.
+    `use_markup`, elements that declare themselves furniture go as well, and a marked article takes
+    stronger evidence. It loses its *notices*: covered blocks that are on that share of the host's
+    pages and on `notice_pages` at least. If these are half of it, it is a copy and stays whole.
 
     Kept blocks are joined by a blank line. Null or empty HTML gives an empty text. Copies of a page
     count as one page, and repeated rows are returned as often. URLs without a host share one.
@@ -56,6 +62,7 @@ def extract_main_text(
             materialize(outlines.drop("page_id", "row").dropDuplicates(["page"])),
             min_length,
             template_share,
+            notice_pages,
         )
         owners = outlines.selectExpr("page_id AS judged_id", "row AS judged_row", "page").distinct()
         verdicts = keep(SpreadRows(owners, "page").join(materialize(verdicts)).drop("page"))
@@ -78,7 +85,9 @@ def _outlines(rows: DataFrame, use_markup: bool) -> DataFrame:
     return outlines.withColumn("page", F.xxhash64("host", "tokens", "roles"))
 
 
-def _judge_blocks(outlines: DataFrame, min_length: int, template_share: float) -> DataFrame:
+def _judge_blocks(
+    outlines: DataFrame, min_length: int, template_share: float, notice_pages: int
+) -> DataFrame:
     """`page, kept, n_blocks, n_boilerplate` for each distinct page that has text."""
     covered = outlines.join(covered_positions(outlines, min_length), "page", "left")
     gaps = "transform(covered, (at, i) -> at - coalesce(get(covered, i - 1), -1) - 1)"
@@ -94,18 +103,23 @@ def _judge_blocks(outlines: DataFrame, min_length: int, template_share: float) -
     )
 
     template = materialize(_template(blocks, outlines, template_share))
-    looked_up = join_each(blocks.drop("host", "length"), ["token", "slot"], template, "left")
+    looked_up = join_each(blocks.drop("host"), ["token", "slot"], template, "left")
     is_boilerplate = "coalesce(is_covered AND (token_in_template OR slot_in_template), false)"
+    is_notice = f"is_covered AND token_pages >= {notice_pages}"
     stays = f"role = {ARTICLE} OR role = {UNMARKED} AND NOT {is_boilerplate}"
-    return looked_up.groupBy("page").agg(
-        F.expr(f"sort_array(collect_list(if({stays}, position, NULL))) AS kept"),
+    judged = looked_up.groupBy("page").agg(
+        F.expr(f"sort_array(collect_list(if({stays}, position, NULL))) AS main"),
+        F.expr(f"collect_list(if({is_notice}, position, NULL)) FILTER (WHERE {stays}) AS notices"),
+        F.expr(f"sum(if({is_notice}, -length, length)) FILTER (WHERE {stays}) > 0 AS is_original"),
         F.count("*").alias("n_blocks"),
         F.expr(f"count_if({is_boilerplate}) AS n_boilerplate"),
     )
+    kept = "if(is_original, array_except(main, notices), main) AS kept"
+    return judged.selectExpr("page", kept, "n_blocks", "n_boilerplate")
 
 
 def _template(blocks: DataFrame, outlines: DataFrame, share: float) -> DataFrame:
-    """The slots whose text is mostly covered, and the covered tokens on most pages of a host."""
+    """The slots whose text is mostly covered, and the covered tokens on most `pages` of a host."""
     slots = blocks.groupBy(F.col("slot").alias("part")).agg(
         F.expr("sum(if(is_covered, length, 0)) / sum(length) AS share")
     )
@@ -113,8 +127,9 @@ def _template(blocks: DataFrame, outlines: DataFrame, share: float) -> DataFrame
     spread = blocks.where("is_covered").groupBy("host", "token")
     spread = materialize(spread.agg(F.count_distinct("page").alias("pages")))
     tokens = SpreadRows(spread, "host").join(host_sizes)
-    parts = slots.unionByName(tokens.selectExpr("token AS part", "pages / host_pages AS share"))
-    return parts.where(F.col("share") > share).selectExpr("part", "true AS in_template")
+    tokens = tokens.selectExpr("token AS part", "pages / host_pages AS share", "pages")
+    parts = slots.unionByName(tokens, allowMissingColumns=True)
+    return parts.where(F.col("share") > share).selectExpr("part", "true AS in_template", "pages")
 
 
 def _outline(use_markup: bool, pages: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:

@@ -75,6 +75,22 @@ def test_repeats_alone_reveal_the_boilerplate_of_sites_without_telling_markup(sp
     assert_same_rows(extract(spark, [*rows, elsewhere]), [*expected, (99, legal)])
 
 
+def test_a_notice_on_most_pages_goes_even_from_inside_a_marked_article(spark):
+    notice, quote, story = prose(-1, 20), prose(-2, 20), prose(-3)
+    cases = [
+        *[("large", [prose(n), notice], [prose(n)]) for n in range(10, 20)],
+        *[("large", [notice, prose(n), quote], [prose(n), quote]) for n in range(20, 30)],
+        *[("small", [prose(n), notice], [prose(n), notice]) for n in range(30, 33)],
+        *[("copies", [story, f"Print {n}."], [story, f"Print {n}."]) for n in range(12)],
+    ]
+    rows = [
+        (n, f"http://{host}.test/{n}", f"<article><p>{'<p>'.join(blocks)}</article>")
+        for n, (host, blocks, _) in enumerate(cases)
+    ]
+    expected = [(n, "\n\n".join(kept)) for n, (_, _, kept) in enumerate(cases)]
+    assert_same_rows(extract(spark, rows), expected)
+
+
 def test_copies_and_odd_pages_keep_their_text(spark):
     text, long = prose(1), [prose(n, 20) for n in range(5000)]
     cases = [
