@@ -1,13 +1,16 @@
 """A toxicity classifier: a linear model over character n-grams, scaled by naive Bayes ratios.
 
-A feature is present or not, and is worth the logarithm of how much likelier its n-gram is in toxic
-texts than in others (Wang and Manning 2012). Logistic regression then weighs these features.
-Characters catch inflections and misspellings that a word list would miss. Only evidence for
-toxicity counts, so no amount of harmless text can hide an insult.
+A feature counts an n-gram, and each occurrence is worth the logarithm of how much likelier it is in
+toxic texts than in others (Wang and Manning 2012). Logistic regression then weighs these features.
+Characters catch inflections and misspellings that a word list would miss.
+
+The whole text is read in overlapping passages, and is as toxic as the worst of them. So harmless
+text cannot hide an insult, and chance matches do not add up over a long clean text.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,12 @@ _BUCKET_BITS = 21
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _STEPS, _RATE = 1500, 0.02
 
+# A passage starts every so many characters, and is twice as long.
+_STRIDE = 512
+
+# An n-gram counts up to three times, which fits two bits. More would let a repeated line decide.
+_MAX_COUNT = 3
+
 # The precision of a Gaussian prior on the weights. It matters less as the examples grow in number.
 _PRIOR_PRECISION = 3.0
 
@@ -45,31 +54,48 @@ class Ngrams:
 
     lengths: Sequence[int]
 
-    def find(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """The distinct pairs of text and bucket, in order, as two arrays; only `wanted` buckets."""
-        pairs = np.sort(np.concatenate(list(self._occurrences(texts, wanted))))
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return pairs >> _BUCKET_BITS, pairs & ((1 << _BUCKET_BITS) - 1)
-
-    def _occurrences(self, texts: pa.Array, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
+    def find(self, texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple]:
+        """Length by length: the text, position and bucket of each n-gram in a `wanted` bucket."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
         codes = code_points(bytes_of(padded)[0])
         codes = np.where(codes < 128, _ASCII_READING.take(codes, mode="clip"), codes)
-        text_of = owners(np.append(0, np.cumsum(pc.utf8_length(padded).to_numpy())))
-        hashes = np.ones(len(codes) + 1, np.uint32)
+        offsets = np.append(0, np.cumsum(pc.utf8_length(padded).to_numpy()))
+        text_of, hashes = owners(offsets), np.ones(len(codes) + 1, np.uint32)
         for length in range(1, max(self.lengths) + 1):
             hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[length - 1 :]) * _MULTIPLIER
             if length in self.lengths:
                 buckets = hashes >> (32 - _BUCKET_BITS)
                 counts = text_of[: len(buckets)] == text_of[length - 1 :]
-                if wanted is not None:
-                    counts &= wanted.take(buckets)
-                yield text_of[: len(buckets)][counts] << _BUCKET_BITS | buckets[counts]
+                places = np.flatnonzero(counts if wanted is None else counts & wanted.take(buckets))
+                origins = text_of[places]
+                yield origins, places - offsets[origins], buckets[places]
+
+    def count_by_label(self, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        """Add each text's count of each bucket to the sum for that bucket and the text's label."""
+        found = self.find(batch["text"])
+        texts, buckets, counts = _count_pairs((origins, buckets) for origins, _, buckets in found)
+        np.add.at(sums, 2 * buckets + batch["label"].to_numpy()[texts], counts)
+
 
-    def count_texts(self, counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        """Count, for each bucket and label, the texts that have it."""
-        texts, buckets = self.find(batch["text"])
-        np.add.at(counts, 2 * buckets + batch["label"].to_numpy()[texts], 1)
+def _count_pairs(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a number and a bucket, in order, and the count of each."""
+    pairs = np.concatenate([numbers << _BUCKET_BITS | buckets for numbers, buckets in parts])
+    pairs.sort()
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts, pairs = np.diff(firsts, append=len(pairs)).clip(max=_MAX_COUNT), pairs[firsts]
+    return pairs >> _BUCKET_BITS, pairs & ((1 << _BUCKET_BITS) - 1), counts
+
+
+class Passages(NamedTuple):
+    """A sparse table of counts. Text `t` has the rows from `offsets[t]` up to `offsets[t + 1]`."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    def sums(self, worth: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, worth[self.features] * self.counts, self.offsets[-1])
 
 
 @dataclass(frozen=True)
@@ -80,15 +106,26 @@ class Features:
     buckets: np.ndarray
     ratios: np.ndarray
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def passages(self, texts: pa.Array) -> Passages:
         wanted = np.zeros(1 << _BUCKET_BITS, bool)
         wanted[self.buckets] = True
-        text_numbers, buckets = self.ngrams.find(texts, wanted)
-        return text_numbers, np.searchsorted(self.buckets, buckets)
-
-    def as_bits(self, texts: pa.Array) -> pa.Array:
-        table = np.zeros((len(texts), len(self.buckets)), bool)
-        table[self.present(texts)] = True
+        offsets = np.append(0, np.cumsum((pc.utf8_length(texts).to_numpy() + 1) // _STRIDE + 2))
+        rows, buckets, counts = _count_pairs(
+            (offsets[origins] + positions // _STRIDE + later, buckets)
+            for origins, positions, buckets in self.ngrams.find(texts, wanted)
+            for later in (0, 1)
+        )
+        return Passages(rows, np.searchsorted(self.buckets, buckets), counts, offsets)
+
+    def examples(self, texts: pa.Array) -> pa.Array:
+        """Two bits for each count in each text's most suspect passage, by naive Bayes."""
+        found = self.passages(texts)
+        text_of = owners(found.offsets)
+        suspects = np.lexsort((-found.sums(self.ratios), text_of))[found.offsets[:-1]]
+        kept = np.isin(found.rows, suspects)
+        rows, cells, counts = text_of[found.rows[kept]], found.features[kept], found.counts[kept]
+        table = np.zeros((len(texts), 2 * len(self.buckets)), bool)
+        table[rows, 2 * cells], table[rows, 2 * cells + 1] = counts & 1, counts & 2
         return pa.array([row.tobytes() for row in np.packbits(table, axis=1)], pa.binary())
 
 
@@ -105,9 +142,9 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            text_numbers, found = self.features.present(texts)
-            worth = (self.weights * self.features.ratios)[found]
-            return pa.array(sigmoid(np.bincount(text_numbers, worth, len(texts)) + self.bias))
+            found = self.features.passages(texts)
+            evidence = found.sums(self.weights * self.features.ratios)
+            return pa.array(sigmoid(np.maximum.reduceat(evidence, found.offsets[:-1]) + self.bias))
 
         return per_text(scores, text, "double")
 
@@ -121,7 +158,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_training_rows` documents that `labels` (`doc_id, label`) marks.
 
-    Spark counts the n-grams. The weights are fitted in this process, which receives one bit for
+    Spark counts the n-grams. The weights are fitted in this process, which receives two bits for
     each document and each of the `max_features` most telling n-grams. Without a telling n-gram,
     every text gets the smoothed share of label 1, which is 0.5 without examples.
     `labelled_texts` says how odd labels are read.
@@ -129,18 +166,19 @@ def train_toxicity_model(
     ngrams = Ngrams(lengths)
     with scratch_scope():
         texts = labelled_texts(docs, labels, max_training_rows)
-        totals = np.array(texts.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-        counts = tally(texts.select("label", "text"), ngrams.count_texts, 2 << _BUCKET_BITS)
-        features = Features(ngrams, *_telling(counts.reshape(-1, 2), totals, max_features))
-        bits, targets = collect_examples(texts, per_text(features.as_bits, "text", "binary"))
+        counts = tally(texts.select("label", "text"), ngrams.count_by_label, 2 << _BUCKET_BITS)
+        features = Features(ngrams, *_telling(counts.reshape(-1, 2), max_features))
+        bits, targets = collect_examples(texts, per_text(features.examples, "text", "binary"))
     return ToxicityModel(features, *_fit(bits, features.ratios, targets))
 
 
-def _telling(counts: np.ndarray, totals: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that speak most for toxicity, by the G-test, and their log-count ratios."""
-    buckets = np.flatnonzero((counts.sum(axis=1) > 1) & totals.all())
+    totals = counts.sum(axis=0)
+    # What a single toxic text can add is not enough.
+    buckets = np.flatnonzero((counts[:, 1] > _MAX_COUNT) & totals.all())
     counts = counts[buckets]
-    # The one text that smooths the counts is shared out like the labels, so it favours neither.
+    # The one count that smooths the others is shared out like them, so it favours neither label.
     rates = (counts + totals / max(totals.sum(), 1)) / np.maximum(totals, 1)
     ratios = np.log(rates[:, 1] / rates[:, 0])
     strong = ratios >= _MIN_RATIO
@@ -163,11 +201,12 @@ def _fit(bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[np.n
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
         weights.clip(0, out=weights)
-        present = np.unpackbits(bits[batch], axis=1, count=len(ratios)).view(bool)
-        texts, found = np.divmod(np.flatnonzero(present), len(ratios))
-        logits = np.bincount(texts, (weights * ratios)[found], len(batch)) + bias
+        is_set = np.unpackbits(bits[batch], axis=1, count=2 * len(ratios)).view(bool)
+        texts, found, bit = np.unravel_index(np.flatnonzero(is_set), (len(batch), len(ratios), 2))
+        values = ratios[found] * (1 << bit)
+        logits = np.bincount(texts, weights[found] * values, len(batch)) + bias
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
-        slopes = np.bincount(found, errors[texts], len(ratios)) * ratios
+        slopes = np.bincount(found, errors[texts] * values, len(ratios))
         return [slopes + _PRIOR_PRECISION / len(labels) * weights, errors.sum(keepdims=True)]
 
     if len(ratios):

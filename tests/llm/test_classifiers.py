@@ -1,6 +1,7 @@
 """The quality and toxicity models, on held-out documents. The insults are made-up words."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from casetrail.llm.batches import tally
 from casetrail.llm.quality import Network, train_quality_model
-from casetrail.llm.toxicity import train_toxicity_model
+from casetrail.llm.toxicity import Features, Ngrams, train_toxicity_model
 from casetrail.llm.training import labelled_texts
 from casetrail.llm.word_vectors import RandomIndex
 from tests.llm.support import ODD_ROWS, documents, labels, prose
@@ -58,6 +59,40 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
     assert clean < 0.3 < toxic
 
 
+def test_a_word_that_is_harmless_alone_does_not_add_up_over_a_long_text(spark):
+    words = [f"{a}{b}x{b}{a}" for a in "bdfg" for b in "qwz"]
+
+    def with_words(seed: int, chosen: list[str]) -> str:
+        return f"{prose(seed, 100)} {' '.join(chosen)} {prose(-seed, 100)}"
+
+    def text(n: int) -> str:
+        return with_words(n, random.Random(n).choices(words, k=10 if n % 2 else 1))
+
+    marked = labels(spark, [(n, n % 2) for n in range(300)])
+    model = train_toxicity_model(documents(spark, [(n, text(n)) for n in range(300)]), marked)
+    strewn = " ".join(with_words(1000 + n, [word]) for n, word in enumerate(words * 3))
+    (_, clean), (_, toxic) = scores_of(model, documents(spark, enumerate([strewn, text(1001)])))
+    assert clean < 0.3 < toxic
+
+
+def test_passages_count_what_a_plain_search_of_each_finds():
+    ngrams, sought = Ngrams([4]), ["kalo", " the", "ürée"]
+    texts = ["", prose(1, 700).replace(".", ""), "kalo", "x" * 509 + "Kalo"]
+    ((_, positions, buckets),) = ngrams.find(pa.array(sought))
+    buckets, sought = zip(*sorted(zip(buckets[positions == 1], sought)))
+    found = Features(ngrams, np.array(buckets), np.ones(3)).passages(pa.array(texts))
+    expected = Counter(
+        (first + at // 512 + later, feature)
+        for first, text in zip(found.offsets, texts)
+        for feature, ngram in enumerate(sought)
+        for at in range(len(text))
+        for later in (0, 1)
+        if f" {text.lower()} ".startswith(ngram, at)
+    )
+    counted = dict(zip(zip(found.rows, found.features), found.counts))
+    assert counted == {cell: min(count, 3) for cell, count in expected.items()}
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 def test_without_both_labels_every_text_gets_the_smoothed_share(spark, train):
     docs = documents(spark, [(1, prose(1)), (2, None)])
