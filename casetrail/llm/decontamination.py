@@ -30,11 +30,20 @@ UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilomete
 UNIT_SYMBOLS = """mm cm km inch inches foot feet ft yd mg kg oz lb lbs ml sec min hr hrs mph kph
     usd eur gbp yen percent kb mb gb tb kw kwh hz""".split()
 UNIT_LETTERS = "m g l s h".split()
+ORDINAL_ENDINGS = "st nd rd th".split()
 FUNCTION_WORDS = """a an the this that these those i you he she it we they his her its our their
     there if when then and but or so in on at of for to from by with after before each every all
     how what which who where why is are was were do does did can will find calculate""".split()
 
+# Words that grammar changes along with a name or a number, and what a template has in their place.
+TEMPLATE_FORMS = {
+    **dict.fromkeys("she him her his hers himself herself".split(), "he"),
+    **{f"{name}s": name for name in UNIT_NAMES},
+    **{"an": "a", "inches": "inch", "feet": "foot", "lbs": "lb", "hrs": "hr"},
+}
+
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
+_CAPITALISED = r"^[\p{Lu}\p{Lt}]($|.*\p{Ll})"
 _BASE = 0x9E3779B97F4A7C15
 _FILTER_WORDS_PER_WINDOW, _MAX_FILTER_WORDS = 8, 1 << 22
 _FILTER_SHIFTS = (40, 46, 52, 58)
@@ -51,7 +60,8 @@ def find_overlaps(
 
     Case and signs do not matter to verbatim windows. Template windows count only where the slots
     are filled consistently over the whole aligned passage: a value that recurs in the item must
-    recur in the document, and different names must stay different.
+    recur in the document, and different names must stay different. Pronouns, "a" or "an" and the
+    plural of a unit are free to follow the new values.
 
     An item (`item_id, text`) shorter than `window` words is sought as a whole. A window needs
     `min_words` words that are no placeholders, since fewer would match by chance; so null, empty
@@ -187,17 +197,19 @@ class _Reader:
 
         is_number = flags_of(pc.utf8_is_numeric(distinct)) | among(NUMBER_WORDS)
         is_unit = among([*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_SYMBOLS])
-        is_name = flags_of(pc.utf8_is_title(distinct)) & ~among(FUNCTION_WORDS)
-        kinds = np.select([is_number, is_unit, is_name], [_NUMBER, _UNIT, _NAME], _LITERAL)
-        kinds, values = kinds.astype(np.uint8)[indices], hashes_of(lowered)[indices]
-
-        previous = np.append(np.uint8(_LITERAL), kinds)
-        previous[offsets] = _LITERAL
-        kinds[(previous[:-1] == _NUMBER) & among(UNIT_LETTERS)[indices]] = _UNIT
-        # Neighbours of one kind fill one slot: "Mary Ann", "twenty five", "1,200.50".
-        heads = np.flatnonzero((kinds == _LITERAL) | (kinds != previous[:-1]))
+        is_name = flags_of(pc.match_substring_regex(distinct, _CAPITALISED))
+        tests = [is_number, is_unit, is_name & ~among(FUNCTION_WORDS)]
+        kinds = np.select(tests, [_NUMBER, _UNIT, _NAME], _LITERAL).astype(np.uint8)[indices]
+        spellings = hashes_of(lowered)
+        values, forms = spellings[indices], _template_forms(lowered, spellings)[indices]
+
+        previous = _previous(kinds, offsets)
+        kinds[(previous == _NUMBER) & among(UNIT_LETTERS)[indices]] = _UNIT
+        kinds[(previous == _NUMBER) & among(ORDINAL_ENDINGS)[indices]] = _NUMBER
+        # Neighbours of one kind fill one slot: "Mary Ann", "twenty five", "1,200.50", "3rd".
+        heads = np.flatnonzero((kinds == _LITERAL) | (kinds != _previous(kinds, offsets)))
         places = np.arange(len(kinds)) - np.repeat(heads, np.diff(heads, append=len(kinds)))
-        joined = np.add.reduceat(values * (2 * places + 1).view(np.uint64), heads)
+        joined = np.add.reduceat(forms * (2 * places + 1).view(np.uint64), heads)
         placeholders = hashes_of(pa.array(["", "<number>", "<name>", "<unit>"]))
         tokens = np.where(kinds[heads] == _LITERAL, joined, placeholders[kinds[heads]])
         return (
@@ -206,6 +218,19 @@ class _Reader:
         )
 
 
+def _template_forms(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """The `hashes` of `words`, but those of their `TEMPLATE_FORMS` where they have one."""
+    listed = pc.index_in(words, pa.array(list(TEMPLATE_FORMS))).fill_null(-1).to_numpy()
+    return np.where(listed < 0, hashes, hashes_of(pa.array(TEMPLATE_FORMS.values()))[listed])
+
+
+def _previous(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The kind of the word before each word of the same text."""
+    previous = np.append(np.uint8(_LITERAL), kinds)
+    previous[offsets] = _LITERAL
+    return previous[:-1]
+
+
 def _item_windows(read: _Reader, window: int, min_words: int, texts: pa.Array):
     found = []
     for reading in read(texts):

@@ -40,6 +40,24 @@ def test_other_values_count_only_if_they_fill_the_slots_consistently(spark, scat
     assert dict(zip(passages, found)) == expected
 
 
+def test_grammar_may_follow_the_new_values(spark):
+    question = "On the {} lap {} lifts {} kg box for {} and then {} rests for {}. Why so long?"
+    item = ["3rd", "Tom", "a 5", "2 hours", "he", "4 hours"]
+    changes = [
+        ({0: "21st"}, True),
+        ({1: "McCoy"}, True),
+        ({2: "an 8"}, True),
+        ({3: "1 hour"}, True),
+        ({1: "Ida", 4: "she"}, True),
+        ({3: "2 days"}, False),
+        ({4: "nobody"}, False),
+    ]
+    texts = [question.format(*(dict(enumerate(item)) | new).values()) for new, _ in changes]
+    items = benchmark(spark, [(1, question.format(*item))])
+    flags = flag_contaminated(documents(spark, enumerate(texts)), items, window=30)
+    assert [row.contaminated for row in sorted(flags.collect())] == [found for _, found in changes]
+
+
 def test_shared_windows_equal_a_comparison_of_all_windows(spark):
     draw = random.Random(0)
     texts, items = ([draw.choices("xyz", k=size) for _ in range(20)] for size in (150, 12))
