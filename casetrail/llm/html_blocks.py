@@ -21,6 +21,8 @@ _LAYOUT_TAGS = set("div section article main center td th fieldset".split())
 _FURNITURE_TAGS = set("nav menu header footer aside form dialog".split())
 _CONTROL_TAGS = set("button select label".split())
 _BLOCK_TAGS = _TEXT_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
+_HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+_CODE_TAGS = set("pre code".split())
 _ENDED_BY_NEXT = set("p li dt dd tr td th".split())
 
 # Words in classes, ids and roles that name page furniture, and whole names of an article.
@@ -31,7 +33,7 @@ _FURNITURE_WORDS = set(
     promo newsletter subscribe signup login search comment comments reply replies""".split()
 )
 _ARTICLE_NAME = re.compile("(article|post|entry|story|main|content)([-_]?(body|content|text))?")
-_STATE_NAME = re.compile("(has|with|no|tag|category)[-_]")
+_STATE_NAME = re.compile("(tag|category|layout|(.*[-_])?(has|with|no))[-_]")
 
 # Every branch ends at the end of the page at the latest, which keeps the scan linear.
 _MARKUP = re.compile(
@@ -60,6 +62,7 @@ class _Place(NamedTuple):
     in_main: bool = False
     article: int = 0
     in_article_header: bool = False
+    in_outer_form: bool = False
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -142,8 +145,7 @@ class _OpenElements:
     def _place(self, outer: _Place, tag: str, values: dict[str, str]) -> _Place | None:
         if tag in ("html", "body") or (tag in _TEXT_TAGS and tag != "h1" and not values):
             return outer
-        names = " ".join(values.get(key, "") for key in ("id", "class", "role", "itemprop")).split()
-        names = [re.sub(r"\d+", "", name) for name in names if not _STATE_NAME.match(name)]
+        names = self._names(tag, values)
         words = {word for name in names for word in re.split("[-_]", name)}
         furniture = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
@@ -159,7 +161,13 @@ class _OpenElements:
                 self._unnamed[slot] += 1
                 slot = crc32(b"%d" % self._unnamed[slot], slot)
         self._articles += tag == "article"
-        starts_afresh = tag == "main" or (tag == "h1" and outer.in_article_header)
+        # Some frameworks put the whole page into one form, so an article in it is no part of it.
+        starts_afresh = (
+            tag == "main"
+            or (tag == "article" and outer.in_outer_form and not furniture)
+            or (tag == "h1" and outer.in_article_header)
+        )
+        is_outer_form = furniture == {"form"} and not (outer.is_furniture or outer.in_main)
         is_article_header = furniture == {"header"} and outer.article > 0 and not outer.is_furniture
         return outer._replace(
             slot=slot,
@@ -168,4 +176,17 @@ class _OpenElements:
             in_main=outer.in_main or any(map(_ARTICLE_NAME.fullmatch, [tag, *names])),
             article=outer.article or (self._articles if tag == "article" else 0),
             in_article_header=outer.in_article_header or is_article_header,
+            in_outer_form=is_outer_form if furniture else outer.in_outer_form,
         )
+
+    def _names(self, tag: str, values: dict[str, str]) -> list[str]:
+        """The names that say what an element is, without their numbers.
+
+        In code they only choose colours, and in a heading an id only repeats the heading's words.
+        """
+        if tag not in _BLOCK_TAGS and any(map(self._open.get, _CODE_TAGS)):
+            return []
+        in_heading = tag in _HEADING_TAGS or self._stack[-1][0] in _HEADING_TAGS
+        keys = ("class", "role", "itemprop") if in_heading else ("id", "class", "role", "itemprop")
+        names = " ".join(values.get(key, "") for key in keys).split()
+        return [re.sub(r"\d+", "", name) for name in names if not _STATE_NAME.match(name)]

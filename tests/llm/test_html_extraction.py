@@ -38,6 +38,21 @@ def test_markup_is_read_leniently(page, expected):
     assert [block.text for block in blocks_of(page) if block.role != FURNITURE] == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<article><pre>x = 1 <span class='token comment'># why</span></pre>", ["x = 1 # why"]),
+        ("<main><h2 id=related-work>Related work</h2>a<h2 class=related>b", ["Related work", "a"]),
+        ("<article><h2><span id=Binary_search>Binary search</span></h2>a", ["Binary search", "a"]),
+        ("<form>x<aside><article>teaser</article></aside><article>a</article>y</form>", ["a"]),
+        ("<div class='page-with-sidebar layout-nav-left'><article>a</article>x</div>", ["a"]),
+    ],
+    ids=["coloured code", "heading id", "anchor in a heading", "page in a form", "layout class"],
+)
+def test_article_text_is_not_mistaken_for_furniture(page, expected):
+    assert [block.text for block in blocks_of(page) if block.role != FURNITURE] == expected
+
+
 def test_covered_tokens_equal_a_search_of_all_substrings(spark, scattered):
     draw, lengths = random.Random(0), {token: 1 + token % 4 for token in range(-3, 9)} | {9: 20}
     streams = [draw.choices(list(lengths), k=draw.randrange(14)) for _ in range(40)] + [[10] * 40]
