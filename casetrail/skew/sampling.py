@@ -35,10 +35,14 @@ def is_small(rows: DataFrame) -> bool:
     return size <= segment_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`. For a table as it was read, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of `rows` lies within the session's limit for broadcasts."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _max_segments(spark: SparkSession) -> int:
