@@ -11,6 +11,7 @@ from casetrail.llm.piece_codec import PieceCodec, encode_documents
 from casetrail.llm.piece_model import read_piece_model, tokenizer_file
 from casetrail.llm.quality import train_quality_model
 from casetrail.llm.simhash import near_duplicate_groups
+from casetrail.llm.tables import read_texts
 from casetrail.llm.token_counts import WordPieceCounter, count_tokens
 from casetrail.llm.toxicity import train_toxicity_model
 from casetrail.llm.training import is_held_out
@@ -30,7 +31,7 @@ URL_RULES = (
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -42,25 +43,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    return encode_documents(read_table(spark, data_dir, "documents"), usual_codec())
+    return encode_documents(read_texts(spark, data_dir), usual_codec())
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values filled in."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contaminated(docs, benchmark)
+    return flag_contaminated(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good prose, by a model that saw no held-out label."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     model = train_quality_model(docs, training_labels(spark, data_dir, "quality"))
     return _predictions(docs, model.score("text"), MIN_QUALITY)
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses for being in ten or more, and a digest of what stays."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     bitmaps = keep_bitmaps(docs, COMMON_LINE_DOCUMENTS, keep_first=False)
     kept = apply_bitmaps(docs, bitmaps, with_counts=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
@@ -69,19 +69,19 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words and greedy word pieces each document has."""
     counter = WordPieceCounter.from_piece_model(read_piece_model(tokenizer_file(PIECE_MODEL)))
-    return count_tokens(read_table(spark, data_dir, "documents"), counter)
+    return count_tokens(read_texts(spark, data_dir), counter)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that saw no held-out label."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     return _predictions(docs, model.score("text"), MIN_TOXICITY)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, without its site's boilerplate."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_boilerplate")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from casetrail.llm import queries, sql
+from casetrail.llm.tables import read_texts
 from casetrail.sources.scratch import materialize
 from casetrail.sources.tables import read_table, table_path
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
@@ -57,6 +58,14 @@ def test_a_classifier_finds_the_held_out_documents(spark, data_dir, query, colum
     assert len(found & wanted) > 0.9 * max(len(found), len(wanted))
 
 
+def test_one_small_file_is_spread_over_the_cores_with_all_its_rows(spark, corpus_dir):
+    given, cores = read_table(spark, corpus_dir, "documents"), spark.sparkContext.defaultParallelism
+    spread = read_texts(spark, corpus_dir, task_bytes=1)
+    assert len(spread.inputFiles()) == (cores if cores > 2 else 1)
+    assert_same_rows(spread, given)
+    assert read_texts(spark, corpus_dir, task_bytes=1 << 30).inputFiles() == given.inputFiles()
+
+
 def test_main_texts_are_the_blocks_of_each_article(spark, corpus_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
