@@ -14,6 +14,7 @@ from casetrail.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from casetrail.llm.piece_codec import encode_documents
 from casetrail.llm.quality import train_quality_model
 from casetrail.llm.simhash import near_duplicate_groups
+from casetrail.llm.tables import read_texts
 from casetrail.skew.sampling import fits_broadcast
 from casetrail.sources.scratch import ScratchTable, materialize
 from casetrail.sources.tables import read_table
@@ -67,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean and encode the documents of a folder. Each stage reads what the one before it wrote."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = read_texts(spark, sf_dir), None
     for _, stage in STAGES:
         written = ScratchTable(stage(spark, docs, sf_dir))
         if previous:
