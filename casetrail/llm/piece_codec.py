@@ -1,5 +1,8 @@
 """SentencePiece encoding and decoding of a column, with no shuffle."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +33,8 @@ class PieceCodec:
         self._model, self._lattice = model, Lattice(model)
         self._spellings = pa.array(model.spellings)
         self._gains = MergeGains(model) if model.is_bpe else UnigramGains(model)
+        longest_first = sorted(map(str.encode, model.symbols), key=len, reverse=True)
+        self._symbols = re.compile(b"|".join(map(re.escape, longest_first)))
         self._never_adjacent = np.tile(starts_character(np.arange(256)), 256)
         for piece in map(str.encode, model.ids):
             self._never_adjacent[[a << 8 | b for a, b in zip(piece, piece[1:])]] = False
@@ -72,11 +77,29 @@ class PieceCodec:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._never_adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
+        if self._model.symbols:
+            self._isolate_symbols(data.tobytes(), offsets, is_cut)
         cuts = np.flatnonzero(is_cut)
         runs = strings_of(data, cuts).dictionary_encode()
         ids = self._encode_runs(runs.dictionary).take(runs.indices)
         firsts = ids.offsets.take(np.searchsorted(cuts, offsets))
-        return pa.ListArray.from_arrays(firsts, ids.values)
+        lists = pa.ListArray.from_arrays(firsts, ids.values)
+        return self._merge_unknown(lists) if self._model.byte_ids is None else lists
+
+    def _isolate_symbols(self, data: bytes, offsets: np.ndarray, is_cut: np.ndarray) -> None:
+        """Make each user-defined symbol a run of its own."""
+        for start, end in pairwise(offsets):
+            for symbol in self._symbols.finditer(data, start, end):
+                is_cut[symbol.start() : symbol.end()] = False
+                is_cut[symbol.start()] = is_cut[symbol.end()] = True
+
+    def _merge_unknown(self, lists: pa.ListArray) -> pa.ListArray:
+        """Unknown characters that follow each other in a text share one id."""
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        is_unknown = ids == self._model.unknown
+        repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, offsets)
+        firsts = offsets - np.searchsorted(repeats, offsets)
+        return pa.ListArray.from_arrays(firsts, np.delete(ids, repeats))
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._model.normalizer:
@@ -97,7 +120,11 @@ class PieceCodec:
         if self._model.byte_ids is not None:
             ids = np.where(chosen == self._model.unknown, self._model.byte_ids[data], ids)
         places = np.flatnonzero(ids != NO_PIECE)
-        return pa.ListArray.from_arrays(np.searchsorted(places, offsets), ids[places])
+        searched = pa.ListArray.from_arrays(np.searchsorted(places, offsets), ids[places])
+        if not (symbols := self._model.symbols):
+            return searched
+        whole = pa.array([[number] for number in symbols.values()], searched.type)
+        return pc.coalesce(whole.take(pc.index_in(runs, pa.array(list(symbols)))), searched)
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:

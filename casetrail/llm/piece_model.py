@@ -26,10 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class PieceModel:
     """The pieces of a unigram or BPE model, spelled with spaces in place of the word mark.
 
-    `normalizer` is the model file itself, and is kept only if the model rewrites its texts.
+    `symbols` are the user-defined pieces, which are never split or merged. `normalizer` is the
+    model file itself, and is kept only if the model rewrites its texts.
     """
 
     ids: dict[str, int]
+    symbols: dict[str, int]
     scores: np.ndarray
     spellings: list[bytes]
     unknown: int
@@ -46,14 +48,15 @@ def read_piece_model(path: str | Path) -> PieceModel:
     kind, rules = proto.trainer_spec.model_type, proto.normalizer_spec
     of_kind = defaultdict(dict)
     for number, piece in enumerate(proto.pieces):
-        of_kind[piece.type][piece.piece] = number
-    if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or of_kind[_KINDS.USER_DEFINED]:
-        raise ValueError("Only unigram and BPE models without user-defined symbols are read.")
+        of_kind[piece.type][piece.piece.replace(WORD_MARK, " ")] = number
+    marks_word_ends = proto.trainer_spec.treat_whitespace_as_suffix
+    if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or marks_word_ends:
+        raise ValueError("Only unigram and BPE models that mark the starts of words are read.")
 
-    ids = {piece.replace(WORD_MARK, " "): n for piece, n in of_kind[_KINDS.NORMAL].items()}
+    ids, symbols = of_kind[_KINDS.NORMAL], of_kind[_KINDS.USER_DEFINED]
     byte_ids = [number for _, number in sorted(of_kind[_KINDS.BYTE].items())]
     (unknown,) = of_kind[_KINDS.UNKNOWN].values()
-    spellings = {number: piece.encode() for piece, number in ids.items()}
+    spellings = {number: piece.encode() for piece, number in (ids | symbols).items()}
     spellings |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
     spellings[unknown] = proto.trainer_spec.unk_surface.encode()
     scores = np.array([piece.score for piece in proto.pieces])
@@ -61,6 +64,7 @@ def read_piece_model(path: str | Path) -> PieceModel:
     rewrites_texts = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
         ids=ids,
+        symbols=symbols,
         scores=scores,
         spellings=[spellings.get(number, b"") for number in range(len(scores))],
         unknown=unknown,

@@ -1,6 +1,7 @@
 """The streaming Viterbi search against the SentencePiece library, and exact round trips."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,33 @@ def test_a_unigram_model_gets_its_likeliest_pieces(tmp_path):
     assert [sorted(ids) for ids in found] == [sorted(ids) for ids in expected]
 
 
+def test_user_defined_symbols_stay_whole_and_unknown_characters_merge(tmp_path):
+    """The given pieces without those for bytes, and with made-up symbols."""
+    proto = ModelProto.FromString(tokenizer_file(PIECE_MODEL).read_bytes())
+    kinds, proto.trainer_spec.byte_fallback = ModelProto.SentencePiece, False
+    for piece in proto.pieces:
+        piece.type = kinds.CONTROL if piece.type == kinds.BYTE else piece.type
+    for symbol in ("<sep>", "<sep><sep>", "\n\n", "▁thex"):
+        proto.pieces.add(piece=symbol, type=kinds.USER_DEFINED)
+    (path := tmp_path / "symbols.model").write_bytes(proto.SerializeToString())
+
+    parts, draw = ["<sep>", "<se", "p>", "\n", " ", "the", "x", "🦭", "é"], random.Random(0)
+    texts = ["".join(draw.choices(parts, k=n % 20)) for n in range(500)]
+    codec = PieceCodec(read_piece_model(path))
+    ids = codec.encode_batch(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    decoded = codec.decode_batch(ids).cast(pa.string()).to_pylist()
+    assert all(back == text for back, text in zip(decoded, texts) if not {"🦭", "\n"} & set(text))
+    assert codec.encode_batch(pa.array([""])).to_pylist() == [[]]
+
+
+def test_a_model_that_marks_the_ends_of_words_is_refused(tmp_path):
+    proto = ModelProto(trainer_spec=TrainerSpec(treat_whitespace_as_suffix=True))
+    (path := tmp_path / "ends.model").write_bytes(proto.SerializeToString())
+    with pytest.raises(ValueError, match="starts of words"):
+        read_piece_model(path)
+
+
 @pytest.mark.parametrize("repeats", [19, 400])
 @pytest.mark.parametrize("part", ["international", "a" * 13])
 def test_only_a_window_of_an_endless_word_is_retained(piece_model, library, part, repeats):
