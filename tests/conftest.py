@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
+from casetrail.sources.scratch import ScratchTable
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -90,3 +91,16 @@ def any_dir(request) -> str:
         return request.getfixturevalue("data_dir")
     request.getfixturevalue("tiny_segments")
     return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch) -> list[int]:
+    """The number of rows of each intermediate table that is written during the test."""
+    counts, write = [], ScratchTable.__init__
+
+    def write_and_count(table, rows, **measures) -> None:
+        write(table, rows, **measures)
+        counts.append(table.rows.count())
+
+    monkeypatch.setattr(ScratchTable, "__init__", write_and_count)
+    return counts

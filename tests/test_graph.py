@@ -16,6 +16,7 @@ from casetrail.graph.routes import link_distances
 from casetrail.graph.traps import page_groups
 from casetrail.operators.sitemap import site_links
 from casetrail.plans import graph
+from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from casetrail.sources.tables import TABLE_SCHEMAS
 from tests.support import ask, assert_same_rows, click_log, paths_of
 
@@ -268,3 +269,33 @@ def test_two_sitemaps_are_compared_by_routes_of_any_length(spark):
         ],
     )
     assert_same_rows(comparison.summary(), [("before", 14, 1, 42 / 4), ("after", 10, 3, 21 / 4)])
+
+
+def wide_site(width: int) -> dict[int, list]:
+    """From page 1000 + n, every route to 5000 + n fans out at page 0 and comes together at 1."""
+    site = {0: list(range(2000, 2000 + width)), 1: list(range(5000, 5000 + width))}
+    for n in range(width):
+        site |= {1000 + n: [0], 2000 + n: [3000 + n], 3000 + n: [1], 5000 + n: []}
+    return site
+
+
+def test_the_pages_behind_a_hub_are_not_listed_for_every_case(spark, scratch_rows):
+    site = sitemap(spark, wide_site(100))
+    cases = paths_of(spark, [[1000 + n, 5000 + n] for n in range(100)])
+    expected = [(1000 + n, 5000 + n, 1, 5, 5, 4, 4) for n in range(100)]
+    assert_same_rows(SitemapComparison(cases, site, site).routes(), expected)
+    assert max(scratch_rows) < 5000
+
+
+@pytest.mark.parametrize("segment_rows, max_links", [(250_000, 5), (160, 99)])
+def test_routes_through_and_around_hubs_equal_a_plain_search(
+    spark, configure, segment_rows, max_links
+):
+    configure(SEGMENT_ROWS_SETTING, segment_rows)
+    draw = random.Random(0)
+    site = {page: draw.sample(range(500), draw.randrange(7)) for page in range(500)}
+    wanted = [(start, end) for start in range(20) for end in range(0, 500, 7)]
+    pairs = spark.createDataFrame(wanted, "entry_page long, success_page long")
+    clicks = {start: clicks_from(start, site) for start in range(20)}
+    expected = [(a, b, clicks[a][b]) for a, b in wanted if clicks[a].get(b, 100) <= max_links]
+    assert_same_rows(link_distances(pairs, site_links(sitemap(spark, site)), max_links), expected)
