@@ -42,7 +42,7 @@ def path_steps(clicks: DataFrame, with_positions: bool = False) -> DataFrame:
     These are null at the path's ends. `solves` marks the last step of a resolved path.
     `with_positions` adds the step's `position` in its path, from 1.
     """
-    histories = order_histories(shaping_clicks(clicks))
+    histories = order_histories(shaping_clicks(clicks)).in_bounded_tasks()
     number = partial(number_steps, numbering=number_positions if with_positions else number_pieces)
     steps = histories.between_boundaries(number).with_columns(stretch=histories.stretch)
     columns = [*PATH_KEY, "before", "pageid", "after", "solves"] + ["position"] * with_positions

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from casetrail.operators.paths import cut_histories
 from casetrail.plans import pages, paths, storage
-from casetrail.plans.inputs import click_log, message_topic
+from casetrail.plans.inputs import click_log, message_topic, placed_steps
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
+from casetrail.skew.tasks import TASK_BYTES_SETTING
 from casetrail.sources.messages import decode_clicks
 from casetrail.sources.tables import table_path
 
@@ -95,3 +96,10 @@ def test_a_shared_account_burdens_no_single_task(spark, skewed_dir, configure):
     pieces = cut_histories(click_log(spark, skewed_dir)).rows
     loads = [n for _, n in pieces.groupBy(F.spark_partition_id()).sum("path_length").collect()]
     assert sum(loads) == 120_000 and max(loads) < 120_000 / 4
+
+
+def test_the_tasks_that_unfold_steps_follow_the_size_of_the_log(spark, skewed_dir, configure):
+    configure(TASK_BYTES_SETTING, 20_000)
+    steps = placed_steps(spark, skewed_dir)
+    loads = [n for _, n in steps.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()]
+    assert sum(loads) == 120_000 and max(loads) < 120_000 / 10
