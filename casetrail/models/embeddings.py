@@ -8,6 +8,8 @@ al., 2019). Sums combine before they are shuffled, so a hub's contexts never mee
 import functools
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,10 @@ def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> Dat
     dimensions = max((len(row.vector) for row in vectors.take(1)), default=2)
     neighbours = _sorted_neighbours(vectors, dimensions)
     candidates = neighbours.union(contexts.select("pageid", "context"))
-    first = materialize(_nearest(candidates, vectors, dimensions, size).select("pageid", "other"))
+    first = materialize(_nearest(candidates, vectors, size).select("pageid", "other"))
     onward = SpreadRows(first, "other").join(first.toDF("other", "further"))
     nearest = (
-        _nearest(first.union(onward.select("pageid", "further")), vectors, dimensions, size)
+        _nearest(first.union(onward.select("pageid", "further")), vectors, size)
         .groupBy("pageid")
         .agg(F.expr("sort_array(collect_list(struct(rank_no, other, similarity))) AS nearest"))
     )
@@ -93,19 +95,23 @@ def similar_pages(vectors: DataFrame, contexts: DataFrame, size: int = 5) -> Dat
 def _sorted_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Each page with the next one in several orders. A signature's bits compare two coordinates."""
     draw = random.Random(0)
+    compared = [draw.sample(range(dimensions), 2) for _ in range(_SORT_ORDERS * _SIGNATURE_BITS)]
 
-    def signature() -> str:
-        compared = (draw.sample(range(dimensions), 2) for _ in range(_SIGNATURE_BITS))
-        bits = (f"if(vector[{a}] > vector[{b}], '1', '0')" for a, b in compared)
-        return f"concat({', '.join(bits)})"
+    @F.arrow_udf("array<bigint>")
+    def signatures(lists: pa.Array) -> pa.Array:
+        points = lists.flatten().to_numpy().reshape(len(lists), dimensions)
+        bits = np.greater(*(points[:, places] for places in zip(*compared)))
+        numbers = bits.reshape(-1, _SIGNATURE_BITS) @ (1 << np.arange(_SIGNATURE_BITS)[::-1])
+        return pa.ListArray.from_arrays(_SORT_ORDERS * np.arange(len(lists) + 1), numbers)
 
-    signatures = F.array(*(F.expr(signature()) for _ in range(_SORT_ORDERS)))
-    signed = vectors.select("pageid", F.posexplode(signatures).alias("order_no", "signature"))
-    in_order = ordered_groups(signed, ["order_no"], ["signature", "pageid"])
+    signed = vectors.select("pageid", signatures("vector").alias("signatures")).selectExpr(
+        "pageid", "posexplode_outer(signatures) AS (order_no, signature)"
+    )
+    in_order = ordered_groups(signed, ["order_no"], ["signature", "pageid"], costly=True)
     return in_order.with_windows(other=following("pageid")).rows.select("pageid", "other")
 
 
-def _nearest(candidates: DataFrame, vectors: DataFrame, dimensions: int, size: int) -> DataFrame:
+def _nearest(candidates: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     """Each page's most similar ones among the candidate pairs, which count in both directions."""
     pairs = (
         candidates.where("pageid <> other")
@@ -113,8 +119,19 @@ def _nearest(candidates: DataFrame, vectors: DataFrame, dimensions: int, size: i
         .distinct()
     )
     pairs = join_each(materialize(pairs), ["low", "high"], vectors)
-    cosine = " + ".join(f"double(low_vector[{n}] * high_vector[{n}])" for n in range(dimensions))
-    scored = pairs.selectExpr("low", "high", f"least({cosine}, 1) AS similarity").selectExpr(
+    similarity = F.least(_dot("low_vector", "high_vector"), F.lit(1.0)).alias("similarity")
+    scored = pairs.select("low", "high", similarity).selectExpr(
         "stack(2, low, high, high, low) AS (pageid, other)", "similarity"
     )
     return top_rows(scored, [F.desc("similarity"), "other"], size, ["pageid"])
+
+
+def _dot(one: str, other: str) -> Column:
+    """The dot product, batch by batch. Spelled out term by term, it is a very slow expression."""
+
+    @F.arrow_udf("double")
+    def dot(ones: pa.Array, others: pa.Array) -> pa.Array:
+        terms = ones.flatten().to_numpy() * others.flatten().to_numpy()
+        return pa.array(terms.reshape(len(ones), -1).cumsum(axis=1, dtype=np.float64)[:, -1])
+
+    return dot(one, other)

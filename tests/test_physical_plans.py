@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casetrail.models.embeddings import similar_pages
 from casetrail.operators.paths import cut_histories
 from casetrail.plans import pages, paths, storage
 from casetrail.plans.inputs import click_log, message_topic, placed_steps
@@ -103,3 +104,13 @@ def test_the_tasks_that_unfold_steps_follow_the_size_of_the_log(spark, skewed_di
     steps = placed_steps(spark, skewed_dir)
     loads = [n for _, n in steps.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()]
     assert sum(loads) == 120_000 and max(loads) < 120_000 / 10
+
+
+def test_similarities_are_not_spelled_out_coordinate_by_coordinate(spark, plan_of):
+    points = [(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [0.0, 1.0])]
+    vectors = spark.createDataFrame(points, "pageid long, vector array<float>")
+    contexts = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "pageid long, context long")
+    found = similar_pages(vectors, contexts)
+    assert not re.search(r"vector#\d+\[", plan_of(found))
+    middle = found.where("pageid = 2").first()
+    assert middle.similar_pages == [3, 1] and middle.similarities == pytest.approx([0.8, 0.6])
