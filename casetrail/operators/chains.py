@@ -1,18 +1,50 @@
-"""Untangling the cases that shared accounts and parallel tabs interleave in one history."""
+"""Untangling the cases that shared accounts and parallel tabs interleave in one history.
+
+A user's clicks are shuffled once, into *blocks* of a few hours, and followed back inside each. That
+gives *pieces* of chains, of which most are whole. Only the others are put together by joins.
+"""
 
 import functools
+import sys
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import IDLE_MS, elapsed
+from casetrail.functions.clock import IDLE_MS, LATEST_MS, elapsed, moved
 from casetrail.operators.clicks import placeable, resolves
-from casetrail.skew.groups import ordered_groups
+from casetrail.skew import sampling
+from casetrail.skew.groups import OrderedGroups, ordered_groups
 from casetrail.skew.joins import SpreadRows
+from casetrail.skew.tasks import in_bounded_tasks
 from casetrail.skew.windows import latest
-from casetrail.sources.scratch import ScratchTable, materialize, scratch_scope
+from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
+
+# Tasks then carry the functions that they run, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAUSES_PER_BLOCK = 8
+_SEGMENTS_PER_BLOCK = 4
+_PAGES_PER_BATCH = 2**20
+
+_MOVE_ORDER = ("epochtime", "event_id", "arrives")
 
+# What a piece takes from its last click and from its first.
+_OF_LAST = {
+    "event_id": "event_id",
+    "userid": "userid",
+    "path_end": "epochtime",
+    "is_resolved": "is_resolved",
+    "is_end": "is_end",
+}
+_OF_FIRST = {"first_event_id": "event_id", "path_start": "epochtime", "parent": "parent"}
 
+
+@frees_scratch
 def untangle(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """One path for each click that no other continues, found by following clicks back.
 
@@ -20,65 +52,168 @@ def untangle(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     resolved or lies more than `idle_ms` back. Several clicks may continue the same one, so paths
     may share a beginning. Rows with the same `event_id` count once.
     """
-    with scratch_scope() as keep:
-        linked = materialize(_with_parents(clicks, idle_ms))
-        parents = linked.selectExpr("parent.event_id").distinct()
-        ends = materialize(linked.join(parents, "event_id", "anti"))
-        chains = _ancestry(ends, linked).groupBy("event_id")
-        chains = chains.agg(F.expr("sort_array(collect_list(click)) AS chain"))
-        return keep(
-            ends.join(chains, "event_id").selectExpr(
-                "event_id",
-                "userid",
-                "chain[0].event_id AS first_event_id",
-                "array_compact(chain.pageid_target) AS path",
-                "chain[0].epochtime AS path_start",
-                "click.epochtime AS path_end",
-                "is_resolved",
-            )
+    pieces = _pieces(placeable(clicks).withColumn("is_resolved", resolves()), idle_ms)
+    pieces = materialize(pieces.withColumn("path", F.array_compact("path")))
+    is_whole = F.expr("is_end AND parent IS NULL")
+    loose = materialize(pieces.where(~is_whole))
+    piece = "struct(path_end, event_id, userid, is_resolved, first_event_id, path_start, path)"
+    chains = (
+        SpreadRows(_ancestry(loose), "piece_id")
+        .join(loose.selectExpr("event_id AS piece_id", f"{piece} AS piece"))
+        .groupBy("event_id")
+        .agg(F.expr("sort_array(collect_list(piece)) AS chain"))
+        .selectExpr(
+            "event_id",
+            "chain[0].userid AS userid",
+            "chain[0].first_event_id AS first_event_id",
+            "flatten(chain.path) AS path",
+            "chain[0].path_start AS path_start",
+            "element_at(chain, -1).path_end AS path_end",
+            "element_at(chain, -1).is_resolved AS is_resolved",
         )
+    )
+    return pieces.where(is_whole).select(chains.columns).union(materialize(chains))
 
 
-def _with_parents(clicks: DataFrame, idle_ms: int) -> DataFrame:
-    """Each `click` with the `parent` that it continues.
+def _pieces(clicks: DataFrame, idle_ms: int) -> DataFrame:
+    """Pieces, named by their last click, with the `parent` piece that each continues, if any.
 
-    Departures from a page and arrivals on it are sorted together. A click departs before it
-    arrives, so a reload cannot continue itself.
+    For a user with more clicks in one block than a task should hold, each click is a piece.
     """
-    moves = (
-        placeable(clicks)
-        .withColumn("is_resolved", resolves())
-        .selectExpr("*", "stack(2, false, pageid_origin, true, pageid_target) AS (arrives, page)")
+    block_ms = min(max(idle_ms, IDLE_MS) * _PAUSES_PER_BLOCK, LATEST_MS)
+
+    def block_of(time: Column) -> Column:
+        return F.call_function("div", time, F.lit(block_ms))
+
+    clicks = clicks.withColumn("own_block", block_of(F.col("epochtime")))
+    crowded = _crowded_users(clicks)
+    if not crowded:
+        return _block_pieces(clicks, idle_ms, block_of)
+    is_crowded = sampling.has_hash_in(["userid"], crowded)
+    moves = _moves(clicks.where(is_crowded))
+    visits = ordered_groups(moves, ["userid", "page"], _MOVE_ORDER, distinct=True)
+    linked = materialize(_with_parents(visits, idle_ms))
+    parents = linked.selectExpr("parent AS event_id", "false AS is_end").distinct()
+    singles = _as_pieces(linked.join(parents, "event_id", "left").fillna({"is_end": True}))
+    return _block_pieces(clicks.where(~is_crowded), idle_ms, block_of).union(singles)
+
+
+def _crowded_users(clicks: DataFrame) -> list[int]:
+    """The hashes of the users with an overfull block. The sample bounds their number."""
+    key = ["userid", "own_block"]
+    hot = {} if sampling.is_small(clicks) else sampling.hot_keys(clicks, key)
+    overfull = [hashed for hashed, segments in hot.items() if segments > _SEGMENTS_PER_BLOCK]
+    if not overfull:
+        return []
+    users = clicks.where(sampling.has_hash_in(key, overfull)).select(sampling.key_hash(["userid"]))
+    return [hashed for (hashed,) in users.distinct().collect()]
+
+
+def _moves(clicks: DataFrame) -> DataFrame:
+    return (
+        clicks.selectExpr(
+            "*", "stack(2, false, pageid_origin, true, pageid_target) AS (arrives, page)"
+        )
         .where("NOT arrives OR (page IS NOT NULL AND NOT is_resolved)")
         .withColumn("page", F.struct("page"))
     )
-    click = F.struct("epochtime", "event_id", "pageid_target")
-    order = ["epochtime", "event_id", "arrives"]
-    visits = ordered_groups(moves, ["userid", "page"], order, distinct=True)
-    matched = visits.with_windows(arrival=latest(F.when(F.col("arrives"), click))).rows
-    parent = F.when(elapsed("arrival.epochtime", "epochtime") <= idle_ms, F.col("arrival"))
+
+
+def _with_parents(visits: OrderedGroups, idle_ms: int, *kept: str) -> DataFrame:
+    """Each click with the `parent` that it continues.
+
+    Departures from a page and arrivals on it are sorted together. A click departs before it
+    arrives, so a reload cannot continue itself.
+    """
+    arrival = F.expr("if(arrives, struct(epochtime, event_id), NULL)")
+    matched = visits.with_windows(arrival=latest(arrival)).rows
+    is_recent = elapsed("arrival.epochtime", "epochtime") <= idle_ms
+    parent = F.when(is_recent, F.col("arrival.event_id")).alias("parent")
     return matched.where("NOT arrives").select(
-        "event_id", "userid", "is_resolved", click.alias("click"), parent.alias("parent")
+        "event_id", "userid", "epochtime", "pageid_target", "is_resolved", parent, *kept
     )
 
 
-def _ancestry(ends: DataFrame, linked: DataFrame) -> DataFrame:
-    """Every `click` in the chain of each end's `event_id`.
+def _as_pieces(clicks: DataFrame) -> DataFrame:
+    fields = (f"{field} AS {name}" for name, field in (_OF_LAST | _OF_FIRST).items())
+    return clicks.selectExpr(*fields, "array(pageid_target) AS path")
+
+
+def _block_pieces(
+    clicks: DataFrame, idle_ms: int, block_of: Callable[[Column], Column]
+) -> DataFrame:
+    """A block borrows the clicks within one pause of it, to see all its parents and children."""
+    reach = (block_of(moved("epochtime", F.lit(sign * max(idle_ms, 0)))) for sign in (-1, 1))
+    lent = clicks.withColumn("block", F.explode(F.sequence(*reach)))
+    lent = lent.withColumn("is_own", F.expr("block = own_block"))
+    moves = _moves(in_bounded_tasks(lent, "userid", "block"))
+    visits = OrderedGroups(moves, ("userid", "block", "page"), _MOVE_ORDER).without_copies()
+    linked = _with_parents(visits, idle_ms, "block", "is_own")
+    schema = _as_pieces(linked.withColumn("is_end", F.lit(True))).schema
+    return linked.sortWithinPartitions("userid", "block").mapInArrow(_follow_blocks, schema)
+
+
+def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold back the last block of each batch, since it may go on in the next."""
+    held = []
+    for batch in batches:
+        in_last = pc.and_(*(pc.equal(batch[key], batch[key][-1]) for key in ("userid", "block")))
+        start = pc.index(in_last, True).as_py()
+        if start:
+            yield from _follow(pa.Table.from_batches([*held, batch[:start]]))
+            held = []
+        held.append(batch[start:])
+    if held:
+        yield from _follow(pa.Table.from_batches(held))
+
+
+def _follow(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A piece for each click that ends a chain or that a later block continues.
+
+    All clicks jump back together, twice as far each time, so n clicks in a row take log n passes.
+    """
+    own, borrowed = blocks.filter(blocks["is_own"]), blocks.filter(pc.invert(blocks["is_own"]))
+    own = own.append_column("is_end", pc.invert(pc.is_in(own["event_id"], blocks["parent"])))
+    is_last = pc.or_(own["is_end"], pc.is_in(own["event_id"], borrowed["parent"]))
+    parents = pc.index_in(own["parent"], own["event_id"], skip_nulls=True).fill_null(-1).to_numpy()
+    depths = (parents >= 0).astype(np.int64)
+    jumps = [np.where(depths, parents, np.arange(len(own)))]
+    while (further := depths[jumps[-1]]).any():
+        depths += further
+        jumps.append(jumps[-1][jumps[-1]])
+
+    wanted = np.flatnonzero(is_last.to_numpy())
+    batch_nos = np.cumsum(depths[wanted] + 1) // _PAGES_PER_BATCH
+    for lasts in np.split(wanted, np.flatnonzero(np.diff(batch_nos)) + 1):
+        sizes = depths[lasts] + 1
+        ends, members = np.cumsum(sizes), np.repeat(lasts, sizes)
+        back = np.repeat(ends, sizes) - 1 - np.arange(len(members))
+        for level, jump in enumerate(jumps):
+            members = np.where(back >> level & 1, jump[members], members)
+        pages = own["pageid_target"].take(members).combine_chunks()
+        yield from pa.table(
+            {name: own[field].take(lasts) for name, field in _OF_LAST.items()}
+            | {name: own[field].take(jumps[-1][lasts]) for name, field in _OF_FIRST.items()}
+            | {"path": pa.ListArray.from_arrays(np.append(0, ends), pages)}
+        ).to_batches()
+
+
+def _ancestry(pieces: DataFrame) -> DataFrame:
+    """Every `piece_id` in the chain of each end's `event_id`.
 
-    In each pass the clicks known so far all jump back by one stride, and then the stride doubles.
-    So a chain of n clicks takes log n passes, and chains that are complete drop out.
+    In each pass the pieces known so far all jump back by one stride, and then the stride doubles.
+    So a chain of n pieces takes log n passes, and chains that are complete drop out.
     """
-    known = ends.selectExpr("event_id", "'known' AS role", "click")
-    first_strides = linked.where("parent IS NOT NULL").selectExpr("event_id", "'stride'", "parent")
+    known = pieces.where("is_end").selectExpr("event_id", "'known' AS role", "event_id AS piece_id")
+    first_strides = pieces.where("parent IS NOT NULL").selectExpr("event_id", "'stride'", "parent")
     found, state = [known], known.union(first_strides)
     onward = """inline(if(
         role = 'stride',
-        array(struct(role, further AS click)),
-        array(struct('known' AS role, click), struct('new' AS role, further AS click))))"""
+        array(struct(role, further AS piece_id)),
+        array(struct('known' AS role, piece_id), struct('new' AS role, further AS piece_id))))"""
     while True:
-        strides = state.where("role = 'stride'").selectExpr("event_id AS at", "click AS further")
-        jumping = SpreadRows(state.withColumn("at", F.col("click.event_id")), "at")
-        jumped = jumping.join(strides).selectExpr("event_id", onward)
+        strides = state.where("role = 'stride'").drop("role").toDF("piece_id", "further")
+        jumped = SpreadRows(state, "piece_id").join(strides).selectExpr("event_id", onward)
         written = ScratchTable(jumped, strides=F.expr("count_if(role = 'stride')"))
         state = written.rows
         found.append(state.where("role = 'new'"))

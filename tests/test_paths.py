@@ -192,3 +192,22 @@ def test_paths_hold_every_page_of_a_history_once_and_in_order(spark, configure,
         assert all(path.is_resolved for path in own[:-1])
     solved_on = Counter(page for *_, page, flag in placed if flag and page is not None)
     assert solved_on <= Counter(path.path[-1] for path in paths if path.is_resolved)
+
+
+def test_chains_within_a_few_hours_are_not_written_click_by_click(spark, scratch_rows):
+    hops = [(n, user, n, n + 1, False) for user in range(10) for n in range(50)]
+    found = untangle(click_log(spark, hops)).select("userid", "path")
+    assert_same_rows(found, [(user, list(range(1, 51))) for user in range(10)])
+    assert sum(scratch_rows) < len(hops)
+
+
+def test_chains_are_whole_across_days_batches_and_bursts(spark, configure, tiny_segments):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    slow = [((n - 40) * IDLE_MS, 1, n, n + 1, False) for n in range(100)]
+    tabs = [((n - 40) * IDLE_MS, 1, n, -n, True) for n in range(1, 100, 3)]
+    burst = [(0, 2, n, n + 1, False) for n in range(90)]
+    found = untangle(click_log(spark, slow + tabs + burst))
+    expected = [(1, [*range(1, n + 1), -n], -40 * IDLE_MS, time) for time, _, n, _, _ in tabs]
+    expected += [(1, list(range(1, 101)), -40 * IDLE_MS, 59 * IDLE_MS)]
+    expected += [(2, list(range(1, 91)), 0, 0)]
+    assert_same_rows(found.select("userid", "path", "path_start", "path_end"), expected)
