@@ -20,6 +20,7 @@ LENGTH_SHARES = (0.30, 0.21, 0.15, 0.10, 0.07)
 MIN_BUCKETS = 10
 
 _PATH_KINDS = {"all": "true", "resolved": "is_resolved", "open": "NOT is_resolved"}
+_USER, _SEQUENCE, _OUTCOME = range(3)
 
 
 def length_stats(paths: DataFrame) -> DataFrame:
@@ -69,22 +70,37 @@ def survival(paths: DataFrame) -> DataFrame:
 def efficiency_by_period(
     paths: DataFrame, grains: Sequence[str] = ("hour", "day", "week")
 ) -> DataFrame:
-    """Volume, exact distinct counts, resolved share and length of each period's new paths."""
+    """Volume, exact distinct counts, resolved share and length of each period's new paths.
+
+    One narrow tally counts each period's users, sequences and outcomes, each as two numbers.
+    Several distinct counts in one aggregation would keep all measures for every user and sequence.
+    """
 
     def period(grain: str) -> Column:
         start = period_start("path_start", grain)
         return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
 
+    def total(value: str) -> str:
+        return f"sum(cast(if(kind = {_OUTCOME}, count, NULL) AS decimal(19)) * {value})"
+
+    facts = f"""stack(3, {_USER}, bigint(userid), 0L,
+                         {_SEQUENCE}, path_id[0], path_id[1],
+                         {_OUTCOME}, bigint(path_length), bigint(is_resolved))
+                AS (kind, value, detail)"""
+    count, pages, squares = total("1"), total("value"), total("value * value")
     return (
         paths.select("*", F.inline(F.array(*map(period, grains))))
+        .selectExpr("grain", "period_start", facts)
+        .groupBy("grain", "period_start", "kind", "value", "detail")
+        .count()
         .groupBy("grain", "period_start")
         .agg(
-            F.expr("count(*) AS path_count"),
-            F.expr("count(DISTINCT userid) AS user_count"),
-            F.expr("count(DISTINCT path_id) AS distinct_paths"),
-            F.expr("avg(int(is_resolved)) AS resolved_share"),
-            F.expr("avg(path_length) AS mean_length"),
-            F.expr("var_pop(path_length) AS length_variance"),
+            F.expr(f"bigint({count}) AS path_count"),
+            F.expr(f"count(value) FILTER (WHERE kind = {_USER}) AS user_count"),
+            F.expr(f"count(value) FILTER (WHERE kind = {_SEQUENCE}) AS distinct_paths"),
+            F.expr(f"double({total('detail')}) / {count} AS resolved_share"),
+            F.expr(f"double({pages}) / {count} AS mean_length"),
+            F.expr(f"({count} * {squares} - {pages} * {pages}) / pow({count}, 2) length_variance"),
         )
     )
 

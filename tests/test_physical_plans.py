@@ -114,3 +114,9 @@ def test_similarities_are_not_spelled_out_coordinate_by_coordinate(spark, plan_o
     assert not re.search(r"vector#\d+\[", plan_of(found))
     middle = found.where("pageid = 2").first()
     assert middle.similar_pages == [3, 1] and middle.similarities == pytest.approx([0.8, 0.6])
+
+
+def test_a_rollup_keeps_one_narrow_tally_in_small_tasks(spark, skewed_dir, plan_of, configure):
+    configure(TASK_BYTES_SETTING, 20_000)
+    plan = plan_of(paths.efficiency_rollup(spark, skewed_dir))
+    assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan and plan.count("FileScan") == 1
