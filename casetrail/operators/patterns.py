@@ -23,6 +23,9 @@ _FIRST_PREFIX_DEPTH = 8
 _CHUNK_SIZE = 4096
 _ANY_CHUNK = -1
 
+# Rare pages are dropped early if the common ones are few enough to be listed in a filter.
+_MAX_LISTED_PAGES = 10_000
+
 
 def prefix_tree(steps: DataFrame, min_paths: int = 10) -> DataFrame:
     """Every beginning that at least `min_paths` paths share, at any depth.
@@ -126,23 +129,41 @@ def sequential_patterns(
 
     `confidence` is the chance of a pattern's last page, given the pages before it. Patterns grow
     page by page, as in PrefixSpan, from the earliest position at which each ends in each path.
+    A path shorter than a chunk is searched as a list, without a shuffle; longer ones by joins.
     """
+    is_whole = F.expr(f"chunk_no = 0 AND size(pages) < {chunk_size}")
     with scratch_scope() as keep:
+        chunks = steps.groupBy(*PATH_KEY, F.expr(f"(position - 1) DIV {chunk_size} AS chunk_no"))
         written = ScratchTable(
-            steps.select(*PATH_KEY, "position", "pageid"), paths=F.expr("count_if(position = 1)")
+            chunks.agg(pages_in_order().alias("pages")).withColumn("is_whole", is_whole),
+            paths=F.expr("count_if(chunk_no = 0)"),
+            long=F.expr("count_if(NOT is_whole)"),
         )
         needed = max(min_support, math.ceil(written.measured["paths"] / one_in))
-        singles = written.rows.withColumn("pattern", F.array("pageid"))
-        levels, ends = [], _earliest_ends(singles)
+        short = written.rows.where("is_whole").selectExpr(
+            "slice(pages, 1, 0) AS pattern", "pages AS rest", "1L AS paths"
+        )
+        singles = (
+            written.rows.where("NOT is_whole")
+            .selectExpr(*PATH_KEY, "chunk_no", "posexplode(pages) AS (place, pageid)")
+            .selectExpr(*PATH_KEY, f"chunk_no * {chunk_size} + place + 1 AS position", "pageid")
+            .withColumn("pattern", F.array("pageid"))
+        )
+        levels, ends, grown = [], _earliest_ends(singles), _grow(short)
         while True:
-            supports = ends.groupBy("pattern").agg(F.expr("count(*) AS support"))
+            matches = grown.select("pattern", "paths").union(ends.selectExpr("pattern", "1L"))
+            supports = matches.groupBy("pattern").agg(F.expr("sum(paths) AS support"))
             level = ScratchTable(supports.where(F.col("support") >= needed), size=F.count("*"))
             levels.append(level.rows)
             if len(levels) == max_length or not level.measured["size"]:
                 break
             if len(levels) == 1:
+                grown = _grow(_merge_alike(short, level))
                 onward = _by_chunk(SpreadRows(singles, "pattern").join(level.rows), chunk_size)
-            ends = _extend(SpreadRows(ends, "pattern").join(level.rows, "semi"), onward, chunk_size)
+            grown = _grow(_move_on(SpreadRows(grown, "pattern").join(level.rows, "semi")))
+            if written.measured["long"]:
+                common = SpreadRows(ends, "pattern").join(level.rows, "semi")
+                ends = _extend(common, onward, chunk_size)
 
         found = functools.reduce(DataFrame.union, levels)
         extended = found.selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS stem")
@@ -155,6 +176,26 @@ def sequential_patterns(
         )
 
 
+def _merge_alike(paths: DataFrame, common: ScratchTable) -> DataFrame:
+    """Count together the paths that differ only in rare pages, which no pattern can hold."""
+    if common.measured["size"] <= _MAX_LISTED_PAGES:
+        pages = [row.pattern[0] for row in common.rows.collect()]
+        paths = paths.withColumn("rest", F.filter("rest", lambda page: page.isin(pages)))
+    alike = paths.groupBy("pattern", "rest").agg(F.expr("sum(paths) AS paths"))
+    return materialize(alike)
+
+
+def _grow(matches: DataFrame) -> DataFrame:
+    """Lengthen each `pattern` by every `pageid` in the `rest` of its path."""
+    onward = matches.withColumn("pageid", F.explode(F.array_distinct("rest")))
+    return onward.withColumn("pattern", F.expr("concat(pattern, array(pageid))"))
+
+
+def _move_on(matches: DataFrame) -> DataFrame:
+    after_first_visit = "slice(rest, int(array_position(rest, pageid)) + 1, size(rest))"
+    return matches.withColumn("rest", F.expr(after_first_visit))
+
+
 def _earliest_ends(matches: DataFrame) -> DataFrame:
     return materialize(matches.groupBy(*PATH_KEY, "pattern").agg(F.expr("min(position) AS end")))
 

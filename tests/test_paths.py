@@ -211,3 +211,10 @@ def test_chains_are_whole_across_days_batches_and_bursts(spark, configure, tiny_
     expected += [(1, list(range(1, 101)), -40 * IDLE_MS, 59 * IDLE_MS)]
     expected += [(2, list(range(1, 91)), 0, 0)]
     assert_same_rows(found.select("userid", "path", "path_start", "path_end"), expected)
+
+
+def test_the_patterns_of_short_paths_are_not_written_path_by_path(spark, scratch_rows):
+    walks = [[1, 2, 100 + n, 3, 4, 5] for n in range(200)]
+    found = patterns.sequential_patterns(steps_of(spark, walks)).collect()
+    assert len(found) == 26 and {row[1:] for row in found} == {(200, 1.0)}
+    assert sum(scratch_rows) < 2 * len(walks)
