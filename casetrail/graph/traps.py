@@ -4,6 +4,9 @@ The groups are strongly connected components. Every page has a label, and learns
 *upstream* of it and the least *downstream*. Where the two agree, the page is in the group of the
 page with that label. Linked pages that disagree on either lie in different groups, so their link
 is dropped. The search then repeats on the links that are left.
+
+On most sites the home page's group holds nearly all pages. Those near home are first merged into
+it by a much cheaper search, which passes along each link at most twice in each direction.
 """
 
 import itertools
@@ -23,6 +26,9 @@ _STEPS_PER_WRITE = 5
 # Labels that still move after this many writes are crossing a long chain, and begin to leap.
 _WRITES_BEFORE_LEAPS = 3
 
+# Pages that are more steps away from home than this are left to the labels.
+_HOME_WRITES, _HOME_STEPS_PER_WRITE = 2, 7
+
 
 @frees_scratch
 def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
@@ -35,16 +41,24 @@ def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
         """A one-to-one scrambling of ids. The home page comes first, as it reaches most pages."""
         return F.expr(f"xxhash64({page}) ^ xxhash64({home_page}L) ^ shiftleft(1L, 63)")
 
-    pages = site_pages.select(label("pageid").alias("pageid"), F.col("pageid").alias("real_id"))
-    labelled = listed_links(site_pages).select(label("from_page"), label("to_page"))
-    links = materialize(labelled.toDF(*_ENDS))
+    def merged(page: str, mark: str) -> Column:
+        return label(f"if({mark}, {home_page}L, {page})")
+
+    listed = materialize(listed_links(site_pages).toDF(*_ENDS))
+    near = _near_home(listed, site_pages.select("pageid"), home_page)
+    pages = site_pages.join(near, "pageid", "left").select(
+        merged("pageid", "is_near").alias("pageid"), F.col("pageid").alias("real_id")
+    )
+    marked = join_each(listed, _ENDS, near, "left")
+    labelled = marked.select(*(merged(end, f"{end}_is_near").alias(end) for end in _ENDS))
+    links = materialize(labelled.where("source <> target").distinct())
     members = materialize(
         pages.join(_components(links), "pageid", "left").withColumn(
             "root", F.coalesce("root", "pageid")
         )
     )
     crossings = (
-        join_each(links, _ENDS, members.select("pageid", "root"))
+        join_each(links, _ENDS, members.select("pageid", "root").distinct())
         .where("source_root <> target_root")
         .selectExpr("stack(2, source_root, true, target_root, false) AS (root, leaves)")
     )
@@ -62,6 +76,30 @@ def page_groups(site_pages: DataFrame, home_page: int = 0) -> DataFrame:
     return described.selectExpr("real_id AS pageid", "group_id", "group_size", "is_trap")
 
 
+@frees_scratch
+def _near_home(links: DataFrame, pages: DataFrame, home_page: int) -> DataFrame:
+    """The pages that both reach home and are reached from it in a few links, marked `is_near`.
+
+    `ways` has one bit for the search along links and one for that against them.
+    """
+    both_ways = links.selectExpr("stack(2, source, target, 1, target, source, 2)")
+    pages = pages.distinct().withColumn("way", F.lit(3))
+    edges = Edges(both_ways.toDF("pageid", "receiver", "way"), pages)
+    ways = F.expr("bit_or(ways & way) AS ways")
+    moved = F.expr("bit_or(ways & way) > max(if(is_self, ways, 0)) AS moved")
+
+    def step(state: DataFrame) -> DataFrame:
+        return edges.gather(state, ways, moved, only="is_self OR (moved AND ways & way > 0)")
+
+    state = pages.where(F.col("pageid") == home_page).selectExpr("pageid", "3 ways", "true moved")
+    for _ in range(_HOME_WRITES):
+        written = ScratchTable(repeat(step, _HOME_STEPS_PER_WRITE)(state), moved=F.max("moved"))
+        state = written.rows
+        if not written.measured["moved"]:
+            break
+    return state.where("ways = 3").selectExpr("pageid", "true AS is_near")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Pages with the `root` label of their group. A page that is left out is a group by itself."""
     found = None

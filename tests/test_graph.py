@@ -4,10 +4,12 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from casetrail.graph import traps
 from casetrail.graph.communities import page_communities
 from casetrail.graph.comparison import SitemapComparison
 from casetrail.graph.distances import nearest_solutions
@@ -299,3 +301,18 @@ def test_routes_through_and_around_hubs_equal_a_plain_search(
     clicks = {start: clicks_from(start, site) for start in range(20)}
     expected = [(a, b, clicks[a][b]) for a, b in wanted if clicks[a].get(b, 100) <= max_links]
     assert_same_rows(link_distances(pairs, site_links(sitemap(spark, site)), max_links), expected)
+
+
+def test_the_pages_around_home_are_merged_before_labels_spread(spark):
+    links = {0: list(range(1, 200))} | {page: [0, page + 1] for page in range(1, 200)}
+    links |= {200: [201], 201: [200], 300: [5]}
+    labelled_links, components = [], traps._components
+
+    def count_and_label(remaining):
+        labelled_links.append(remaining.count())
+        return components(remaining)
+
+    with patch.object(traps, "_components", count_and_label):
+        found = page_groups(sitemap(spark, links))
+    assert_same_rows(found, brute_force_groups(listed_links(links)))
+    assert labelled_links == [4]
