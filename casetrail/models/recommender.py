@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.operators.clicks import placeable
+from casetrail.skew import sampling
 from casetrail.skew.joins import SpreadRows
 from casetrail.skew.ranks import top_rows
+from casetrail.skew.tasks import in_bounded_tasks
 from casetrail.sources.scratch import ScratchTable, frees_scratch, materialize
 
 # What is known of all customers counts like this many visits of the customer's own.
@@ -40,14 +42,23 @@ def recommend_solutions(clicks: DataFrame, size: int = 10) -> DataFrame:
         )
     )
     users = ScratchTable(seen.select("userid").distinct(), count=F.count("*"))
-    nearby = (
-        SpreadRows(seen.drop("solved"), "pageid")
-        .join(materialize(_solutions_near(clicks, pages, size)))
-        .selectExpr("userid", "visits", "inline(solutions)")
-        .selectExpr("userid", "solution", "sqrt(visits) * chance AS score")
-    )
+    near = materialize(_solutions_near(clicks, pages, size))
+    nearby = SpreadRows(seen.drop("solved"), "pageid").join(near)
+    offers = nearby.drop("pageid").unionByName(_popular_for(users, pages, 2 * size))
+
+    # A user's offers meet in one task before they are unpacked, unless they are too many for it.
+    hot = [] if sampling.is_small(seen) else list(sampling.hot_keys(seen, ["userid"]))
+    if not hot:
+        return _best_pages(in_bounded_tasks(offers, "userid"), size)
+    is_hot = sampling.has_hash_in(["userid"], hot)
+    gathered = in_bounded_tasks(offers.where(~is_hot), "userid")
+    return _best_pages(gathered, size).union(_best_pages(offers.where(is_hot), size))
+
+
+def _best_pages(offers: DataFrame, size: int) -> DataFrame:
     scores = (
-        nearby.union(_popular_for(users, pages, 2 * size))
+        offers.selectExpr("userid", "visits", "inline(solutions)")
+        .selectExpr("userid", "solution", "sqrt(visits) * chance AS score")
         .groupBy("userid", "solution")
         .agg(F.expr(f"sum(bigint(score * {_POINTS_PER_SCORE})) AS score"))
     )
@@ -72,7 +83,7 @@ def _popular_for(users: ScratchTable, pages: DataFrame, size: int) -> DataFrame:
     leading = pages.orderBy(F.desc("helped_users"), "pageid").take(size)
     scores = [_POPULARITY_WEIGHT * page.helped_users / users.measured["count"] for page in leading]
     offers = F.arrays_zip(
-        F.lit([page.pageid for page in leading]).cast("array<bigint>"),
-        F.lit(scores).cast("array<double>"),
+        F.lit([page.pageid for page in leading]).cast("array<bigint>").alias("solution"),
+        F.lit(scores).cast("array<double>").alias("chance"),
     )
-    return users.rows.select("userid", F.inline(offers))
+    return users.rows.select("userid", F.expr("1L AS visits"), offers.alias("solutions"))

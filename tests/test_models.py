@@ -19,6 +19,7 @@ from casetrail.models.recommender import recommend_solutions
 from casetrail.operators.steps import path_steps
 from casetrail.plans import estimates
 from casetrail.plans.estimates import SPLIT_MS
+from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from casetrail.sources.tables import read_table
 from tests.support import ask, assert_same_rows, clicks_along, paths_of, rows_of
 
@@ -224,3 +225,12 @@ def test_every_rare_path_is_like_the_typical_path_of_its_family(spark, any_dir):
         assert family[row.typical_text] == row.cluster_id
         assert row.cluster_size == sizes[row.cluster_id]
     assert len(sizes) < 0.7 * len(found)
+
+
+def test_a_shared_account_gets_the_same_recommendations_from_several_tasks(spark, configure):
+    everywhere = " ".join(f"{page}!" for page in range(90))
+    clicks = clicks_along(spark, everywhere, "1 2! 2!", "7 3! 3! 3!")
+    together = recommend_solutions(clicks).collect()
+    configure(SEGMENT_ROWS_SETTING, 16)
+    assert len(together) == 3
+    assert_same_rows(recommend_solutions(clicks), together)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.models.embeddings import similar_pages
 from casetrail.operators.paths import cut_histories
-from casetrail.plans import pages, paths, storage
+from casetrail.plans import estimates, pages, paths, storage
 from casetrail.plans.inputs import click_log, message_topic, placed_steps
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from casetrail.skew.tasks import TASK_BYTES_SETTING
@@ -120,3 +120,11 @@ def test_a_rollup_keeps_one_narrow_tally_in_small_tasks(spark, skewed_dir, plan_
     configure(TASK_BYTES_SETTING, 20_000)
     plan = plan_of(paths.efficiency_rollup(spark, skewed_dir))
     assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan and plan.count("FileScan") == 1
+
+
+def test_recommendations_are_not_shuffled_candidate_by_candidate(
+    spark, data_dir, plan_of, configure
+):
+    configure(SEGMENT_ROWS_SETTING, 10**9)
+    plan = plan_of(estimates.solution_recommender(spark, data_dir))
+    assert not re.search(r"hashpartitioning\(userid#\d+L, solution", plan)
