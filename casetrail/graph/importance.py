@@ -28,7 +28,8 @@ def page_importance(clicks: DataFrame, damping: float = 0.85, tolerance: float =
     edges = Edges(hops, pages.withColumn("probability", F.lit(0.0)))
 
     inflow = F.expr(f"1 + {damping}D * sum(probability * visits) AS visits")
-    before = F.expr("max(visits) FILTER (WHERE is_self) AS visits_before")
+    # Without `is_self`, all steps read the same columns and so share one shuffle of the edges.
+    before = F.expr("max(visits) FILTER (WHERE pageid = receiver) AS visits_before")
     steps = repeat(lambda state: edges.gather(state, inflow, before), _STEPS_PER_WRITE)
     start = edges.pages.selectExpr("pageid", f"{1 / (1 - damping)}D AS visits")
     allowed = tolerance / (2 + tolerance)  # Dividing by the total can double the error.

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casetrail.graph import importance
 from casetrail.models.embeddings import similar_pages
 from casetrail.operators.paths import cut_histories
 from casetrail.plans import estimates, pages, paths, storage
@@ -128,3 +129,15 @@ def test_recommendations_are_not_shuffled_candidate_by_candidate(
     configure(SEGMENT_ROWS_SETTING, 10**9)
     plan = plan_of(estimates.solution_recommender(spark, data_dir))
     assert not re.search(r"hashpartitioning\(userid#\d+L, solution", plan)
+
+
+def test_the_steps_of_importance_share_one_shuffle_of_the_hops(
+    spark, data_dir, plan_of, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(importance, "settle", lambda state, step, unsettled: step(state).dropna())
+    plan = plan_of(importance.page_importance(click_log(spark, data_dir)))
+    scans = re.findall(r"ReadSchema: struct<([^>]*probability[^>]*)>", plan)
+    assert set(scans) == {"pageid:bigint,receiver:bigint,probability:double"}
+    assert "ReusedExchange" in plan
