@@ -316,3 +316,11 @@ def test_the_pages_around_home_are_merged_before_labels_spread(spark):
         found = page_groups(sitemap(spark, links))
     assert_same_rows(found, brute_force_groups(listed_links(links)))
     assert labelled_links == [4]
+
+
+def test_choosing_links_does_not_list_the_pages_behind_a_hub_for_every_case(spark, scratch_rows):
+    site, cases = wide_site(60), [[1000 + n, 0, 5000 + n] for n in range(60)]
+    chosen = choose_links(paths_of(spark, cases), sitemap(spark, site)).where("cases > 0")
+    expected = [(1000 + n, 5.0, 1.0) for n in range(60)]
+    assert_same_rows(chosen.select("pageid", "clicks_before", "clicks_after"), expected)
+    assert max(scratch_rows) < 5000
