@@ -143,6 +143,8 @@ def weekly_movers(paths: DataFrame, limit: int = RANKING_SIZE) -> DataFrame:
     weekly = paths.withColumn("week_start", period_start("path_start", "week"))
     counts = count_paths(weekly, ["week_start"]).withColumn("rarity", -F.col("path_count"))
     weeks = ordered_groups(counts, ["week_start"], ["rarity", "path"], costly=True)
+    # More tasks are of use only where the weeks were large enough to be cut into segments.
+    weeks = weeks.in_bounded_tasks() if weeks.hot_hashes else weeks
     ranked = materialize(
         weeks.numbered("rank_no").rows.select("week_start", "rank_no", "path", "path_count")
     )

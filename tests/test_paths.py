@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from casetrail.functions.clock import EARLIEST_MS, IDLE_MS, LATEST_MS
+from casetrail.functions.clock import EARLIEST_MS, IDLE_MS, LATEST_MS, WEEK_MS
 from casetrail.operators import frequency, patterns, timing
 from casetrail.operators.affinity import page_affinity
 from casetrail.operators.chains import untangle
@@ -71,6 +71,26 @@ def test_ties_in_a_ranking_prefer_the_numerically_smaller_path(spark):
     assert rows_of(frequency.rank_paths(counts, limit=4)) == ranked
 
 
+def test_weekly_movers_count_repeated_rows_and_skip_those_without_user_or_time(spark):
+    first = 1_517_184_000_000  # a Monday
+    second = first + WEEK_MS
+    clicks = click_log(
+        spark,
+        [
+            (first, 1, 0, 4, True),
+            (second - 1, 2, 0, None, None),
+            (second, 2, 0, 9, True),
+            (second + 1, 2, 0, 9, False),
+            (second, 3, 0, None, True),
+            (second, None, 0, 4, True),
+            (None, 1, 0, 4, True),
+        ],
+    )
+    paths = resolve_paths(clicks.union(clicks.where("event_id = 0")))
+    expected = [(first, 1, [4], 2, None, 0), (second, 1, [9], 1, 2, 1)]
+    assert rows_of(frequency.weekly_movers(paths, limit=1)) == expected
+
+
 def test_the_home_page_is_a_valid_target_and_a_single_page_flows_from_itself(spark):
     ranking = frequency.rank_paths(frequency.count_run_paths(clicks_along(spark, "3 0! 0! 4!")))
     assert rows_of(flow_rows(ranking, 0).drop("rank_no")) == [("[3]", "0", 1), ("self", "0", 1)]

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from casetrail.graph import importance
 from casetrail.models.embeddings import similar_pages
+from casetrail.operators import frequency
 from casetrail.operators.paths import cut_histories
 from casetrail.plans import estimates, pages, paths, storage
-from casetrail.plans.inputs import click_log, message_topic, placed_steps
+from casetrail.plans.inputs import click_log, logged_paths, message_topic, placed_steps
 from casetrail.skew.sampling import SEGMENT_ROWS_SETTING
 from casetrail.skew.tasks import TASK_BYTES_SETTING
 from casetrail.sources.messages import decode_clicks
+from casetrail.sources.scratch import materialize
 from casetrail.sources.tables import table_path
 
 
@@ -107,6 +109,28 @@ def test_the_tasks_that_unfold_steps_follow_the_size_of_the_log(spark, skewed_di
     assert sum(loads) == 120_000 and max(loads) < 120_000 / 10
 
 
+def test_the_tasks_that_gather_paths_follow_the_size_of_the_log(spark, skewed_dir, configure):
+    configure(TASK_BYTES_SETTING, 20_000)
+    by_task = logged_paths(spark, skewed_dir).groupBy(F.spark_partition_id())
+    loads = [n for _, n in by_task.agg(F.sum(F.size("path"))).collect()]
+    assert sum(loads) == 120_000 and max(loads) < 120_000 / 10
+
+
+def test_the_tasks_that_rank_a_large_week_follow_its_size(spark, configure, monkeypatch):
+    configure(SEGMENT_ROWS_SETTING, 2000)
+    configure(TASK_BYTES_SETTING, 5_000)
+    tasks = []
+
+    def count_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(frequency, "materialize", count_tasks)
+    week = spark.range(50_000).selectExpr("id AS path_start", "array(xxhash64(id)) AS path")
+    ranks = [row.rank_no for row in frequency.weekly_movers(week).orderBy("path").collect()]
+    assert ranks == list(range(1, 1001)) and tasks[0] > 50
+
+
 def test_similarities_are_not_spelled_out_coordinate_by_coordinate(spark, plan_of):
     points = [(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [0.0, 1.0])]
     vectors = spark.createDataFrame(points, "pageid long, vector array<float>")
