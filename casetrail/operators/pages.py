traffic_spikes: shuffle each click once

Symptom: traffic_spikes shuffles over three times as many bytes as it reads.
Evidence: On 4.5 million clicks it takes four shuffles: 69 MB to drop repeated clicks, 59 MB to find distinct users, 22 MB to sum up hours and 19 MB for the window. The first two carry nearly every click.
Fix: Send each hour of a page to one task, with a task count that follows the input, and drop repeats and count users there by sorting. Hours too busy for one task, found in a bounded sample, stay spread as before. The window's rows carry the hour once instead of twice.
Effect: at 1 GB of input CPU 390 -> 344 s, shuffle 1.68 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.66 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 1396 -> 1143 s, shuffle 10.35 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 4.01 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 805 -> 369 MB; with hot keys, at 1 GB of input CPU 367 -> 301 s, shuffle 1.62 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.66 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 705 -> 268 MB.

@@ -7,8 +7,12 @@ from casetrail.functions.clock import DAY_MS, HOUR_MS, elapsed, period_start
 from casetrail.functions.sequences import shifted_back
 from casetrail.operators.paths import ordered_paths
 from casetrail.operators.steps import PATH_KEY
+from casetrail.skew.sampling import has_hot_key
+from casetrail.skew.tasks import in_bounded_tasks
 from casetrail.skew.windows import following
 
+_PAGE_HOUR = ("pageid", "hour_start")
+
 
 def page_visits(paths: DataFrame) -> DataFrame:
     """One row per page occurrence, with its path's columns except the page list.
@@ -83,29 +87,74 @@ def repeat_contacts(clicks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     )
 
 
-def distinct_visits(clicks: DataFrame) -> DataFrame:
-    """The clicks with a time and a page, each once, as `pageid`, `hour_start` and `userid`."""
+def _with_page_hours(clicks: DataFrame) -> DataFrame:
+    return clicks.where("epochtime IS NOT NULL AND pageid_target IS NOT NULL").withColumns(
+        {"pageid": F.col("pageid_target"), "hour_start": period_start("epochtime", "hour")}
+    )
+
+
+def distinct_visits(clicks: DataFrame, whole_hours: bool = False) -> DataFrame:
+    """The clicks with a time and a page, each once, as `pageid`, `hour_start` and `userid`.
+
+    `whole_hours` brings each hour of a page into one task, so that summing it up takes no further
+    shuffle. That suits all hours but hot ones.
+    """
+    visits = _with_page_hours(clicks).select("hour_start", "pageid", "userid", "event_id")
+    if not whole_hours:
+        return visits.groupBy(*_PAGE_HOUR, "event_id").agg(F.expr("max(userid) AS userid"))
+    copies = Window.partitionBy("event_id", *_PAGE_HOUR).orderBy(F.desc("userid"))
     return (
-        clicks.where("epochtime IS NOT NULL AND pageid_target IS NOT NULL")
-        .groupBy(
-            F.col("pageid_target").alias("pageid"),
-            period_start("epochtime", "hour").alias("hour_start"),
-            "event_id",
-        )
-        .agg(F.expr("max(userid) AS userid"))
+        in_bounded_tasks(visits, *_PAGE_HOUR)
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where("copy_no = 1")
+        .select(*_PAGE_HOUR, "event_id", "userid")
+    )
+
+
+def _count_whole_hours(visits: DataFrame) -> DataFrame:
+    """Number each hour's visits and users, and keep its last row, which has the totals.
+
+    One sort takes much less memory than the four hash tables of a distinct count in one task.
+    """
+    by_user = Window.partitionBy(*_PAGE_HOUR).orderBy(F.asc_nulls_last("userid"))
+    known_users = F.dense_rank().over(by_user) - F.expr("int(userid IS NULL)")
+    numbered = visits.select(
+        *_PAGE_HOUR,
+        F.row_number().over(by_user).cast("bigint").alias("visits"),
+        known_users.cast("bigint").alias("user_count"),
+        F.lead("pageid").over(by_user).isNull().alias("is_last"),
+    )
+    return numbered.where("is_last").drop("is_last")
+
+
+def _hourly_traffic(clicks: DataFrame) -> DataFrame:
+    """The `visits` and `user_count` of each page and hour.
+
+    Clicks are shuffled once. Only those of a page's hour that is too busy for one task are spread,
+    first by click and then by user.
+    """
+    clicks = _with_page_hours(clicks)
+    is_hot = has_hot_key(clicks, _PAGE_HOUR)
+    ordinary = _count_whole_hours(distinct_visits(clicks.where(~is_hot), whole_hours=True))
+    hot = (
+        distinct_visits(clicks.where(is_hot))
+        .groupBy(*_PAGE_HOUR)
+        .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT userid) AS user_count"))
     )
+    return ordinary.unionByName(hot)
 
 
 def traffic_spikes(
     clicks: DataFrame, min_visits: int = 10, factor: int = 4, hours: int = 24
 ) -> DataFrame:
     """The hours in which a page got more than `factor` times its mean of the `hours` before."""
-    hourly = distinct_visits(clicks).groupBy("pageid", "hour_start")
     # The window sees one row per hour of a page, however busy the page is.
-    hour_no = F.expr(f"hour_start DIV {HOUR_MS}")
-    before = Window.partitionBy("pageid").orderBy(hour_no).rangeBetween(-hours, -1)
+    before = Window.partitionBy("pageid").orderBy("hour_no").rangeBetween(-hours, -1)
+    counts = ["visits", "user_count"]
     return (
-        hourly.agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT userid) AS user_count"))
+        _hourly_traffic(clicks)
+        .selectExpr("pageid", f"hour_start DIV {HOUR_MS} AS hour_no", *counts)
         .withColumn("previous_visits", F.coalesce(F.sum("visits").over(before), F.lit(0)))
         .where(f"visits >= {min_visits} AND visits * {hours} > previous_visits * {factor}")
+        .selectExpr("pageid", f"hour_no * {HOUR_MS} AS hour_start", *counts, "previous_visits")
     )

@@ -90,3 +90,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     drawn = bounded_sample(rows, key_hash(keys).alias("hash"))
     hot = drawn.groupBy("hash").count().where(F.col("count") > DRAWS_PER_SEGMENT)
     return {hashed: draws // DRAWS_PER_SEGMENT + 1 for hashed, draws in hot.collect()}
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is hot. If none is, a constant that Spark optimizes away."""
+    hashes = [] if is_small(rows) else list(hot_keys(rows, keys))
+    return has_hash_in(keys, hashes) if hashes else F.lit(False)

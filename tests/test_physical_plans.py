@@ -131,6 +131,16 @@ def test_the_tasks_that_rank_a_large_week_follow_its_size(spark, configure, monk
     assert ranks == list(range(1, 1001)) and tasks[0] > 50
 
 
+def test_spikes_take_one_shuffle_of_the_clicks_and_one_of_the_hours(
+    spark, data_dir, plan_of, configure
+):
+    configure(SEGMENT_ROWS_SETTING, 10**9)
+    configure(TASK_BYTES_SETTING, 20_000)
+    plan = plan_of(pages.traffic_spikes(spark, data_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_similarities_are_not_spelled_out_coordinate_by_coordinate(spark, plan_of):
     points = [(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [0.0, 1.0])]
     vectors = spark.createDataFrame(points, "pageid long, vector array<float>")
