@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.clock import HOUR_MS, calendar_fields, calendar_time, elapsed, period_start
@@ -11,10 +11,20 @@ from casetrail.operators.clicks import distinct_histories, placeable, resolves
 from casetrail.operators.paths import number_pieces, ordered_paths
 from casetrail.skew.groups import OrderedGroups
 from casetrail.skew.ranks import exact_percentiles
+from casetrail.skew.sampling import has_hot_key
+from casetrail.skew.tasks import in_bounded_tasks
 from casetrail.skew.windows import latest, previous
 from casetrail.sources.messages import extract_fields
 from casetrail.sources.store import FOLDER_COLUMNS
-from casetrail.sources.tables import CLICK_FIELDS
+
+# The numbers of a stored click, each with the text field that it is read from.
+# The time comes first: Spark sorts fastest if the first key tells most rows apart.
+_NUMBER_FIELDS = {
+    "time": "epochtime",
+    "origin": "pageid_origin",
+    "target": "pageid_target",
+    "customer": "userid",
+}
 
 
 def folder_report(stored: DataFrame) -> DataFrame:
@@ -30,9 +40,9 @@ def folder_report(stored: DataFrame) -> DataFrame:
     time = F.col("time")
     flaws = {
         "bad_time": time.isNull(),
-        "bad_user": parse_integer("userid").isNull(),
-        "bad_origin": parse_integer("pageid_origin").isNull(),
-        "bad_target": parse_integer("pageid_target").isNull(),
+        "bad_user": F.isnull("customer"),
+        "bad_origin": F.isnull("origin"),
+        "bad_target": F.isnull("target"),
         "bad_flag": parse_flag("case_status").isNull(),
         "odd_true": is_true_text("case_status") & (F.col("case_status") != TRUE_TEXT),
     }
@@ -43,19 +53,44 @@ def folder_report(stored: DataFrame) -> DataFrame:
         return F.sum(F.when(flaw, F.col("count")).otherwise(0))
 
     return (
-        stored.groupBy(name(FOLDER_COLUMNS).alias("folder"), *CLICK_FIELDS)
-        .count()
-        .withColumn("time", parse_integer("epochtime"))
+        _mark_copies(stored.withColumn("folder", name(FOLDER_COLUMNS)))
         .groupBy("folder")
         .agg(
             F.expr("sum(count) AS row_count"),
             *(rows_with(flaw).alias(column) for column, flaw in flaws.items()),
-            F.expr("sum(count - 1) AS repeats"),
+            F.expr("sum(count) - count_if(is_first) AS repeats"),
             rows_with(misfiled).alias("misfiled"),
         )
     )
 
 
+def _as_numbers(filed: DataFrame) -> DataFrame:
+    """Stored clicks in a form that is cheaper to shuffle, and equal only where all text is equal.
+
+    A field's text is kept, as `odd_<number>`, only if its number doesn't spell it: `007` or `12x`.
+    """
+    parsed = filed.withColumns({n: parse_integer(text) for n, text in _NUMBER_FIELDS.items()})
+    odd_texts = (
+        F.expr(f"nullif({text}, string({n})) AS odd_{n}") for n, text in _NUMBER_FIELDS.items()
+    )
+    return parsed.select(*_NUMBER_FIELDS, "case_status", "folder", *odd_texts)
+
+
+def _mark_copies(filed: DataFrame) -> DataFrame:
+    """Rows of `_as_numbers` that each stand for `count` clicks. Of equal ones, one `is_first`.
+
+    Numbers compress so well that Spark would give a task too many rows, so tasks are sized here.
+    The clicks of a user who floods a folder are aggregated instead, which spreads them.
+    """
+    is_hot = has_hot_key(filed, ["folder", "userid"])
+    ordinary, hot = _as_numbers(filed.where(~is_hot)), _as_numbers(filed.where(is_hot))
+    by_user = in_bounded_tasks(ordinary, "folder", "customer", "odd_customer")
+    copy_no = F.row_number().over(Window.partitionBy(*ordinary.columns).orderBy("time"))
+    numbered = by_user.withColumns({"count": F.lit(1), "is_first": copy_no == 1})
+    counted = hot.groupBy(*hot.columns).count().withColumn("is_first", F.lit(True))
+    return numbered.unionByName(counted)
+
+
 def chain_breaks(clicks: DataFrame) -> DataFrame:
     """The clicks that don't start on the page that the same case had just reached."""
     open_on = F.when(~resolves(), F.col("pageid_target")).alias("open_on")

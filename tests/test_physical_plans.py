@@ -141,6 +141,18 @@ def test_spikes_take_one_shuffle_of_the_clicks_and_one_of_the_hours(
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_an_audit_shuffles_clicks_as_numbers_to_tasks_that_follow_the_store(
+    spark, data_dir, plan_of, configure
+):
+    configure(SEGMENT_ROWS_SETTING, 10**9)
+    configure(TASK_BYTES_SETTING, 5_000)
+    plan = plan_of(storage.store_quality_report(spark, data_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+    before_the_shuffle = plan[plan.rindex("Exchange") :]
+    assert before_the_shuffle.count("try_cast") == plan.count("try_cast") == 4
+    assert "REPARTITION_BY_NUM" in before_the_shuffle
+
+
 def test_similarities_are_not_spelled_out_coordinate_by_coordinate(spark, plan_of):
     points = [(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [0.0, 1.0])]
     vectors = spark.createDataFrame(points, "pageid long, vector array<float>")
